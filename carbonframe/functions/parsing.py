@@ -24,24 +24,31 @@ _PATTERNS = {
 
 # A quoted or a plain field with the comma after it. Possessive, so long fields never backtrack.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_UNQUOTE = """f -> if(f LIKE '"%"', replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of one CSV line with their quoting removed. A trailing comma adds a field."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
+def split_fields(line: str) -> Column:
+    """The fields of the CSV line in a column, unquoted. A trailing comma adds a field."""
+    quoted = f"regexp_extract_all(concat({line}, ','), r'{_FIELD}')"
+    return F.expr(
+        f"""if(contains({line}, '"'), transform({quoted}, {_UNQUOTE}), split({line}, ','))"""
+    )
 
 
-def parse_value(text: Column, type_name: str) -> Column:
-    """``text`` as the given type, ignoring spaces around it. Times are read as UTC."""
+def parse_value(column: str, type_name: str) -> Column:
+    """A text column as the given type, ignoring spaces around it. Times are read as UTC."""
+    return F.expr(parse_value_sql(column, type_name))
+
+
+def parse_value_sql(column: str, type_name: str) -> str:
+    """:func:`parse_value` as SQL text, for use in expressions that cover a whole schema."""
     if type_name == "string":
-        return text
-    bare = F.trim(text)
+        return column
+    bare = complete = f"trim({column})"
     if type_name == "timestamp":
-        complete = F.concat(F.rpad(bare, len("yyyy-MM-dd HH:mm:ss"), " 00:00:00"), F.lit("Z"))
-    else:
-        complete = bare
-    return F.when(bare.rlike(rf"\A(?:{_PATTERNS[type_name]})\z"), complete.try_cast(type_name))
+        complete = f"rpad({bare}, length('yyyy-MM-dd HH:mm:ss'), ' 00:00:00') || 'Z'"
+    is_valid = rf"{bare} RLIKE r'\A(?:{_PATTERNS[type_name]})\z'"
+    return f"if({is_valid}, try_cast({complete} AS {type_name}), null)"
 
 
 def instant(moment: datetime) -> Column:
@@ -52,9 +59,3 @@ def instant(moment: datetime) -> Column:
 def utc_day(moment: Column) -> Column:
     """The UTC calendar day of a timestamp, in any session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    return F.when(is_quoted, inside).otherwise(field)

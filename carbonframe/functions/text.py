@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ def namespaced_id(*parts: Column | str) -> Column:
 def folder_name(identifier: Column) -> Column:
     """A readable name that is safe on any file system and differs for different identifiers."""
     slug = F.substring(F.regexp_replace(identifier, "[^A-Za-z0-9]+", "-"), 1, 60)
-    digest = F.substring(F.md5(identifier), 1, 16)
+    digest = F.hex(F.xxhash64(identifier))
     return F.coalesce(F.concat(slug, F.lit("-"), digest), F.lit("none"))
 
 
@@ -43,6 +43,16 @@ def sorted_list(texts: Column) -> Column:
     return F.array_join(F.sort_array(texts), ",")
 
 
+def sql_texts(names: Iterable[str]) -> str:
+    """Names from the schema, which need no escaping, as a list of SQL literals."""
+    return ", ".join(f"'{name}'" for name in names)
+
+
+def text_array(names: Iterable[str]) -> Column:
+    """Names from the schema as an array literal."""
+    return F.expr(f"array({sql_texts(names)})")
+
+
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """The array of those labels whose condition is true."""
     return F.array_compact(F.array(*(F.when(test, label) for label, test in conditions.items())))

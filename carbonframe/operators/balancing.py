@@ -38,8 +38,11 @@ def balance_forest(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
     )
     state = materialize(_initial_state(marked, keys))
+    response, updates = _update_rules()
     for _ in range(MAX_PASSES):
-        state, seen = materialize_measured(_exchange(state, keys), moving=F.count_if("moving"))
+        heard = _exchange(state, keys).withColumn("response", response)
+        updated = heard.withColumns(updates).selectExpr(*state.columns)
+        state, seen = materialize_measured(updated, moving=F.count_if("moving"))
         if not seen["moving"]:
             break
     else:
@@ -84,10 +87,16 @@ def _pressures(state: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _exchange(state: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One pass: every node hears its children's response and its parent's pressure."""
+    """Let every node hear its children's summed response and its parent's pressure."""
     children = state.groupBy(*keys, F.col("parent").alias("id")).agg(
         F.sum("level").alias("inner_level"), F.sum("give").alias("inner_give")
     )
+    from_below = state.join(children, [*keys, "id"], "left")
+    return from_below.join(_pressures(state, keys), [*keys, "parent"], "left")
+
+
+def _update_rules() -> tuple[Column, dict[str, Column]]:
+    """A node's ``response`` to what it has heard, and its new state given that response."""
     estimate, leeway, floor = F.col("estimate"), F.col("leeway"), F.col("floor")
     inner_level, inner_give = F.col("inner_level"), F.col("inner_give")
     outer = F.coalesce("outer", F.lit(0.0))
@@ -108,13 +117,7 @@ def _exchange(state: DataFrame, keys: Sequence[str]) -> DataFrame:
         "pressure": F.greatest("pressure", needed),
     }
     moving = F.greatest(*(_differs(F.col(name), value) for name, value in updates.items()))
-    return (
-        state.join(children, [*keys, "id"], "left")
-        .join(_pressures(state, keys), [*keys, "parent"], "left")
-        .withColumn("response", F.greatest(free, resting, tied))
-        .withColumns({**updates, "moving": moving})
-        .select(*state.columns)
-    )
+    return F.greatest(free, resting, tied), {**updates, "moving": moving}
 
 
 def _response(level: Column, give: Column, outer: Column) -> Column:

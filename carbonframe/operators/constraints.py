@@ -13,8 +13,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbonframe.functions.parsing import instant, parse_value
-from carbonframe.functions.text import marker_to_null
+from carbonframe.functions.codegen import unfused
+from carbonframe.functions.parsing import instant, parse_value_sql
+from carbonframe.functions.text import marker_to_null, sql_texts, text_array
 from carbonframe.operators.joins import skew_join
 from carbonframe.schemas import AUDIT_COLUMNS, Field, Table
 
@@ -42,36 +43,33 @@ def conform(df: DataFrame, table: Table, *kept: str) -> DataFrame:
 
 def typed_value(field: Field) -> Column:
     """A record's text as the column stores it; null if the text is no valid value of its type."""
-    value = parse_value(F.col(field.name), field.type)
-    for spelling, stored in field.respellings:
-        value = F.when(value == spelling, stored).otherwise(value)
-    return value
+    return F.expr(f"{_typed_sql(field)} AS {field.name}")
 
 
 def typed_columns(table: Table, load_time: datetime) -> list[Column]:
     """A record as a row of its table. Audit times that the header omits take the load time."""
-    columns = []
-    for field in table.fields:
-        value = typed_value(field)
-        if field.name in AUDIT_COLUMNS:
-            value = F.when(_is_defaulted(field), instant(load_time)).otherwise(value)
-        columns.append(value.alias(field.name))
-    return columns
+
+    def audit_time(field: Field) -> Column:
+        default = F.when(F.array_contains("defaulted", field.name), instant(load_time))
+        return default.otherwise(typed_value(field)).alias(field.name)
+
+    return [(audit_time if f.name in AUDIT_COLUMNS else typed_value)(f) for f in table.fields]
 
 
 def has_bad_layout() -> Column:
     return (F.size("unknown_columns") > 0) | (F.col("surplus") > 0)
 
 
-def has_wrong_type(field: Field) -> Column:
-    text = F.col(field.name)
-    return text.isNotNull() & parse_value(text, field.type).isNull()
+def count_wrong_types(table: Table) -> Column:
+    """How many of a record's fields hold text that is no valid value of the column's type."""
+    typed = (field for field in table.fields if field.type != "string")
+    return F.expr(" + ".join(f"int({_wrong_type_sql(field)})" for field in typed))
 
 
 def own_fault(tables: Sequence[Table]) -> Column:
     """What is wrong with a record taken by itself: ``layout``, ``value`` or null."""
-    broken = F.coalesce(*_broken_rules(tables).values())
-    return F.when(has_bad_layout(), "layout").when(broken.isNotNull(), "value")
+    breaks_rule = F.expr(f"coalesce({', '.join(_broken_rules(tables).values())}) IS NOT NULL")
+    return F.when(has_bad_layout(), "layout").when(breaks_rule, F.expr(unfused("'value'")))
 
 
 def layout_violations(records: DataFrame) -> DataFrame:
@@ -96,18 +94,19 @@ def value_violations(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """One ``required``, ``type`` or ``enum`` violation per offending field."""
     rules = _broken_rules(tables)
     # Only the offending fields are spelled out, so that a sound record generates no row at all.
-    findings = F.concat_ws(
-        ",", *(F.concat(F.lit(f"{index}:"), rule) for index, rule in enumerate(rules.values()))
-    )
+    numbered = ", ".join(f"'{index}:' || {rule}" for index, rule in enumerate(rules.values()))
+    comma = unfused("','")
     index = F.substring_index("finding", ":", 1).cast("int")
     return (
-        records.withColumn("finding", F.explode(F.regexp_extract_all(findings, F.lit("[^,]+"), 0)))
+        records.withColumn("findings", F.expr(f"concat_ws({comma}, {numbered})"))
+        .where(F.col("findings") != "")
+        .withColumn("finding", F.explode(F.split("findings", ",")))
         .withColumns(
             {
                 "row_id": F.col("id"),
-                "column_name": F.get(F.lit(list(rules)), index),
+                "column_name": F.get(text_array(rules), index),
                 "rule": F.substring_index("finding", ":", -1),
-                "value": F.get(F.array(*rules), index),
+                "value": F.get(F.expr(f"array({', '.join(rules)})"), index),
             }
         )
         .select(*VIOLATION_COLUMNS)
@@ -126,18 +125,12 @@ def reference_columns(tables: Sequence[Table], within_table: bool | None = None)
 
 def mentions(records: DataFrame, references: dict[str, str], with_ids: bool = False) -> DataFrame:
     """One row per non-null key that a record mentions: ``column_name``, ``target``, ``value``."""
-    targets = {name: F.lit(target) for name, target in references.items()}
+    cells = [f"'{name}', {name}, '{target}'" for name, target in references.items()]
     if with_ids:
-        targets["id"] = F.col("table_name")
-    cells = [cell for name, target in targets.items() for cell in (F.lit(name), name, target)]
-    return records.select(
-        "folder",
-        "table_name",
-        "load_order",
-        "line_id",
-        F.col("id").alias("row_id"),
-        F.stack(F.lit(len(targets)), *cells).alias("column_name", *KEY),
-    ).where(F.col("value").isNotNull())
+        cells.append("'id', id, table_name")
+    keys = f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, value, target)"
+    record = ("folder", "table_name", "load_order", "line_id", "id AS row_id")
+    return records.selectExpr(*record, keys).where(F.col("value").isNotNull())
 
 
 def names_itself() -> Column:
@@ -189,14 +182,22 @@ def key_violations(records: DataFrame, tables: Sequence[Table], held: DataFrame)
     )
 
 
-def _is_defaulted(field: Field) -> Column:
-    return F.array_contains("defaulted", field.name)
+def _typed_sql(field: Field) -> str:
+    value = parse_value_sql(field.name, field.type)
+    for spelling, stored in field.respellings:
+        value = f"if({value} = '{spelling}', '{stored}', {value})"
+    return value
+
+
+def _wrong_type_sql(field: Field) -> str:
+    return f"{field.name} IS NOT NULL AND {_typed_sql(field)} IS NULL"
 
 
-def _broken_rules(tables: Sequence[Table]) -> dict[str, Column]:
-    """Per column name, the rule that a record's field breaks, or null.
+def _broken_rules(tables: Sequence[Table]) -> dict[str, str]:
+    """Per column name, SQL for the rule that a record's field breaks, or null.
 
-    A column has the same type in every table; only whether it is required varies.
+    A column has the same type in every table; only whether it is required varies. The rules are
+    text because building their hundreds of nodes one by one takes longer than a small load.
     """
     fields: dict[str, Field] = {}
     required_in: dict[str, list[str]] = {}
@@ -208,16 +209,16 @@ def _broken_rules(tables: Sequence[Table]) -> dict[str, Column]:
 
     rules = {}
     for name, field in fields.items():
-        text, checks = F.col(name), []
-        if name in required_in:
-            missing = text.isNull() & F.col("table_name").isin(required_in[name])
-            if name in AUDIT_COLUMNS:
-                missing = text.isNull() & ~_is_defaulted(field)
-            checks.append(F.when(missing, "required"))
+        tests = {}
+        if name in AUDIT_COLUMNS:
+            tests["required"] = f"{name} IS NULL AND NOT array_contains(defaulted, '{name}')"
+        elif name in required_in:
+            tests["required"] = f"{name} IS NULL AND table_name IN ({sql_texts(required_in[name])})"
         if field.type != "string":
-            checks.append(F.when(has_wrong_type(field), "type"))
+            tests["type"] = _wrong_type_sql(field)
         if field.listed:
-            checks.append(F.when(~typed_value(field).isin(*field.listed), "enum"))
-        if checks:
-            rules[name] = F.coalesce(*checks)
+            tests["enum"] = f"{_typed_sql(field)} NOT IN ({sql_texts(field.listed)})"
+        if tests:
+            branches = " ".join(f"WHEN {test} THEN '{rule}'" for rule, test in tests.items())
+            rules[name] = f"CASE {branches} END"
     return rules

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonframe.operators.joins import skew_join
-from carbonframe.workspace import materialize, materialize_counted, materialize_measured
+from carbonframe.workspace import materialize_measured
 
 # Combines the value gathered on the lower stretch of a walk with that of the stretch above it.
 Fold = Callable[[Column, Column], Column]
@@ -47,41 +47,31 @@ def climb(nodes: DataFrame, folds: Mapping[str, Fold] | None = None) -> DataFram
     of ``nodes`` pass through.
     """
     folds = folds or {}
-    walks = materialize(_start_walks(inner_nodes(nodes.select("id", "parent", *folds))))
-    reach = 1
-    while True:
-        reach *= GROWTH
-        walks, seen = materialize_measured(
-            _lengthen(walks, folds),
-            unfinished=F.count("next"),
-            longest=F.max(F.when(F.col("next").isNull(), F.col("steps") + 1)),
-        )
+    unfinished = F.col("next").isNotNull()
+
+    def goes_on(reach: int) -> Column:
         # Every finite walk of fewer than ``reach`` nodes has ended. A longer one would contain a
         # walk of exactly ``reach - 1`` nodes, so without such a walk only loops are left.
-        if not seen["unfinished"] or (seen["longest"] or 0) < reach - 1:
-            break
-    looped = F.col("next").isNotNull()
+        return F.some(unfinished) & F.some(~unfinished & (F.col("steps") >= reach - 2))
+
+    walker = _Walker(folds)
+    inner = walker.walk_inner_nodes(nodes, goes_on)
+    outcomes = {name: F.when(~unfinished, F.col(name)) for name in ("top", "steps", *folds)}
     return (
-        _follow(_start_walks(nodes), walks, folds)
-        .withColumns({name: F.when(~looped, F.col(name)) for name in ("top", "steps", *folds)})
-        .withColumn("looped", looped)
+        walker.extend(walker.start(nodes), inner)
+        .withColumns({**outcomes, "looped": unfinished})
         .drop("next")
     )
 
 
 def name_loops(looped: DataFrame) -> DataFrame:
     """For nodes that all run into loops: ``id``, ``on_loop`` and ``loop_id``, its least member."""
-    folds = {"loop_id": F.least}
-    start = _start_walks(inner_nodes(looped.select("id", "parent", F.col("id").alias("loop_id"))))
-    walks, count = materialize_counted(start)
-    reach = 1
-    while reach < count:
-        reach *= GROWTH
-        walks = materialize(_lengthen(walks, folds))
-    # Walks this long all stand on a loop, and those that began on one have seen all its members.
-    members = walks.select("id", "loop_id").join(
-        walks.select(F.col("top").alias("id")).distinct(), "id", "semi"
+    walks = _Walker({"loop_id": F.least}).walk_inner_nodes(
+        looped.withColumn("loop_id", F.col("id")), lambda reach: F.count("*") > reach
     )
+    # Walks this long all stand on a loop, and those that began on one have seen all its members.
+    tops = walks.select(F.col("top").alias("id")).distinct()
+    members = walks.select("id", "loop_id").join(tops, "id", "semi")
     landed = looped.join(walks.select(F.col("id").alias("parent"), "top"), "parent")
     return (
         skew_join(landed, members.withColumnRenamed("id", "top"), "top")
@@ -90,104 +80,96 @@ def name_loops(looped: DataFrame) -> DataFrame:
     )
 
 
-def inner_ancestors(nodes: DataFrame) -> DataFrame:
-    """Every pair of an inner node and a node that it reaches, itself included; materialized.
+def parent_lineages(nodes: DataFrame) -> DataFrame:
+    """For every inner node, as ``parent``, its ``lineage`` and whether that is ``looped``.
 
-    Returns ``id``, ``ancestor_id``, ``distance`` (the fewest steps) and ``next``, the ancestor's
-    own parent, which is null if the walk ends there.
+    The lineage lists the node and all that it reaches, nearest first and each once. The result is
+    materialized.
     """
-    inner = inner_nodes(nodes.select("id", "parent"))
-    known = inner.select(F.col("id").alias("next"))
-    pairs = skew_join(inner, known, F.col("parent") == F.col("next"), "left").select(
-        "id", F.col("id").alias("ancestor_id"), "next", F.lit(0).alias("distance")
+    unfinished = F.col("next").isNotNull()
+    walks = _Walker({"lineage": F.array_union}).walk_inner_nodes(
+        nodes.withColumn("lineage", F.array("id")),
+        # A lineage that is shorter than its walk has met a node twice, and so is complete.
+        lambda reach: F.some(unfinished & (F.size("lineage") == reach)),
     )
-    reach = 1
-    while True:
-        goes_on = (F.col("distance") == reach - 1) & F.col("next").isNotNull()
-        pairs, seen = materialize_measured(pairs, unfinished=F.count_if(goes_on))
-        if not seen["unfinished"]:
-            return pairs
-        pairs = _extend_pairs(pairs, pairs.where(goes_on).select("id", "next"), reach)
-        reach *= GROWTH
+    return walks.select(F.col("id").alias("parent"), "lineage", unfinished.alias("looped"))
 
 
-def proper_ancestors(nodes: DataFrame, inner: DataFrame) -> DataFrame:
-    """Pair rows that have ``id`` and ``parent`` with each other node that they reach.
+def is_on_loop() -> Column:
+    """Whether a node that is joined to its parent's lineage is its own ancestor."""
+    return F.array_contains("lineage", F.col("id"))
 
-    ``inner`` comes from :func:`inner_ancestors` on the whole tree, while ``nodes`` may be any
-    selection, with repeats and further columns. Adds ``ancestor_id`` and ``distance``.
-    """
-    above = inner.select(
-        F.col("id").alias("parent"), "ancestor_id", (F.col("distance") + 1).alias("distance")
+
+def up_from_parent(rows: DataFrame, lineages: DataFrame) -> DataFrame:
+    """Repeat each row for its ``parent``, at ``distance`` 1, and every ``ancestor_id`` above it."""
+    return unfold(rows.join(lineages, "parent"))
+
+
+def unfold(lineages: DataFrame) -> DataFrame:
+    """One row per ``ancestor_id`` of each lineage, with its ``distance`` from a child."""
+    return (
+        lineages.select("*", F.posexplode("lineage").alias("distance", "ancestor_id"))
+        .withColumn("distance", F.col("distance") + 1)
+        .drop("lineage", "looped")
     )
-    return nodes.join(above, "parent").where(F.col("ancestor_id") != F.col("id")).drop("parent")
+
+
+def proper_ancestors(rows: DataFrame, lineages: DataFrame) -> DataFrame:
+    """Like :func:`up_from_parent`, but a row on a loop does not meet its own ``id``."""
+    return up_from_parent(rows, lineages).where(F.col("ancestor_id") != F.col("id")).drop("parent")
 
 
 def ancestors(nodes: DataFrame) -> DataFrame:
     """The full ancestor table: ``id``, ``ancestor_id`` and ``distance``, 0 for the node itself."""
     nodes = nodes.select("id", "parent")
     itself = nodes.select("id", F.col("id").alias("ancestor_id"), F.lit(0).alias("distance"))
-    return itself.unionByName(proper_ancestors(nodes, inner_ancestors(nodes)))
+    return itself.unionByName(proper_ancestors(nodes, parent_lineages(nodes)))
 
 
 def _parent_ids(nodes: DataFrame) -> DataFrame:
-    return nodes.select(F.col("parent").alias("id")).dropna().distinct()
-
-
-def _start_walks(nodes: DataFrame) -> DataFrame:
-    walks = nodes.withColumns({"top": F.col("id"), "steps": F.lit(0)})
-    return walks.withColumnRenamed("parent", "next")
-
-
-def _lengthen(walks: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
-    longer = walks
-    for _ in range(GROWTH - 1):
-        longer = _follow(longer, walks, folds)
-    return longer
-
-
-def _follow(walks: DataFrame, onward: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
-    """Append to each walk the one in ``onward`` that starts at its next node."""
-    upper = onward.toDF(*(f"_upper_{name}" for name in onward.columns))
-    found = F.col("_upper_id").isNotNull()
-    folded = {
-        name: F.when(found, fold(F.col(name), F.col(f"_upper_{name}"))).otherwise(F.col(name))
-        for name, fold in folds.items()
-    }
-    return (
-        walks.join(upper, _leads_to("next", "_upper_id"), "left")
-        .withColumns(
-            {
-                "top": F.coalesce("_upper_top", "top"),
-                "steps": F.col("steps") + F.coalesce(F.col("_upper_steps") + 1, F.lit(0)),
-                "next": F.col("_upper_next"),
-                **folded,
-            }
-        )
-        .select(*walks.columns)
-    )
-
-
-def _extend_pairs(pairs: DataFrame, jumps: DataFrame, reach: int) -> DataFrame:
-    """Given all pairs nearer than ``reach`` and the jumps of exactly that length, go further."""
-    stops = [f"stop_{number}" for number in range(1, GROWTH)]
-    route = jumps.toDF("id", stops[0])
-    for origin, stop in zip(stops, stops[1:]):
-        route = route.join(jumps.toDF("origin", stop), _leads_to(origin, "origin"), "left")
-        route = route.drop("origin")
-    further = (
-        route.select("id", F.posexplode(F.array(*stops)).alias("jump", "stop"))
-        .join(pairs.withColumnRenamed("id", "stop"), "stop")
-        .withColumn("distance", F.col("distance") + (F.col("jump") + 1) * reach)
-        .select(*pairs.columns)
-    )
-    return (
-        pairs.union(further)
-        .groupBy("id", "ancestor_id", "next")
-        .agg(F.min("distance").alias("distance"))
-    )
-
-
-def _leads_to(pointer: str, target: str) -> Column:
-    """``pointer == target``, with finished walks spread by their id instead of sharing null."""
-    return (F.coalesce(pointer, "id") == F.col(target)) & F.col(pointer).isNotNull()
+    return nodes.select(F.col("parent").alias("id")).distinct()
+
+
+class _Walker:
+    """Walks as rows of ``id``, ``top``, ``steps``, the folded columns and the ``next`` node."""
+
+    def __init__(self, folds: Mapping[str, Fold]):
+        self._folded = list(folds)
+        upper, following = F.col("_upper"), F.col("next")
+        found = upper["id"].isNotNull()
+        # Finished walks are spread by their own id instead of sharing the null key.
+        self._leads_on = (F.coalesce(following, "id") == upper["id"]) & following.isNotNull()
+        combined = {
+            "top": upper["top"],
+            "steps": F.col("steps") + 1 + upper["steps"],
+            **{name: fold(F.col(name), upper[name]) for name, fold in folds.items()},
+        }
+        self._updates = {
+            "next": upper["next"],
+            **{name: F.when(found, new).otherwise(F.col(name)) for name, new in combined.items()},
+        }
+
+    def start(self, nodes: DataFrame) -> DataFrame:
+        return nodes.selectExpr("*", "id AS top", "0 AS steps").withColumnRenamed("parent", "next")
+
+    def extend(self, walks: DataFrame, onward: DataFrame, times: int = 1) -> DataFrame:
+        """Append to each walk the one in ``onward`` that starts at its next node."""
+        upper = onward.selectExpr("struct(*) AS _upper")
+        for _ in range(times):
+            joined = walks.join(upper, self._leads_on, "left")
+            walks = joined.withColumns(self._updates).drop("_upper")
+        return walks
+
+    def walk_inner_nodes(self, nodes: DataFrame, goes_on: Callable[[int], Column]) -> DataFrame:
+        """Lengthen the walks while the aggregate ``goes_on(reach)`` holds.
+
+        ``reach`` is the number of nodes that an unfinished walk has visited.
+        """
+        walks = self.start(inner_nodes(nodes.select("id", "parent", *self._folded)))
+        reach = 1
+        while True:
+            reach *= GROWTH
+            longer = self.extend(walks, walks, times=GROWTH - 1)
+            walks, seen = materialize_measured(longer, goes_on=goes_on(reach))
+            if not seen["goes_on"]:
+                return walks

@@ -96,29 +96,28 @@ def places_under(actors: DataFrame, place: str) -> DataFrame:
 def descendant_counts(actors: DataFrame) -> DataFrame:
     """Per actor, its children, the subdivisions and cities beneath it, and the height above them.
 
-    Leaves are tallied under their parent first, so only inner actors are paired with ancestors.
+    Siblings are tallied first, so only inner actors are paired with their ancestors. An actor on
+    a loop is tallied apart from its siblings, so that it can be kept from counting itself.
     """
     kinds = {"subdivisions": SUBDIVISION_TYPES, "cities": ("city",)}
     nodes = containment(actors, "type")
-
-    def tally(members: DataFrame, holder: str, below: int) -> DataFrame:
-        return members.groupBy(F.col(holder).alias("id")).agg(
-            F.lit(below).alias("below"),
+    lineages = trees.parent_lineages(nodes)
+    tallies = (
+        nodes.join(lineages.where("looped"), "parent", "left")
+        .groupBy("parent", F.when(trees.is_on_loop(), F.col("id")).alias("on_loop"))
+        .agg(
             F.count("*").alias("members"),
             *(F.count_if(F.col("type").isin(*types)).alias(kind) for kind, types in kinds.items()),
         )
-
-    steps = F.col("distance") + F.col("below")
+    )
     counts = (
-        tally(trees.inner_nodes(nodes), "id", below=0)
-        .union(tally(trees.leaf_nodes(nodes), "parent", below=1))
-        .join(trees.inner_ancestors(nodes), "id")
-        .where(steps > 0)
+        trees.up_from_parent(tallies, lineages)
+        .where(~F.col("on_loop").eqNullSafe(F.col("ancestor_id")))
         .groupBy(F.col("ancestor_id").alias("id"))
         .agg(
-            F.sum(F.when(steps == 1, F.col("members"))).alias("children"),
+            F.sum(F.when(F.col("distance") == 1, F.col("members"))).alias("children"),
             *(F.sum(kind).alias(kind) for kind in kinds),
-            F.max(steps).alias("height"),
+            F.max("distance").alias("height"),
         )
     )
     return actors.select("id").join(counts, "id", "left").fillna(0)
@@ -136,17 +135,13 @@ def territories_per_sovereign(actors: DataFrame) -> DataFrame:
     territories = actors.where(F.col("type") == "territory").select(
         F.col("id").alias("ancestor_id"), F.col("sovereign_code").alias("sovereign_id")
     )
-    ruled_parents = (
-        trees.inner_ancestors(containment(actors))
+    nodes = containment(actors, "type")
+    families = nodes.where(F.col("type").isin(*LOCAL_TYPES)).groupBy("parent").count()
+    places = (
+        trees.up_from_parent(families, trees.parent_lineages(nodes))
         .join(territories, "ancestor_id")
-        .select("id", "sovereign_id")
+        .select("sovereign_id", "parent", "count")
         .distinct()
-    )
-    places = (
-        actors.where(F.col("type").isin(*LOCAL_TYPES))
-        .groupBy(F.col("is_part_of").alias("id"))
-        .count()
-        .join(ruled_parents, "id")
         .groupBy("sovereign_id")
         .agg(F.sum("count").alias("places"))
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from carbonframe.operators import trees
 from carbonframe.operators.balancing import balance_forest
-from carbonframe.operators.joins import skew_join, stack
+from carbonframe.operators.joins import stack
 from carbonframe.plans.hierarchy.structure import containment
 from carbonframe.plans.inventory.figures import FIGURE, INVENTORY
 from carbonframe.workspace import materialize
@@ -34,7 +34,7 @@ def balance(sector_figures: DataFrame, totals: DataFrame, actors: DataFrame) ->
     ``sector_figures`` are the current leaves outside land use. A total has a null ``sector``.
     """
     figures = materialize(sector_figures.select(*FIGURE, F.col("emissions").alias("reported")))
-    nodes = skew_join(_estimates(figures, totals), _links_outside_loops(actors), "id", "left")
+    nodes = _estimates(figures, totals).join(_links_outside_loops(actors), "id", "left")
     balanced = balance_forest(materialize(nodes), ["year", "units", "datasource_id"])
     inventories = materialize(balanced.withColumnRenamed("id", "actor_id"))
 
@@ -74,5 +74,6 @@ def _estimates(figures: DataFrame, totals: DataFrame) -> DataFrame:
 def _links_outside_loops(actors: DataFrame) -> DataFrame:
     """Places that contain each other can't both be the larger, so a loop's own links are cut."""
     links = containment(actors)
-    on_loops = trees.inner_ancestors(links).where(F.col("next") == F.col("id"))
-    return links.join(on_loops, "id", "anti")
+    parent = F.when(trees.is_on_loop(), None).otherwise(F.col("parent"))
+    looped = trees.parent_lineages(links).where("looped")
+    return links.join(looped, "parent", "left").select("id", parent.alias("parent"))

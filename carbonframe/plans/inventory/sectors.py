@@ -47,6 +47,8 @@ def roll_up(emissions: DataFrame, sectors: DataFrame) -> DataFrame:
     )
     return (
         current_figures(emissions)
+        # Shuffle the figures before they are repeated for each ancestor, not after.
+        .repartition(*INVENTORY)
         .join(broadcast_if_small(routes), "sector")
         .groupBy(*INVENTORY, F.col("ancestor_id").alias("sector"))
         .agg(

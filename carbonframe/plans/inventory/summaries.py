@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carbonframe.functions.text import text_array
 from carbonframe.functions.units import tonnes_co2e
 from carbonframe.plans.hierarchy.structure import locate_in_countries
 from carbonframe.plans.inventory.figures import current_figures
@@ -21,18 +22,33 @@ def with_actor_type(facts: DataFrame, actors: DataFrame) -> DataFrame:
 
 
 def summary_levels(leaf_figures: DataFrame, actors: DataFrame) -> DataFrame:
-    """Per source, unit and type of actor: sums by year and sector, by either, and overall."""
+    """Per source, unit and type of actor: sums by year and sector, by either, and overall.
+
+    Marking each actor's first figure per level makes distinct counts additive. The coarser
+    levels then come from the small finest one, instead of from four copies of all figures.
+    """
     fixed = ["datasource_id", "units", "actor_type"]
     # In the order of their grouping ids.
     levels = {"year_sector": ["year", "sector"], "year": ["year"], "sector": ["sector"], "all": []}
+    timeline = Window.partitionBy("actor_id", "units", "datasource_id")
+    last_year, last_sector = (F.lag(by).over(timeline.orderBy(by)) for by in ("year", "sector"))
+    is_first = {
+        "first_in_year_sector": F.lit(True),
+        "first_in_year": ~last_year.eqNullSafe(F.col("year")),
+        "first_in_sector": ~last_sector.eqNullSafe(F.col("sector")),
+        "first_in_all": last_year.isNull(),
+    }
+    level = F.grouping_id().cast("int")
     return (
-        with_actor_type(leaf_figures, actors)
+        with_actor_type(leaf_figures.withColumns(is_first), actors)
+        .groupBy(*fixed, "year", "sector")
+        .agg(F.sum("emissions").alias("sum"), *(F.count_if(name).alias(name) for name in is_first))
         .groupingSets([fixed + varying for varying in levels.values()], *fixed, "year", "sector")
         .agg(
-            F.get(F.lit(list(levels)), F.grouping_id().cast("int")).alias("detail"),
-            F.count("*").alias("figures"),
-            F.count_distinct("actor_id").alias("actors"),
-            F.sum("emissions").alias("emissions"),
+            F.get(text_array(levels), level).alias("detail"),
+            F.sum("first_in_year_sector").alias("figures"),
+            F.get(F.array(*map(F.sum, is_first)), level).alias("actors"),
+            F.sum("sum").alias("emissions"),
         )
         .select(*fixed, "detail", "year", "sector", "figures", "actors", "emissions")
     )

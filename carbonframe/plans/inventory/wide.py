@@ -29,7 +29,8 @@ def widen(figures: DataFrame, years: Sequence[int]) -> DataFrame:
     """Current figures with a column ``y<year>`` each, and a count of those in ``other_years``."""
     cells = (f"max(if(year = {year}, emissions, null)) AS `y{year}`" for year in map(int, years))
     others = F.count_if(~F.col("year").isin(list(years))).alias("other_years")
-    return figures.groupBy(*LINE).agg(*map(F.expr, cells), others)
+    # Shuffle the narrow figures; a partial aggregate would widen each of them first.
+    return figures.repartition(*LINE).groupBy(*LINE).agg(*map(F.expr, cells), others)
 
 
 def export_wide(wide: DataFrame, output_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def lengthen(lines: DataFrame) -> DataFrame:
         lines.select(*LINE, F.posexplode(cells).alias("slot", "cell"))
         .where(F.col("cell").isNotNull())
         .withColumn("year", F.get(F.lit(list(years.values())).cast("array<int>"), "slot"))
-        .withColumns({"id": figure_id(), "emissions": parse_value(F.col("cell"), "double")})
+        .withColumns({"id": figure_id(), "emissions": parse_value("cell", "double")})
         .select(*EMISSIONS.data_columns, "cell")
     )
 

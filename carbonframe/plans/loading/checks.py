@@ -99,14 +99,15 @@ def column_profiles(lines: DataFrame) -> DataFrame:
 
 def clashing_ids(records: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Ids that several records share or that the store holds already."""
-    first_file = F.min(F.struct("load_order", "folder"))
     return (
         constraints.record_keys(records, "load_order", "folder")
+        .groupBy(*KEY, "load_order", "folder")
+        .count()
         .groupBy(*KEY)
         .agg(
-            F.count("*").alias("records"),
-            F.size(F.collect_set("load_order")).cast("bigint").alias("files"),
-            first_file["folder"].alias("first_folder"),
+            F.sum("count").alias("records"),
+            F.count("*").alias("files"),
+            F.min_by("folder", "load_order").alias("first_folder"),
         )
         .join(stored_keys.withColumn("already_stored", F.lit(True)), list(KEY), "left")
         .where((F.col("records") > 1) | F.col("already_stored"))

@@ -18,8 +18,14 @@ from pyspark.sql import functions as F
 
 from carbonframe.functions.parsing import instant
 from carbonframe.operators import constraints
+from carbonframe.operators.constraints import KEY
 from carbonframe.operators.joins import stack
-from carbonframe.plans.loading.verdicts import explain_rejections, judge_files
+from carbonframe.plans.loading.verdicts import (
+    MAX_BATCH_FILES,
+    explain_rejections,
+    judge_files,
+    mentioned_keys,
+)
 from carbonframe.schemas import ALL_TABLES, AUDIT_COLUMNS, Table
 from carbonframe.session import run_together
 from carbonframe.sources import packages
@@ -32,9 +38,6 @@ LOADED, REJECTED, NOT_REACHED = "loaded", "rejected", "not_reached"
 VIOLATIONS = "violations"
 PACKAGE = "package"
 
-# More files per commit mean fewer passes over the stored keys, and more to redo after a crash.
-FILES_PER_COMMIT = 64
-
 _LOG_SCHEMA = "folder string, table_name string, records bigint, status string"
 
 
@@ -63,15 +66,17 @@ def load_packages(
     tables: Sequence[Table] = ALL_TABLES,
     outside_keys: DataFrame | None = None,
     max_files: int | None = None,
-    files_per_commit: int = FILES_PER_COMMIT,
+    files_per_commit: int = MAX_BATCH_FILES,
     load_time: datetime | None = None,
 ) -> list[LogEntry]:
     """Load the manifest's files that the store has not taken yet, and return this run's log.
 
     The load stops at the first rejected file and tries it again next time. With ``keep_going``
     it sets rejected files aside for good instead. ``max_files`` ends the run early, and
-    ``outside_keys`` are ids kept outside the store that references may point to.
+    ``outside_keys`` are ids kept outside the store that references may point to. Fewer
+    ``files_per_commit`` leave less to redo after a crash, but scan the stored keys more often.
     """
+    files_per_commit = min(files_per_commit, MAX_BATCH_FILES)
     store = Store(spark, store_dir)
     load_time = load_time or datetime.now(timezone.utc)
     final = (LOADED, REJECTED) if keep_going else (LOADED,)
@@ -206,7 +211,7 @@ def _load_batch(
     load_time: datetime,
 ) -> list[LogEntry]:
     """Judge, write and commit the records of the files that ``names`` lists in load order."""
-    stored_keys = _stored_keys(store, {table for _, table in names}, outside_keys)
+    stored_keys = _keys_at_stake(store, records, [table for _, table in names], outside_keys)
     verdicts = judge_files(records, tables, stored_keys, keep_going)
     last_tried = len(names) if keep_going else min(verdicts.rejected, default=len(names))
 
@@ -214,7 +219,7 @@ def _load_batch(
     for order, (folder, table) in enumerate(names, start=1):
         outcome = REJECTED if order in verdicts.rejected else LOADED
         status = outcome if order <= last_tried else NOT_REACHED
-        entries[order] = LogEntry(folder, table.name, verdicts.records.get(order, 0), status)
+        entries[order] = LogEntry(folder, table.name, verdicts.records[order], status)
     loaded = {order: entry for order, entry in entries.items() if entry.status == LOADED}
     growing = {entry.table_name for entry in loaded.values() if entry.records}
     accepted = records.where(F.col("load_order").isin(list(loaded)))
@@ -236,12 +241,21 @@ def _load_batch(
     return list(entries.values())
 
 
-def _stored_keys(store: Store, tables: set[Table], outside_keys: DataFrame | None) -> DataFrame:
-    """The existing ids of ``tables`` and of the tables that they refer to."""
-    referenced = constraints.reference_columns(list(tables)).values()
-    names = sorted({*(table.name for table in tables), *referenced})
-    keys = [constraints.table_keys(store.read(name), name) for name in names]
-    return stack(keys if outside_keys is None else [*keys, outside_keys])
+def _keys_at_stake(
+    store: Store, records: DataFrame, tables: Sequence[Table], outside_keys: DataFrame | None
+) -> DataFrame:
+    """The existing keys that the records mention.
+
+    A small delivery thus costs one scan of the store's id columns, but no shuffle of them.
+    """
+    mentioned = mentioned_keys(records, tables).select(*KEY).distinct()
+    names = {*(table.name for table in tables), *constraints.reference_columns(tables).values()}
+    keys = [constraints.table_keys(store.read(name), name) for name in names if name in store]
+    if outside_keys is not None:
+        keys.append(outside_keys)
+    if not keys:
+        return mentioned.where(F.lit(False))
+    return materialize(stack(keys).join(mentioned, list(KEY), "semi"))
 
 
 def _rows_by_package(store: Store, table: Table) -> DataFrame:

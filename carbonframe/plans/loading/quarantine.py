@@ -23,7 +23,7 @@ from carbonframe.plans.loading.loader import table_rows
 from carbonframe.schemas import ACTOR, ALL_TABLES, DATASOURCE, GAS, SECTOR, Table
 from carbonframe.session import run_together
 from carbonframe.sources.store import Store
-from carbonframe.workspace import materialize, materialize_counted
+from carbonframe.workspace import broadcast_if_small, materialize, materialize_counted
 
 QUARANTINE = "quarantine"
 STORED = "stored"
@@ -40,7 +40,7 @@ _RECORD = ["load_order", "line_id"]
 
 def load_with_quarantine(records: DataFrame, store: Store, load_time: datetime) -> DataFrame:
     """Replace the store's tables and its ``quarantine``; return the records with ``outcome``."""
-    judged = materialize(judge_records(records))
+    judged = judge_records(records)
     is_stored = F.col("outcome") == STORED
     quarantined = judged.where(~is_stored).select(
         "folder",
@@ -72,15 +72,16 @@ def judge_records(records: DataFrame) -> DataFrame:
     stored = stored.union(materialize(_first_per_key(placed)))
     stored = stored.union(_first_per_key(_with_references_in(stored, sound(_FACTS), _FACTS)))
 
-    outcome = F.coalesce(
-        "fault",
-        F.when(F.col("first") == _position(), STORED)
-        .when(F.col("first") < _position(), "duplicate")
-        .otherwise("reference"),
+    # Sound records that lose out are usually few, so the wide rows need not be shuffled for them.
+    offered = constraints.record_keys(sound(ALL_TABLES), *_RECORD)
+    refusal = F.when(F.col("first") < _position(), "duplicate").otherwise("reference")
+    refused = (
+        skew_join(offered, stored, KEY, "left")
+        .where(~F.col("first").eqNullSafe(_position()))
+        .select(*_RECORD, refusal.alias("refusal"))
     )
-    holders = stored.withColumnsRenamed({"target": "table_name", "value": "id"})
-    return skew_join(checked, holders, ["table_name", "id"], "left").select(
-        *records.columns, outcome.alias("outcome")
+    return checked.join(broadcast_if_small(refused), _RECORD, "left").select(
+        *records.columns, F.coalesce("fault", "refusal", F.lit(STORED)).alias("outcome")
     )
 
 

@@ -67,12 +67,11 @@ def read_processed_emissions(
 ) -> DataFrame:
     """Read all emissions files as one typed table, with null for each invalid value."""
     records = parse_records(_lines(spark, data_dir), [EMISSIONS])
-    invalid = sum(constraints.has_wrong_type(field).cast("int") for field in EMISSIONS.fields)
     return records.where(~constraints.has_bad_layout()).select(
         "line_id",
         "folder",
         *constraints.typed_columns(EMISSIONS, load_time),
-        invalid.alias("invalid_fields"),
+        constraints.count_wrong_types(EMISSIONS).alias("invalid_fields"),
     )
 
 

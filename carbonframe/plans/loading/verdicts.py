@@ -2,12 +2,13 @@
 
 Checking file by file would scan the store's keys once per file. Instead all keys are shuffled
 once, into *patterns*: the files that hold a key, the files that need it from an earlier file, and
-the files that repeat it. Billions of keys share a handful of patterns, and those few rows are all
-that is needed to follow the consequences of rejecting a file.
+the files that repeat it, each as a set of bits. Billions of keys share a handful of patterns, and
+those few rows are all that is needed to follow the consequences of rejecting a file.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,16 +24,25 @@ from carbonframe.workspace import materialize
 
 # The load order of what the store holds before the batch; files count from 1.
 STORED = 0
+# A set of files must fit into a 64-bit integer.
+MAX_BATCH_FILES = 60
 
 
 @dataclass(frozen=True)
 class Verdicts:
     """By load order: how many records each file has, and which files are rejected."""
 
-    records: dict[int, int]
+    records: Counter[int]
     rejected: frozenset[int]
 
 
+def mentioned_keys(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """Every id of a record and every reference, except from a record to itself."""
+    references = constraints.reference_columns(tables)
+    mentions = constraints.mentions(records, references, with_ids=True)
+    return mentions.where(~constraints.names_itself())
+
+
 def judge_files(
     records: DataFrame, tables: Sequence[Table], stored_keys: DataFrame, keep_going: bool
 ) -> Verdicts:
@@ -41,23 +51,21 @@ def judge_files(
     A rejected file counts as absent for the later ones: its ids clash with nothing and satisfy
     no reference.
     """
-    summary = records.groupBy("load_order").agg(
-        F.count("*").alias("records"), F.count(constraints.own_fault(tables)).alias("faults")
-    )
+    summary = records.groupBy("load_order", constraints.own_fault(tables).alias("fault")).count()
     key_patterns = _key_patterns(records, tables, stored_keys)
-    per_file, patterns = run_together(
+    tallies, patterns = run_together(
         records.sparkSession, [summary.collect, lambda: materialize(key_patterns)]
     )
-    rejected = {file.load_order for file in per_file if file.faults}
+    sizes: Counter[int] = Counter()
+    for order, _, count in tallies:
+        sizes[order] += count
+    rejected = {order for order, fault, _ in tallies if fault}
     # Only the earliest offender is certain: rejecting it may clear or condemn the later ones.
     while (offender := _first_offender(patterns, rejected)) is not None:
         rejected.add(offender)
         if not keep_going:
             break
-    return Verdicts(
-        records={file.load_order: file.records for file in per_file},
-        rejected=frozenset(rejected if keep_going else sorted(rejected)[:1]),
-    )
+    return Verdicts(sizes, frozenset(rejected if keep_going else sorted(rejected)[:1]))
 
 
 def explain_rejections(
@@ -67,7 +75,7 @@ def explain_rejections(
     order = F.col("load_order")
     is_rejected = order.isin(sorted(verdicts.rejected))
     loaded_before = records.where(~is_rejected & (order < max(verdicts.rejected, default=STORED)))
-    held = constraints.record_keys(loaded_before, order.alias("since")).union(
+    held = constraints.record_keys(loaded_before, order.alias("since")).unionByName(
         stored_keys.withColumn("since", F.lit(STORED))
     )
     rejected = records.where(is_rejected)
@@ -84,8 +92,7 @@ def _key_patterns(records: DataFrame, tables: Sequence[Table], stored_keys: Data
     is_id = F.col("column_name") == "id"
     first_held, first_needed = (F.min(F.when(test, F.col("line_id"))) for test in (is_id, ~is_id))
     per_file = (
-        constraints.mentions(records, constraints.reference_columns(tables), with_ids=True)
-        .where(~constraints.names_itself())
+        mentioned_keys(records, tables)
         .groupBy(*KEY, "load_order")
         .agg(
             F.count_if(is_id).alias("copies"),
@@ -95,7 +102,7 @@ def _key_patterns(records: DataFrame, tables: Sequence[Table], stored_keys: Data
     stored = stored_keys.withColumns({"load_order": F.lit(STORED), "copies": F.lit(1)})
 
     def files_where(test: Column) -> Column:
-        return F.sort_array(F.collect_set(F.when(test, F.col("load_order"))))
+        return F.bit_or(F.when(test, F.expr("1L << load_order")).otherwise(0))
 
     return (
         stack([per_file, stored])
@@ -111,10 +118,13 @@ def _key_patterns(records: DataFrame, tables: Sequence[Table], stored_keys: Data
 
 
 def _first_offender(patterns: DataFrame, rejected: set[int]) -> int | None:
-    absent = F.lit(sorted(rejected)).cast("array<int>")
-    holders, needers, repeaters = (
-        F.array_except(name, absent) for name in ("holders", "needers", "repeaters")
-    )
-    first_needer = F.get(needers, 0)
-    unserved = F.when(F.get(holders, 0) < first_needer, None).otherwise(first_needer)
-    return patterns.agg(F.min(F.least(F.get(holders, 1), F.get(repeaters, 0), unserved))).first()[0]
+    """The earliest remaining file that would break a key if all before it loaded."""
+    remaining = ~sum(1 << order for order in rejected)
+    holders = F.col("holders").bitwiseAND(remaining)
+    first_holder = holders.bitwiseAND(-holders)
+    later_holders = holders - first_holder
+    # The mask has the first holder and all files before it, or every file if there is no holder.
+    unserved = F.col("needers").bitwiseAND(first_holder * 2 - 1)
+    at_fault = later_holders.bitwiseOR(unserved).bitwiseOR(F.col("repeaters"))
+    offenders = (patterns.agg(F.bit_or(at_fault)).first()[0] or 0) & remaining
+    return (offenders & -offenders).bit_length() - 1 if offenders else None

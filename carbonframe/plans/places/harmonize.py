@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from carbonframe.functions import places
 from carbonframe.functions.text import blank_to_null
+from carbonframe.operators import trees
 from carbonframe.operators.dedupe import keep_first
 from carbonframe.operators.joins import skew_join
 from carbonframe.operators.ordering import with_position
-from carbonframe.operators.trees import inner_ancestors
 from carbonframe.schemas import ACTOR, ACTOR_TYPES, PLANET_ID
 from carbonframe.sources.tables import local_table, text_schema
 
@@ -92,21 +92,22 @@ def parents_first(actors: DataFrame) -> DataFrame:
     """
     own_key = F.struct("type", "id")
     nodes = actors.withColumn("parent", F.col("is_part_of"))
-    inner = inner_ancestors(nodes)
+    lineages = trees.parent_lineages(nodes)
+    first_children = nodes.groupBy("parent").agg(F.min(own_key).alias("key"))
     first_descendants = (
-        nodes.groupBy("parent")
-        .agg(F.min(own_key).alias("key"))
-        .join(inner.withColumnRenamed("id", "parent"), "parent")
+        trees.up_from_parent(first_children, lineages)
         .groupBy(F.col("ancestor_id").alias("id"))
         .agg(F.min("key").alias("first_descendant"))
     )
-    depths = inner.groupBy(F.col("id").alias("parent")).agg(
-        F.count("*").alias("depth"), F.every(F.col("next").isNotNull()).alias("looped")
-    )
     keyed = (
-        skew_join(nodes.join(first_descendants, "id", "left"), depths, "parent", "left")
-        .fillna({"depth": 0, "looped": False})
-        .select(*actors.columns, "looped", F.least(own_key, "first_descendant").alias("due"), "depth")
+        nodes.join(first_descendants, "id", "left")
+        .join(lineages, "parent", "left")
+        .select(
+            *actors.columns,
+            F.col("looped").eqNullSafe(True).alias("looped"),
+            F.least(own_key, "first_descendant").alias("due"),
+            F.coalesce(F.array_size("lineage"), F.lit(0)).alias("depth"),
+        )
     )
     return with_position(keyed, ["looped", "due", "depth", "id"]).select(
         *actors.columns, F.when(~F.col("looped"), F.col("position")).alias("position")

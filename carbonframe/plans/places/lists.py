@@ -88,7 +88,7 @@ def datasource_records(descriptions: DataFrame) -> DataFrame:
         namespaced_id("publisher", "dataset").alias("id"),
         "name",
         "publisher",
-        parse_value(F.col("published_date"), "timestamp_ntz").alias("published_date"),
+        parse_value("published_date", "timestamp_ntz").alias("published_date"),
         "version",
         "url",
     )

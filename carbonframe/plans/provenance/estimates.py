@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carbonframe.functions.sketches import SKETCH_BITS, distinct_sketch, set_sketch
+from carbonframe.functions.sketches import distinct_sketch, set_sketch
 from carbonframe.operators.ordering import with_position
 
 SAMPLE_ROWS = 50
@@ -48,13 +48,16 @@ def source_overlap(emissions: DataFrame) -> DataFrame:
     )
     ranked = with_position(coverage, ["source"])
     first, second = (ranked.toDF(*(f"{name}_{side}" for name in ranked.columns)) for side in "ab")
-    both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS))
+    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    either = F.col("size_a") + F.col("size_b") - F.col("both")
     return (
         second.where(F.col("position_b") > 1)
+        # There are few rows but much work per row, so spread them however small they are.
+        .repartition(emissions.sparkSession.sparkContext.defaultParallelism, "position_b")
         .withColumn("position_a", F.explode(F.sequence(F.lit(1), F.col("position_b") - 1)))
         .join(first, "position_a")
-        .withColumn("overlap", F.least(both / either, F.lit(1.0)))
+        .withColumn("both", F.least(shared, "size_a", "size_b"))
+        .withColumn("overlap", F.col("both") / either)
         .select("source_a", "source_b", "size_a", "size_b", "overlap")
     )
 

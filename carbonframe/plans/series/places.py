@@ -25,15 +25,16 @@ def bottom_up(totals: DataFrame, actors: DataFrame) -> DataFrame:
     until it meets a place that reports for itself. Places in or below loops are left out.
     """
     links = containment(actors)
-    inner = trees.inner_ancestors(links).withColumnRenamed("id", "parent")
-    looped = inner.groupBy("parent").agg(F.every(F.col("next").isNotNull()).alias("looped"))
-    sound = skew_join(links, looped.where("looped"), "parent", "anti")
+    lineages = trees.parent_lineages(links)
+    sound = links.join(lineages.where("looped"), "parent", "anti")
     reported = materialize(totals.join(sound.withColumnRenamed("id", "actor_id"), "actor_id"))
 
+    siblings = reported.groupBy("parent", *_EDITION).agg(
+        F.sum("amount").alias("amount"), F.count("*").alias("reporters")
+    )
     rising = (
-        reported.groupBy("parent", *_EDITION)
-        .agg(F.sum("amount").alias("amount"), F.count("*").alias("reporters"))
-        .join(inner.withColumnRenamed("ancestor_id", "actor_id"), "parent")
+        trees.up_from_parent(siblings, lineages)
+        .withColumnRenamed("ancestor_id", "actor_id")
         .join(reported.select(*TOTAL, F.lit(True).alias("reports")), list(TOTAL), "left")
     )
     way_up = Window.partitionBy("parent", *_EDITION).orderBy("distance")
@@ -134,7 +135,7 @@ def downscale(annual_series: DataFrame, actors: DataFrame) -> DataFrame:
     donors = populated.where("reports").select(
         F.col("id").alias("ancestor_id"), "year", F.col("population").alias("donor_population")
     )
-    offers = trees.proper_ancestors(silent, trees.inner_ancestors(links)).join(donors, donor_year)
+    offers = trees.proper_ancestors(silent, trees.parent_lineages(links)).join(donors, donor_year)
     return (
         keep_first(offers, place_year, ["distance"])
         .join(totals.withColumnRenamed("id", "ancestor_id"), donor_year)

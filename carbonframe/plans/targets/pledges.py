@@ -68,12 +68,8 @@ def inherited(targets: DataFrame, actors: DataFrame) -> DataFrame:
         "baseline_year",
         "target_value",
     )
-    reachable = trees.inner_ancestors(links).select(
-        F.col("id").alias("parent"),
-        F.col("ancestor_id").alias("holder_id"),
-        (F.col("distance") + 1).alias("distance"),
-    )
-    offers = reachable.join(pledged, "holder_id")
+    reachable = trees.unfold(trees.parent_lineages(links))
+    offers = reachable.withColumnRenamed("ancestor_id", "holder_id").join(pledged, "holder_id")
     via_parent = keep_first(offers, ["parent", "target_year"], ["distance"])
     own = links.join(pledged, F.col("id") == F.col("holder_id")).withColumn("distance", F.lit(0))
     handed_down = links.join(via_parent, "parent").join(own, ["id", "target_year"], "anti")
@@ -111,7 +107,7 @@ def cuts_by_country(targets: DataFrame, totals: DataFrame, actors: DataFrame) ->
     enclosing = local.select(ancestor, *edition, F.lit(True).alias("encloses"))
     kind = F.when(F.count("encloses") > 0, "nested").otherwise("counted")
     classified = (
-        trees.proper_ancestors(local, trees.inner_ancestors(links))
+        trees.proper_ancestors(local, trees.parent_lineages(links))
         .join(countries, "ancestor_id", "left")
         .join(enclosing, ["ancestor_id", *edition], "left")
         .groupBy("id", *edition, "cut")

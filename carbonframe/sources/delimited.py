@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import csv
 import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from carbonframe.sources import files
 from carbonframe.sources.files import Part
@@ -38,9 +39,11 @@ def read_csv(spark: SparkSession, path: str, aliases: Mapping[str, str] | None =
     parts = files.list_parts(spark, path)
     if not parts:
         raise ValueError(f"{path} is empty; it needs at least a header.")
-    scan = _reader(spark, parts).csv(_patterns(parts), header=True, enforceSchema=False)
+    (header,) = csv.reader([files.read_first_line(spark, parts[0].path)])
+    schema = StructType([StructField(name, StringType()) for name in header])
+    scan = _reader(spark, parts).csv(_patterns(parts), schema, header=True, enforceSchema=False)
     first, *others = scan.columns
-    names = [first.removeprefix(files.BYTE_ORDER_MARK).removeprefix("#"), *others]
+    names = [first.removeprefix("#"), *others]
     renamed = {old: (aliases or {}).get(new, new) for old, new in zip(scan.columns, names)}
     return (
         with_file_position(scan, [parts])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
 from dataclasses import dataclass
 
@@ -48,8 +49,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    names = [status.getPath().getName() for status in system.listStatus(location)]
-    return sorted((name for name in names if not name.startswith(("_", "."))), key=_natural_order)
+    return _visible(status.getPath().getName() for status in system.listStatus(location))
 
 
 def list_parts(spark: SparkSession, path: str) -> list[Part]:
@@ -57,14 +57,18 @@ def list_parts(spark: SparkSession, path: str) -> list[Part]:
     system, location = _locate(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(path)
-    status = system.getFileStatus(location)
-    if status.isDirectory():
-        entries = (join(path, name) for name in list_names(spark, path))
-        return [part for entry in entries for part in list_parts(spark, entry)]
-    if status.getLen() == 0:
-        return []
-    qualified = status.getPath().toString()
-    return [Part(qualified, _path(spark, qualified).toUri().toString(), status.getLen())]
+
+    def expand(status: JavaObject, path: str) -> list[Part]:
+        if status.isDirectory():
+            children = system.listStatus(status.getPath())
+            entries = {child.getPath().getName(): child for child in children}
+            nested = (expand(entries[name], join(path, name)) for name in _visible(entries))
+            return [part for parts in nested for part in parts]
+        length = status.getLen()
+        return [Part(path, _path(spark, path).toUri().toString(), length)] if length else []
+
+    root = system.getFileStatus(location)
+    return expand(root, root.getPath().toString())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -114,6 +118,10 @@ def delete_on_exit(spark: SparkSession, scratch_path: str) -> None:
     system.deleteOnExit(location)
 
 
+def _visible(names: Iterable[str]) -> list[str]:
+    return sorted((name for name in names if not name.startswith(("_", "."))), key=_natural_order)
+
+
 def _natural_order(name: str) -> list[int | str]:
     pieces = re.split(r"([0-9]+)", name)
     return [int(piece) if index % 2 else piece for index, piece in enumerate(pieces)]

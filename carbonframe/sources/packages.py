@@ -16,13 +16,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carbonframe.functions.codegen import unfused
 from carbonframe.functions.parsing import split_fields
-from carbonframe.functions.text import marker_to_null
+from carbonframe.functions.text import NULL_MARKERS, sql_texts
 from carbonframe.schemas import ALL_TABLES, AUDIT_COLUMNS, Table, column_names
+from carbonframe.session import run_together
 from carbonframe.sources import files
 from carbonframe.sources.delimited import with_file_position
 from carbonframe.sources.files import Part
@@ -32,6 +35,10 @@ from carbonframe.workspace import broadcast_if_small, materialize
 MANIFEST = "manifest.txt"
 
 _FILE = ["folder", "file_name"]
+_TABLE_DESCRIPTION = (
+    "file_name string, table_name string, table_order int, known array<string>, "
+    "required array<string>, aliases map<string,string>"
+)
 
 
 @dataclass(frozen=True)
@@ -40,7 +47,7 @@ class TableFile:
 
     folder: str
     table: Table
-    parts: tuple[Part, ...]
+    path: str
 
 
 def file_name(table: Table) -> str:
@@ -72,10 +79,11 @@ def list_table_files(
     found = []
     for folder in read_manifest(spark, root):
         present = files.list_names(spark, processed_folder(root, folder))
-        for table in tables:
-            if file_name(table) in present:
-                parts = files.list_parts(spark, table_file_path(root, folder, table))
-                found.append(TableFile(folder, table, tuple(parts)))
+        found += [
+            TableFile(folder, table, table_file_path(root, folder, table))
+            for table in tables
+            if file_name(table) in present
+        ]
     return found
 
 
@@ -87,31 +95,25 @@ def read_records(
     The records are materialized, so checking and loading see the same rows even if a publisher
     replaces a file meanwhile.
     """
+    inspected = run_together(spark, [partial(_inspect, spark, file.path) for file in table_files])
+    data_sets = [parts for parts, _ in inspected]
     headers = local_table(
         spark,
         [
-            (number, entry.folder, file_name(entry.table), _read_header(spark, entry))
-            for number, entry in enumerate(table_files, start=1)
+            (order, file.folder, header, *_describe_table(file.table))
+            for order, (file, (_, header)) in enumerate(zip(table_files, inspected), start=1)
         ],
-        "load_order int, folder string, file_name string, header_text string",
+        f"load_order int, folder string, header_text string, {_TABLE_DESCRIPTION}",
     )
-    catalog = _bind_headers(headers.join(_table_catalog(spark, tables), "file_name"), tables)
-    paths = [part.pattern for entry in table_files for part in entry.parts]
-    scan = spark.read.text(paths, lineSep="\n")
-    text = F.col("value")
-    lines = with_file_position(scan, [entry.parts for entry in table_files]).withColumns(
-        {
-            "load_order": F.col("_data_set"),
-            "line_text": F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(
-                text
-            ),
-        }
+    scan = spark.read.text([part.pattern for parts in data_sets for part in parts], lineSep="\n")
+    lines = with_file_position(scan, data_sets).selectExpr(
+        "*",
+        "_data_set AS load_order",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
-    is_empty = (F.col("line_text") == "").alias("_is_empty")
-    parsed = materialize(
-        bind_fields(lines.join(catalog, "load_order"), tables, "_part", "_block", "_serial", is_empty)
-    )
-    return _number_records(parsed)
+    kept = ("_part", "_block", "_serial", "line_text = '' AS _is_empty")
+    parsed = bind_fields(lines.join(_bind_headers(headers, tables), "load_order"), tables, *kept)
+    return _number_records(materialize(parsed))
 
 
 def listed_folders(lines: DataFrame) -> DataFrame:
@@ -135,7 +137,8 @@ def with_load_order(package_files: DataFrame, tables: Sequence[Table] = ALL_TABL
 
     ``package_files`` has ``file_name`` and the ``folder_order`` from :func:`listed_folders`.
     """
-    catalog = _table_catalog(package_files.sparkSession, tables)
+    descriptions = map(_describe_table, tables)
+    catalog = local_table(package_files.sparkSession, descriptions, _TABLE_DESCRIPTION)
     order = F.col("folder_order") * len(ALL_TABLES) + F.col("table_order")
     return package_files.join(catalog, "file_name", "left").withColumn("load_order", order)
 
@@ -181,24 +184,25 @@ def with_fields(lines: DataFrame) -> DataFrame:
     Were it a plain column, the optimizer would repeat the split in every condition on a field
     that it pushes towards the scan. It pushes none through a generator.
     """
-    return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
+    return lines.withColumn("fields", F.explode(F.array(split_fields("line_text"))))
 
 
-def bind_fields(lines: DataFrame, tables: Sequence[Table], *kept: Column | str) -> DataFrame:
+def bind_fields(lines: DataFrame, tables: Sequence[Table], *kept: str) -> DataFrame:
     """Turn lines that are joined to their file's description into records."""
-    values = (
-        marker_to_null(F.expr(f"get(fields, slots[{index}])")).alias(name)
-        for index, name in enumerate(column_names(tables))
-    )
-    return with_fields(lines).select(
+
+    def bound(index: int, name: str) -> str:
+        field = f"get(fields, slots[{index}])"
+        return f"if({field} IN ({sql_texts(NULL_MARKERS)}), null, {field}) AS {name}"
+
+    return with_fields(lines).selectExpr(
         "folder",
         "table_name",
         "load_order",
         *kept,
         "unknown_columns",
-        "defaulted",
-        (F.size("fields") - F.size("header")).alias("surplus"),
-        *values,
+        f"{unfused('defaulted')} AS defaulted",
+        "size(fields) - size(header) AS surplus",
+        *(bound(index, name) for index, name in enumerate(column_names(tables))),
     )
 
 
@@ -206,57 +210,41 @@ def _lines_for(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
     return lines.where(F.col("file_name").isin([file_name(table) for table in tables]))
 
 
-def _table_catalog(spark: SparkSession, tables: Sequence[Table]) -> DataFrame:
-    rows = [
-        (
-            file_name(table),
-            table.name,
-            ALL_TABLES.index(table),
-            table.columns,
-            [f.name for f in table.fields if f.required and f.name not in AUDIT_COLUMNS],
-            [(alias, field.name) for field in table.fields for alias in field.aliases],
-        )
-        for table in tables
-    ]
-    return local_table(
-        spark,
-        rows,
-        "file_name string, table_name string, table_order int, known array<string>, "
-        "required array<string>, aliases map<string,string>",
+def _describe_table(table: Table) -> tuple:
+    return (
+        file_name(table),
+        table.name,
+        ALL_TABLES.index(table),
+        table.columns,
+        [f.name for f in table.fields if f.required and f.name not in AUDIT_COLUMNS],
+        [(alias, field.name) for field in table.fields for alias in field.aliases],
     )
 
 
 def _bind_headers(table_files: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Work out once per file which field holds which column: ``slots`` has the field numbers."""
-    names = F.col("names")
-
-    def slot(column: Column) -> Column:
-        position = (F.array_position(names, column) - 1).cast("int")
-        return F.when(F.array_contains("known", column), position)
-
-    def canonical(name: Column) -> Column:
-        return F.coalesce(F.try_element_at("aliases", name), name)
-
+    columns = f"array({sql_texts(column_names(tables))})"
+    slot = "if(array_contains(known, name), int(array_position(names, name)) - 1, null)"
     return (
-        table_files.withColumn("header", split_fields(F.col("header_text")))
-        .withColumn("names", F.transform("header", canonical))
-        .withColumns(
-            {
-                "slots": F.transform(F.lit(column_names(tables)), slot),
-                "unknown_columns": F.array_except(names, "known"),
-                "missing_required": F.array_except("required", names),
-                "defaulted": F.array_except(F.lit(list(AUDIT_COLUMNS)), names),
-            }
+        table_files.withColumn("header", split_fields("header_text"))
+        .selectExpr("*", "transform(header, h -> nvl(try_element_at(aliases, h), h)) AS names")
+        .selectExpr(
+            "* EXCEPT (header_text, names, known, required, aliases, table_order)",
+            f"transform({columns}, name -> {slot}) AS slots",
+            "array_except(names, known) AS unknown_columns",
+            "array_except(required, names) AS missing_required",
+            f"array_except(array({sql_texts(AUDIT_COLUMNS)}), names) AS defaulted",
         )
-        .drop("header_text", "names", "known", "required", "aliases", "table_order")
     )
 
 
-def _read_header(spark: SparkSession, entry: TableFile) -> str:
-    headers = {files.read_first_line(spark, part.path) for part in entry.parts}
+def _inspect(spark: SparkSession, path: str) -> tuple[list[Part], str]:
+    """A data set's parts and their common header."""
+    parts = files.list_parts(spark, path)
+    headers = {files.read_first_line(spark, part.path) for part in parts}
     if len(headers) > 1:
-        raise ValueError(f"The parts of {entry.folder}/{file_name(entry.table)} differ in header.")
-    return headers.pop() if headers else ""
+        raise ValueError(f"The parts of {path} differ in their header.")
+    return parts, headers.pop() if headers else ""
 
 
 def _number_records(parsed: DataFrame) -> DataFrame:

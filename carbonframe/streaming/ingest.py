@@ -35,7 +35,7 @@ def start_ingest(
     wins, even if it arrives last.
     """
     values = [
-        constraints.typed_value(field).alias(field.name)
+        constraints.typed_value(field)
         for field in EMISSIONS.fields
         if field.name not in ("id", *AUDIT_COLUMNS)
     ]
