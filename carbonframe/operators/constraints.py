@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carbonframe.functions.codegen import unfused
 from carbonframe.functions.parsing import instant, parse_value_sql
-from carbonframe.functions.text import marker_to_null, sql_texts, text_array
+from carbonframe.functions.text import blank_to_null, marker_to_null, sql_texts, text_array
 from carbonframe.operators.joins import skew_join
 from carbonframe.schemas import AUDIT_COLUMNS, Field, Table
 
@@ -94,13 +94,14 @@ def value_violations(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """One ``required``, ``type`` or ``enum`` violation per offending field."""
     rules = _broken_rules(tables)
     # Only the offending fields are spelled out, so that a sound record generates no row at all.
+    # A filter would do the same, but the optimizer would push it below the records' many aliases
+    # and then spend minutes deriving a constraint for every subset of them.
     numbered = ", ".join(f"'{index}:' || {rule}" for index, rule in enumerate(rules.values()))
     comma = unfused("','")
     index = F.substring_index("finding", ":", 1).cast("int")
     return (
         records.withColumn("findings", F.expr(f"concat_ws({comma}, {numbered})"))
-        .where(F.col("findings") != "")
-        .withColumn("finding", F.explode(F.split("findings", ",")))
+        .withColumn("finding", F.explode(F.split(blank_to_null(F.col("findings")), ",")))
         .withColumns(
             {
                 "row_id": F.col("id"),

@@ -124,7 +124,7 @@ def validated_append(
 
 
 def load_report(spark: SparkSession, packages_dir: str, store_dir: str) -> DataFrame:
-    """Per table file: its ``records``, its ``status`` and the ``rows_stored`` found in the store."""
+    """Per table file: its ``records``, ``status`` and the ``rows_stored`` found in the store."""
     store = Store(spark, store_dir)
     log = read_log(store)
     listed = packages.list_table_files(spark, packages_dir)
@@ -172,7 +172,8 @@ def append_files(
     store = Store(spark, store_dir)
     log = [entry for entry in read_log(store).values() if entry.table_name == table.name]
     added = dict(_rows_by_package(store, table).groupBy("folder").count().collect())
-    _, *sizes = accumulate((added.get(entry.folder, 0) for entry in log), initial=added.get(None, 0))
+    folders = [None, *(entry.folder for entry in log)]
+    _, *sizes = accumulate(added.get(folder, 0) for folder in folders)
     report = local_table(
         spark,
         [

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carbonframe.operators.joins import stack
@@ -16,7 +15,7 @@ from carbonframe.workspace import publish
 def annual_series(store: Store) -> DataFrame:
     """The four yearly tables stacked, with ``series`` naming the table and one ``amount``."""
     stacked = stack(
-        store.read(name).withColumns({"series": F.lit(name), "amount": F.col(amount).cast("double")})
+        store.read(name).selectExpr("*", f"'{name}' AS series", f"double({amount}) AS amount")
         for name, amount in SERIES_AMOUNTS.items()
     )
     return stacked.select(*StructType.fromDDL(SCHEMAS["annual_series"]).names)

@@ -8,7 +8,8 @@ WITH delivered AS (
     FROM table_files
 )
 SELECT folder, file_name,
-       CASE WHEN lines IS NULL THEN 'missing_folder' WHEN folder_order IS NULL THEN 'unlisted_folder'
+       CASE WHEN lines IS NULL THEN 'missing_folder'
+            WHEN folder_order IS NULL THEN 'unlisted_folder'
             WHEN load_rank IS NULL THEN 'not_a_table' ELSE 'load' END AS status,
        coalesce(lines, 0) AS line_count, load_rank
 FROM delivered LEFT JOIN ranked USING (folder, file_name) FULL JOIN listed_folders USING (folder)

@@ -29,22 +29,22 @@ def upsert_touch(
     now = instant(load_time)
     is_new, is_delivered = F.col("created_at").isNull(), F.col("delivered").isNotNull()
     inserted = {name: F.col("delivered")[name] for name in values} | {"created_at": now}
+    merged = {name: F.when(is_new, new).otherwise(F.col(name)) for name, new in inserted.items()}
+    updated_at = F.when(is_delivered, now).otherwise(F.col("updated_at"))
     action = F.when(is_new, "inserted").when(is_delivered, "touched").otherwise("unchanged")
     return (
         stored.join(delivered.select("id", F.struct(*values).alias("delivered")), "id", "full")
-        .withColumns(
-            {
-                **{name: F.when(is_new, new).otherwise(F.col(name)) for name, new in inserted.items()},
-                "updated_at": F.when(is_delivered, now).otherwise(F.col("updated_at")),
-                "action": action,
-            }
-        )
+        .withColumns({**merged, "updated_at": updated_at, "action": action})
         .drop("delivered")
     )
 
 
 def upsert_files(
-    packages_dir: str, store: Store, table: Table, load_time: datetime, stored: DataFrame | None = None
+    packages_dir: str,
+    store: Store,
+    table: Table,
+    load_time: datetime,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Merge a table's delivered files into the store and return the merged table.
 

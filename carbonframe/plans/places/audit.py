@@ -49,18 +49,15 @@ def location_fates(locations: DataFrame, parents: DataFrame) -> DataFrame:
 
 def conflicting_codes(subdivisions: DataFrame, locations: DataFrame) -> DataFrame:
     """The codes whose lines disagree on name or parent, or stand in several files."""
-    lines = stack(
-        [
-            harmonize.subdivision_lines(subdivisions).withColumns(
-                {"list_name": F.lit("subdivision"), "parent": F.col("is_part_of"), "file_no": F.lit(1)}
-            ),
-            harmonize.city_lines(locations).withColumns(
-                {"list_name": F.lit("city"), "parent": F.col("subdiv")}
-            ),
-        ]
+    subdivision_lines = harmonize.subdivision_lines(subdivisions).selectExpr(
+        "'subdivision' AS list_name", "id", "name", "is_part_of AS parent", "1 AS file_no"
+    )
+    city_lines = harmonize.city_lines(locations).selectExpr(
+        "'city' AS list_name", "id", "name", "subdiv AS parent", "file_no"
     )
     return (
-        lines.fillna("", ["name", "parent"])
+        stack([subdivision_lines, city_lines])
+        .fillna("", ["name", "parent"])
         .groupBy("list_name", "id")
         .agg(
             F.count("*").alias("line_count"),

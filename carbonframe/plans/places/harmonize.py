@@ -165,7 +165,9 @@ def country_codes(countries: DataFrame, sovereignty: DataFrame) -> DataFrame:
     return listed.intersect(sovereignty.select("country_code"))
 
 
-def parent_codes(countries: DataFrame, sovereignty: DataFrame, subdivisions: DataFrame) -> DataFrame:
+def parent_codes(
+    countries: DataFrame, sovereignty: DataFrame, subdivisions: DataFrame
+) -> DataFrame:
     """Every ``id`` that a city may be part of, straight from the raw lists, with repeats."""
     return country_codes(countries, sovereignty).union(subdivision_lines(subdivisions).select("id"))
 

@@ -62,10 +62,8 @@ def harmonize_subdivisions(spark: SparkSession, data_dir: str) -> DataFrame:
     in_order = actors.orderBy(F.asc_nulls_last("position"), "id").drop("position")
     report = files.join(data_dir, source.dataset, "reports", "cycles.csv")
     cyclic = actors.where(F.col("position").isNull()).select("id", "is_part_of")
-    run_together(
-        spark,
-        [partial(_write_package, data_dir, source, in_order), partial(_report_cycles, cyclic, report)],
-    )
+    write = partial(_write_package, data_dir, source, in_order)
+    run_together(spark, [write, partial(_report_cycles, cyclic, report)])
     return actors
 
 

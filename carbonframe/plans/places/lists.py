@@ -15,7 +15,6 @@ import json
 from dataclasses import astuple, dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carbonframe.functions.parsing import parse_value
 from carbonframe.functions.text import namespaced_id

@@ -33,9 +33,8 @@ def allow_list_locations(
 ) -> DataFrame:
     """Keep the location lines of countries that are stored already or ``chosen``."""
     actors, locations = read_tables(spark, data_dir, "actor", "locations_raw")
-    lines = locations.select(
-        "line_id", "file_no", "country_code", "location_code", "name", "name_wo_diacritics", "subdiv"
-    )
+    fields = ("country_code", "location_code", "name", "name_wo_diacritics", "subdiv")
+    lines = locations.select("line_id", "file_no", *fields)
     stored = actors.where(F.col("type") == "country")
     return harmonize.allow_countries(lines, "country_code", chosen, stored)
 
@@ -48,7 +47,8 @@ def location_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_place_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the codes for which keeping the first line hides a disagreement."""
-    return audit.conflicting_codes(*read_tables(spark, data_dir, "subdivisions_raw", "locations_raw"))
+    lists = read_tables(spark, data_dir, "subdivisions_raw", "locations_raw")
+    return audit.conflicting_codes(*lists)
 
 
 def subdivision_chain_faults(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,7 +100,9 @@ def _precedence() -> Column:
     return F.struct("package_no", F.when(is_national, content).alias("content"), "line_id")
 
 
-def _read_packages(spark: SparkSession, data_dir: str, folders: list[str], table: Table) -> DataFrame:
+def _read_packages(
+    spark: SparkSession, data_dir: str, folders: list[str], table: Table
+) -> DataFrame:
     def read(number: int, folder: str) -> DataFrame:
         rows = read_csv(spark, packages.table_file_path(data_dir, folder, table))
         return conform(rows, table, "line_id").withColumn("package_no", F.lit(number))

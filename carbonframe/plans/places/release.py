@@ -47,11 +47,7 @@ def merge_release(actors: DataFrame, cities: DataFrame, merge_time: datetime) ->
         "datasource_id": (is_added, F.col("new_source")),
         "created_at": (is_added, now),
     }
-    return (
-        actors.join(release, "id", "full")
-        .withColumns({"action": action, "old_name": F.col("name"), "old_parent": F.col("is_part_of")})
-        .withColumns(
-            {name: F.when(test, new).otherwise(F.col(name)) for name, (test, new) in updates.items()}
-        )
-        .select(*actors.columns, "old_name", "old_parent", "action")
-    )
+    merged = {key: F.when(test, new).otherwise(F.col(key)) for key, (test, new) in updates.items()}
+    log = {"old_name": F.col("name"), "old_parent": F.col("is_part_of"), "action": action}
+    joined = actors.join(release, "id", "full")
+    return joined.withColumns(log).withColumns(merged).select(*actors.columns, *log)

@@ -11,10 +11,11 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these settings; they only make plans and printed times more predictable.
+# No result depends on these settings. They make plans faster and written times unambiguous.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -6,7 +6,7 @@ import csv
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -20,6 +20,7 @@ LATIN_1 = "ISO-8859-1"
 _DIALECT = {
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
@@ -132,9 +133,10 @@ def _patterns(parts: Sequence[Part]) -> list[str]:
     return [part.pattern for part in parts]
 
 
-def _reader(spark: SparkSession, parts: Sequence[Part]):
-    """A reader that splits large parts among tasks, unless a quoted field there spans lines."""
-    large = [part for part in parts if part.size > SPLIT_BYTES]
-    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    splittable = bool(large) and spark.read.text(_patterns(large)).where(leaves_quote_open).isEmpty()
-    return spark.read.options(**_DIALECT, multiLine=not splittable)
+def _reader(spark: SparkSession, parts: Sequence[Part]) -> DataFrameReader:
+    """A reader that splits large parts among tasks, unless a quoted field spans lines."""
+    multi_line = True
+    if any(part.size > SPLIT_BYTES for part in parts):
+        leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+        multi_line = not spark.read.text(_patterns(parts)).where(leaves_quote_open).isEmpty()
+    return spark.read.options(**_DIALECT, multiLine=multi_line)
