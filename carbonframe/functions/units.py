@@ -33,5 +33,11 @@ def tonnes_co2e(amount: Column, units: Column) -> Column:
     return amount * _look_up(units, {f"{mass} {CO2E}": size for mass, size in TONNES.items()})
 
 
+def loose_spelling(units: Column) -> Column:
+    """Units without what publishers vary freely: spaces, case, subscripts and "per year"."""
+    plain = F.lower(F.translate(units, "₀₁₂₃₄₅₆₇₈₉ ", "0123456789"))
+    return F.regexp_replace(plain, "/(yr|year)$", "")
+
+
 def _look_up(key: Column, table: Mapping[str, float]) -> Column:
     return F.coalesce(*(F.when(key == name, value) for name, value in table.items()))

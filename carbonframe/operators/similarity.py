@@ -33,7 +33,8 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     """
     name, cut, dropped = F.col("name"), F.col("cut"), F.col("dropped")
     signed = (
-        names.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name))))
+        _sharing_a_half(names)
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name))))
         .withColumn("dropped", F.explode(F.array(F.lit(0), F.lit(1))))
         .where(cut + dropped <= F.length(name))
         .select("block", "cut", _shorten(_without(name, cut, dropped)).alias("rest"), "id")
@@ -70,6 +71,23 @@ def close_names(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
+def _sharing_a_half(names: DataFrame) -> DataFrame:
+    """The names that may have a neighbour, found with four keys each instead of two per letter.
+
+    One edit leaves the first or the second half of the shorter name intact.
+    """
+    shorter = F.col("shorter")
+    half = (shorter / 2).cast("int")
+    halves = enumerate([F.left("name", half), F.right("name", shorter - half)])
+    keys = (F.xxhash64("block", shorter, F.lit(side), text) for side, text in halves)
+    keyed = names.withColumn(
+        "shorter", F.explode(F.array(F.length("name"), F.length("name") - 1))
+    ).select("id", F.explode(F.array(*keys)).alias("key"))
+    shared = keyed.groupBy("key").count().where(F.col("count") > 1)
+    # The many signatures are made right after this join, so have it spread the names evenly.
+    return names.join(skew_join(keyed, shared, "key", "semi").hint("merge"), "id", "semi")
+
+
 def _reduce_to_short_texts(entries: DataFrame) -> DataFrame:
     """Refine buckets until every close pair meets in one with only a short ``rest`` to compare.
 
@@ -81,34 +99,39 @@ def _reduce_to_short_texts(entries: DataFrame) -> DataFrame:
     is_long = F.length("rest") + slack > SHORT_TEXT
     finished = []
     while True:
-        entries, long_texts = materialize_measured(
-            entries,
+        refined, long_texts = materialize_measured(
+            _drop_one_sided_buckets(_bucket_by_segment(entries)),
             left=F.count_if(is_long & F.col("is_left")),
             right=F.count_if(is_long & ~F.col("is_left")),
         )
-        finished.append(entries.where(is_short))
+        finished.append(refined.where(is_short))
         if not all(long_texts.values()):
             return stack(finished)
-        entries = _drop_one_sided_buckets(_bucket_by_segment(entries.where(is_long)))
+        entries = refined.where(is_long)
 
 
 def _bucket_by_segment(entries: DataFrame) -> DataFrame:
     """Move a third of each text into its bucket key.
 
-    Two edits leave one of a right text's three segments intact. A left text does not know its
-    partner's length, nor how far the edits have shifted the segment, so it tries each case.
+    Two edits leave one of a right text's three segments intact, with no more edits on either side
+    of it than there are segments (Li et al., "Pass-Join", 2011). A left text does not know how
+    much those edits have lengthened it ``before`` and ``after``, so it tries each case.
     """
     segments = MAX_EDITS + 1
-    slack = F.when(F.col("is_left"), MAX_EDITS).otherwise(0)
     rest, segment, before, after = (F.col(name) for name in ("rest", "segment", "before", "after"))
     right_length = F.length(rest) - before - after
     low, high = (F.floor(right_length * at / segments).cast("int") for at in (segment, segment + 1))
     start, width = low + before, high - low
+
+    def shifts(edits: Column) -> Column:
+        reach = F.when(F.col("is_left"), edits).otherwise(0)
+        return F.explode(F.sequence(-reach, reach))
+
     return (
         entries.withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS))))
-        .withColumn("before", F.explode(F.sequence(-slack, slack)))
-        .withColumn("after", F.explode(F.sequence(F.abs(before) - slack, slack - F.abs(before))))
-        .where((start >= 0) & (start + width <= F.length(rest)))
+        .withColumn("before", shifts(segment))
+        .withColumn("after", shifts(MAX_EDITS - segment))
+        .where((right_length >= 0) & (start >= 0) & (start + width <= F.length(rest)))
         .withColumns(
             {
                 "bucket": F.xxhash64(

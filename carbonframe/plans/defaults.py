@@ -4,6 +4,7 @@ from datetime import datetime, timezone
 
 # The audit time of previews and merges. It is fixed so that a rerun repeats its result.
 RELEASE_TIME = datetime(2025, 7, 1, tzinfo=timezone.utc)
+EARLIER_RELEASE_TIME = datetime(2024, 7, 1, tzinfo=timezone.utc)
 
 PLACE = "XA"
 CHOSEN_COUNTRIES = ("XA", "XB")

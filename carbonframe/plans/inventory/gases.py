@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbonframe.functions.numbers import is_finite
-from carbonframe.functions.units import CO2E, unit_gas, unit_tonnes
+from carbonframe.functions.units import CO2E, TONNES, loose_spelling, unit_gas, unit_tonnes
 from carbonframe.operators.dedupe import keep_last
 from carbonframe.plans.inventory.sectors import current_leaf_figures
+from carbonframe.sources.tables import local_table
 
 CONVERTED = "converted"
 
@@ -62,3 +63,28 @@ def gas_mix(emissions: DataFrame, gwp: DataFrame, sectors: DataFrame) -> DataFra
         .select(*report, "gwp_set", "gas", (F.col("tonnes") * F.col("factor")).alias("tonnes_co2e"))
         .withColumn("share", share)
     )
+
+
+def unit_repairs(emissions: DataFrame, gwp: DataFrame) -> DataFrame:
+    """Per source, the units that name no known mass and gas, and what was probably meant.
+
+    ``proposal`` is null unless exactly one proper spelling fits. Nothing is changed: a wrong
+    guess at a mass would be off by orders of magnitude, so a person should confirm it.
+    """
+    gases = gwp.select("gas_id").union(local_table(gwp.sparkSession, [(CO2E,)], "gas_id string"))
+    proper = (
+        gases.distinct()
+        .withColumn("mass", F.explode(F.lit(list(TONNES))))
+        .select(F.concat_ws(" ", "mass", "gas_id").alias("units"))
+    )
+    loose = loose_spelling(F.col("units"))
+    proposals = proper.groupBy(loose.alias("loose")).agg(
+        F.when(F.count("*") == 1, F.min("units")).alias("proposal")
+    )
+    return (
+        emissions.groupBy("datasource_id", "units")
+        .agg(F.count("*").alias("row_count"))
+        .join(proper, "units", "anti")
+        .join(proposals, loose == F.col("loose"), "left")
+        .select("datasource_id", "units", "proposal", "row_count")
+    )

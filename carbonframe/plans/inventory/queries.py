@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbonframe.functions.parsing import instant
 from carbonframe.operators.joins import stack
 from carbonframe.plans import defaults
-from carbonframe.plans.inventory import balance, figures, gases, sectors, summaries, wide
+from carbonframe.plans.inventory import balance, figures, gases, revisions, sectors, summaries, wide
 from carbonframe.plans.series.timelines import current_totals
 from carbonframe.sources.tables import read_table, read_tables, table_path, write_table
 from carbonframe.workspace import materialize, new_folder, publish
@@ -31,6 +34,24 @@ def emissions_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.figure_history(read_table(spark, data_dir, "emissions"))
 
 
+def emissions_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = defaults.EARLIER_RELEASE_TIME
+) -> DataFrame:
+    """Show the figures as they stood at a past moment, to reproduce a report made then."""
+    emissions = read_table(spark, data_dir, "emissions")
+    return figures.current_figures(emissions.where(F.col("created_at") <= instant(moment)))
+
+
+def restatements_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how often and in which direction each source has revised the figures of each year."""
+    return revisions.restatements_by_source(read_table(spark, data_dir, "emissions"))
+
+
+def propose_unit_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the misspelt units that keep rows from converting, with the spelling probably meant."""
+    return gases.unit_repairs(*read_tables(spark, data_dir, "emissions", "gwp"))
+
+
 def figure_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each emissions row to the id that its figure gets when harmonized from a wide file."""
     emissions = read_table(spark, data_dir, "emissions")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,11 @@ from carbonframe.functions.sketches import distinct_sketch
 from carbonframe.functions.text import marker_to_null, sorted_list
 from carbonframe.operators import constraints
 from carbonframe.operators.constraints import KEY
-from carbonframe.operators.joins import skew_join
+from carbonframe.operators.joins import skew_join, stack
 from carbonframe.operators.ordering import with_position
 from carbonframe.schemas import ALL_TABLES
 from carbonframe.sources import packages
+from carbonframe.sources.tables import table_name_of
 from carbonframe.workspace import materialize
 
 _TABLE_FILE = ["folder", "table_name"]
@@ -157,3 +160,21 @@ def self_reference_faults(records: DataFrame) -> DataFrame:
         .select("line_id", "table_name", "row_id", "column_name", "value", fault.alias("fault"))
         .dropna(subset="fault")
     )
+
+
+def stored_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """References among stored ``tables`` that match no id, as edits by hand leave them behind."""
+    every_reference = constraints.reference_columns(ALL_TABLES)
+    references = {column: name for column, name in every_reference.items() if name in tables}
+    keys = stack(constraints.table_keys(tables[name], name) for name in set(references.values()))
+    target = F.create_map(*(F.lit(name) for pair in references.items() for name in pair))
+    return (
+        stack(rows.withColumn("table_name", table_name_of(name)) for name, rows in tables.items())
+        .unpivot("table_name", list(references), "column_name", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy("table_name", "column_name", "value")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("target", target[F.col("column_name")])
+        .join(keys, list(KEY), "anti")
+        .select("table_name", "column_name", "value", "row_count")
+    )

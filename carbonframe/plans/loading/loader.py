@@ -63,6 +63,7 @@ def load_packages(
     store_dir: str,
     *,
     keep_going: bool = False,
+    multi_line: bool = False,
     tables: Sequence[Table] = ALL_TABLES,
     outside_keys: DataFrame | None = None,
     max_files: int | None = None,
@@ -75,6 +76,7 @@ def load_packages(
     it sets rejected files aside for good instead. ``max_files`` ends the run early, and
     ``outside_keys`` are ids kept outside the store that references may point to. Fewer
     ``files_per_commit`` leave less to redo after a crash, but scan the stored keys more often.
+    ``multi_line`` allows line breaks inside quoted fields.
     """
     files_per_commit = min(files_per_commit, MAX_BATCH_FILES)
     store = Store(spark, store_dir)
@@ -88,7 +90,7 @@ def load_packages(
     for start in range(0, len(pending), files_per_commit):
         batch = pending[start : start + files_per_commit]
         names = [(file.folder, file.table) for file in batch]
-        records = packages.read_records(spark, batch, tables)
+        records = packages.read_records(spark, batch, tables, multi_line)
         log += _load_batch(store, records, names, tables, keep_going, outside_keys, load_time)
         if not keep_going and any(entry.status == REJECTED for entry in log):
             break

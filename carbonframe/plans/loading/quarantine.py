@@ -28,13 +28,14 @@ from carbonframe.workspace import broadcast_if_small, materialize, materialize_c
 QUARANTINE = "quarantine"
 STORED = "stored"
 
-# Most rejections reach only a few generations of children. From this pass on they are followed
-# along whole chains, which costs more per pass but copes with any depth.
+# Most rejections reach only a few generations of children. After every so many passes they are
+# followed along whole chains, which costs more than a pass but copes with any depth.
 DEEP_CASCADE = 8
 
 _INDEPENDENT = (DATASOURCE, GAS)
 _TREES = (ACTOR, SECTOR)
 _FACTS = tuple(table for table in ALL_TABLES if table not in (*_INDEPENDENT, *_TREES))
+_LINKS = constraints.reference_columns(_TREES, within_table=True)
 _RECORD = ["load_order", "line_id"]
 
 
@@ -68,9 +69,9 @@ def judge_records(records: DataFrame) -> DataFrame:
         return checked.where(of_tables & F.col("fault").isNull())
 
     stored = materialize(_first_per_key(sound(_INDEPENDENT)))
-    placed = _drop_orphans(_with_references_in(stored, sound(_TREES), _TREES))
+    placed = _drop_orphans(_resolving(sound(_TREES), _TREES, stored))
     stored = stored.union(materialize(_first_per_key(placed)))
-    stored = stored.union(_first_per_key(_with_references_in(stored, sound(_FACTS), _FACTS)))
+    stored = stored.union(_first_per_key(_resolving(sound(_FACTS), _FACTS, stored)))
 
     # Sound records that lose out are usually few, so the wide rows need not be shuffled for them.
     offered = constraints.record_keys(sound(ALL_TABLES), *_RECORD)
@@ -103,21 +104,22 @@ def _unresolved(references: DataFrame, available: DataFrame) -> DataFrame:
     return joined.where(F.col("first").isNull() | (F.col("first") > _position())).select(*_RECORD)
 
 
-def _with_references_in(stored: DataFrame, records: DataFrame, tables: Sequence[Table]) -> DataFrame:
+def _resolving(records: DataFrame, tables: Sequence[Table], stored: DataFrame) -> DataFrame:
+    """The records whose references to other tables all name something stored before them."""
     columns = constraints.reference_columns(tables, within_table=False)
-    return records.join(_unresolved(constraints.mentions(records, columns), stored), _RECORD, "anti")
+    dangling = _unresolved(constraints.mentions(records, columns), stored)
+    return records.join(dangling, _RECORD, "anti")
 
 
 def _drop_orphans(records: DataFrame) -> DataFrame:
     """Remove records whose parent or sovereign has no earlier candidate left, until none is."""
-    columns = constraints.reference_columns(_TREES, within_table=True)
     candidates, remaining = materialize_counted(
-        records.select("folder", "table_name", *_RECORD, "id", *columns)
+        records.select("folder", "table_name", *_RECORD, "id", *_LINKS)
     )
     for generation in count(1):
-        references = constraints.mentions(candidates, columns).where(~constraints.names_itself())
+        references = constraints.mentions(candidates, _LINKS).where(~constraints.names_itself())
         orphans = _unresolved(references, _first_per_key(candidates))
-        if generation >= DEEP_CASCADE:
+        if generation % DEEP_CASCADE == 0:
             orphans = _with_descendants(orphans, candidates, references)
         before = remaining
         candidates, remaining = materialize_counted(candidates.join(orphans, _RECORD, "anti"))
@@ -125,21 +127,30 @@ def _drop_orphans(records: DataFrame) -> DataFrame:
             return candidates
 
 
-def _with_descendants(orphans: DataFrame, candidates: DataFrame, references: DataFrame) -> DataFrame:
-    """Extend orphans along references that only a single earlier candidate could satisfy."""
-    firsts = _first_per_key(candidates)
-    earliest_two = (
-        skew_join(constraints.record_keys(candidates, *_RECORD), firsts, KEY)
+def _with_descendants(
+    orphans: DataFrame, candidates: DataFrame, references: DataFrame
+) -> DataFrame:
+    """Extend orphans along the references whose fate a single candidate decides.
+
+    That is the first candidate for an id if no other comes early enough, or the last one if all
+    are copies: where the last copy comes too early for its parent, all of them do.
+    """
+    links = F.struct(*_LINKS)
+    keyed = constraints.record_keys(candidates, *_RECORD, *_LINKS)
+    runners_up = (
+        skew_join(keyed, _first_per_key(candidates), KEY)
         .groupBy("first")
-        .agg(F.min(F.when(_position() > F.col("first"), _position())).alias("second"))
-        .join(firsts, "first")
+        .agg(
+            F.min(F.when(_position() > F.col("first"), _position())).alias("second"),
+            F.when(F.min(links) == F.max(links), F.max(_position())).alias("last_copy"),
+            *(F.first(name).alias(name) for name in KEY),
+        )
     )
-    has_no_rival = F.col("second").isNull() | (F.col("second") > _position())
+    decisive = F.when(F.col("second") < _position(), F.col("last_copy")).otherwise(F.col("first"))
     needs = (
-        skew_join(references, earliest_two, KEY)
-        .where(has_no_rival)
+        skew_join(references, runners_up, KEY)
         .groupBy(*_RECORD)
-        .agg(F.collect_list("first").alias("needs"))
+        .agg(F.collect_list(decisive).alias("needs"))
     )
     nodes = (
         candidates.select(*_RECORD)

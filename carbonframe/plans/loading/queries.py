@@ -62,6 +62,12 @@ def check_self_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.self_reference_faults(parse_records(_lines(spark, data_dir), [ACTOR, SECTOR]))
 
 
+def check_stored_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what stored rows refer to but no table holds. Parquet itself enforces no key."""
+    tables = {name: read_table(spark, data_dir, name) for name in STORED_TABLES}
+    return checks.stored_orphans(tables)
+
+
 def read_processed_emissions(
     spark: SparkSession, data_dir: str, load_time: datetime = defaults.RELEASE_TIME
 ) -> DataFrame:

@@ -204,8 +204,9 @@ def allow_countries(
     return rows.join(allowed, column, "semi").select(*rows.columns)
 
 
-def require_known_types(actors: DataFrame) -> None:
-    """Raise ``ValueError`` if any actor's type is not one of the allowed ones."""
-    unknown = F.col("type").isNull() | ~F.col("type").isin(*ACTOR_TYPES)
-    if offender := actors.where(unknown).select("id", "type").first():
-        raise ValueError(f"Actor {offender.id!r} has the unknown type {offender.type!r}.")
+def require_known_types(actors: DataFrame) -> DataFrame:
+    """The same actors, but computing them fails on a type that is not one of the allowed ones."""
+    complaint = F.format_string("Actor %s has the unknown type '%s'.", "id", "type")
+    is_known = F.col("type").isin(*ACTOR_TYPES)
+    checked = F.when(is_known, F.col("type")).otherwise(F.raise_error(complaint))
+    return actors.withColumn("type", checked)

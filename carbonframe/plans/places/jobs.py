@@ -47,7 +47,7 @@ def harmonize_countries(
         actors = harmonize.allow_countries(actors, "id", only)
     if name_overrides is not None:
         actors = harmonize.override_names(actors, name_overrides).drop("changed")
-    _write_package(data_dir, source, actors.orderBy("type", "id"))
+    _write_package(data_dir, source, harmonize.require_known_types(actors).orderBy("type", "id"))
     return read_written_csv(spark, table_file_path(data_dir, source.dataset, ACTOR), actors.schema)
 
 
@@ -58,7 +58,8 @@ def harmonize_subdivisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     source = lists.read_sources(spark, data_dir).subdivisions
     lines = lists.read_subdivisions(spark, data_dir, source)
-    actors = harmonize.parents_first(materialize(harmonize.subdivision_actors(lines, source.id)))
+    chosen = harmonize.require_known_types(harmonize.subdivision_actors(lines, source.id))
+    actors = harmonize.parents_first(materialize(chosen))
     in_order = actors.orderBy(F.asc_nulls_last("position"), "id").drop("position")
     report = files.join(data_dir, source.dataset, "reports", "cycles.csv")
     cyclic = actors.where(F.col("position").isNull()).select("id", "is_part_of")
@@ -82,14 +83,14 @@ def harmonize_cities(
     lines = lists.read_locations(spark, data_dir, sources.locations)
     if only:
         lines = harmonize.allow_countries(lines, "country_code", only)
-    actors = materialize(harmonize.city_actors(lines, parents, sources.locations.id, across_files))
+    chosen = harmonize.city_actors(lines, parents, sources.locations.id, across_files)
+    actors = materialize(harmonize.require_known_types(chosen))
     _write_package(data_dir, sources.locations, actors.orderBy("file_no", "id").drop("file_no"))
     return actors
 
 
 def _write_package(data_dir: str, source: Source, actors: DataFrame) -> None:
     spark = actors.sparkSession
-    harmonize.require_known_types(actors)
     run_together(
         spark,
         [

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carbonframe.functions.parsing import instant
 from carbonframe.operators.constraints import conform, typed_value
+from carbonframe.operators.dedupe import keep_first
 from carbonframe.operators.dependencies import resolve_dependencies
 from carbonframe.operators.joins import skew_join, stack
 from carbonframe.plans.places import jobs, lists
@@ -62,28 +63,24 @@ def judge_candidates(candidates: DataFrame) -> DataFrame:
     The reasons are ``no_id``, ``repeated_id`` (another candidate has precedence), ``no_name``,
     ``unresolved_reference`` (the parent or sovereign is not stored) and ``loop``.
     """
-    ranked = candidates.withColumn("precedence", _precedence())
-    winners = ranked.groupBy("id").agg(F.min("precedence").alias("winner"))
-    marked = materialize(
-        skew_join(ranked, winners, "id", "left").select(
-            *ACTOR.data_columns, (F.col("precedence") == F.col("winner")).alias("is_kept")
-        )
-    )
-    verdicts = resolve_dependencies(
-        marked.where("is_kept").select(
-            "id",
-            F.array("is_part_of", "sovereign_code").alias("needs"),
-            F.col("name").isNull().alias("blocked"),
-        )
+    # Line ids are numbered by the scan, so two scans need not agree on them.
+    ranked = materialize(candidates.select(*ACTOR.data_columns, _precedence().alias("precedence")))
+    nodes = ranked.where(F.col("id").isNotNull()).select(
+        "id",
+        F.col("precedence").alias("winner"),
+        F.array("is_part_of", "sovereign_code").alias("needs"),
+        F.col("name").isNull().alias("blocked"),
     )
+    kept = materialize(keep_first(nodes, ["id"], ["winner"]))
+    verdicts = resolve_dependencies(kept).join(kept.select("id", "winner"), "id")
     reason = (
         F.when(F.col("id").isNull(), "no_id")
-        .when(~F.col("is_kept"), "repeated_id")
+        .when(F.col("precedence") != F.col("winner"), "repeated_id")
         .when(F.col("name").isNull(), "no_name")
         .when(F.col("blocked"), "unresolved_reference")
         .when(F.col("wave").isNull(), "loop")
     )
-    return skew_join(marked, verdicts, "id", "left").select(
+    return skew_join(ranked, verdicts, "id", "left").select(
         *ACTOR.data_columns, reason.alias("reason")
     )
 

@@ -23,6 +23,7 @@ _DIALECT = {
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
@@ -69,6 +70,17 @@ def read_headerless_csv(
     )
 
 
+def read_fields(spark: SparkSession, parts: Sequence[Part], width: int) -> DataFrame:
+    """Each record's first ``width`` fields as the array ``fields``, less any blanks at its end.
+
+    Quoted fields may span lines, so every part is read by a single task.
+    """
+    names = [f"_{index}" for index in range(1, width + 1)]
+    scan = spark.read.options(**_DIALECT, multiLine=True).csv(_patterns(parts), text_schema(names))
+    filled = F.greatest(F.lit(0), *(F.when(F.isnotnull(name), int(name[1:])) for name in names))
+    return scan.select(F.slice(F.array(*names), 1, filled).alias("fields"))
+
+
 def write_csv(
     df: DataFrame,
     path: str,

@@ -27,7 +27,7 @@ from carbonframe.functions.text import NULL_MARKERS, sql_texts
 from carbonframe.schemas import ALL_TABLES, AUDIT_COLUMNS, Table, column_names
 from carbonframe.session import run_together
 from carbonframe.sources import files
-from carbonframe.sources.delimited import with_file_position
+from carbonframe.sources.delimited import read_fields, with_file_position
 from carbonframe.sources.files import Part
 from carbonframe.sources.tables import local_table
 from carbonframe.workspace import broadcast_if_small, materialize
@@ -88,12 +88,16 @@ def list_table_files(
 
 
 def read_records(
-    spark: SparkSession, table_files: Sequence[TableFile], tables: Sequence[Table] = ALL_TABLES
+    spark: SparkSession,
+    table_files: Sequence[TableFile],
+    tables: Sequence[Table] = ALL_TABLES,
+    multi_line: bool = False,
 ) -> DataFrame:
     """The records of files on disk. ``load_order`` counts the files and ``line_id`` their lines.
 
     The records are materialized, so checking and loading see the same rows even if a publisher
-    replaces a file meanwhile.
+    replaces a file meanwhile. With ``multi_line``, quoted fields may contain line breaks; a large
+    part then cannot be split among tasks, and ``line_id`` counts a whole record as one line.
     """
     inspected = run_together(spark, [partial(_inspect, spark, file.path) for file in table_files])
     data_sets = [parts for parts, _ in inspected]
@@ -105,14 +109,14 @@ def read_records(
         ],
         f"load_order int, folder string, header_text string, {_TABLE_DESCRIPTION}",
     )
-    scan = spark.read.text([part.pattern for parts in data_sets for part in parts], lineSep="\n")
-    lines = with_file_position(scan, data_sets).selectExpr(
-        "*",
-        "_data_set AS load_order",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
-    )
-    kept = ("_part", "_block", "_serial", "line_text = '' AS _is_empty")
-    parsed = bind_fields(lines.join(_bind_headers(headers, tables), "load_order"), tables, *kept)
+    if multi_line:
+        widest = max((header.count(",") + 1 for _, header in inspected), default=0)
+        lines = _scan_records(spark, data_sets, widest + 1)
+    else:
+        lines = _scan_lines(spark, data_sets)
+    described = _bind_headers(headers, tables)
+    located = lines.join(described, F.col("_data_set") == F.col("load_order"))
+    parsed = _bind_fields(located, tables, "_part", "_block", "_serial", "_is_empty")
     return _number_records(materialize(parsed))
 
 
@@ -175,7 +179,7 @@ def parse_records(
     if described is None:
         described = describe_files(lines, tables)
     filled = body_lines(lines, described, tables).where(F.col("line_text") != "")
-    return bind_fields(filled, tables, "line_id", "line_text")
+    return _bind_fields(with_fields(filled), tables, "line_id", "line_text")
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -187,14 +191,14 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", F.explode(F.array(split_fields("line_text"))))
 
 
-def bind_fields(lines: DataFrame, tables: Sequence[Table], *kept: str) -> DataFrame:
-    """Turn lines that are joined to their file's description into records."""
+def _bind_fields(lines: DataFrame, tables: Sequence[Table], *kept: str) -> DataFrame:
+    """Turn ``fields`` that are joined to their file's description into records."""
 
     def bound(index: int, name: str) -> str:
         field = f"get(fields, slots[{index}])"
         return f"if({field} IN ({sql_texts(NULL_MARKERS)}), null, {field}) AS {name}"
 
-    return with_fields(lines).selectExpr(
+    return lines.selectExpr(
         "folder",
         "table_name",
         "load_order",
@@ -247,6 +251,20 @@ def _inspect(spark: SparkSession, path: str) -> tuple[list[Part], str]:
     return parts, headers.pop() if headers else ""
 
 
+def _scan_lines(spark: SparkSession, data_sets: Sequence[Sequence[Part]]) -> DataFrame:
+    scan = spark.read.text([part.pattern for parts in data_sets for part in parts], lineSep="\n")
+    text = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    lines = with_file_position(scan, data_sets).withColumn("line_text", text)
+    return with_fields(lines).withColumn("_is_empty", F.col("line_text") == "")
+
+
+def _scan_records(
+    spark: SparkSession, data_sets: Sequence[Sequence[Part]], width: int
+) -> DataFrame:
+    scan = read_fields(spark, [part for parts in data_sets for part in parts], width)
+    return with_file_position(scan, data_sets).withColumn("_is_empty", F.lit(False))
+
+
 def _number_records(parsed: DataFrame) -> DataFrame:
     """Replace block positions by line numbers, and drop headers and empty lines."""
     block = ["load_order", "_part", "_block"]

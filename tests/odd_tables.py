@@ -29,7 +29,7 @@ AWKWARD_NAMES = [
     "#hash",
     "Émigré \N{EARTH GLOBE EUROPE-AFRICA}",
     '"',
-    "x" * 3_000,
+    "x" * 40_000,
 ]
 CHAIN_LENGTH = 70
 
@@ -110,6 +110,7 @@ def packages(random: Random) -> dict[tuple[str, str], list[str]]:
         return f"{random.choice(places)},Name,{random.choice(places)},{kind},{sovereign}"
 
     chain = [f"K{number},Link,K{number - 1},adm2," for number in range(1, 30)]
+    doubled = [line for line in chain for _ in range(2)]
     return {
         ("", "manifest.txt"): ["base ", "", "gone", " clash", "facts", "crowd", "base", "late"],
         ("base", "datasource.csv"): ["name,id,published_date", "One,a:one,2020-01-01", "Two,b:two"],
@@ -131,7 +132,7 @@ def packages(random: Random) -> dict[tuple[str, str], list[str]]:
             "t1,XA,absolute reduction,50,1990,2030,u,a:one",
         ],
         ("crowd", "actor.csv"): ["id,name,is_part_of,type,sovereign_code"]
-        + [*(place() for _ in range(60)), *chain, "K0,Late,XA,adm1,", *chain[:20]],
+        + [*(place() for _ in range(60)), *doubled, "K0,Late,XA,adm1,", *chain[:20]],
         ("crowd", "sector.csv"): ["id,name,parent_id,level", "S2,Two,S9,2", "S9,Nine,S1,1", " "],
         ("crowd", "emissions.csv"): [f"{facts},created_at", *(fact() for _ in range(150))],
         ("crowd", "gas.csv"): ["", "N2O,Laughing gas"],

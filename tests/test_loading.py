@@ -198,3 +198,16 @@ def test_line_numbers_run_through_blocks_and_parts(spark, tmp_path, configure):
     records = packages.read_records(spark, packages.list_table_files(spark, str(tmp_path)), [GAS])
     expected = [(line, str(line)) for line in range(2, 500) if line != 400]
     assert_rows(records.select("line_id", "id"), expected)
+
+
+def test_quoted_line_breaks_load_on_request(spark, tmp_path):
+    files = {
+        ("", "manifest.txt"): ["sound", "long"],
+        ("sound", "gas.csv"): ["name,id", '"Laughing', 'gas",N2O', "", "Methane,CH4"],
+        ("long", "gas.csv"): ["id,name", "O3,Ozone,surplus"],
+    }
+    folders = write_packages(tmp_path / "data", files), str(tmp_path / "store")
+    log = loader.load_packages(spark, *folders, multi_line=True, tables=[GAS])
+    assert [entry.status for entry in log] == ["loaded", "rejected"]
+    stored = Store(spark, folders[1]).read("gas").select("id", "name")
+    assert_rows(stored, [("N2O", "Laughing\ngas"), ("CH4", "Methane")])

@@ -21,7 +21,7 @@ LETTERS = "abé\N{DECIDUOUS TREE}"
 def variants(random: Random, count: int) -> list[tuple[str, str]]:
     """Families of names up to three edits from a stem, from empty ones to long ones."""
     names = set()
-    for length in (0, 3, 9, 23, 25, 27, 66):
+    for length in (0, 3, 9, 24, 36, 39, 66):
         stem = Random(length).choices(LETTERS, k=length)
         for _ in range(count):
             letters = list(stem)

@@ -7,6 +7,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from carbonframe.cli import main
 from carbonframe.plans.places import harmonize
@@ -137,5 +138,5 @@ def test_rebuild_stores_sound_actors_and_can_be_repeated(spark, data_dir):
 
 def test_unknown_actor_type_is_refused(spark):
     actors = local_table(spark, [("A", "city"), ("B", "City")], "id string, type string")
-    with pytest.raises(ValueError, match="'City'"):
-        harmonize.require_known_types(actors)
+    with pytest.raises(SparkRuntimeException, match="'City'"):
+        harmonize.require_known_types(actors).collect()
