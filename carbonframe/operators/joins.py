@@ -14,15 +14,16 @@ _UNLIMITED_PARTITIONS = 2**24
 def skew_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Column, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a ``lookup`` that was just grouped by those keys.
+    """Join ``rows``, whose keys may be hot, to a ``lookup`` so that Spark can split hot keys.
 
-    Adaptive execution splits an oversized partition only if both sides enter the join through a
-    shuffle of their own. A freshly aggregated lookup would skip its shuffle and so pin each hot
-    key to one task. ``coalesce`` hides its partitioning, at the price of shuffling the small
-    side once more.
+    Adaptive execution splits an oversized partition only if the join shares its partitioning with
+    no neighbour. A lookup that was just grouped by the join key, or a grouping by that key right
+    after the join, would skip its own shuffle and so pin each hot key to one task. ``coalesce``
+    hides the partitioning on both ends. Whether to broadcast is still left to Spark.
     """
     condition = on if isinstance(on, (str, Column)) else list(on)
-    return rows.join(lookup.coalesce(_UNLIMITED_PARTITIONS), condition, how)
+    joined = rows.join(lookup.coalesce(_UNLIMITED_PARTITIONS), condition, how)
+    return joined.coalesce(_UNLIMITED_PARTITIONS)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

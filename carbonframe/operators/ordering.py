@@ -12,7 +12,7 @@ from carbonframe.operators.joins import skew_join
 from carbonframe.workspace import materialize, materialize_counted
 
 # A group with more rows than this is spread over several tasks instead of entering a window.
-MAX_WINDOW_ROWS = 100_000
+MAX_WINDOW_ROWS = 50_000
 
 
 def with_position(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from carbonframe.functions.text import labels_where, sorted_list
 from carbonframe.operators import trees
 from carbonframe.operators.dependencies import resolve_dependencies
+from carbonframe.operators.joins import skew_join
 from carbonframe.schemas import LOCAL_TYPES, NATIONAL_TYPES, PLANET_ID, SUBDIVISION_TYPES
 
 PATH_SEPARATOR = " > "
@@ -103,7 +104,7 @@ def descendant_counts(actors: DataFrame) -> DataFrame:
     nodes = containment(actors, "type")
     lineages = trees.parent_lineages(nodes)
     tallies = (
-        nodes.join(lineages.where("looped"), "parent", "left")
+        skew_join(nodes, lineages.where("looped"), "parent", "left")
         .groupBy("parent", F.when(trees.is_on_loop(), F.col("id")).alias("on_loop"))
         .agg(
             F.count("*").alias("members"),

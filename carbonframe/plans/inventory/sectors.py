@@ -31,7 +31,8 @@ def leaf_sectors(sectors: DataFrame) -> DataFrame:
 
 
 def current_leaf_figures(emissions: DataFrame, sectors: DataFrame) -> DataFrame:
-    return current_figures(skew_join(emissions, leaf_sectors(sectors), "sector", "semi"))
+    leaves = broadcast_if_small(leaf_sectors(sectors))
+    return current_figures(skew_join(emissions, leaves, "sector", "semi"))
 
 
 def roll_up(emissions: DataFrame, sectors: DataFrame) -> DataFrame:

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carbonframe.functions.parsing import parse_value
 from carbonframe.functions.text import namespaced_id
+from carbonframe.plans.places.harmonize import parent_codes
 from carbonframe.sources import files
 from carbonframe.sources.delimited import LATIN_1, read_csv, read_headerless_csv
-from carbonframe.sources.tables import LOCATION_FIELDS, local_table, text_schema
+from carbonframe.sources.tables import LOCATION_FIELDS, local_table, read_tables, text_schema
 
 COUNTRIES_FILE = "countries.csv"
 SOVEREIGNTY_FILE = "countries-sovereignty.csv"
@@ -111,3 +112,9 @@ def read_locations(spark: SparkSession, data_dir: str, source: Source) -> DataFr
     names = [name for name in files.list_names(spark, folder) if name.endswith(".csv")]
     paths = [files.join(folder, name) for name in names]
     return read_headerless_csv(spark, paths, LOCATION_FIELDS, LATIN_1)
+
+
+def known_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The codes of all countries and subdivisions, from raw lists kept as Parquet tables."""
+    names = ("countries_raw", "sovereignty_raw", "subdivisions_raw")
+    return parent_codes(*read_tables(spark, tables_dir, *names))

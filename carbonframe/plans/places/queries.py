@@ -10,17 +10,11 @@ from pyspark.sql import functions as F
 
 from carbonframe.plans import defaults
 from carbonframe.plans.places import audit, harmonize, matching, release
-from carbonframe.plans.places.lists import DEFAULT_SOURCES
+from carbonframe.plans.places.lists import DEFAULT_SOURCES, known_parents
 from carbonframe.sources.tables import read_table, read_tables
 from carbonframe.workspace import materialize, publish
 
 
-def known_parents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The codes of all countries, territories and subdivisions in the raw lists."""
-    lists = read_tables(spark, data_dir, "countries_raw", "sovereignty_raw", "subdivisions_raw")
-    return harmonize.parent_codes(*lists)
-
-
 def override_actor_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give stored cities back the diacritics that the location list has for them."""
     actors, locations = read_tables(spark, data_dir, "actor", "locations_raw")

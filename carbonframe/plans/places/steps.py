@@ -13,8 +13,7 @@ from carbonframe.operators.joins import skew_join, stack
 from carbonframe.operators.ordering import with_position
 from carbonframe.plans.hierarchy.structure import containment
 from carbonframe.plans.places import harmonize
-from carbonframe.plans.places.lists import DEFAULT_SOURCES
-from carbonframe.plans.places.queries import known_parents
+from carbonframe.plans.places.lists import DEFAULT_SOURCES, known_parents
 from carbonframe.schemas import ACTOR, PLANET_ID
 from carbonframe.sources.tables import read_table, read_tables
 from carbonframe.workspace import materialize

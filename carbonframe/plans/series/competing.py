@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carbonframe.functions.units import tonnes_co2e
 from carbonframe.operators.dedupe import keep_first
+from carbonframe.operators.joins import skew_join
 from carbonframe.operators.ordering import group_medians, with_position
 from carbonframe.plans.series.timelines import ACTOR_YEAR
 
@@ -20,9 +21,9 @@ def preferred_series(totals: DataFrame, sources: DataFrame) -> DataFrame:
     ages = sources.select(F.col("id").alias("datasource_id"), age.alias("age"))
     order = ["undated", "age", "datasource_id", "units"]
     offers = (
-        totals.withColumn("tonnes_co2e", tonnes_co2e(F.col("amount"), F.col("units")))
+        skew_join(totals, ages, "datasource_id", "left")
+        .withColumn("tonnes_co2e", tonnes_co2e(F.col("amount"), F.col("units")))
         .where(F.col("tonnes_co2e").isNotNull())
-        .join(ages, "datasource_id", "left")
         .withColumn("undated", F.col("age").isNull())
         .select(*ACTOR_YEAR, *order, "tonnes_co2e")
     )

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbonframe.functions.numbers import is_finite
-from carbonframe.plans.series.timelines import TIMELINE
+from carbonframe.operators.joins import skew_join
+from carbonframe.plans.series.timelines import TIMELINE, TOTAL
 
 MAX_SPAN_YEARS = 100
 TREND_YEARS = 10
@@ -66,7 +67,7 @@ def pathways(targets: DataFrame, totals: DataFrame) -> DataFrame:
     """Each target as a straight yearly path with its cumulative budget, beside actual totals."""
     step, baseline = F.col("step"), F.col("baseline")
     allowed = baseline * (1 - step / span_years() * F.col("target_value") / 100)
-    return (
+    path = (
         with_baselines(targets.where(is_real_cut() & has_real_span()), totals)
         .withColumn("step", F.explode(F.sequence(F.lit(0), span_years().cast("int"))))
         .select(
@@ -77,8 +78,9 @@ def pathways(targets: DataFrame, totals: DataFrame) -> DataFrame:
             # The sum of an arithmetic sequence, so no window is needed.
             ((step + 1) * (baseline + allowed) / 2).alias("budget"),
         )
-        .join(totals.withColumnRenamed("amount", "actual"), [*TIMELINE, "year"], "left")
-        .select("target_id", "units", "datasource_id", "year", "allowed", "budget", "actual")
+    )
+    return skew_join(path, totals.withColumnRenamed("amount", "actual"), TOTAL, "left").select(
+        "target_id", "units", "datasource_id", "year", "allowed", "budget", "actual"
     )
 
 
@@ -108,9 +110,9 @@ def outlook(targets: DataFrame, totals: DataFrame) -> DataFrame:
 def outcomes(targets: DataFrame, totals: DataFrame) -> DataFrame:
     """Whether each target was met, in every timeline that has both of its years."""
     actuals = totals.withColumnsRenamed({"year": "target_year", "amount": "actual"})
+    goals = with_baselines(targets.where(is_real_cut() & (span_years() > 0)), totals)
     return (
-        with_baselines(targets.where(is_real_cut() & (span_years() > 0)), totals)
-        .join(actuals, [*TIMELINE, "target_year"])
+        skew_join(goals, actuals, [*TIMELINE, "target_year"])
         .select("target_id", *TIMELINE, "goal", "actual")
         .withColumn("met", F.col("actual") <= F.col("goal"))
     )

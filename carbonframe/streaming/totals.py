@@ -12,6 +12,7 @@ from carbonframe.plans.inventory.figures import FIGURE, INVENTORY, finite_rows
 from carbonframe.plans.inventory.sectors import leaf_sectors
 from carbonframe.sources.store import Store
 from carbonframe.streaming.runner import KeyedTable, maintain
+from carbonframe.workspace import broadcast_if_small
 
 ACTOR_TOTALS = KeyedTable("actor_totals", INVENTORY)
 
@@ -26,7 +27,7 @@ def start_actor_totals(
     Only the totals that a batch touches are summed again. They are summed from their current
     figures instead of being corrected by differences, so that no rounding error builds up.
     """
-    leaves = leaf_sectors(sectors)
+    leaves = broadcast_if_small(leaf_sectors(sectors))
 
     def apply_batch(batch: DataFrame, store: Store) -> None:
         arrived = _FIGURES.upsert(store, skew_join(batch, leaves, "sector", "semi"))

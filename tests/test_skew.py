@@ -17,16 +17,16 @@ from carbonframe.sources.tables import local_table, read_table
 from tests.comparison import assert_matches_sql, assert_rows
 
 
-def test_hot_key_is_split_when_joined_to_an_aggregate(spark, configure, capsys):
+def test_hot_key_is_split_in_a_join_between_aggregates(spark, configure, capsys):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     key = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(50_000).select(key, F.xxhash64("id").alias("payload"))
-    joined = skew_join(rows, rows.groupBy("key").count(), "key")
+    regrouped = skew_join(rows, rows.groupBy("key").count(), "key").distinct()
 
-    assert joined.toArrow().num_rows == 50_000
-    joined.explain()
+    assert regrouped.toArrow().num_rows == 50_000
+    regrouped.explain()
     assert "skew=true" in capsys.readouterr().out
 
 
