@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -35,6 +36,22 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Use ``count`` shuffle partitions, if given, for what is started inside the block."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name, None)
+    if count:
+        spark.conf.set(name, count)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time, so that small ones leave no core idle.
 

@@ -28,6 +28,11 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+# A null marker that no field holds keeps a quoted empty text from being taken for null.
+_READING = {**_DIALECT, "nullValue": uuid.uuid4().hex}
+
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 # A part up to this size is read by one task anyway, so allowing quoted line breaks costs nothing.
 SPLIT_BYTES = 128 * 2**20
 
@@ -41,7 +46,8 @@ def read_csv(spark: SparkSession, path: str, aliases: Mapping[str, str] | None =
     parts = files.list_parts(spark, path)
     if not parts:
         raise ValueError(f"{path} is empty; it needs at least a header.")
-    (header,) = csv.reader([files.read_first_line(spark, parts[0].path)])
+    first_line = files.read_first_line(spark, parts[0].path)
+    (header,) = csv.reader([first_line.removeprefix(_BYTE_ORDER_MARK)])
     schema = StructType([StructField(name, StringType()) for name in header])
     scan = _reader(spark, parts).csv(_patterns(parts), schema, header=True, enforceSchema=False)
     first, *others = scan.columns
@@ -102,10 +108,7 @@ def read_written_csv(
     spark: SparkSession, path: str, schema: StructType, folders: Sequence[str] | None = None
 ) -> DataFrame:
     """Read back exactly what :func:`write_csv` wrote, or only some partition ``folders``."""
-    # A marker that no field holds keeps a quoted empty text from being taken for null.
-    reader = spark.read.options(
-        **_DIALECT, header=True, multiLine=True, lineSep="\n", nullValue=uuid.uuid4().hex
-    )
+    reader = spark.read.options(**_READING, header=True, multiLine=True, lineSep="\n")
     locations = [path] if folders is None else [files.join(path, name) for name in folders]
     return reader.option("basePath", path).csv(locations, schema).select(*schema.names)
 
@@ -151,4 +154,4 @@ def _reader(spark: SparkSession, parts: Sequence[Part]) -> DataFrameReader:
     if any(part.size > SPLIT_BYTES for part in parts):
         leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
         multi_line = not spark.read.text(_patterns(parts)).where(leaves_quote_open).isEmpty()
-    return spark.read.options(**_DIALECT, multiLine=multi_line)
+    return spark.read.options(**_READING, multiLine=multi_line)

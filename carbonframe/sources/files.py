@@ -11,8 +11,6 @@ from dataclasses import dataclass
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
 
 @dataclass(frozen=True)
 class Part:
@@ -74,19 +72,18 @@ def list_parts(spark: SparkSession, path: str) -> list[Part]:
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode("utf-8-sig")
+        return bytes(stream.readAllBytes()).decode("utf-8")
 
 
 def read_first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 file, which may be compressed, without a byte order mark."""
+    """The first line of a UTF-8 file, which may be compressed."""
     system, location = _locate(spark, path)
     codecs = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
     codec = codecs(system.getConf()).getCodec(location)
     with closing(system.open(location)) as raw:
         stream = codec.createInputStream(raw) if codec else raw
         decoder = _java_class(spark, "java.io.InputStreamReader")(stream, "UTF-8")
-        line = _java_class(spark, "java.io.BufferedReader")(decoder).readLine()
-    return (line or "").removeprefix(BYTE_ORDER_MARK)
+        return _java_class(spark, "java.io.BufferedReader")(decoder).readLine() or ""
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -113,13 +113,21 @@ def read_records(
         widest = max((header.count(",") + 1 for _, header in inspected), default=0)
         lines = _scan_records(spark, data_sets, widest + 1)
     else:
-        lines = _scan_lines(spark, data_sets)
+        text = scan_lines(spark, data_sets)
+        lines = with_fields(text).withColumn("_is_empty", F.col("line_text") == "")
     described = _bind_headers(headers, tables)
     located = lines.join(described, F.col("_data_set") == F.col("load_order"))
     parsed = _bind_fields(located, tables, "_part", "_block", "_serial", "_is_empty")
     return _number_records(materialize(parsed))
 
 
+def scan_lines(spark: SparkSession, data_sets: Sequence[Sequence[Part]]) -> DataFrame:
+    """The ``line_text`` of UTF-8 files with LF or CRLF endings, beside its file position."""
+    scan = spark.read.text([part.pattern for parts in data_sets for part in parts], lineSep="\n")
+    text = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    return with_file_position(scan, data_sets).withColumn("line_text", text)
+
+
 def listed_folders(lines: DataFrame) -> DataFrame:
     """``folder`` and ``folder_order`` from the manifest in a table of lines."""
     return (
@@ -251,13 +259,6 @@ def _inspect(spark: SparkSession, path: str) -> tuple[list[Part], str]:
     return parts, headers.pop() if headers else ""
 
 
-def _scan_lines(spark: SparkSession, data_sets: Sequence[Sequence[Part]]) -> DataFrame:
-    scan = spark.read.text([part.pattern for parts in data_sets for part in parts], lineSep="\n")
-    text = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
-    lines = with_file_position(scan, data_sets).withColumn("line_text", text)
-    return with_fields(lines).withColumn("_is_empty", F.col("line_text") == "")
-
-
 def _scan_records(
     spark: SparkSession, data_sets: Sequence[Sequence[Part]], width: int
 ) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carbonframe.operators import constraints
 from carbonframe.schemas import AUDIT_COLUMNS, EMISSIONS
-from carbonframe.session import run_together
 from carbonframe.sources.packages import parse_records
 from carbonframe.sources.store import Store
 from carbonframe.streaming.runner import KeyedTable, maintain
-from carbonframe.workspace import materialize
+from carbonframe.workspace import cached
 
-INGESTED = KeyedTable("emissions", ["id"], ["line_id"], first_wins=True)
+INGESTED = KeyedTable("ingested_emissions", ["id"], ["line_id"], first_wins=True)
 QUARANTINE = "quarantine"
 
 
@@ -41,12 +39,11 @@ def start_ingest(
     ]
 
     def apply_batch(batch: DataFrame, store: Store) -> None:
-        checked = materialize(_check_references(batch, referenced))
-        is_sound = F.col("reason").isNull()
-        sound = checked.where(is_sound).select("id", "line_id", *values)
-        bad = checked.where(~is_sound).select("folder", "line_id", "line_text", "reason")
-        writes = [partial(INGESTED.upsert, store, sound), partial(store.append, QUARANTINE, bad)]
-        run_together(store.spark, writes)
+        with cached(_check_references(batch, referenced)) as checked:
+            is_sound = F.col("reason").isNull()
+            INGESTED.upsert(store, checked.where(is_sound).select("id", "line_id", *values))
+            bad = checked.where(~is_sound).select("folder", "line_id", "line_text", "reason")
+            store.append(QUARANTINE, bad)
 
     records = parse_records(lines, [EMISSIONS], described)
     stream = records.withColumn("reason", constraints.own_fault([EMISSIONS]))

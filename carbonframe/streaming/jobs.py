@@ -10,18 +10,28 @@ from pyspark.sql.streaming import StreamingQuery
 from carbonframe.plans.loading.keys import REFERENCED_TABLES
 from carbonframe.plans.places.harmonize import country_codes
 from carbonframe.schemas import EMISSIONS
+from carbonframe.session import shuffle_partitions
 from carbonframe.sources.packages import describe_files
 from carbonframe.sources.tables import read_table
 from carbonframe.streaming import activity, ingest, outcomes, registry, totals
 from carbonframe.streaming.runner import read_arrivals
 
+RESULT_TABLES = (
+    ingest.INGESTED,
+    totals.ACTOR_TOTALS,
+    activity.DAILY_ACTIVITY,
+    registry.REGISTRY,
+    outcomes.VERDICTS,
+)
+
 
 @dataclass(frozen=True)
 class StreamSetup:
     """Where a job reads and writes. Each job needs a ``store_dir`` of its own.
 
     Files for a table arrive under ``<inbox_dir>/<table>/``, and ``data_dir`` holds the static
-    tables. Without an ``interval`` the job stops once it has caught up.
+    tables. Without an ``interval`` the job stops once it has caught up. ``state_partitions`` is
+    for jobs that use Spark's state store, which fixes that number for good at the first start.
     """
 
     spark: SparkSession
@@ -30,6 +40,7 @@ class StreamSetup:
     store_dir: str
     interval: str | None = None
     max_files_per_batch: int | None = None
+    state_partitions: int | None = None
 
     def arriving(self, name: str) -> DataFrame:
         return read_arrivals(self.spark, self.inbox_dir, name, self.max_files_per_batch)
@@ -55,7 +66,8 @@ def actor_totals(setup: StreamSetup) -> StreamingQuery:
 def load_activity(setup: StreamSetup) -> StreamingQuery:
     """Count arriving ``emissions`` per source and day."""
     emissions = setup.arriving("emissions")
-    return activity.start_load_activity(emissions, setup.store_dir, setup.interval)
+    with shuffle_partitions(setup.spark, setup.state_partitions):
+        return activity.start_load_activity(emissions, setup.store_dir, setup.interval)
 
 
 def city_registry(setup: StreamSetup) -> StreamingQuery:

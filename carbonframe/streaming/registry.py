@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,10 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from carbonframe.operators.dedupe import keep_first
 from carbonframe.operators.joins import skew_join, stack
 from carbonframe.plans.places.harmonize import city_lines, subdivision_lines
-from carbonframe.session import run_together
 from carbonframe.sources.store import Store
 from carbonframe.streaming.runner import KeyedTable, maintain
-from carbonframe.workspace import materialize
+from carbonframe.workspace import cached
 
 # "registered" sorts before "waiting", so a ready line beats any line that is held back.
 REGISTRY = KeyedTable("city_registry", ["id"], ["status", "file_no", "line_id"], first_wins=True)
@@ -47,13 +44,10 @@ def start_city_registry(
             lines = lines.unionByName(store.read(_WAITING))
         # Lines with the same id and parent become ready together, so only the first matters.
         lines = keep_first(lines, ["id", "is_part_of"], ["file_no", "line_id"])
-        judged = materialize(
-            skew_join(lines, known.withColumn("status", F.lit("registered")), "is_part_of", "left")
-            .select(*_LINE, "status")
-            .fillna("waiting", "status")
-        )
-        held = judged.where(F.col("status") == "waiting").drop("status")
-        writes = [partial(REGISTRY.upsert, store, judged), partial(store.replace, _WAITING, held)]
-        run_together(store.spark, writes)
+        ready = known.withColumn("status", F.lit("registered"))
+        judged = skew_join(lines, ready, "is_part_of", "left").fillna("waiting", "status")
+        with cached(judged):
+            REGISTRY.upsert(store, judged.select(*_LINE, "status"))
+            store.replace(_WAITING, judged.where(F.col("status") == "waiting").select(*_LINE))
 
     return maintain(stack([cities, parents]), store_dir, apply_batch, interval)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
@@ -82,3 +84,12 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
         return written
     size = sum(files.size(df.sparkSession, uri) for uri in written.inputFiles())
     return F.broadcast(written) if size <= MAX_BROADCAST_BYTES else written
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for several actions without leaving a scratch table, as an endless stream must."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()

@@ -191,7 +191,7 @@ def test_line_numbers_run_through_blocks_and_parts(spark, tmp_path, configure):
     (tmp_path / "manifest.txt").write_text("a b\r\n")
 
     def part(numbers: range) -> bytes:
-        return "".join(["id,name\n", *(f"{line},Gas\n" for line in numbers)]).encode("utf-8-sig")
+        return "".join(["id,name\n", *(f"{line},Gas\n" for line in numbers)]).encode()
 
     (folder / "part-9.csv").write_bytes(part(range(2, 400)))
     (folder / "part-10.csv.gz").write_bytes(gzip.compress(part(range(401, 500))))

@@ -10,7 +10,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from carbonframe.cli import main
+from carbonframe.plans.loading.queries import manifest_load_plan
 from carbonframe.plans.places import harmonize
+from carbonframe.plans.places.queries import location_drop_report
 from carbonframe.sources.store import Store
 from carbonframe.sources.tables import local_table
 from tests.comparison import assert_rows
@@ -136,6 +138,22 @@ def test_rebuild_stores_sound_actors_and_can_be_repeated(spark, data_dir):
     assert manifest == ["planet", "countries", "subdivisions", "locations", "facts"]
 
 
+def test_captured_folder_feeds_the_reports(spark, data_dir, tmp_path_factory):
+    (data_dir / "manifest.txt").write_text("gases\nmissing\n")
+    (data_dir / "gases/processed").mkdir(parents=True)
+    (data_dir / "gases/processed/gas.csv").write_text("id,name\nCH4,Methane\n")
+    tables = str(tmp_path_factory.mktemp("tables"))
+    main(["capture", str(data_dir), tables])
+
+    assert_rows(
+        manifest_load_plan(spark, tables),
+        [("gases", "gas.csv", "load", 2, 1), ("missing", None, "missing_folder", 0, None)],
+    )
+    fates = location_drop_report(spark, tables).where("country_code = 'XA'")
+    dropped = ("no_code", "unknown_parent", "repeat_in_file", "repeat_across_files")
+    assert_rows(fates.select("fate", "line_count"), [("kept", 2), *((why, 1) for why in dropped)])
+
+
 def test_unknown_actor_type_is_refused(spark):
     actors = local_table(spark, [("A", "city"), ("B", "City")], "id string, type string")
     with pytest.raises(SparkRuntimeException, match="'City'"):
