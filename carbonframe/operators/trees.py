@@ -87,7 +87,7 @@ def parent_lineages(nodes: DataFrame) -> DataFrame:
     materialized.
     """
     unfinished = F.col("next").isNotNull()
-    walks = _Walker({"lineage": F.array_union}).walk_inner_nodes(
+    walks = _Walker({"lineage": _join_lineages}).walk_inner_nodes(
         nodes.withColumn("lineage", F.array("id")),
         # A lineage that is shorter than its walk has met a node twice, and so is complete.
         lambda reach: F.some(unfinished & (F.size("lineage") == reach)),
@@ -126,6 +126,12 @@ def ancestors(nodes: DataFrame) -> DataFrame:
     return itself.unionByName(proper_ancestors(nodes, parent_lineages(nodes)))
 
 
+def _join_lineages(lower: Column, upper: Column) -> Column:
+    # A walk that has met a node again never finds a new one, so the last node tells of any repeat.
+    repeats = F.array_contains(lower, F.element_at(upper, -1))
+    return F.when(repeats, F.array_union(lower, upper)).otherwise(F.concat(lower, upper))
+
+
 def _parent_ids(nodes: DataFrame) -> DataFrame:
     return nodes.select(F.col("parent").alias("id")).distinct()
 

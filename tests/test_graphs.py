@@ -94,8 +94,9 @@ def test_waves_through_chains_ladders_and_loops(spark, unknown_blocks):
     pool = [f"r{number}" for number in range(153)] + [None] * 170
     needs = {f"r{number}": [random.choice(pool), random.choice(pool)] for number in range(150)}
     needs |= {f"c{step}": [None, f"c{step - 1}" if step else None] for step in range(400)}
-    needs |= {f"l{step}": [f"l{step - 1}", f"l{step - 2}"] for step in range(2, 90)}
+    needs |= {f"l{step}": [f"l{step - 1}", f"l{step - 2}"] for step in range(2, 500)}
     needs |= {"l0": [], "l1": ["c20"], "x": ["y", "c399"], "y": ["x"], "z": ["y", "d0"]}
+    needs |= {"ping": ["pong"], "pong": ["ping"]}
     needs |= {node: [parent] for node, parent in chain("d", 100, "gone").items()}
     seeds = {"r7", "c380"}
 
