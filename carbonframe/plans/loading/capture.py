@@ -36,11 +36,10 @@ def capture_deliveries(spark: SparkSession, data_dir: str, tables_dir: str) -> N
 
 def _package_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the manifest and of every processed file, even those that no load reads."""
-    paths = {}
-    for folder in files.list_names(spark, data_dir):
+    manifest = files.join(data_dir, packages.MANIFEST)
+    paths = {("", packages.MANIFEST): manifest} if files.exists(spark, manifest) else {}
+    for folder in files.list_folders(spark, data_dir):
         processed = packages.processed_folder(data_dir, folder)
-        if folder == packages.MANIFEST:
-            paths["", folder] = files.join(data_dir, folder)
         for name in files.list_names(spark, processed):
             paths[folder, name] = files.join(processed, name)
     numbered = [(number, *file) for number, file in enumerate(paths, start=1)]

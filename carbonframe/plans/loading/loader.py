@@ -8,10 +8,9 @@ any moment and started again without losing or doubling a row. Every stored row
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, astuple, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 from functools import partial
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +29,6 @@ from carbonframe.schemas import ALL_TABLES, AUDIT_COLUMNS, Table
 from carbonframe.session import run_together
 from carbonframe.sources import packages
 from carbonframe.sources.store import Store
-from carbonframe.sources.tables import local_table
 from carbonframe.workspace import materialize
 
 LOADED, REJECTED, NOT_REACHED = "loaded", "rejected", "not_reached"
@@ -38,7 +36,21 @@ LOADED, REJECTED, NOT_REACHED = "loaded", "rejected", "not_reached"
 VIOLATIONS = "violations"
 PACKAGE = "package"
 
-_LOG_SCHEMA = "folder string, table_name string, records bigint, status string"
+
+@dataclass(frozen=True)
+class LoadRules:
+    """What a load takes, and how it treats what it cannot take."""
+
+    # Files of other tables are ignored.
+    tables: Sequence[Table] = ALL_TABLES
+    # Set a rejected file aside for good, instead of stopping and trying it again next time.
+    keep_going: bool = False
+    # Allow line breaks inside quoted fields.
+    multi_line: bool = False
+    # Keys kept outside the store that references may point to.
+    outside_keys: DataFrame | None = None
+    # The value of audit times that a file omits.
+    load_time: datetime = field(default_factory=partial(datetime.now, timezone.utc))
 
 
 @dataclass(frozen=True)
@@ -61,49 +73,48 @@ def load_packages(
     spark: SparkSession,
     packages_dir: str,
     store_dir: str,
-    *,
-    keep_going: bool = False,
-    multi_line: bool = False,
-    tables: Sequence[Table] = ALL_TABLES,
-    outside_keys: DataFrame | None = None,
+    rules: LoadRules | None = None,
     max_files: int | None = None,
     files_per_commit: int = MAX_BATCH_FILES,
-    load_time: datetime | None = None,
 ) -> list[LogEntry]:
     """Load the manifest's files that the store has not taken yet, and return this run's log.
 
-    The load stops at the first rejected file and tries it again next time. With ``keep_going``
-    it sets rejected files aside for good instead. ``max_files`` ends the run early, and
-    ``outside_keys`` are ids kept outside the store that references may point to. Fewer
-    ``files_per_commit`` leave less to redo after a crash, but scan the stored keys more often.
-    ``multi_line`` allows line breaks inside quoted fields.
+    ``max_files`` ends the run early. Fewer ``files_per_commit`` leave less to redo after a crash,
+    but scan the stored keys more often.
     """
+    rules = rules or LoadRules()
     files_per_commit = min(files_per_commit, MAX_BATCH_FILES)
     store = Store(spark, store_dir)
-    load_time = load_time or datetime.now(timezone.utc)
-    final = (LOADED, REJECTED) if keep_going else (LOADED,)
+    final = (LOADED, REJECTED) if rules.keep_going else (LOADED,)
     done = {file for file, entry in read_log(store).items() if entry.status in final}
-    listed = packages.list_table_files(spark, packages_dir, tables)
+    listed = packages.list_table_files(spark, packages_dir, rules.tables)
     pending = [file for file in listed if (file.folder, file.table.name) not in done][:max_files]
 
     log: list[LogEntry] = []
     for start in range(0, len(pending), files_per_commit):
         batch = pending[start : start + files_per_commit]
         names = [(file.folder, file.table) for file in batch]
-        records = packages.read_records(spark, batch, tables, multi_line)
-        log += _load_batch(store, records, names, tables, keep_going, outside_keys, load_time)
-        if not keep_going and any(entry.status == REJECTED for entry in log):
+        records = packages.read_records(spark, batch, rules.tables, rules.multi_line)
+        log += _load_batch(store, records, names, rules)
+        if not rules.keep_going and any(entry.status == REJECTED for entry in log):
             break
     return log
 
 
+def append_files(
+    packages_dir: str, store_dir: str, table: Table, existing: DataFrame, outside_keys: DataFrame
+) -> list[LogEntry]:
+    """Add a table's sound files to its ``existing`` rows, which a new store gets a copy of."""
+    store = Store(existing.sparkSession, store_dir)
+    if table.name not in store:
+        store.replace(table.name, existing.withColumn(PACKAGE, F.lit(None).cast("string")))
+        store.commit()
+    rules = LoadRules([table], keep_going=True, outside_keys=outside_keys)
+    return load_packages(store.spark, packages_dir, store_dir, rules)
+
+
 def validated_append(
-    store: Store,
-    table: Table,
-    rows: DataFrame,
-    package: str,
-    outside_keys: DataFrame | None = None,
-    load_time: datetime | None = None,
+    store: Store, table: Table, rows: DataFrame, package: str, rules: LoadRules | None = None
 ) -> LogEntry:
     """Append a DataFrame to a table under the same rules as a file, in the order of its rows."""
     records = constraints.conform(rows, table).withColumns(
@@ -118,85 +129,11 @@ def validated_append(
             **{name: F.lit(None).cast("string") for name in AUDIT_COLUMNS},
         }
     )
-    load_time = load_time or datetime.now(timezone.utc)
-    (entry,) = _load_batch(
-        store, materialize(records), [(package, table)], [table], False, outside_keys, load_time
-    )
+    rules = replace(rules or LoadRules(), tables=[table])
+    (entry,) = _load_batch(store, materialize(records), [(package, table)], rules)
     return entry
 
 
-def load_report(spark: SparkSession, packages_dir: str, store_dir: str) -> DataFrame:
-    """Per table file: its ``records``, ``status`` and the ``rows_stored`` found in the store."""
-    store = Store(spark, store_dir)
-    log = read_log(store)
-    listed = packages.list_table_files(spark, packages_dir)
-    unseen = [file for file in listed if (file.folder, file.table.name) not in log]
-    entries = [*log.values(), *_not_reached(spark, unseen)]
-    counts = stack(
-        _rows_by_package(store, table).withColumn("table_name", F.lit(table.name))
-        for table in ALL_TABLES
-    )
-    stored = counts.groupBy("folder", "table_name").agg(F.count("*").alias("rows_stored"))
-    return (
-        local_table(spark, map(astuple, entries), _LOG_SCHEMA)
-        .join(stored, ["folder", "table_name"], "left")
-        .fillna(0, "rows_stored")
-    )
-
-
-def append_files(
-    packages_dir: str,
-    store_dir: str,
-    table: Table,
-    existing: DataFrame,
-    outside_keys: DataFrame,
-    load_time: datetime | None = None,
-) -> DataFrame:
-    """Add a table's delivered files to its ``existing`` rows, which a new store gets a copy of.
-
-    Returns per file its ``records``, ``bad_records``, ``status`` and the ``table_rows`` after it.
-    """
-    spark = existing.sparkSession
-    store = Store(spark, store_dir)
-    if table.name not in store:
-        store.replace(table.name, existing.withColumn(PACKAGE, F.lit(None).cast("string")))
-        store.commit()
-    load_packages(
-        spark,
-        packages_dir,
-        store_dir,
-        keep_going=True,
-        tables=[table],
-        outside_keys=outside_keys,
-        load_time=load_time,
-    )
-
-    store = Store(spark, store_dir)
-    log = [entry for entry in read_log(store).values() if entry.table_name == table.name]
-    added = dict(_rows_by_package(store, table).groupBy("folder").count().collect())
-    folders = [None, *(entry.folder for entry in log)]
-    _, *sizes = accumulate(added.get(folder, 0) for folder in folders)
-    report = local_table(
-        spark,
-        [
-            (entry.folder, entry.records, "appended" if entry.status == LOADED else REJECTED, size)
-            for entry, size in zip(log, sizes)
-        ],
-        "folder string, records bigint, status string, table_rows bigint",
-    )
-    bad = (
-        store.read(VIOLATIONS)
-        .where(F.col("table_name") == table.name)
-        .groupBy("folder")
-        .agg(F.count_distinct("line_id").alias("bad_records"))
-    )
-    return (
-        report.join(bad, "folder", "left")
-        .select("folder", "records", "bad_records", "status", "table_rows")
-        .fillna(0, "bad_records")
-    )
-
-
 def table_rows(records: DataFrame, table: Table, load_time: datetime) -> DataFrame:
     """The records of one table as the store keeps them."""
     return records.where(F.col("table_name") == table.name).select(
@@ -205,18 +142,12 @@ def table_rows(records: DataFrame, table: Table, load_time: datetime) -> DataFra
 
 
 def _load_batch(
-    store: Store,
-    records: DataFrame,
-    names: Sequence[tuple[str, Table]],
-    tables: Sequence[Table],
-    keep_going: bool,
-    outside_keys: DataFrame | None,
-    load_time: datetime,
+    store: Store, records: DataFrame, names: Sequence[tuple[str, Table]], rules: LoadRules
 ) -> list[LogEntry]:
-    """Judge, write and commit the records of the files that ``names`` lists in load order."""
-    stored_keys = _keys_at_stake(store, records, [table for _, table in names], outside_keys)
-    verdicts = judge_files(records, tables, stored_keys, keep_going)
-    last_tried = len(names) if keep_going else min(verdicts.rejected, default=len(names))
+    """Check, write and commit the records of the files that ``names`` lists in load order."""
+    stored_keys = _keys_at_stake(store, records, [table for _, table in names], rules.outside_keys)
+    verdicts = judge_files(records, rules.tables, stored_keys, rules.keep_going)
+    last_tried = len(names) if rules.keep_going else min(verdicts.rejected, default=len(names))
 
     entries = {}
     for order, (folder, table) in enumerate(names, start=1):
@@ -229,15 +160,15 @@ def _load_batch(
 
     def write_rows(table: Table) -> None:
         source = accepted if table.name in growing else accepted.where(F.lit(False))
-        store.append(table.name, table_rows(source, table, load_time))
+        store.append(table.name, table_rows(source, table, rules.load_time))
 
     def write_violations() -> None:
-        violations = explain_rejections(records, tables, stored_keys, verdicts)
-        store.append(VIOLATIONS, violations.withColumn("found_at", instant(load_time)))
+        violations = explain_rejections(records, rules.tables, stored_keys, verdicts)
+        store.append(VIOLATIONS, violations.withColumn("found_at", instant(rules.load_time)))
 
-    writes = [write_violations] if verdicts.rejected else []
-    writes += [partial(write_rows, t) for t in tables if t.name in growing or t.name not in store]
-    run_together(store.spark, writes)
+    changed = [table for table in rules.tables if table.name in growing or table.name not in store]
+    reports = [write_violations] if verdicts.rejected else []
+    run_together(store.spark, [*reports, *(partial(write_rows, table) for table in changed)])
     log = read_log(store) | {(entry.folder, entry.table_name): entry for entry in entries.values()}
     store.notes["files"] = [asdict(entry) for entry in log.values()]
     store.commit()
@@ -258,20 +189,4 @@ def _keys_at_stake(
         keys.append(outside_keys)
     if not keys:
         return mentioned.where(F.lit(False))
-    return materialize(stack(keys).join(mentioned, list(KEY), "semi"))
-
-
-def _rows_by_package(store: Store, table: Table) -> DataFrame:
-    rows = store.read(table.name)
-    package = F.col(PACKAGE) if PACKAGE in rows.columns else F.lit(None).cast("string")
-    return rows.select(package.alias("folder"))
-
-
-def _not_reached(spark: SparkSession, table_files: Sequence[packages.TableFile]) -> list[LogEntry]:
-    if not table_files:
-        return []
-    counts = dict(packages.read_records(spark, table_files).groupBy("load_order").count().collect())
-    return [
-        LogEntry(file.folder, file.table.name, counts.get(order, 0), NOT_REACHED)
-        for order, file in enumerate(table_files, start=1)
-    ]
+    return materialize(stack(keys).join(mentioned, list(KEY), "semi").distinct())

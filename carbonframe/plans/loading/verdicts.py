@@ -1,7 +1,7 @@
 """Deciding which files of a batch load, as if they were inserted one after the other.
 
-Checking file by file would scan the store's keys once per file. Instead all keys are shuffled
-once, into *patterns*: the files that hold a key, the files that need it from an earlier file, and
+Checking file by file would scan the store's keys once per file. Instead all keys are reduced at
+once to *patterns*: the files that hold a key, the files that need it from an earlier file, and
 the files that repeat it, each as a set of bits. Billions of keys share a handful of patterns, and
 those few rows are all that is needed to follow the consequences of rejecting a file.
 """

@@ -1,5 +1,6 @@
 WITH judged AS (
-    SELECT *, NOT (target_value > 0 AND target_value <= 100) AS value_range,
+    SELECT *,
+           NOT (target_value > 0 AND target_value <= 100 AND isfinite(target_value)) AS value_range,
            target_year::BIGINT - baseline_year NOT BETWEEN 1 AND 100 AS year_span,
            row_number() OVER (PARTITION BY actor_id, baseline_year, target_year
                               ORDER BY created_at DESC, id DESC) > 1 AS superseded

@@ -81,9 +81,9 @@ def read_fields(spark: SparkSession, parts: Sequence[Part], width: int) -> DataF
 
     Quoted fields may span lines, so every part is read by a single task.
     """
-    names = [f"_{index}" for index in range(1, width + 1)]
+    names = {f"field_{number}": number for number in range(1, width + 1)}
     scan = spark.read.options(**_DIALECT, multiLine=True).csv(_patterns(parts), text_schema(names))
-    filled = F.greatest(F.lit(0), *(F.when(F.isnotnull(name), int(name[1:])) for name in names))
+    filled = F.greatest(F.lit(0), *(F.when(F.isnotnull(name), names[name]) for name in names))
     return scan.select(F.slice(F.array(*names), 1, filled).alias("fields"))
 
 

@@ -50,6 +50,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return _visible(status.getPath().getName() for status in system.listStatus(location))
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The visible subfolders of a folder."""
+    system, location = _locate(spark, folder)
+    entries = system.listStatus(location)
+    return _visible(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
 def list_parts(spark: SparkSession, path: str) -> list[Part]:
     """The non-empty files of a data set in reading order, be it one file or a folder of parts."""
     system, location = _locate(spark, path)

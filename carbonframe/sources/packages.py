@@ -30,7 +30,7 @@ from carbonframe.sources import files
 from carbonframe.sources.delimited import read_fields, with_file_position
 from carbonframe.sources.files import Part
 from carbonframe.sources.tables import local_table
-from carbonframe.workspace import broadcast_if_small, materialize
+from carbonframe.workspace import broadcast_if_small, materialize, spread_if_small
 
 MANIFEST = "manifest.txt"
 
@@ -117,8 +117,8 @@ def read_records(
         lines = with_fields(text).withColumn("_is_empty", F.col("line_text") == "")
     described = _bind_headers(headers, tables)
     located = lines.join(described, F.col("_data_set") == F.col("load_order"))
-    parsed = _bind_fields(located, tables, "_part", "_block", "_serial", "_is_empty")
-    return _number_records(materialize(parsed))
+    kept = ("_part", "_block", "_serial", "_is_empty", "fields = header AS _is_header")
+    return _number_records(materialize(_bind_fields(located, tables, *kept)))
 
 
 def scan_lines(spark: SparkSession, data_sets: Sequence[Sequence[Part]]) -> DataFrame:
@@ -173,7 +173,7 @@ def body_lines(
     lines: DataFrame, described: DataFrame, tables: Sequence[Table] = ALL_TABLES
 ) -> DataFrame:
     """The lines after each table file's header, empty ones too, beside the file's description."""
-    located = _lines_for(lines, tables).join(described, _FILE)
+    located = spread_if_small(_lines_for(lines, tables), "line_id").join(described, _FILE)
     return located.where(F.col("line_id") != F.col("header_id"))
 
 
@@ -251,12 +251,9 @@ def _bind_headers(table_files: DataFrame, tables: Sequence[Table]) -> DataFrame:
 
 
 def _inspect(spark: SparkSession, path: str) -> tuple[list[Part], str]:
-    """A data set's parts and their common header."""
+    """A data set's parts and its header."""
     parts = files.list_parts(spark, path)
-    headers = {files.read_first_line(spark, part.path) for part in parts}
-    if len(headers) > 1:
-        raise ValueError(f"The parts of {path} differ in their header.")
-    return parts, headers.pop() if headers else ""
+    return parts, files.read_first_line(spark, parts[0].path) if parts else ""
 
 
 def _scan_records(
@@ -270,9 +267,15 @@ def _number_records(parsed: DataFrame) -> DataFrame:
     """Replace block positions by line numbers, and drop headers and empty lines."""
     block = ["load_order", "_part", "_block"]
     so_far = Window.partitionBy("load_order").orderBy("_part", "_block")
+    first, first_header = F.min("_serial"), F.min(F.when(F.col("_is_header"), F.col("_serial")))
+    lacks_header = (F.col("_part") > 0) & (F.col("_block") == 0) & ~first.eqNullSafe(first_header)
+    complaint = F.format_string("The parts of %s/%s.csv differ in header.", "folder", "table_name")
     blocks = (
-        parsed.groupBy(*block)
-        .agg(F.count("*").alias("lines"), F.min("_serial").alias("_first"))
+        parsed.groupBy(*block, "folder", "table_name")
+        .agg(
+            F.count("*").alias("lines"),
+            F.when(lacks_header, F.raise_error(complaint)).otherwise(first).alias("_first"),
+        )
         .select(*block, "_first", (F.sum("lines").over(so_far) - F.col("lines")).alias("_before"))
     )
     offset = F.col("_serial") - F.col("_first")
@@ -281,5 +284,5 @@ def _number_records(parsed: DataFrame) -> DataFrame:
         .join(broadcast_if_small(blocks), block)
         .where((F.col("_block") > 0) | (offset > 0))
         .withColumn("line_id", F.col("_before") + offset + 1)
-        .drop("_part", "_block", "_serial", "_is_empty", "_first", "_before")
+        .drop("_part", "_block", "_serial", "_is_empty", "_is_header", "_first", "_before")
     )

@@ -78,6 +78,6 @@ def city_registry(setup: StreamSetup) -> StreamingQuery:
 
 
 def target_outcomes(setup: StreamSetup) -> StreamingQuery:
-    """Judge arriving ``targets`` against arriving ``annual_series``."""
+    """Hold arriving ``targets`` against arriving ``annual_series``."""
     streams = setup.arriving("targets"), setup.arriving("annual_series")
     return outcomes.start_target_outcomes(*streams, setup.store_dir, setup.interval)

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,6 +23,7 @@ from carbonframe.sources.tables import table_path, write_table
 
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_SPREAD_BYTES = 16 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -80,10 +82,16 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     A larger one comes back unmarked and joins through a shuffle, where hot keys can be split.
     """
     written, rows = materialize_counted(df)
-    if rows > MAX_BROADCAST_ROWS:
-        return written
-    size = sum(files.size(df.sparkSession, uri) for uri in written.inputFiles())
-    return F.broadcast(written) if size <= MAX_BROADCAST_BYTES else written
+    is_small = rows <= MAX_BROADCAST_ROWS and _fits_in(written, MAX_BROADCAST_BYTES)
+    return F.broadcast(written) if is_small else written
+
+
+def spread_if_small(scan: DataFrame, unique_column: str) -> DataFrame:
+    """Deal out files that are too small for Spark to split, ahead of costly work on each row."""
+    if scan.isStreaming:
+        return scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, unique_column) if _fits_in(scan, MAX_SPREAD_BYTES) else scan
 
 
 @contextmanager
@@ -93,3 +101,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df.persist()
     finally:
         df.unpersist()
+
+
+def _fits_in(scan: DataFrame, max_bytes: int) -> bool:
+    sizes = (files.size(scan.sparkSession, uri) for uri in scan.inputFiles())
+    return all(total <= max_bytes for total in accumulate(sizes))

@@ -8,11 +8,13 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from carbonframe.cli import main
 from carbonframe.plans.defaults import RELEASE_TIME
-from carbonframe.plans.loading import loader, queries, upsert
+from carbonframe.plans.loading import loader, queries, reports, upsert
 from carbonframe.plans.loading.keys import REFERENCED_TABLES, read_keys
+from carbonframe.plans.loading.loader import LoadRules
 from carbonframe.schemas import ACTOR, ALL_TABLES, EMISSIONS, GAS
 from carbonframe.sources import packages
 from carbonframe.sources.store import Store
@@ -49,7 +51,7 @@ def test_load_stops_at_the_first_bad_file_and_goes_on_once_it_is_fixed(spark, tm
         status = "not_reached" if status != "loaded" else "rejected" if bad else "loaded"
         count = len(file.records)
         expected.append((file.folder, file.table.name, count, status, count * (status == "loaded")))
-    assert_rows(loader.load_report(spark, *folders), expected)
+    assert_rows(reports.load_report(spark, *folders), expected)
     store = Store(spark, folders[1])
     assert all(table.name in store for table in ALL_TABLES)
     assert_rows(
@@ -75,8 +77,9 @@ def test_load_stops_at_the_first_bad_file_and_goes_on_once_it_is_fixed(spark, tm
 
 def test_interrupted_load_resumes_without_losing_or_doubling(spark, tmp_path, monkeypatch, files):
     folders = write_packages(tmp_path / "data", files), str(tmp_path / "store")
-    loader.load_packages(spark, *folders, keep_going=True, max_files=3)
-    statuses = Counter(row.status for row in loader.load_report(spark, *folders).collect())
+    rules = LoadRules(keep_going=True)
+    loader.load_packages(spark, *folders, rules, max_files=3)
+    statuses = Counter(row.status for row in reports.load_report(spark, *folders).collect())
     assert statuses == {"loaded": 3, "not_reached": len(delivered(files)) - 3}
 
     def crash(store: Store) -> None:
@@ -84,9 +87,9 @@ def test_interrupted_load_resumes_without_losing_or_doubling(spark, tmp_path, mo
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr(Store, "commit", crash)
-        loader.load_packages(spark, *folders, keep_going=True, max_files=2)
-    loader.load_packages(spark, *folders, keep_going=True, files_per_commit=14)
-    assert loader.load_packages(spark, *folders, keep_going=True) == []
+        loader.load_packages(spark, *folders, rules, max_files=2)
+    loader.load_packages(spark, *folders, rules, files_per_commit=14)
+    assert loader.load_packages(spark, *folders, rules) == []
 
     bad_counts = brute_force.load_file_by_file(delivered(files))
     expected = [
@@ -94,7 +97,7 @@ def test_interrupted_load_resumes_without_losing_or_doubling(spark, tmp_path, mo
         + (("rejected", 0) if bad else ("loaded", len(file.records)))
         for file, bad in zip(delivered(files), bad_counts)
     ]
-    assert_rows(loader.load_report(spark, *folders), expected)
+    assert_rows(reports.load_report(spark, *folders), expected)
 
 
 def test_rejections_cascade_between_many_small_files(spark, tmp_path):
@@ -106,7 +109,7 @@ def test_rejections_cascade_between_many_small_files(spark, tmp_path):
         files[folder, "actor.csv"] = ["id,name,type,is_part_of", *lines]
     folders = write_packages(tmp_path / "data", files), str(tmp_path / "store")
 
-    log = loader.load_packages(spark, *folders, keep_going=True, tables=[ACTOR])
+    log = loader.load_packages(spark, *folders, LoadRules([ACTOR], keep_going=True))
     expected = [bad > 0 for bad in brute_force.load_file_by_file(delivered(files))]
     assert [entry.status == "rejected" for entry in log] == expected
 
@@ -114,7 +117,7 @@ def test_rejections_cascade_between_many_small_files(spark, tmp_path):
 def test_files_are_appended_to_an_existing_table(spark, tmp_path, odd_dir, files):
     files["resent", "emissions.csv"] = [files["facts", "emissions.csv"][0], "e2,XA,1,S1,1,t,a:one"]
     files["", "manifest.txt"].append("resent")
-    report = loader.append_files(
+    loader.append_files(
         write_packages(tmp_path / "data", files),
         str(tmp_path / "store"),
         EMISSIONS,
@@ -130,7 +133,7 @@ def test_files_are_appended_to_an_existing_table(spark, tmp_path, odd_dir, files
         size += 0 if bad else len(file.records)
         status = "rejected" if bad else "appended"
         expected.append((file.folder, len(file.records), bad, status, size))
-    assert_rows(report, expected)
+    assert_rows(reports.growth_report(Store(spark, str(tmp_path / "store")), EMISSIONS), expected)
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
@@ -199,6 +202,10 @@ def test_line_numbers_run_through_blocks_and_parts(spark, tmp_path, configure):
     expected = [(line, str(line)) for line in range(2, 500) if line != 400]
     assert_rows(records.select("line_id", "id"), expected)
 
+    (folder / "part-11.csv").write_text("name,id\nGas,500\n")
+    with pytest.raises(SparkRuntimeException, match="a b/gas.csv differ"):
+        packages.read_records(spark, packages.list_table_files(spark, str(tmp_path)), [GAS])
+
 
 def test_quoted_line_breaks_load_on_request(spark, tmp_path):
     files = {
@@ -207,7 +214,7 @@ def test_quoted_line_breaks_load_on_request(spark, tmp_path):
         ("long", "gas.csv"): ["id,name", "O3,Ozone,surplus"],
     }
     folders = write_packages(tmp_path / "data", files), str(tmp_path / "store")
-    log = loader.load_packages(spark, *folders, multi_line=True, tables=[GAS])
+    log = loader.load_packages(spark, *folders, LoadRules([GAS], multi_line=True))
     assert [entry.status for entry in log] == ["loaded", "rejected"]
     stored = Store(spark, folders[1]).read("gas").select("id", "name")
     assert_rows(stored, [("N2O", "Laughing\ngas"), ("CH4", "Methane")])
