@@ -2,7 +2,8 @@
 WITH years AS (
     SELECT *, unnest(generate_series(baseline_year, target_year))::INTEGER AS year
     FROM target_baselines
-    WHERE baseline IS NOT NULL AND target_value > 0 AND target_value <= 100 AND isfinite(target_value)
+    WHERE baseline IS NOT NULL
+      AND target_value > 0 AND target_value <= 100 AND isfinite(target_value)
       AND target_year::BIGINT - baseline_year BETWEEN 1 AND 100
 ), path AS (
     SELECT *, (year - baseline_year) / (target_year - baseline_year) AS elapsed,
