@@ -84,7 +84,7 @@ def _sharing_a_half(names: DataFrame) -> DataFrame:
         "shorter", F.explode(F.array(F.length("name"), F.length("name") - 1))
     ).select("id", F.explode(F.array(*keys)).alias("key"))
     shared = keyed.groupBy("key").count().where(F.col("count") > 1)
-    # The many signatures are made right after this join, so have it spread the names evenly.
+    # Sizes are estimated before the keys multiply the rows, so rule out a broadcast.
     return names.join(skew_join(keyed, shared, "key", "semi").hint("merge"), "id", "semi")
 
 

@@ -130,17 +130,14 @@ def scan_lines(spark: SparkSession, data_sets: Sequence[Sequence[Part]]) -> Data
 
 def listed_folders(lines: DataFrame) -> DataFrame:
     """``folder`` and ``folder_order`` from the manifest in a table of lines."""
+    # Repeated mentions are merged first, so this window holds one row per source package.
+    in_manifest = Window.partitionBy("file_name").orderBy("first_mention")
     return (
         lines.where((F.col("folder") == "") & (F.col("file_name") == MANIFEST))
         .groupBy("file_name", F.trim("line_text").alias("folder"))
         .agg(F.min("line_id").alias("first_mention"))
         .where(F.col("folder") != "")
-        .select(
-            "folder",
-            F.row_number()
-            .over(Window.partitionBy("file_name").orderBy("first_mention"))
-            .alias("folder_order"),
-        )
+        .select("folder", F.row_number().over(in_manifest).alias("folder_order"))
     )
 
 

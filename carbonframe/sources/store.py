@@ -46,6 +46,8 @@ class Store:
     def read(self, name: str) -> DataFrame:
         """A table's rows. A table of the schema that was never written is empty."""
         if name not in self:
+            if name not in SCHEMAS:
+                raise LookupError(f"The store {self.path} has no table {name}.")
             return local_table(self.spark, [], SCHEMAS[name])
         paths = [files.join(self.path, folder) for folder in self.folders(name)]
         return self.spark.read.schema(self._tables[name]["schema"]).parquet(*paths)
