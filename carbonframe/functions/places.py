@@ -8,10 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from carbonframe.functions.text import ascii_lower
+
 
 def country_type(is_independent: Column | str) -> Column:
     """``country`` for the word true in any letter case, else ``territory``."""
-    return F.when(F.lower(is_independent) == "true", "country").otherwise("territory")
+    return F.when(ascii_lower(is_independent) == "true", "country").otherwise("territory")
 
 
 def admin_level(parent_subdivision: Column | str) -> Column:

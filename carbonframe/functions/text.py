@@ -21,9 +21,14 @@ def marker_to_null(text: Column) -> Column:
     return F.when(~text.isin(*NULL_MARKERS), text)
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """Lower A to Z only. Spark's ``lower`` would first spend seconds per JVM on Unicode tables."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def fold_name(name: Column) -> Column:
     """A name without outer spaces and with A to Z lowered; accents and other scripts stay."""
-    return F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)
+    return ascii_lower(F.trim(name))
 
 
 def namespaced_id(*parts: Column | str) -> Column:

@@ -11,6 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from carbonframe.functions.text import ascii_lower
+
 CO2E = "CO2e"
 
 # Units of mass, in tonnes.
@@ -35,7 +37,7 @@ def tonnes_co2e(amount: Column, units: Column) -> Column:
 
 def loose_spelling(units: Column) -> Column:
     """Units without what publishers vary freely: spaces, case, subscripts and "per year"."""
-    plain = F.lower(F.translate(units, "₀₁₂₃₄₅₆₇₈₉ ", "0123456789"))
+    plain = ascii_lower(F.translate(units, "₀₁₂₃₄₅₆₇₈₉ ", "0123456789"))
     return F.regexp_replace(plain, "/(yr|year)$", "")
 
 
