@@ -46,58 +46,37 @@ def load_plan(lines: DataFrame) -> DataFrame:
 
 def file_layouts(lines: DataFrame) -> DataFrame:
     """Per table file, how its header and line shapes differ from the table's schema."""
-    described = packages.describe_files(lines)
-    is_record = F.col("line_text") != ""
+    is_record = F.col("is_record")
     surplus = F.size("fields") - F.size("header")
     counts = {
         "records": is_record,
         "short_records": is_record & (surplus < 0),
         "long_records": is_record & (surplus > 0),
-        "empty_lines": ~is_record,
+        "empty_lines": ~is_record & (F.col("line_id") != F.col("header_id")),
     }
-    shapes = (
-        packages.with_fields(packages.body_lines(lines, described))
-        .groupBy("load_order")
-        .agg(*(F.count_if(test).alias(name) for name, test in counts.items()))
-    )
+    listed = ("unknown_columns", "missing_required")
     return (
-        shapes.join(described, "load_order", "right")
-        .select(
-            *_TABLE_FILE,
-            sorted_list(F.col("unknown_columns")).alias("unknown_columns"),
-            sorted_list(F.col("missing_required")).alias("missing_required"),
-            *counts,
-        )
-        .fillna(0)
+        _split_lines(lines)
+        .groupBy(*_TABLE_FILE, *(sorted_list(F.col(name)).alias(name) for name in listed))
+        .agg(*(F.count_if(test).alias(name) for name, test in counts.items()))
     )
 
 
 def column_profiles(lines: DataFrame) -> DataFrame:
     """Per table file and header name: nulls, the longest field and about how many are distinct."""
-    described = packages.describe_files(lines)
-    records = packages.body_lines(lines, described).where(F.col("line_text") != "")
-    column = ["load_order", "slot"]
-    value = F.col("value")
-    measured = (
-        packages.with_fields(records)
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.size("header") - 1)))
-        .select(*column, marker_to_null(F.get("fields", "slot")).alias("value"))
-        .groupBy(*column)
+    is_record, value = F.col("is_record"), F.col("value")
+    return (
+        _split_lines(lines)
+        .select("*", F.posexplode("header").alias("slot", "column_name"))
+        .withColumn("value", F.when(is_record, marker_to_null(F.get("fields", "slot"))))
+        .groupBy(*_TABLE_FILE, "column_name")
         .agg(
-            F.count("*").alias("records"),
-            F.count_if(value.isNull()).alias("null_count"),
+            F.count_if(is_record).alias("records"),
+            F.count_if(is_record & value.isNull()).alias("null_count"),
             F.max(F.length(value)).alias("max_length"),
             F.hll_sketch_estimate(distinct_sketch(value)).alias("approx_distinct"),
         )
     )
-    headers = described.select(
-        *_TABLE_FILE, "load_order", F.posexplode("header").alias("slot", "column_name")
-    )
-    return (
-        headers.join(measured, column, "left")
-        .drop(*column)
-        .fillna(0, ["records", "null_count", "approx_distinct"])
-    )
 
 
 def clashing_ids(records: DataFrame, stored_keys: DataFrame) -> DataFrame:
@@ -178,3 +157,8 @@ def stored_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
         .join(keys, list(KEY), "anti")
         .select("table_name", "column_name", "value", "row_count")
     )
+
+
+def _split_lines(lines: DataFrame) -> DataFrame:
+    """Headers stay in, so that a file without records still forms a group."""
+    return packages.with_fields(packages.table_lines(lines, packages.describe_files(lines)))

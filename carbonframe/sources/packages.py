@@ -166,12 +166,13 @@ def describe_files(lines: DataFrame, tables: Sequence[Table] = ALL_TABLES) -> Da
     return broadcast_if_small(_bind_headers(table_files, tables))
 
 
-def body_lines(
+def table_lines(
     lines: DataFrame, described: DataFrame, tables: Sequence[Table] = ALL_TABLES
 ) -> DataFrame:
-    """The lines after each table file's header, empty ones too, beside the file's description."""
+    """All lines of the table files beside their file's description, with ``is_record``."""
     located = spread_if_small(_lines_for(lines, tables), "line_id").join(described, _FILE)
-    return located.where(F.col("line_id") != F.col("header_id"))
+    is_record = (F.col("line_id") != F.col("header_id")) & (F.col("line_text") != "")
+    return located.withColumn("is_record", is_record)
 
 
 def parse_records(
@@ -183,7 +184,7 @@ def parse_records(
     """
     if described is None:
         described = describe_files(lines, tables)
-    filled = body_lines(lines, described, tables).where(F.col("line_text") != "")
+    filled = table_lines(lines, described, tables).where("is_record")
     return _bind_fields(with_fields(filled), tables, "line_id", "line_text")
 
 

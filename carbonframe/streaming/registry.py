@@ -11,13 +11,13 @@ from carbonframe.operators.joins import skew_join, stack
 from carbonframe.plans.places.harmonize import city_lines, subdivision_lines
 from carbonframe.sources.store import Store
 from carbonframe.streaming.runner import KeyedTable, maintain
-from carbonframe.workspace import cached
 
 # "registered" sorts before "waiting", so a ready line beats any line that is held back.
 REGISTRY = KeyedTable("city_registry", ["id"], ["status", "file_no", "line_id"], first_wins=True)
 
 _PARENTS = KeyedTable("parents", ["is_part_of"])
-_WAITING = "waiting_lines"
+# The lines that the latest batch looked at; those still waiting go into the next one.
+_CONSIDERED = "considered_lines"
 _LINE = ["id", "name", "is_part_of", "file_no", "line_id"]
 
 
@@ -40,14 +40,13 @@ def start_city_registry(
         _PARENTS.upsert(store, batch.where(~is_city).select("is_part_of").distinct())
         known = _PARENTS.read(store).union(countries.select("id")).distinct()
         lines = batch.where(is_city)
-        if _WAITING in store:
-            lines = lines.unionByName(store.read(_WAITING))
+        if _CONSIDERED in store:
+            held_back = store.read(_CONSIDERED).where(F.col("status") == "waiting")
+            lines = lines.unionByName(held_back.drop("status"))
         # Lines with the same id and parent become ready together, so only the first matters.
         lines = keep_first(lines, ["id", "is_part_of"], ["file_no", "line_id"])
         ready = known.withColumn("status", F.lit("registered"))
         judged = skew_join(lines, ready, "is_part_of", "left").fillna("waiting", "status")
-        with cached(judged):
-            REGISTRY.upsert(store, judged.select(*_LINE, "status"))
-            store.replace(_WAITING, judged.where(F.col("status") == "waiting").select(*_LINE))
+        REGISTRY.upsert(store, store.replace(_CONSIDERED, judged.select(*_LINE, "status")))
 
     return maintain(stack([cities, parents]), store_dir, apply_batch, interval)
