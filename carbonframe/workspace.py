@@ -55,12 +55,12 @@ def publish(output_dir: str | None, **tables: DataFrame) -> dict[str, DataFrame]
     return dict(zip(tables, run_together(spark, writes)))
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once into a scratch table, which lasts until the application ends."""
-    path = new_folder(df.sparkSession, "scratch")
-    written = write_table(df, path)
-    files.delete_on_exit(df.sparkSession, path)
-    return written
+    spark, path = df.sparkSession, new_folder(df.sparkSession, "scratch")
+    df.write.parquet(path, compression=compression)
+    files.delete_on_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
