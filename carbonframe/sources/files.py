@@ -36,6 +36,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def to_uri(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and host that Spark would assume, for use by other libraries."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def size(spark: SparkSession, uri: str) -> int:
     """The length in bytes of a file named by ``DataFrame.inputFiles``."""
     system, location = _locate(spark, _java_class(spark, "java.net.URI")(uri))
