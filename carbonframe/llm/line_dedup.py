@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonframe.llm.columns import attach, document_key, with_text, without_positions
+from carbonframe.llm.columns import WORD, attach, document_key, with_text, without_positions
 from carbonframe.llm.edit_join import Partitioning, later_variants
 from carbonframe.workspace import broadcast_if_small, materialize
 
@@ -50,16 +50,21 @@ def repeated_lines(
     )
 
 
-def remove_lines(documents: DataFrame, repeated: DataFrame, report: str | None = None) -> DataFrame:
+def remove_lines(
+    documents: DataFrame, repeated: DataFrame, report: str | None = None, drop_emptied: bool = False
+) -> DataFrame:
     """The documents without the lines that :func:`repeated_lines` found.
 
-    Every row stays, with all its columns; ``n_chars`` follows a changed text, and a null text stays
-    null. If ``report`` names a column, it gets the numbers of the removed lines.
+    Rows keep all their columns; ``n_chars`` follows a changed text, and a null text stays null. If
+    ``report`` names a column, it gets the numbers of the removed lines. Every row stays, except,
+    with ``drop_emptied``, those that lose all their words.
     """
     marked, finding = attach(documents, repeated)
     numbers = F.col(finding)
     shortened = F.concat_ws("\n", without_positions(F.split("text", "\n"), numbers))
     cleaned = with_text(marked, numbers.isNotNull(), shortened)
+    if drop_emptied:
+        cleaned = cleaned.where(numbers.isNull() | F.col("text").rlike(WORD))
     if report:
         cleaned = cleaned.withColumn(report, F.coalesce(numbers, F.array()))
     return cleaned.drop(finding)

@@ -5,8 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonframe.llm import exact_dedup, line_dedup, quality, secret_scan, simhash
-from carbonframe.llm.tables import read_documents, read_labels
+from carbonframe.llm import (
+    exact_dedup,
+    html_extraction,
+    line_dedup,
+    packing,
+    quality,
+    secret_scan,
+    sentence_pieces,
+    shards,
+    simhash,
+    toxicity,
+    vocabularies,
+)
+from carbonframe.llm.tables import read_documents, read_labels, read_pages
+from carbonframe.workspace import new_folder
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +27,41 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(read_documents(spark, data_dir), read_labels(spark, data_dir))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, by a model that has not seen the held-out labels."""
+    documents = read_documents(spark, data_dir)
+    labels = read_labels(spark, data_dir).where(~toxicity.is_held_out())
+    scored = toxicity.score_documents(documents, toxicity.train(documents, labels))
+    return scored.select("doc_id", toxicity.is_held_out().alias("held_out"), "score", "predicted")
+
+
+def sentence_piece_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode and decode every document, and return digests of its ids and of the decoded text."""
+    model = vocabularies.piece_bpe(tokenizer_dir)
+    encoded = sentence_pieces.encode(read_documents(spark, data_dir), model, round_trip=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(_decimals(F.col("ids"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, without its site's template."""
+    return html_extraction.extract_main_text(read_pages(spark, data_dir))
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Place every document, or each piece of a longer one, in a sequence of 2048 tokens."""
+    vocabulary = vocabularies.word_bpe(tokenizer_dir)
+    return packing.pack_documents(read_documents(spark, data_dir), vocabulary)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate the credentials in every document, with counts and a digest of the generic kinds."""
     kinds = [rule.kind for rule in secret_scan.GENERIC_RULES]
@@ -55,6 +103,21 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def training_shards(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Write all documents as shuffled binary sequences of 2048 tokens, and return their index."""
+    index = shards.write_shards(
+        read_documents(spark, data_dir),
+        vocabularies.byte_bpe(tokenizer_dir),
+        output_dir or new_folder(spark, "shards"),
+    )
+    return index.withColumn("doc_ids", _decimals(F.col("doc_ids"), ","))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which of its exact copies stays, ignoring the case of A to Z."""
     return exact_dedup.exact_duplicates(read_documents(spark, data_dir))
