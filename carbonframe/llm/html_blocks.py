@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from hashlib import blake2b
@@ -101,7 +101,7 @@ class _PageReader(HTMLParser):
         self.elements: list[Element] = []
         self._container = Element("", None, 0, "", False, 0)
         self._open = [self._container]
-        self._open_tags: Counter[str] = Counter()
+        self._open_tags: dict[str, list[Element]] = defaultdict(list, {"": [self._container]})
         self._text: list[str] = []
         self._unlinked = 0
 
@@ -115,7 +115,7 @@ class _PageReader(HTMLParser):
             self._close_through(self._container.tag)
         attributes = {name: value or "" for name, value in attrs}
         place = re.sub(r"\d+", "", attributes.get("class", ""))
-        is_in_article = self._open_tags["article"] + self._open_tags["main"] > 0
+        is_in_article = bool(self._open_tags["article"] or self._open_tags["main"])
         element = Element(
             tag=tag,
             outer=self._container,
@@ -125,7 +125,7 @@ class _PageReader(HTMLParser):
             first=len(self.blocks),
         )
         self._open.append(element)
-        self._open_tags[tag] += 1
+        self._open_tags[tag].append(element)
         if is_block:
             self._container = element
 
@@ -133,7 +133,9 @@ class _PageReader(HTMLParser):
         if not self._open_tags[tag]:
             if tag in ("p", "br"):
                 self._end_block()
-        elif tag in BLOCK_TAGS or tag in UNREAD_TAGS or self._open[-1] is not self._container:
+            return
+        is_in_this_block = self._open_tags[tag][-1].outer is self._container
+        if is_in_this_block or tag in BLOCK_TAGS or tag in UNREAD_TAGS:
             self._close_through(tag)
 
     def handle_data(self, data: str) -> None:
@@ -158,7 +160,7 @@ class _PageReader(HTMLParser):
     def _close_through(self, tag: str) -> None:
         while True:
             element = self._open.pop()
-            self._open_tags[element.tag] -= 1
+            self._open_tags[element.tag].pop()
             if element is self._container:
                 if not element.is_unread:
                     self._end_block()

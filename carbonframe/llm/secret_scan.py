@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -96,7 +97,8 @@ def redact_secrets(
 
     def pieces(wide: Column) -> Column:
         def piece(gap: Column) -> Column:
-            return F.decode(F.substring(wide, 4 * gap["start"] + 1, 4 * gap["size"]), "UTF-32")
+            cut = F.substring(wide, 4 * gap["start"] + 1, 4 * gap["size"])
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32")
 
         return F.transform(clear, piece)
 
