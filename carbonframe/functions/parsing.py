@@ -22,33 +22,61 @@ _PATTERNS = {
     "timestamp_ntz": _TIMESTAMP,
 }
 
-# A quoted or a plain field with the comma after it. Possessive, so long fields never backtrack.
-_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
-_UNQUOTE = """f -> if(f LIKE '"%"', replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
+_PRECISE_TIMESTAMP = _TIMESTAMP.removesuffix(")?") + r"(?:\.[0-9]{1,6})?)?"
 
+# What may stand between a field's quotes. All these are possessive, so long fields never backtrack.
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+# A quoted or a plain field with the comma after it.
+_FIELD = rf'("{_QUOTED_TEXT}"|[^,]*+),'
+# Whole fields, and then a quote that nothing closes. A quote inside a plain field is just text.
+_LEFT_OPEN = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
 
-def split_fields(line: str) -> Column:
-    """The fields of the CSV line in a column, unquoted. A trailing comma adds a field."""
+
+def split_fields(line: str, unquote: bool = True) -> Column:
+    """The fields of the CSV record in a column. A trailing comma adds a field."""
     quoted = f"regexp_extract_all(concat({line}, ','), r'{_FIELD}')"
-    return F.expr(
-        f"""if(contains({line}, '"'), transform({quoted}, {_UNQUOTE}), split({line}, ','))"""
-    )
+    if unquote:
+        quoted = f"transform({quoted}, field -> {unquoted_sql('field')})"
+    return F.expr(f"""if(contains({line}, '"'), {quoted}, split({line}, ','))""")
+
+
+def unquoted_sql(field: str) -> str:
+    inner = f"substr({field}, 2, length({field}) - 2)"
+    return f"""if({field} LIKE '"%"', replace({inner}, '""', '"'), {field})"""
+
+
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return line.contains('"') & line.rlike(_LEFT_OPEN)
 
 
-def parse_value(column: str, type_name: str) -> Column:
+def parse_value(column: str, type_name: str, microseconds: bool = False) -> Column:
     """A text column as the given type, ignoring spaces around it. Times are read as UTC."""
-    return F.expr(parse_value_sql(column, type_name))
+    return F.expr(parse_value_sql(column, type_name, microseconds))
 
 
-def parse_value_sql(column: str, type_name: str) -> str:
+def parse_value_sql(column: str, type_name: str, microseconds: bool = False) -> str:
     """:func:`parse_value` as SQL text, for use in expressions that cover a whole schema."""
     if type_name == "string":
         return column
     bare = complete = f"trim({column})"
     if type_name == "timestamp":
-        complete = f"rpad({bare}, length('yyyy-MM-dd HH:mm:ss'), ' 00:00:00') || 'Z'"
-    is_valid = rf"{bare} RLIKE r'\A(?:{_PATTERNS[type_name]})\z'"
-    return f"if({is_valid}, try_cast({complete} AS {type_name}), null)"
+        complete = f"{bare} || if(contains({bare}, ' '), 'Z', ' 00:00:00Z')"
+    pattern = _PRECISE_TIMESTAMP if microseconds else _PATTERNS[type_name]
+    return rf"if({bare} RLIKE r'\A(?:{pattern})\z', try_cast({complete} AS {type_name}), null)"
+
+
+def spell_value(column: str, type_name: str) -> Column:
+    """A value as packages spell it. Times are in UTC, with a fraction only if they have one."""
+    in_utc = f"timestampadd(MICROSECOND, unix_micros({column}), TIMESTAMP_NTZ '1970-01-01')"
+    return F.expr(in_utc if type_name == "timestamp" else column).cast("string").alias(column)
+
+
+def spell_count(column: str) -> Column:
+    """A double as text, in digits alone if it is a whole number that a bigint can hold."""
+    value, whole = F.col(column), F.col(column).try_cast("bigint")
+    digits = F.when((whole == value) & (value < 2.0**63), whole.cast("string"))
+    return digits.otherwise(value.cast("string"))
 
 
 def instant(moment: datetime) -> Column:

@@ -60,15 +60,25 @@ def has_bad_layout() -> Column:
     return (F.size("unknown_columns") > 0) | (F.col("surplus") > 0)
 
 
+def layout_fault() -> Column:
+    """``unknown_column``, else ``surplus_fields``, else null."""
+    has_unknown = F.size("unknown_columns") > 0
+    return F.when(has_unknown, "unknown_column").when(F.col("surplus") > 0, "surplus_fields")
+
+
 def count_wrong_types(table: Table) -> Column:
     """How many of a record's fields hold text that is no valid value of the column's type."""
     typed = (field for field in table.fields if field.type != "string")
     return F.expr(" + ".join(f"int({_wrong_type_sql(field)})" for field in typed))
 
 
+def breaks_value_rule(tables: Sequence[Table]) -> Column:
+    return F.expr(f"coalesce({', '.join(_broken_rules(tables).values())}) IS NOT NULL")
+
+
 def own_fault(tables: Sequence[Table]) -> Column:
     """What is wrong with a record taken by itself: ``layout``, ``value`` or null."""
-    breaks_rule = F.expr(f"coalesce({', '.join(_broken_rules(tables).values())}) IS NOT NULL")
+    breaks_rule = breaks_value_rule(tables)
     return F.when(has_bad_layout(), "layout").when(breaks_rule, F.expr(unfused("'value'")))
 
 
@@ -184,7 +194,7 @@ def key_violations(records: DataFrame, tables: Sequence[Table], held: DataFrame)
 
 
 def _typed_sql(field: Field) -> str:
-    value = parse_value_sql(field.name, field.type)
+    value = parse_value_sql(field.name, field.type, field.microseconds)
     for spelling, stored in field.respellings:
         value = f"if({value} = '{spelling}', '{stored}', {value})"
     return value

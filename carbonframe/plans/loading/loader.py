@@ -41,7 +41,7 @@ PACKAGE = "package"
 class LoadRules:
     """What a load takes, and how it treats what it cannot take."""
 
-    # Files of other tables are ignored.
+    # Files of other tables are ignored. See also ``Table.with_microseconds``.
     tables: Sequence[Table] = ALL_TABLES
     # Set a rejected file aside for good, instead of stopping and trying it again next time.
     keep_going: bool = False
@@ -102,14 +102,19 @@ def load_packages(
 
 
 def append_files(
-    packages_dir: str, store_dir: str, table: Table, existing: DataFrame, outside_keys: DataFrame
+    packages_dir: str,
+    store_dir: str,
+    table: Table,
+    existing: DataFrame,
+    outside_keys: DataFrame,
+    multi_line: bool = False,
 ) -> list[LogEntry]:
     """Add a table's sound files to its ``existing`` rows, which a new store gets a copy of."""
     store = Store(existing.sparkSession, store_dir)
     if table.name not in store:
         store.replace(table.name, existing.withColumn(PACKAGE, F.lit(None).cast("string")))
         store.commit()
-    rules = LoadRules([table], keep_going=True, outside_keys=outside_keys)
+    rules = LoadRules([table], keep_going=True, multi_line=multi_line, outside_keys=outside_keys)
     return load_packages(store.spark, packages_dir, store_dir, rules)
 
 

@@ -76,8 +76,7 @@ def _rows_by_package(store: Store, table: Table) -> DataFrame:
 def _not_reached(spark: SparkSession, table_files: Sequence[packages.TableFile]) -> list[LogEntry]:
     if not table_files:
         return []
-    counts = dict(packages.read_records(spark, table_files).groupBy("load_order").count().collect())
     return [
-        LogEntry(file.folder, file.table.name, counts.get(order, 0), NOT_REACHED)
-        for order, file in enumerate(table_files, start=1)
+        LogEntry(file.folder, file.table.name, count, NOT_REACHED)
+        for file, count in zip(table_files, packages.count_records(spark, table_files))
     ]

@@ -45,6 +45,7 @@ def upsert_files(
     table: Table,
     load_time: datetime,
     stored: DataFrame | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Merge a table's delivered files into the store and return the merged table.
 
@@ -53,7 +54,7 @@ def upsert_files(
     The earlier table stays readable until the merge is committed.
     """
     table_files = packages.list_table_files(store.spark, packages_dir, [table])
-    records = packages.read_records(store.spark, table_files, [table]).withColumn(
+    records = packages.read_records(store.spark, table_files, [table], multi_line).withColumn(
         "reason", constraints.own_fault([table])
     )
     position = ["load_order", "line_id"]

@@ -76,14 +76,16 @@ def harmonize_cities(
     The other two jobs must have run, as their actors are the parents that a city may have.
     """
     sources = lists.read_sources(spark, data_dir)
-    parents = stack(
-        read_csv(spark, table_file_path(data_dir, source.dataset, ACTOR))
+    parent_reads = (
+        partial(read_csv, spark, table_file_path(data_dir, source.dataset, ACTOR))
         for source in (sources.countries, sources.subdivisions)
     )
-    lines = lists.read_locations(spark, data_dir, sources.locations)
+    lines, *parents = run_together(
+        spark, [partial(lists.read_locations, spark, data_dir, sources.locations), *parent_reads]
+    )
     if only:
         lines = harmonize.allow_countries(lines, "country_code", only)
-    chosen = harmonize.city_actors(lines, parents, sources.locations.id, across_files)
+    chosen = harmonize.city_actors(lines, stack(parents), sources.locations.id, across_files)
     actors = materialize(harmonize.require_known_types(chosen))
     _write_package(data_dir, sources.locations, actors.orderBy("file_no", "id").drop("file_no"))
     return actors

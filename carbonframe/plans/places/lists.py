@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import json
 from dataclasses import astuple, dataclass, fields, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonframe.functions.parsing import parse_value
 from carbonframe.functions.text import namespaced_id
 from carbonframe.plans.places.harmonize import parent_codes
+from carbonframe.session import run_together
 from carbonframe.sources import files
 from carbonframe.sources.delimited import LATIN_1, read_csv, read_headerless_csv
 from carbonframe.sources.tables import LOCATION_FIELDS, local_table, read_tables, text_schema
@@ -97,7 +99,8 @@ def datasource_records(descriptions: DataFrame) -> DataFrame:
 def read_countries(spark: SparkSession, data_dir: str, source: Source) -> list[DataFrame]:
     """The country list and the sovereignty list."""
     paths = (source.raw_path(data_dir, name) for name in (COUNTRIES_FILE, SOVEREIGNTY_FILE))
-    return [read_csv(spark, path).drop("line_id") for path in paths]
+    both = run_together(spark, [partial(read_csv, spark, path) for path in paths])
+    return [rows.drop("line_id") for rows in both]
 
 
 def read_subdivisions(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:

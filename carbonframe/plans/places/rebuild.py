@@ -63,7 +63,6 @@ def judge_candidates(candidates: DataFrame) -> DataFrame:
     The reasons are ``no_id``, ``repeated_id`` (another candidate has precedence), ``no_name``,
     ``unresolved_reference`` (the parent or sovereign is not stored) and ``loop``.
     """
-    # Line ids are numbered by the scan, so two scans need not agree on them.
     ranked = materialize(candidates.select(*ACTOR.data_columns, _precedence().alias("precedence")))
     nodes = ranked.where(F.col("id").isNotNull()).select(
         "id",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 ACTOR_TYPES = ("planet", "country", "territory", "adm1", "adm2", "city")
 NATIONAL_TYPES = ("country", "territory")
@@ -29,6 +29,8 @@ class Field:
     respellings: tuple[tuple[str, str], ...] = ()
     # Other names that a file's header may give the column.
     aliases: tuple[str, ...] = ()
+    # Whether a time may have a fraction of a second.
+    microseconds: bool = False
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,11 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    def with_microseconds(self) -> Table:
+        """The same table for files whose times may have fractions, as exported ones do."""
+        fields = (replace(f, microseconds=f.type.startswith("timestamp")) for f in self.fields)
+        return Table(self.name, tuple(fields))
+
 
 def _table(name: str, *fields: Field) -> Table:
     audit = (Field(column, "timestamp") for column in AUDIT_COLUMNS)

@@ -6,13 +6,13 @@ import csv
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from carbonframe.functions.parsing import split_fields, unquoted_sql
 from carbonframe.sources import files
-from carbonframe.sources.files import Part
-from carbonframe.sources.tables import local_table, text_schema
+from carbonframe.sources.lines import scan_records
 
 LATIN_1 = "ISO-8859-1"
 
@@ -31,60 +31,44 @@ _DIALECT = {
 # A null marker that no field holds keeps a quoted empty text from being taken for null.
 _READING = {**_DIALECT, "nullValue": uuid.uuid4().hex}
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
-# A part up to this size is read by one task anyway, so allowing quoted line breaks costs nothing.
-SPLIT_BYTES = 128 * 2**20
-
 
 def read_csv(spark: SparkSession, path: str, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Read a UTF-8 data set by header name, all as text, with an orderable ``line_id``.
 
-    A ``#`` before the first name is dropped and ``aliases`` renames others. Only blank fields
-    become null; ``NA`` and ``null`` stay text.
+    A ``#`` before the first name is dropped and ``aliases`` renames others. Only blank and missing
+    fields become null; ``NA`` and ``null`` stay text. Quoted fields may contain line breaks, empty
+    lines are skipped, and a record with more fields than the header is an error.
     """
     parts = files.list_parts(spark, path)
     if not parts:
         raise ValueError(f"{path} is empty; it needs at least a header.")
-    first_line = files.read_first_line(spark, parts[0].path)
-    (header,) = csv.reader([first_line.removeprefix(_BYTE_ORDER_MARK)])
-    schema = StructType([StructField(name, StringType()) for name in header])
-    scan = _reader(spark, parts).csv(_patterns(parts), schema, header=True, enforceSchema=False)
-    first, *others = scan.columns
-    names = [first.removeprefix("#"), *others]
-    renamed = {old: (aliases or {}).get(new, new) for old, new in zip(scan.columns, names)}
-    return (
-        with_file_position(scan, [parts])
-        .withColumn("line_id", _line_order())
-        .drop("_data_set", "_part", "_block", "_serial")
-        .withColumnsRenamed(renamed)
+    header = files.read_first_line(spark, parts[0].path)
+    ((first, *others),) = csv.reader([header])
+    names = [(aliases or {}).get(name, name) for name in (first.removeprefix("#"), *others)]
+
+    records = scan_records(spark, [parts])
+    lacks_header = F.min_by("line_text", "_serial") != header
+    complaint = F.raise_error(F.lit(f"The parts of {path} differ in header, or end lines by CR."))
+    # One row per part, and those are listed here already.
+    headers = (
+        records.where(F.col("_block") == 0)
+        .groupBy("_part", "_block")
+        .agg(F.when(lacks_header, complaint).otherwise(F.min("_serial")).alias("_serial"))
     )
+    rows = records.join(F.broadcast(headers), headers.columns, "anti")
+    return _bind_by_position(rows, names, _line_id())
 
 
 def read_headerless_csv(
     spark: SparkSession, paths: Sequence[str], fields: Sequence[str], encoding: str = "UTF-8"
 ) -> DataFrame:
-    """Read several data sets in one scan, by field position.
+    """Read several data sets in one scan, by field position but otherwise like :func:`read_csv`.
 
     Adds ``file_no``, which counts ``paths`` from 1, and an orderable ``line_id``.
     """
-    data_sets = [files.list_parts(spark, path) for path in paths]
-    parts = [part for data_set in data_sets for part in data_set]
-    scan = _reader(spark, parts).csv(_patterns(parts), text_schema(fields), encoding=encoding)
-    return with_file_position(scan, data_sets).select(
-        F.col("_data_set").alias("file_no"), _line_order().alias("line_id"), *fields
-    )
-
-
-def read_fields(spark: SparkSession, parts: Sequence[Part], width: int) -> DataFrame:
-    """Each record's first ``width`` fields as the array ``fields``, less any blanks at its end.
-
-    Quoted fields may span lines, so every part is read by a single task.
-    """
-    names = {f"field_{number}": number for number in range(1, width + 1)}
-    scan = spark.read.options(**_DIALECT, multiLine=True).csv(_patterns(parts), text_schema(names))
-    filled = F.greatest(F.lit(0), *(F.when(F.isnotnull(name), names[name]) for name in names))
-    return scan.select(F.slice(F.array(*names), 1, filled).alias("fields"))
+    records = scan_records(spark, [files.list_parts(spark, path) for path in paths], encoding)
+    rows = _bind_by_position(records, fields, F.col("_data_set").alias("file_no"), _line_id())
+    return rows.select("file_no", "line_id", *fields)
 
 
 def write_csv(
@@ -94,64 +78,36 @@ def write_csv(
     mode: str = "overwrite",
     header: bool = True,
     encoding: str = "UTF-8",
+    rebalance: bool = True,
 ) -> None:
     """Write a folder of parts. Null is a blank field, and empty text a pair of quotes.
 
     The rows keep the order of ``df``, unless they are rebalanced into partition folders.
     """
-    balanced = df.hint("rebalance", *partition_by) if partition_by else df
+    balanced = df.hint("rebalance", *partition_by) if partition_by and rebalance else df
     writer = balanced.write.options(**_DIALECT).partitionBy(*partition_by)
     writer.csv(path, mode=mode, header=header, encoding=encoding, lineSep="\n")
 
 
-def read_written_csv(
-    spark: SparkSession, path: str, schema: StructType, folders: Sequence[str] | None = None
-) -> DataFrame:
-    """Read back exactly what :func:`write_csv` wrote, or only some partition ``folders``."""
+def read_written_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+    """Read back exactly what :func:`write_csv` wrote, with one task for each task that wrote."""
     reader = spark.read.options(**_READING, header=True, multiLine=True, lineSep="\n")
-    locations = [path] if folders is None else [files.join(path, name) for name in folders]
-    return reader.option("basePath", path).csv(locations, schema).select(*schema.names)
+    return reader.csv(path, schema).select(*schema.names)
 
 
-def with_file_position(scan: DataFrame, data_sets: Sequence[Sequence[Part]]) -> DataFrame:
-    """Add to a file scan the columns ``_data_set``, ``_part``, ``_block`` and ``_serial``.
+def _line_id() -> Column:
+    return F.struct("_part", "_block", "_serial").alias("line_id")
 
-    Together they give the order of the rows in the files. The serial number alone does not,
-    because Spark hands out blocks to tasks by size.
-    """
-    numbered = [
-        (part.uri, number, part_number)
-        for number, parts in enumerate(data_sets, start=1)
-        for part_number, part in enumerate(parts)
-    ]
-    listing = local_table(scan.sparkSession, numbered, "_uri string, _data_set int, _part int")
-    unlisted = F.raise_error(F.concat(F.lit("Scanned a file that was not listed: "), "_uri"))
+
+def _bind_by_position(records: DataFrame, names: Sequence[str], *kept: Column) -> DataFrame:
+    fields = F.col("fields")
+    complaint = F.format_string(f"A record has over {len(names)} fields: %.200s", "line_text")
+    values = (unquoted_sql(f"nullif(get(fields, {number}), '')") for number in range(len(names)))
+    checked = F.when(F.size(fields) > len(names), F.raise_error(complaint)).otherwise(fields)
     return (
-        scan.withColumns(
-            {
-                "_uri": F.col("_metadata.file_path"),
-                "_block": F.col("_metadata.file_block_start"),
-                "_serial": F.monotonically_increasing_id(),
-            }
-        )
-        .join(listing, "_uri", "left")
-        .withColumn("_part", F.coalesce("_part", unlisted))
-        .drop("_uri")
+        records.where(F.col("line_text") != "")
+        .withColumn("fields", split_fields("line_text", unquote=False))
+        # No condition is pushed through a generator, so each record is split only once.
+        .withColumn("fields", F.explode(F.array(checked)))
+        .select(*(F.expr(value).alias(name) for value, name in zip(values, names)), *kept)
     )
-
-
-def _line_order() -> Column:
-    return F.struct("_part", "_block", "_serial")
-
-
-def _patterns(parts: Sequence[Part]) -> list[str]:
-    return [part.pattern for part in parts]
-
-
-def _reader(spark: SparkSession, parts: Sequence[Part]) -> DataFrameReader:
-    """A reader that splits large parts among tasks, unless a quoted field spans lines."""
-    multi_line = True
-    if any(part.size > SPLIT_BYTES for part in parts):
-        leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-        multi_line = not spark.read.text(_patterns(parts)).where(leaves_quote_open).isEmpty()
-    return spark.read.options(**_READING, multiLine=multi_line)

@@ -85,18 +85,19 @@ def list_parts(spark: SparkSession, path: str) -> list[Part]:
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode("utf-8")
+        return bytes(stream.readAllBytes()).decode("utf-8-sig")
 
 
 def read_first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 file, which may be compressed."""
+    """The first line of a UTF-8 file, which may be compressed, without a byte order mark."""
     system, location = _locate(spark, path)
     codecs = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
     codec = codecs(system.getConf()).getCodec(location)
     with closing(system.open(location)) as raw:
         stream = codec.createInputStream(raw) if codec else raw
         decoder = _java_class(spark, "java.io.InputStreamReader")(stream, "UTF-8")
-        return _java_class(spark, "java.io.BufferedReader")(decoder).readLine() or ""
+        line = _java_class(spark, "java.io.BufferedReader")(decoder).readLine() or ""
+    return line.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carbonframe.functions.codegen import unfused
-from carbonframe.functions.parsing import split_fields
+from carbonframe.functions.parsing import leaves_quote_open, split_fields
 from carbonframe.functions.text import NULL_MARKERS, sql_texts
-from carbonframe.schemas import ALL_TABLES, AUDIT_COLUMNS, Table, column_names
+from carbonframe.schemas import ALL_TABLES, AUDIT_COLUMNS, TABLES_BY_NAME, Table, column_names
 from carbonframe.session import run_together
 from carbonframe.sources import files
-from carbonframe.sources.delimited import read_fields, with_file_position
 from carbonframe.sources.files import Part
+from carbonframe.sources.lines import scan_lines, scan_records
 from carbonframe.sources.tables import local_table
 from carbonframe.workspace import broadcast_if_small, materialize, spread_if_small
 
@@ -96,8 +96,8 @@ def read_records(
     """The records of files on disk. ``load_order`` counts the files and ``line_id`` their lines.
 
     The records are materialized, so checking and loading see the same rows even if a publisher
-    replaces a file meanwhile. With ``multi_line``, quoted fields may contain line breaks; a large
-    part then cannot be split among tasks, and ``line_id`` counts a whole record as one line.
+    replaces a file meanwhile. With ``multi_line``, quoted fields may contain line breaks. Without
+    it, a line that leaves a quote open has no readable field, and so cannot be loaded.
     """
     inspected = run_together(spark, [partial(_inspect, spark, file.path) for file in table_files])
     data_sets = [parts for parts, _ in inspected]
@@ -110,22 +110,28 @@ def read_records(
         f"load_order int, folder string, header_text string, {_TABLE_DESCRIPTION}",
     )
     if multi_line:
-        widest = max((header.count(",") + 1 for _, header in inspected), default=0)
-        lines = _scan_records(spark, data_sets, widest + 1)
+        lines = with_fields(scan_records(spark, data_sets))
     else:
-        text = scan_lines(spark, data_sets)
-        lines = with_fields(text).withColumn("_is_empty", F.col("line_text") == "")
+        is_torn = leaves_quote_open(F.col("line_text"))
+        readable = F.when(is_torn, F.array()).otherwise(F.col("fields"))
+        lines = with_fields(scan_lines(spark, data_sets))
+        lines = lines.withColumns({"fields": readable, "_lines": F.lit(1)})
     described = _bind_headers(headers, tables)
     located = lines.join(described, F.col("_data_set") == F.col("load_order"))
-    kept = ("_part", "_block", "_serial", "_is_empty", "fields = header AS _is_header")
-    return _number_records(materialize(_bind_fields(located, tables, *kept)))
+    marks = ("line_text = '' AS _is_empty", "fields = header AS _is_header")
+    parsed = _bind_fields(located, tables, "_part", "_block", "_serial", "_lines", *marks)
+    return _number_records(materialize(parsed, partition_by="table_name"))
 
 
-def scan_lines(spark: SparkSession, data_sets: Sequence[Sequence[Part]]) -> DataFrame:
-    """The ``line_text`` of UTF-8 files with LF or CRLF endings, beside its file position."""
-    scan = spark.read.text([part.pattern for parts in data_sets for part in parts], lineSep="\n")
-    text = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
-    return with_file_position(scan, data_sets).withColumn("line_text", text)
+def count_records(spark: SparkSession, table_files: Sequence[TableFile]) -> list[int]:
+    """How many lines each file has beyond its headers and empty lines. Nothing is parsed."""
+    inspected = run_together(spark, [partial(_inspect, spark, file.path) for file in table_files])
+    lines = scan_lines(spark, [parts for parts, _ in inspected])
+    filled = dict(lines.where(F.col("line_text") != "").groupBy("_data_set").count().collect())
+    return [
+        filled.get(number, 0) - (len(parts) if header else 0)
+        for number, (parts, header) in enumerate(inspected, start=1)
+    ]
 
 
 def listed_folders(lines: DataFrame) -> DataFrame:
@@ -224,7 +230,7 @@ def _describe_table(table: Table) -> tuple:
     return (
         file_name(table),
         table.name,
-        ALL_TABLES.index(table),
+        list(TABLES_BY_NAME).index(table.name),
         table.columns,
         [f.name for f in table.fields if f.required and f.name not in AUDIT_COLUMNS],
         [(alias, field.name) for field in table.fields for alias in field.aliases],
@@ -254,13 +260,6 @@ def _inspect(spark: SparkSession, path: str) -> tuple[list[Part], str]:
     return parts, files.read_first_line(spark, parts[0].path) if parts else ""
 
 
-def _scan_records(
-    spark: SparkSession, data_sets: Sequence[Sequence[Part]], width: int
-) -> DataFrame:
-    scan = read_fields(spark, [part for parts in data_sets for part in parts], width)
-    return with_file_position(scan, data_sets).withColumn("_is_empty", F.lit(False))
-
-
 def _number_records(parsed: DataFrame) -> DataFrame:
     """Replace block positions by line numbers, and drop headers and empty lines."""
     block = ["load_order", "_part", "_block"]
@@ -271,7 +270,7 @@ def _number_records(parsed: DataFrame) -> DataFrame:
     blocks = (
         parsed.groupBy(*block, "folder", "table_name")
         .agg(
-            F.count("*").alias("lines"),
+            F.sum("_lines").alias("lines"),
             F.when(lacks_header, F.raise_error(complaint)).otherwise(first).alias("_first"),
         )
         .select(*block, "_first", (F.sum("lines").over(so_far) - F.col("lines")).alias("_before"))
@@ -282,5 +281,5 @@ def _number_records(parsed: DataFrame) -> DataFrame:
         .join(broadcast_if_small(blocks), block)
         .where((F.col("_block") > 0) | (offset > 0))
         .withColumn("line_id", F.col("_before") + offset + 1)
-        .drop("_part", "_block", "_serial", "_is_empty", "_is_header", "_first", "_before")
+        .drop(*block[1:], "_serial", "_lines", "_is_empty", "_is_header", "_first", "_before")
     )

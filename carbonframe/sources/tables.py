@@ -60,6 +60,9 @@ SCHEMAS = {
         "folder string, table_name string, line_id bigint, row_id string, column_name string, "
         "rule string, value string, found_at timestamp"
     ),
+    "city_successors": (
+        "ruling_id bigint, old_id string, new_id string, status string, decided_at timestamp"
+    ),
     "package_lines": "line_id bigint, folder string, file_name string, line_text string",
     "countries_raw": text_schema(COUNTRY_FIELDS),
     "sovereignty_raw": text_schema(SOVEREIGNTY_FIELDS),
@@ -86,13 +89,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True
+) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the rows as written.
 
     A partitioned table is rebalanced first: a small partition becomes one file, and a large one
-    is still written by many tasks.
+    is still written by many tasks. That shuffle does not pay for just a few partitions.
     """
-    balanced = df.hint("rebalance", *partition_by) if partition_by else df
+    balanced = df.hint("rebalance", *partition_by) if partition_by and rebalance else df
     balanced.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     written = df.sparkSession.read.schema(df.schema).parquet(path)
     return written.select(*df.columns) if partition_by else written

@@ -10,8 +10,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
+from functools import cache, partial
 from itertools import accumulate
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -27,15 +28,14 @@ MAX_SPREAD_BYTES = 16 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a one-machine session gets a temporary default."""
+    """The session's checkpoint folder. Only a one-process session gets a temporary default."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="carbonframe-"))
-    return context.getCheckpointDir()
+    return _own_folder()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -55,12 +55,15 @@ def publish(output_dir: str | None, **tables: DataFrame) -> dict[str, DataFrame]
     return dict(zip(tables, run_together(spark, writes)))
 
 
-def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize(
+    df: DataFrame, compression: str | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute ``df`` once into a scratch table, which lasts until the application ends."""
     spark, path = df.sparkSession, new_folder(df.sparkSession, "scratch")
-    df.write.parquet(path, compression=compression)
+    df.write.parquet(path, partitionBy=partition_by, compression=compression)
     files.delete_on_exit(spark, path)
-    return spark.read.schema(df.schema).parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    return written.select(*df.columns) if partition_by else written
 
 
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -103,6 +106,11 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@cache
+def _own_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="carbonframe-")).as_uri()
+
+
 def _fits_in(scan: DataFrame, max_bytes: int) -> bool:
     sizes = (files.size(scan.sparkSession, uri) for uri in scan.inputFiles())
     return all(total <= max_bytes for total in accumulate(sizes))

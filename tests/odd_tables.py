@@ -82,6 +82,7 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
         **{name: [stamped(row) for row in rows] for name, rows in stored.items()},
         **_raw_lists(random),
         "package_lines": package_lines(packages(random)),
+        "city_successors": _rulings(),
     }
 
 
@@ -187,6 +188,20 @@ def _actors() -> list[tuple]:
     ]
 
 
+def _rulings() -> list[tuple]:
+    rulings = [
+        ("XAC1", "GONE", "confirmed"),
+        ("XAC1", "XAC2", "confirmed"),
+        ("XAC2", "XAC3", "confirmed"),
+        ("XAC3", "XAC1", "Confirmed"),
+        ("LT", "SELF", "confirmed"),
+        ("SELF", "SELF", "confirmed"),
+        ("FREE", None, "confirmed"),
+        ("XA-1", "XAC3", "confirmed"),
+    ]
+    return [(number, *ruling, LOADED_AT) for number, ruling in enumerate(rulings)]
+
+
 def _sectors() -> list[tuple]:
     parents = {"ALL": None, "S1": "ALL", "MID": "ALL", "S2": "MID", "LAND.x": "MID", "S3": "LOST"}
     parents |= {"LAND": "RING", "RING": "LAND", "WOOD": "LAND", "OAK": "WOOD", "SELF": "SELF"}
@@ -268,6 +283,8 @@ def _raw_lists(random: Random) -> dict[str, list[tuple]]:
     ring = ["XB-T2", "XB-T1", "XB-R2", "XB-R1", "XB-R3", "XB-R2"]
     links = [*zip(chain, [*chain[1:], ""]), *zip(ring, ring[1:]), ("XB-S", "XB-S")]
     lines += [(code[:2], code, "Link", "en", parent, "x") for code, parent in links]
+    spots = ["0000N 17959E", "0001S 18000W", "9000N 00000E", "9001N 00000E", "1060N 01000E", None]
+    spots.append("4530S 00715W")
     codes = ["C1", "C2", "C3", "C4", "AC1", "D5", "-1", "C 1", "", None]
     return {
         "countries_raw": [("XA", "XAA", "1", "Alpha", None)]
@@ -280,7 +297,8 @@ def _raw_lists(random: Random) -> dict[str, list[tuple]]:
         "subdivisions_raw": [(2 * number, *line) for number, line in enumerate(lines)],
         "locations_raw": [
             (500 - number, pick([1, 3, 4]), "", pick(countries), pick(codes), pick(names))
-            + (pick(names), pick(["1", "2", "D3", "ZZ", "", None]), "", "", "", "", "", 'a,"b"')
+            + (pick(names), pick(["1", "2", "D3", "ZZ", "", None]), "", "", "", "")
+            + (spots[number % len(spots)], 'a,"b"' if number % 7 else "one\r\ntwo")
             for number in range(300)
         ],
     }

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
 from datetime import datetime, timezone
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import SparkRuntimeException
 
 from carbonframe import workspace
-from carbonframe.sources import delimited
+from carbonframe.sources import delimited, files, lines
 from carbonframe.sources.store import Store
 from carbonframe.sources.tables import local_table
 from tests.comparison import assert_rows, rows_of
@@ -27,6 +29,8 @@ def test_every_value_survives_writing_and_reading(spark, tmp_path):
     path = str(tmp_path / "out.csv")
     delimited.write_csv(df, path)
     assert_rows(delimited.read_written_csv(spark, path, df.schema), rows)
+    texts = [(row[0], row[-1]) for row in rows]
+    assert_rows(delimited.read_csv(spark, path).select("first", "last"), texts)
 
 
 def test_published_header_with_mark_hash_and_crlf(spark, tmp_path):
@@ -37,20 +41,46 @@ def test_published_header_with_mark_hash_and_crlf(spark, tmp_path):
     assert rows_of(rows.select("code", "new")) == expected
 
 
-@pytest.mark.parametrize("remark, is_split", [("plain", True), ('"two\nlines"', False)])
-def test_large_files_keep_their_order(spark, tmp_path, configure, monkeypatch, remark, is_split):
-    monkeypatch.setattr(delimited, "SPLIT_BYTES", 1_000)
-    configure("spark.sql.files.maxPartitionBytes", "2000")
-    sizes = {"small.csv": 100, "large.csv": 1_000}
-    for name, size in sizes.items():
-        lines = "".join(f"{number},Café,{remark}\n" for number in range(size))
-        (tmp_path / name).write_bytes(lines.encode("latin-1"))
-    paths = [str(tmp_path / name) for name in sizes]
-    rows = delimited.read_headerless_csv(spark, paths, ["n", "name", "remark"], delimited.LATIN_1)
-
-    expected = [(no, str(n), "Café") for no, size in ((1, 100), (2, 1_000)) for n in range(size)]
-    assert rows_of(rows.orderBy("file_no", "line_id").select("file_no", "n", "name")) == expected
-    assert (rows.select(F.spark_partition_id()).distinct().count() > 2) == is_split
+@pytest.mark.parametrize("block_bytes", ["128m", "97"])
+def test_records_are_the_same_however_files_are_split(spark, tmp_path, configure, block_bytes):
+    configure("spark.sql.files.maxPartitionBytes", block_bytes)
+    random, noise = Random(2), io.StringIO()
+    sizes = ([random.choice([0, 1, 5, 5, 5, 5, 5, 150]) for _ in range(4)] for _ in range(25))
+    for row in sizes:
+        csv.writer(noise).writerow("".join(random.choices('é,"\r\n', k=size)) for size in row)
+    texts = [
+        "a,b,c\r\nd,e,f\ng,h,i\r\n",
+        "a,b\n   \n\nc,d",
+        'a,5" x,"l1\nl2",6" y\nb,7" z\n',
+        '"one\r\ntwo",b\nc,d\n',
+        noise.getvalue(),
+    ]
+    paths = [tmp_path / f"{number}.csv" for number in range(len(texts))]
+    expected = []
+    for file_no, (path, text) in enumerate(zip(paths, texts), start=1):
+        path.write_bytes(text.encode("latin-1"))
+        records = filter(None, csv.reader(io.StringIO(text, newline="")))
+        expected += [(file_no, *record, *[""] * (4 - len(record))) for record in records]
+    rows = delimited.read_headerless_csv(spark, list(map(str, paths)), "abcd", delimited.LATIN_1)
+    assert rows_of(rows.orderBy("file_no", "line_id").drop("line_id").fillna("")) == expected
+
+
+def test_quoted_line_breaks_keep_no_file_from_being_split(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1000")
+    (tmp_path / "large.csv").write_text('1,"two\nlines"\n' * 500)
+    records = lines.scan_records(spark, [files.list_parts(spark, str(tmp_path / "large.csv"))])
+    per_block = [count for _, count in rows_of(records.groupBy("_block").count())]
+    assert sum(per_block) == 500 and max(per_block) < 100
+
+
+@pytest.mark.parametrize(
+    "text, complaint",
+    [('a,b\n1,"x\n2,y\n', "never closed"), ("a,b\n1,2,3\n", "over 2"), ("a,b\r1,2\r", "by CR")],
+)
+def test_unreadable_files_fail_instead_of_losing_records(spark, tmp_path, text, complaint):
+    (tmp_path / "list.csv").write_bytes(text.encode())
+    with pytest.raises(SparkRuntimeException, match=complaint):
+        delimited.read_csv(spark, str(tmp_path / "list.csv")).collect()
 
 
 def test_store_shows_only_committed_changes(spark, tmp_path):

@@ -218,3 +218,14 @@ def test_quoted_line_breaks_load_on_request(spark, tmp_path):
     assert [entry.status for entry in log] == ["loaded", "rejected"]
     stored = Store(spark, folders[1]).read("gas").select("id", "name")
     assert_rows(stored, [("N2O", "Laughing\ngas"), ("CH4", "Methane")])
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_blank_surplus_fields_count_and_a_byte_order_mark_does_not(spark, tmp_path, multi_line):
+    bodies = {"gap": ["A,a,,x"], "end": ["A,a,"], "torn": ['B,"b', 'C,c"'], "marked": ["A,a"]}
+    mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
+    files = {(folder, "gas.csv"): [f"{mark}id,name", *body] for folder, body in bodies.items()}
+    data_dir = write_packages(tmp_path / "data", {("", "manifest.txt"): list(bodies), **files})
+    rules = LoadRules([GAS], keep_going=True, multi_line=multi_line)
+    log = loader.load_packages(spark, data_dir, str(tmp_path / "store"), rules)
+    assert [entry.status == "loaded" for entry in log] == [False, False, multi_line, True]
