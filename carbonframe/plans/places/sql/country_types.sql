@@ -1,2 +1,4 @@
--- uses: subdivision_sovereigns
-SELECT country_id, type, count(*) AS line_count FROM subdivision_sovereigns GROUP BY ALL
+-- uses: sovereign_status
+SELECT DISTINCT id AS country_id, type,
+       (SELECT count(*) FROM subdivisions_raw WHERE country_code_alpha2 = id) AS line_count
+FROM sovereign_status

@@ -81,8 +81,11 @@ def subdivision_sovereigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which codes are countries and which territories, and how many subdivision lines each has."""
-    lines = subdivision_sovereigns(spark, data_dir)
-    return lines.groupBy("country_id", "type").agg(F.count("*").alias("line_count"))
+    status = harmonize.sovereign_status(read_table(spark, data_dir, "sovereignty_raw"))
+    codes = status.dropna(subset="id").select(F.col("id").alias("country_id"), "type").distinct()
+    country = F.col("country_code_alpha2").alias("country_id")
+    lines = subdivision_fields(spark, data_dir).groupBy(country)
+    return codes.join(lines.agg(F.count("*").alias("line_count")), "country_id", "left").fillna(0)
 
 
 def located_lines(spark: SparkSession, data_dir: str) -> DataFrame:
