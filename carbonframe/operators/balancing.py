@@ -17,18 +17,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbonframe.operators.joins import stack
-from carbonframe.workspace import materialize, materialize_measured
+from carbonframe.operators.joins import skew_join, stack
+from carbonframe.workspace import materialize, materialize_counted, materialize_measured
 
 RELATIVE_TOLERANCE = 1e-11
-MAX_PASSES = 500
 
 
 def balance_forest(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``balanced`` to rows of ``id``, ``parent``, ``estimate`` and a positive ``leeway``.
 
     Each combination of ``keys`` is a forest of its own and must be free of loops. A node whose
-    parent has no row there is a root.
+    parent has no row there is a root. A forest takes about two passes per level of a chain of
+    nodes that press on each other, and drops out of the passes once it has settled.
     """
     node, parent = [*keys, "id"], [*keys, "parent"]
     parents = nodes.select(*keys, F.col("parent").alias("id"), F.lit(True).alias("is_inner"))
@@ -37,17 +37,7 @@ def balance_forest(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
             "floor", F.least("estimate", F.lit(0.0))
         )
     )
-    state = materialize(_initial_state(marked, keys))
-    response, updates = _update_rules()
-    for _ in range(MAX_PASSES):
-        heard = _exchange(state, keys).withColumn("response", response)
-        updated = heard.withColumns(updates).selectExpr(*state.columns)
-        state, seen = materialize_measured(updated, moving=F.count_if("moving"))
-        if not seen["moving"]:
-            break
-    else:
-        raise RuntimeError(f"Balancing did not settle within {MAX_PASSES} passes.")
-
+    state = _settle(_initial_state(marked, keys), keys)
     responses = state.dropna(subset="id").select(*node, "level", "give")
     level, give = F.coalesce("level", "estimate"), F.coalesce("give", "leeway")
     balanced = F.greatest("floor", level - give * F.coalesce("outer", F.lit(0.0)))
@@ -81,6 +71,27 @@ def _initial_state(marked: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _settle(state: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The state of every forest after its last pass."""
+    response, updates = _update_rules()
+    active, n_active = materialize_counted(state)
+    settled, resting = [], active.where(F.lit(False))
+    while True:
+        heard = _exchange(active, keys).withColumn("response", response)
+        state, seen = materialize_measured(
+            heard.withColumns(updates).selectExpr(*active.columns),
+            rows=F.count("*"),
+            moving=F.count_if("moving"),
+        )
+        if seen["rows"] < n_active:
+            settled.append(resting)
+        if not seen["moving"]:
+            return stack([*settled, state])
+        moving = state.where("moving").select(*keys).distinct()
+        active, resting = (skew_join(state, moving, keys, how) for how in ("semi", "anti"))
+        n_active = seen["rows"]
+
+
 def _pressures(state: DataFrame, keys: Sequence[str]) -> DataFrame:
     pressing = state.where(F.col("pressure") > 0)
     return pressing.select(*keys, F.col("id").alias("parent"), F.col("pressure").alias("outer"))

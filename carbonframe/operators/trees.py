@@ -8,13 +8,16 @@ Ids must be unique and not null.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbonframe.operators.joins import skew_join
-from carbonframe.workspace import materialize_measured
+from carbonframe.operators.dedupe import keep_first
+from carbonframe.operators.joins import skew_join, stack
+from carbonframe.session import run_together
+from carbonframe.workspace import materialize, materialize_counted, materialize_measured
 
 # Combines the value gathered on the lower stretch of a walk with that of the stretch above it.
 Fold = Callable[[Column, Column], Column]
@@ -48,14 +51,8 @@ def climb(nodes: DataFrame, folds: Mapping[str, Fold] | None = None) -> DataFram
     """
     folds = folds or {}
     unfinished = F.col("next").isNotNull()
-
-    def goes_on(reach: int) -> Column:
-        # Every finite walk of fewer than ``reach`` nodes has ended. A longer one would contain a
-        # walk of exactly ``reach - 1`` nodes, so without such a walk only loops are left.
-        return F.some(unfinished) & F.some(~unfinished & (F.col("steps") >= reach - 2))
-
     walker = _Walker(folds)
-    inner = walker.walk_inner_nodes(nodes, goes_on)
+    inner = walker.walk_inner_nodes(nodes, _finite_walks_go_on)
     outcomes = {name: F.when(~unfinished, F.col(name)) for name in ("top", "steps", *folds)}
     return (
         walker.extend(walker.start(nodes), inner)
@@ -80,50 +77,157 @@ def name_loops(looped: DataFrame) -> DataFrame:
     )
 
 
-def parent_lineages(nodes: DataFrame) -> DataFrame:
-    """For every inner node, as ``parent``, its ``lineage`` and whether that is ``looped``.
+def loop_members(nodes: DataFrame) -> DataFrame:
+    """The ``id`` and ``loop_id`` of every node that is its own ancestor."""
+    walks = climb(nodes.select("id", "parent", F.col("parent").alias("own_parent")))
+    looped = materialize(walks.where("looped").select("id", F.col("own_parent").alias("parent")))
+    return materialize(name_loops(looped).where("on_loop").select("id", "loop_id"))
+
+
+def subtree_totals(nodes: DataFrame, totals: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+    """Replace each column in ``totals`` by its sum, minimum or maximum over the node's subtree.
 
-    The lineage lists the node and all that it reaches, nearest first and each once. The result is
-    materialized.
+    Adds the subtree's ``height``, and the node's ``depth``, which is null in and below loops. The
+    totals of a node on a loop mean nothing. After each pass a node has gathered from all within its
+    reach; the next pass hands that to the nodes one, two and three reaches above.
     """
-    unfinished = F.col("next").isNotNull()
-    walks = _Walker({"lineage": _join_lineages}).walk_inner_nodes(
-        nodes.withColumn("lineage", F.array("id")),
-        # A lineage that is shorter than its walk has met a node twice, and so is complete.
-        lambda reach: F.some(unfinished & (F.size("lineage") == reach)),
+    is_inner, is_own = F.col("is_inner"), F.col("hops") == 0
+    merged = [total(name).alias(name) for name, total in totals.items()]
+    state = materialize(
+        nodes.join(_parent_ids(nodes).withColumn("is_inner", F.lit(True)), "id", "left")
+        .groupBy(F.when(is_inner, F.col("id")).otherwise(F.col("parent")).alias("id"))
+        .agg(
+            *merged,
+            F.max(is_inner.isNull().cast("int")).alias("height"),
+            F.max(F.when(is_inner, F.col("parent"))).alias("next"),
+            F.max(F.when(is_inner, 0)).alias("steps"),
+        )
+        .dropna(subset="steps")
     )
-    return walks.select(F.col("id").alias("parent"), "lineage", unfinished.alias("looped"))
+    walker, reach, goes_on = _Walker({"stops": F.concat}), 1, True
+    while goes_on:
+        walks = state.withColumns({"top": F.col("id"), "stops": F.array("id")})
+        gathered = (
+            walker.extend(walks, walks.drop("height", *totals), times=GROWTH - 1)
+            .select(F.posexplode_outer("stops").alias("hops", "id"), *state.drop("id").columns)
+            .groupBy("id")
+            .agg(
+                *merged,
+                F.max(F.col("height") + F.col("hops") * reach).alias("height"),
+                *(F.max(F.when(is_own, F.col(name))).alias(name) for name in ("next", "steps")),
+            )
+        )
+        reach *= GROWTH
+        state, seen = materialize_measured(gathered, goes_on=_finite_walks_go_on(reach))
+        goes_on = seen["goes_on"]
+
+    own = F.col("_own")
+    return (
+        nodes.join(state.select("id", F.struct("height", *totals).alias("_own")), "id", "left")
+        .join(state.select(F.col("id").alias("parent"), "next", "steps"), "parent", "left")
+        .withColumns({name: F.coalesce(own[name], name) for name in totals})
+        .select(
+            *nodes.columns,
+            F.zeroifnull(own["height"]).alias("height"),
+            F.when(F.col("next").isNull(), F.zeroifnull(F.col("steps") + 1)).alias("depth"),
+        )
+    )
+
 
+def ways_up(nodes: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each combination of ``keys``, the nodes from the ``parent`` of any of ``rows`` up.
 
-def is_on_loop() -> Column:
-    """Whether a node that is joined to its parent's lineage is its own ancestor."""
-    return F.array_contains("lineage", F.col("id"))
+    They come as one forest, whose ``id`` and ``parent`` are structs of the keys and a node's id.
+    """
+    links = inner_nodes(nodes).select("id", "parent")
+    starts = rows.select(*keys, F.col("parent").alias("id"))
+    reached = _spread(links, starts, keys).join(links, "id")
+    return reached.select(keyed(keys, "id").alias("id"), keyed(keys, "parent").alias("parent"))
 
 
-def up_from_parent(rows: DataFrame, lineages: DataFrame) -> DataFrame:
-    """Repeat each row for its ``parent``, at ``distance`` 1, and every ``ancestor_id`` above it."""
-    return unfold(rows.join(lineages, "parent"))
+def keyed(keys: Sequence[str], node: str) -> Column:
+    """The node in the given column as :func:`ways_up` names it."""
+    return F.struct(*keys, F.col(node).alias("id"))
 
 
-def unfold(lineages: DataFrame) -> DataFrame:
-    """One row per ``ancestor_id`` of each lineage, with its ``distance`` from a child."""
-    return (
-        lineages.select("*", F.posexplode("lineage").alias("distance", "ancestor_id"))
-        .withColumn("distance", F.col("distance") + 1)
-        .drop("lineage", "looped")
+def nearest_marked_above(
+    nodes: DataFrame, rows: DataFrame, marked: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Add to ``rows`` the first ``ancestor_id``, from their ``parent`` up, and its ``distance``.
+
+    Only nodes count that ``marked`` lists, once, as ``id`` under the row's ``keys``. Both columns
+    are null if there is none.
+    """
+    ways = ways_up(nodes, rows, keys)
+    ends = marked.select(keyed(keys, "id").alias("id"), F.col("id").alias("ancestor_id"))
+    onward = F.when(F.col("ancestor_id").isNull(), F.col("parent"))
+    cut = materialize(ways.join(ends, "id", "left").withColumn("parent", onward))
+    found = (
+        climb(cut, {"ancestor_id": topmost})
+        .dropna(subset="ancestor_id")
+        .select("id.*", "ancestor_id", (F.col("steps") + 1).alias("distance"))
+        .withColumnRenamed("id", "parent")
     )
+    return rows.join(found, [*keys, "parent"], "left")
+
 
+def hand_down(nodes: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per combination of ``keys``, give each node the row of the nearest ``id`` at or above it.
 
-def proper_ancestors(rows: DataFrame, lineages: DataFrame) -> DataFrame:
-    """Like :func:`up_from_parent`, but a row on a loop does not meet its own ``id``."""
-    return up_from_parent(rows, lineages).where(F.col("ancestor_id") != F.col("id")).drop("parent")
+    ``id`` becomes that of the receiving node, and ``distance`` tells how far the row has come.
+    """
+    return _spread(nodes.select("parent", "id"), rows, keys)
 
 
 def ancestors(nodes: DataFrame) -> DataFrame:
-    """The full ancestor table: ``id``, ``ancestor_id`` and ``distance``, 0 for the node itself."""
+    """The full ancestor table: ``id``, ``ancestor_id`` and ``distance``, 0 for the node itself.
+
+    It is quadratic in the length of a chain, so prefer the other walks wherever they suffice.
+    """
     nodes = nodes.select("id", "parent")
+    lineages = _Walker({"lineage": _join_lineages}).walk_inner_nodes(
+        nodes.withColumn("lineage", F.array("id")),
+        # A lineage that is shorter than its walk has met a node twice, and so is complete.
+        lambda reach: F.some(F.col("next").isNotNull() & (F.size("lineage") == reach)),
+    )
+    above = (
+        nodes.join(lineages.select(F.col("id").alias("parent"), "lineage"), "parent")
+        .select("id", F.posexplode("lineage").alias("position", "ancestor_id"))
+        .where(F.col("ancestor_id") != F.col("id"))
+        .select("id", "ancestor_id", F.col("position") + 1)
+    )
     itself = nodes.select("id", F.col("id").alias("ancestor_id"), F.lit(0).alias("distance"))
-    return itself.unionByName(proper_ancestors(nodes, parent_lineages(nodes)))
+    return itself.union(above)
+
+
+def _finite_walks_go_on(reach: int) -> Column:
+    # Every finite walk of fewer than ``reach`` nodes has ended. A longer one would contain a walk
+    # of exactly ``reach - 1`` nodes, so without such a walk only loops are left.
+    unfinished = F.col("next").isNotNull()
+    return F.some(unfinished) & F.some(~unfinished & (F.col("steps") >= reach - 2))
+
+
+def _spread(links: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Copy rows along links from their ``id`` on, keeping the nearest per node and ``keys``."""
+    jumps, n_jumps = materialize_counted(links.toDF("origin", "id").dropna())
+    placed = keep_first(rows.withColumn("distance", F.lit(0)), [*keys, "id"], ["distance"])
+    (rows, n_rows), reach, n_before = materialize_counted(placed), 1, None
+
+    def jump(moving: DataFrame) -> DataFrame:
+        landed = moving.join(jumps.toDF("id", "_landing"), "id")
+        return landed.drop("id").withColumnRenamed("_landing", "id")
+
+    while n_jumps and n_rows != n_before:
+        copies, longer = [rows], jumps
+        for _ in range(GROWTH - 1):
+            copies.append(jump(copies[-1]).withColumn("distance", F.col("distance") + reach))
+            longer = jump(longer)
+        nearest, n_before = keep_first(stack(copies), [*keys, "id"], ["distance"]), n_rows
+        (rows, n_rows), (jumps, n_jumps) = run_together(
+            links.sparkSession, [partial(materialize_counted, table) for table in (nearest, longer)]
+        )
+        reach *= GROWTH
+    return rows
 
 
 def _join_lineages(lower: Column, upper: Column) -> Column:

@@ -6,14 +6,15 @@ prefixes never decide anything, and sovereignty is not containment.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbonframe.functions.text import labels_where, sorted_list
 from carbonframe.operators import trees
 from carbonframe.operators.dependencies import resolve_dependencies
-from carbonframe.operators.joins import skew_join
+from carbonframe.operators.joins import stack
 from carbonframe.schemas import LOCAL_TYPES, NATIONAL_TYPES, PLANET_ID, SUBDIVISION_TYPES
+from carbonframe.workspace import materialize, materialize_measured
 
 PATH_SEPARATOR = " > "
 
@@ -97,31 +98,29 @@ def places_under(actors: DataFrame, place: str) -> DataFrame:
 def descendant_counts(actors: DataFrame) -> DataFrame:
     """Per actor, its children, the subdivisions and cities beneath it, and the height above them.
 
-    Siblings are tallied first, so only inner actors are paired with their ancestors. An actor on
-    a loop is tallied apart from its siblings, so that it can be kept from counting itself.
+    Loops are first cut into the trees that hang on their members. A member is then credited with
+    all of those, since every actor on a loop contains the others.
     """
     kinds = {"subdivisions": SUBDIVISION_TYPES, "cities": ("city",)}
-    nodes = containment(actors, "type")
-    lineages = trees.parent_lineages(nodes)
-    tallies = (
-        skew_join(nodes, lineages.where("looped"), "parent", "left")
-        .groupBy("parent", F.when(trees.is_on_loop(), F.col("id")).alias("on_loop"))
-        .agg(
-            F.count("*").alias("members"),
-            *(F.count_if(F.col("type").isin(*types)).alias(kind) for kind, types in kinds.items()),
-        )
-    )
-    counts = (
-        trees.up_from_parent(tallies, lineages)
-        .where(~F.col("on_loop").eqNullSafe(F.col("ancestor_id")))
-        .groupBy(F.col("ancestor_id").alias("id"))
-        .agg(
-            F.sum(F.when(F.col("distance") == 1, F.col("members"))).alias("children"),
-            *(F.sum(kind).alias(kind) for kind in kinds),
-            F.max("distance").alias("height"),
-        )
-    )
-    return actors.select("id").join(counts, "id", "left").fillna(0)
+    own = {kind: F.col("type").isin(*types).cast("bigint") for kind, types in kinds.items()}
+    nodes = containment(actors, "type", "is_part_of")
+    outside_loops = F.col("loop_id").isNull()
+    forest = nodes.join(trees.loop_members(nodes), "id", "left").withColumns(
+        {**own, "parent": F.when(outside_loops, F.col("parent"))}
+    )
+    subtrees = trees.subtree_totals(forest, dict.fromkeys(kinds, F.sum))
+    members = materialize(subtrees.where(~outside_loops))
+    children = (
+        nodes.where(F.col("parent") != F.col("id"))
+        .groupBy(F.col("parent").alias("id"))
+        .agg(F.count("*").alias("children"))
+    )
+    beneath = ((F.col(kind) - own[kind]).alias(kind) for kind in kinds)
+    return (
+        stack([subtrees.where(outside_loops), _around_loops(members, list(kinds))])
+        .join(children, "id", "left")
+        .select("id", F.zeroifnull("children").alias("children"), *beneath, "height")
+    )
 
 
 def load_waves(actors: DataFrame) -> DataFrame:
@@ -133,28 +132,23 @@ def load_waves(actors: DataFrame) -> DataFrame:
 
 def territories_per_sovereign(actors: DataFrame) -> DataFrame:
     """Per sovereign, its territories and the number of local places inside them."""
-    territories = actors.where(F.col("type") == "territory").select(
-        F.col("id").alias("ancestor_id"), F.col("sovereign_code").alias("sovereign_id")
-    )
-    nodes = containment(actors, "type")
-    families = nodes.where(F.col("type").isin(*LOCAL_TYPES)).groupBy("parent").count()
+    territories, is_nested = _territory_forest(actors)
+    owned = territories.select("id", "sovereign_id")
+    if is_nested:
+        owned = trees.hand_down(territories, owned, ["sovereign_id"])
     places = (
-        trees.up_from_parent(families, trees.parent_lineages(nodes))
-        .join(territories, "ancestor_id")
-        .select("sovereign_id", "parent", "count")
-        .distinct()
+        owned.join(territories.select("id", "places"), "id")
         .groupBy("sovereign_id")
-        .agg(F.sum("count").alias("places"))
+        .agg(F.sum("places").alias("places"))
     )
     listed = territories.groupBy("sovereign_id").agg(
         F.count("*").alias("territories"),
-        sorted_list(F.collect_list("ancestor_id")).alias("territory_ids"),
+        sorted_list(F.collect_list("id")).alias("territory_ids"),
     )
     return (
         actors.select(F.col("id").alias("sovereign_id"), F.col("name").alias("sovereign_name"))
         .join(listed, "sovereign_id")
-        .join(places, "sovereign_id", "left")
-        .fillna(0, "places")
+        .join(places, "sovereign_id")
     )
 
 
@@ -184,3 +178,45 @@ def level_faults(actors: DataFrame) -> DataFrame:
         .select("id", "type", F.lit("sovereign"), "sovereign_code")
     )
     return misplaced.union(misruled)
+
+
+def _around_loops(members: DataFrame, counts: list[str]) -> DataFrame:
+    """Extend the ``counts`` and ``height`` of each loop member's own tree to its whole loop."""
+    onward = F.when(F.col("id") != F.col("loop_id"), F.col("is_part_of"))
+    loop = Window.partitionBy("loop_id")
+    # Counted in steps to the loop's least member, lower members come straight up, and the others
+    # go once around.
+    deepest = F.max(F.col("height") + F.col("steps"))
+    straight = deepest.over(loop.orderBy(F.desc("steps")))
+    around = deepest.over(loop.orderBy("steps").rowsBetween(Window.unboundedPreceding, -1))
+    height = F.greatest(straight, around + F.count("*").over(loop)) - F.col("steps")
+    return trees.climb(members.withColumn("parent", onward)).withColumns(
+        {**{name: F.sum(name).over(loop) for name in counts}, "height": height.cast("int")}
+    )
+
+
+def _territory_forest(actors: DataFrame) -> tuple[DataFrame, bool]:
+    """The territories, and whether any has another one around it as its ``parent``.
+
+    Each has its ``sovereign_id`` and the number of local ``places`` to which it is the nearest.
+    """
+    is_territory = F.col("type") == "territory"
+    nodes = actors.select(
+        "id",
+        "type",
+        F.when(~is_territory, F.col("is_part_of")).alias("parent"),
+        F.when(is_territory, F.col("id")).alias("territory_id"),
+    )
+    located = trees.climb(nodes, {"territory_id": trees.topmost}).dropna(subset="territory_id")
+    places = located.groupBy(F.col("territory_id").alias("id")).agg(
+        F.count_if(F.col("type").isin(*LOCAL_TYPES)).alias("places")
+    )
+    around = located.select(F.col("id").alias("is_part_of"), F.col("territory_id").alias("parent"))
+    territories, seen = materialize_measured(
+        actors.where(is_territory)
+        .join(places, "id")
+        .join(around, "is_part_of", "left")
+        .select("id", "parent", F.col("sovereign_code").alias("sovereign_id"), "places"),
+        nested=F.count("parent"),
+    )
+    return territories, seen["nested"] > 0

@@ -3,18 +3,21 @@
 Per year, unit and source, two rules must hold afterwards:
 
 1. an actor's leaf sectors outside land use add up to its total;
-2. the totals of an actor's direct children add up to no more than its own.
+2. the totals of the nearest places with figures inside an actor, across any levels without them,
+   add up to no more than its own. This rule is about totals: in a single sector, the places inside
+   an actor may still exceed it.
 
 The change is measured as the sum of ``(balanced - reported)**2 / abs(reported)``, the chi-square
 distance of Deming and Stephan (1940). It moves figures in proportion to their size, so a village
 does not absorb a country's error, and no total is pushed below zero to fit its parent. An actor
 with sectors but no total takes their sum as its total. A total of zero is read as a blank that
-may take any value.
+may take any value. A sector stops at zero rather than change its sign, unless removals alone would
+have to make up a positive total.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonframe.operators import trees
@@ -34,27 +37,44 @@ def balance(sector_figures: DataFrame, totals: DataFrame, actors: DataFrame) ->
     ``sector_figures`` are the current leaves outside land use. A total has a null ``sector``.
     """
     figures = materialize(sector_figures.select(*FIGURE, F.col("emissions").alias("reported")))
-    nodes = _estimates(figures, totals).join(_links_outside_loops(actors), "id", "left")
-    balanced = balance_forest(materialize(nodes), ["year", "units", "datasource_id"])
+    edition = ["year", "units", "datasource_id"]
+    links = materialize(_links_outside_loops(actors))
+    nodes = materialize(_estimates(figures, totals).join(links, "id", "left"))
+    bridged = trees.nearest_marked_above(links, nodes, nodes, edition)
+    forests = bridged.withColumn("parent", F.col("ancestor_id")).select(*nodes.columns)
+    balanced = balance_forest(materialize(forests), edition)
     inventories = materialize(balanced.withColumnRenamed("id", "actor_id"))
 
-    share = F.coalesce(F.try_divide(F.abs("reported"), "sector_size"), 1 / F.col("sectors"))
-    gap = F.col("balanced") - F.col("sector_sum")
     rows = [
         inventories.withColumn("reported", F.col("total")),
-        figures.join(inventories, list(INVENTORY)).withColumn(
-            "balanced", F.col("reported") + share * gap
-        ),
+        figures.join(inventories, list(INVENTORY)).withColumn("balanced", _balanced_sector()),
     ]
     adjustment = F.col("balanced") - F.col("reported")
     return stack(rows).select(*FIGURE, "reported", "balanced", adjustment.alias("adjustment"))
 
 
+def _balanced_sector() -> Column:
+    """A sector's part of its ``balanced`` total: all move by one fraction until some reach zero."""
+    total, reported = F.col("balanced"), F.col("reported")
+    net, size = F.col("sector_sum"), F.col("sector_size")
+    emitted, removed = F.col("emitted"), F.col("removed")
+    moved = F.greatest(emitted * (1 + F.try_divide(total - net, size)), total, F.lit(0.0))
+    new_emitted = F.when(emitted > 0, moved).otherwise(0.0)
+    return (
+        F.when(size == 0, total / F.col("sectors"))
+        .when(reported > 0, reported * F.try_divide(new_emitted, emitted))
+        .when(reported < 0, reported * F.try_divide(new_emitted - total, removed))
+        .otherwise(0.0)
+    )
+
+
 def _estimates(figures: DataFrame, totals: DataFrame) -> DataFrame:
     """Reduce each inventory to the total that suits it best alone, and how cheaply that moves."""
     sums = figures.groupBy(*INVENTORY).agg(
         F.sum("reported").alias("sector_sum"),
         F.sum(F.abs("reported")).alias("sector_size"),
+        F.sum(F.greatest("reported", F.lit(0.0))).alias("emitted"),
+        F.sum(F.greatest(-F.col("reported"), F.lit(0.0))).alias("removed"),
         F.count("*").alias("sectors"),
     )
     stated, sector_sum = F.when(F.col("total") != 0, F.col("total")), F.col("sector_sum")
@@ -74,6 +94,5 @@ def _estimates(figures: DataFrame, totals: DataFrame) -> DataFrame:
 def _links_outside_loops(actors: DataFrame) -> DataFrame:
     """Places that contain each other can't both be the larger, so a loop's own links are cut."""
     links = containment(actors)
-    parent = F.when(trees.is_on_loop(), None).otherwise(F.col("parent"))
-    looped = trees.parent_lineages(links).where("looped")
-    return links.join(looped, "parent", "left").select("id", parent.alias("parent"))
+    parent = F.when(F.col("loop_id").isNull(), F.col("parent")).alias("parent")
+    return links.join(trees.loop_members(links), "id", "left").select("id", parent)

@@ -90,31 +90,16 @@ def parents_first(actors: DataFrame) -> DataFrame:
     due together goes top down. So sorting by that first key and by depth needs no sequential
     walk. Actors on or below a parent cycle can never be due and get null.
     """
-    own_key = F.struct("type", "id")
-    nodes = actors.withColumn("parent", F.col("is_part_of"))
-    lineages = trees.parent_lineages(nodes)
-    first_children = nodes.groupBy("parent").agg(F.min(own_key).alias("key"))
-    first_descendants = (
-        trees.up_from_parent(first_children, lineages)
-        .groupBy(F.col("ancestor_id").alias("id"))
-        .agg(F.min("key").alias("first_descendant"))
-    )
-    keyed = (
-        nodes.join(first_descendants, "id", "left")
-        .join(lineages, "parent", "left")
-        .select(
-            *actors.columns,
-            F.col("looped").eqNullSafe(True).alias("looped"),
-            F.least(own_key, "first_descendant").alias("due"),
-            F.coalesce(F.array_size("lineage"), F.lit(0)).alias("depth"),
-        )
+    nodes = actors.withColumns({"parent": F.col("is_part_of"), "due": F.struct("type", "id")})
+    keyed = trees.subtree_totals(nodes, {"due": F.min}).select(
+        *actors.columns, F.col("depth").isNull().alias("looped"), "due", "depth"
     )
     return with_position(keyed, ["looped", "due", "depth", "id"]).select(
         *actors.columns, F.when(~F.col("looped"), F.col("position")).alias("position")
     )
 
 
-def location_lines(locations: DataFrame) -> DataFrame:
+def location_lines(locations: DataFrame, *kept: str) -> DataFrame:
     """Every line as a would-be city. ``id`` is null for lines without both codes."""
     fields = ("country_code", "location_code", "subdiv", "name", "name_wo_diacritics")
     return blanks_to_null(locations, *fields).select(
@@ -126,13 +111,14 @@ def location_lines(locations: DataFrame) -> DataFrame:
         F.col("name").alias("local_name"),
         "subdiv",
         places.city_parent("country_code", "subdiv").alias("is_part_of"),
+        *kept,
     )
 
 
-def city_lines(locations: DataFrame) -> DataFrame:
+def city_lines(locations: DataFrame, *kept: str) -> DataFrame:
     """The lines that name a location, as opposed to country headings."""
     has_codes = (F.col("country_code") != "") & (F.col("location_code") != "")
-    return location_lines(locations.where(has_codes))
+    return location_lines(locations.where(has_codes), *kept)
 
 
 def under_known_parents(lines: DataFrame, parents: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbonframe.operators import trees
-from carbonframe.operators.dedupe import keep_first
 from carbonframe.operators.joins import skew_join
 from carbonframe.plans.hierarchy.structure import containment, locate_in_countries
 from carbonframe.plans.series.timelines import TOTAL, current_context, current_totals
@@ -25,28 +24,23 @@ def bottom_up(totals: DataFrame, actors: DataFrame) -> DataFrame:
     until it meets a place that reports for itself. Places in or below loops are left out.
     """
     links = containment(actors)
-    lineages = trees.parent_lineages(links)
-    sound = links.join(lineages.where("looped"), "parent", "anti")
+    sound = links.join(trees.climb(links).where("looped"), "id", "anti")
     reported = materialize(totals.join(sound.withColumnRenamed("id", "actor_id"), "actor_id"))
 
-    siblings = reported.groupBy("parent", *_EDITION).agg(
+    siblings = reported.groupBy(trees.keyed(_EDITION, "parent").alias("id")).agg(
         F.sum("amount").alias("amount"), F.count("*").alias("reporters")
     )
-    rising = (
-        trees.up_from_parent(siblings, lineages)
-        .withColumnRenamed("ancestor_id", "actor_id")
-        .join(reported.select(*TOTAL, F.lit(True).alias("reports")), list(TOTAL), "left")
+    silent = materialize(
+        trees.ways_up(links, reported, _EDITION)
+        .join(reported.select(trees.keyed(_EDITION, "actor_id").alias("id")), "id", "anti")
+        .join(siblings, "id", "left")
     )
-    way_up = Window.partitionBy("parent", *_EDITION).orderBy("distance")
     summed = (
-        rising.withColumn("reporters_met", F.count("reports").over(way_up))
-        .where(F.col("reporters_met") == 0)
-        .groupBy(*TOTAL)
-        .agg(
-            F.sum("amount").alias("amount"),
-            F.lit("summed").alias("origin"),
-            F.sum("reporters").alias("reporters"),
-        )
+        trees.subtree_totals(silent, {"amount": F.sum, "reporters": F.sum})
+        .dropna(subset="reporters")
+        .select("id.*", "amount", "reporters")
+        .withColumnRenamed("id", "actor_id")
+        .select(*TOTAL, "amount", F.lit("summed").alias("origin"), "reporters")
     )
     return summed.union(reported.select(*TOTAL, "amount", F.lit("reported"), F.lit(1)))
 
@@ -132,12 +126,10 @@ def downscale(annual_series: DataFrame, actors: DataFrame) -> DataFrame:
     )
     links = containment(actors)
     silent = populated.where(F.col("reports").isNull()).drop("reports").join(links, "id")
-    donors = populated.where("reports").select(
-        F.col("id").alias("ancestor_id"), "year", F.col("population").alias("donor_population")
-    )
-    offers = trees.proper_ancestors(silent, trees.parent_lineages(links)).join(donors, donor_year)
+    donors = populated.where("reports").select(*place_year, "population")
     return (
-        keep_first(offers, place_year, ["distance"])
+        trees.nearest_marked_above(links, silent, donors, ["year"])
+        .join(donors.toDF(*donor_year, "donor_population"), donor_year)
         .join(totals.withColumnRenamed("id", "ancestor_id"), donor_year)
         .select(
             F.col("id").alias("actor_id"),

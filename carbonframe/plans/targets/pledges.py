@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from carbonframe.functions.text import labels_where
 from carbonframe.operators import trees
-from carbonframe.operators.dedupe import LOAD_SEQUENCE, keep_first, keep_last
-from carbonframe.operators.joins import skew_join
-from carbonframe.plans.hierarchy.structure import containment, is_national, national_trees
+from carbonframe.operators.dedupe import LOAD_SEQUENCE, keep_last
+from carbonframe.operators.joins import skew_join, stack
+from carbonframe.plans.hierarchy.structure import containment, locate_in_countries, national_trees
 from carbonframe.plans.series.timelines import finite_rows
 from carbonframe.plans.targets.tracking import has_real_span, is_real_cut, with_baselines
 from carbonframe.schemas import TOTALS
@@ -68,12 +68,14 @@ def inherited(targets: DataFrame, actors: DataFrame) -> DataFrame:
         "baseline_year",
         "target_value",
     )
-    reachable = trees.unfold(trees.parent_lineages(links))
-    offers = reachable.withColumnRenamed("ancestor_id", "holder_id").join(pledged, "holder_id")
-    via_parent = keep_first(offers, ["parent", "target_year"], ["distance"])
-    own = links.join(pledged, F.col("id") == F.col("holder_id")).withColumn("distance", F.lit(0))
+    own = materialize(links.select("id").join(pledged, F.col("id") == F.col("holder_id")))
+    via_parent = (
+        trees.hand_down(trees.inner_nodes(links), own, ["target_year"])
+        .withColumn("distance", F.col("distance") + 1)
+        .withColumnRenamed("id", "parent")
+    )
     handed_down = links.join(via_parent, "parent").join(own, ["id", "target_year"], "anti")
-    return own.unionByName(handed_down).select(
+    return stack([own.withColumn("distance", F.lit(0)), handed_down]).select(
         F.col("id").alias("actor_id"),
         "target_year",
         "holder_id",
@@ -91,7 +93,8 @@ def cuts_by_country(targets: DataFrame, totals: DataFrame, actors: DataFrame) ->
     are part of the other's.
     """
     edition = ["target_year", "units", "datasource_id"]
-    links = national_trees(actors, is_national().alias("is_country"))
+    links = national_trees(actors)
+    located = locate_in_countries(actors, "is_part_of").dropna(subset="country_id")
     cuts = materialize(
         with_baselines(standing_targets(targets), totals)
         .select(
@@ -99,23 +102,13 @@ def cuts_by_country(targets: DataFrame, totals: DataFrame, actors: DataFrame) ->
             *edition,
             (F.col("baseline") * F.col("target_value") / 100).alias("cut"),
         )
-        .join(links, "id")
-    )
-    local = cuts.where(~F.col("is_country")).drop("is_country")
-    ancestor = F.col("id").alias("ancestor_id")
-    countries = actors.where(is_national()).select(ancestor, F.col("id").alias("country_id"))
-    enclosing = local.select(ancestor, *edition, F.lit(True).alias("encloses"))
-    kind = F.when(F.count("encloses") > 0, "nested").otherwise("counted")
-    classified = (
-        trees.proper_ancestors(local, trees.parent_lineages(links))
-        .join(countries, "ancestor_id", "left")
-        .join(enclosing, ["ancestor_id", *edition], "left")
-        .groupBy("id", *edition, "cut")
-        .agg(F.max("country_id").alias("country_id"), kind.alias("kind"))
-        .dropna(subset="country_id")
-        .union(cuts.where("is_country").select("id", *edition, "cut", "id", F.lit("own")))
+        .join(located, "id")
     )
-    own, counted, nested = (F.col("kind") == name for name in ("own", "counted", "nested"))
+    own = F.col("depth") == 0
+    local = cuts.where(~own).withColumnRenamed("is_part_of", "parent")
+    classified = stack([cuts.where(own), trees.nearest_marked_above(links, local, local, edition)])
+    nested = F.col("ancestor_id").isNotNull()
+    counted = ~own & ~nested
     return classified.groupBy("country_id", *edition).agg(
         F.sum(F.when(own, F.col("cut"))).alias("national_cut"),
         F.sum(F.when(counted, F.col("cut")).otherwise(0.0)).alias("subnational_cut"),

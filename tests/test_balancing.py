@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from random import Random
+from statistics import harmonic_mean
 
 import numpy as np
 import pytest
@@ -67,6 +68,29 @@ def test_sound_figures_stay_and_a_zero_total_gives_way(spark):
     assert run_balance(spark, parents, figures) == pytest.approx(expected)
 
 
+def test_a_level_without_figures_is_bridged_and_signs_are_kept(spark):
+    parents = {"top": None, "silent": "top", "town": "silent", "tiny": None, "mixed": "tiny"}
+    figures = {("top", None): 20.0, ("town", None): 60.0, ("mixed", None): -900.0}
+    figures |= {("mixed", "S1"): 100.0, ("mixed", "S2"): -100.0, ("mixed", "S3"): 0.0}
+    # The total of -900 and the sectors' sum of 0 meet in proportion to their sizes, 900 and 200.
+    net = -900 * 200 / 1100
+    expected = {("top", None): 30.0, ("town", None): 30.0, ("mixed", None): net, ("mixed", "S3"): 0}
+    expected |= {("mixed", "S1"): 100 + net / 2, ("mixed", "S2"): -100 + net / 2}
+    # Pushed up by two places inside each other, removals stop at zero and emissions do the rest.
+    parents |= {"wood": None, "mill": "wood", "kiln": "mill"}
+    figures |= {("wood", "S1"): 1.0, ("wood", "S2"): -1.0, ("mill", None): 8.0, ("kiln", None): 8.0}
+    expected |= {(place, None): 8 / 3 for place in ("wood", "mill", "kiln")}
+    expected |= {("wood", "S1"): 8 / 3, ("wood", "S2"): 0}
+    assert run_balance(spark, parents, figures) == pytest.approx(expected)
+
+
+def test_chain_of_growing_places_meets_at_their_harmonic_mean(spark):
+    parents = {f"a{level}": f"a{level - 1}" for level in range(20)}
+    figures = {(actor, None): 10.0 + level for level, actor in enumerate(parents)}
+    expected = dict.fromkeys(figures, harmonic_mean(figures.values()))
+    assert run_balance(spark, parents, figures) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
 def test_rules_hold_afterwards(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -76,10 +100,16 @@ def test_rules_hold_afterwards(spark, request, folder):
         actor, edition = row["actor_id"], (row["year"], row["units"], row["datasource_id"])
         if row["sector"]:
             sectors[actor, edition] += row["balanced"]
+            assert row["balanced"] >= 0 or row["reported"] <= 0
             continue
         totals[actor, edition] = row["balanced"]
-        if actor not in brute_force.walk_up(parents, parents.get(actor))[0]:
-            children[parents.get(actor), edition] += row["balanced"]
+    links = {
+        actor: None if actor in brute_force.walk_up(parents, parent)[0] else parent
+        for actor, parent in parents.items()
+    }
+    for (actor, edition), total in totals.items():
+        above = ((place, edition) for place in brute_force.walk_up(links, actor)[0][1:])
+        children[next((key for key in above if key in totals), None)] += total
 
     assert sectors == pytest.approx({key: totals[key] for key in sectors}, abs=1e-6)
     for key in children.keys() & totals.keys():

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from carbonframe import workspace
 from carbonframe.operators import trees
 from carbonframe.operators.components import connected_components
 from carbonframe.operators.dependencies import resolve_dependencies
 from carbonframe.plans.hierarchy import structure
+from carbonframe.plans.places.harmonize import parents_first
 from carbonframe.sources.tables import local_table
 from tests import brute_force
 from tests.comparison import assert_rows
@@ -79,6 +83,51 @@ def test_loops_are_named_after_their_least_member(spark):
     assert_rows(trees.name_loops(looped_nodes), expected)
 
 
+def test_descendants_count_once_on_loops_of_any_shape(spark):
+    parents = tangle()
+    beneath = {node: [] for node in parents}
+    for node in parents:
+        for distance, ancestor in enumerate(brute_force.walk_up(parents, node)[0][1:], start=1):
+            beneath[ancestor].append(distance)
+    actors = as_nodes(spark, parents).selectExpr("id", "parent AS is_part_of", "'city' AS type")
+    expected = [
+        (node, steps.count(1), 0, len(steps), max(steps, default=0))
+        for node, steps in beneath.items()
+    ]
+    assert_rows(structure.descendant_counts(actors), expected)
+
+
+def test_nearest_marks_are_found_from_below_and_from_above(spark):
+    parents, random = tangle(), Random(4)
+    marks = {(key, node) for key in (3, 40) for node in random.sample(sorted(parents), key)}
+
+    def nearest(key: int, start: str | None) -> tuple:
+        way = enumerate(brute_force.walk_up(parents, start)[0])
+        return next(((node, steps) for steps, node in way if (key, node) in marks), (None, None))
+
+    nodes, marked = as_nodes(spark, parents), local_table(spark, marks, "key int, id string")
+    handed = trees.hand_down(nodes, marked.withColumn("holder", F.col("id")), ["key"])
+    everyone = [(key, node, *nearest(key, node)) for key in (3, 40) for node in parents]
+    assert_rows(handed.select("key", "id", "holder", "distance"), [r for r in everyone if r[2]])
+
+    asking = [(key, parents[node]) for key, node, *_ in random.sample(everyone, 60)]
+    rows = local_table(spark, asking, "key int, parent string")
+    found = trees.nearest_marked_above(nodes, rows, marked, ["key"])
+    expected = [(*row, *nearest(*row)) for row in asking]
+    assert_rows(found.withColumn("distance", F.col("distance") - 1), expected)
+
+
+def test_long_chain_takes_about_n_log_n_intermediate_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    length = 20_000
+    nodes = as_nodes(spark, chain("c", length, None))
+    ordered = parents_first(nodes.selectExpr("id", "parent AS is_part_of", "'adm2' AS type"))
+    assert_rows(ordered.select("id", "position"), [(f"c{n}", length - n) for n in range(length)])
+    written = [pq.read_table(part) for part in tmp_path.rglob("part-*.parquet")]
+    assert sum(table.num_rows for table in written) < length * math.log2(length)
+    assert sum(table.nbytes for table in written) < 100 * length * math.log2(length)
+
+
 def test_place_on_a_loop_is_not_under_itself(spark):
     rows = [("P", "p", "adm1", "B"), ("A", "a", "adm2", "P"), ("B", "b", "city", "A")]
     rows.append(("C", "c", "city", "GONE"))
