@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonframe.functions.parsing import instant
-from carbonframe.operators.joins import stack
 from carbonframe.plans import defaults
 from carbonframe.plans.inventory import balance, figures, gases, revisions, sectors, summaries, wide
 from carbonframe.plans.series.timelines import current_totals
@@ -66,14 +65,14 @@ def convert_to_co2e(
 ) -> DataFrame:
     """Convert every emissions row to tonnes of CO2 equivalent with one set of factors.
 
-    Writes the tables ``emissions_co2e`` and, for rows that don't convert, ``co2e_quarantine``.
+    Writes ``emissions_co2e`` in one pass. Its folder ``outcome=converted`` is the table of
+    converted rows, and ``outcome=quarantined`` has the others with their status.
     """
     rows = gases.with_co2e(*read_tables(spark, data_dir, "emissions", "gwp"), gwp_set)
-    converted = F.col("status") == gases.CONVERTED
-    written = publish(
-        output_dir, emissions_co2e=rows.where(converted), co2e_quarantine=rows.where(~converted)
-    )
-    return stack(written.values()).select("id", "gas", "factor", "status", "tonnes_co2e")
+    outcome = F.when(F.col("status") == gases.CONVERTED, "converted").otherwise("quarantined")
+    path = table_path(output_dir or new_folder(spark, "emissions_co2e"), "emissions_co2e")
+    written = write_table(rows.withColumn("outcome", outcome), path, ["outcome"], rebalance=False)
+    return written.select("id", "gas", "factor", "status", "tonnes_co2e")
 
 
 def gas_mix_by_gwp_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +136,7 @@ def export_wide_inventory(
 
 
 def balance_inventories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adjust figures as little as possible so that sectors meet totals and children fit parents."""
+    """Adjust figures least so that sectors meet their total, and inner totals fit the outer one."""
     series, actors = read_tables(spark, data_dir, "annual_series", "actor")
     outside_land = _classified_leaves(spark, data_dir).where(~F.col("is_land"))
     return balance.balance(outside_land, current_totals(series), actors)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbonframe.functions.sketches import distinct_sketch
@@ -102,20 +102,19 @@ def clashing_ids(records: DataFrame, stored_keys: DataFrame) -> DataFrame:
 def dangling_references(records: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Values that refer to another table but are no id there, neither delivered nor stored.
 
-    References are counted per value before the join, so a much-cited actor is a single row.
+    Ids and references are counted per value in one pass, so a much-cited actor is a single row.
     """
     references = constraints.reference_columns(ALL_TABLES, within_table=False)
-    existing = (
-        constraints.record_keys(records)
-        .union(stored_keys)
-        .where(F.col("target").isin(*references.values()))
-        .distinct()
-    )
+    is_referable = F.col("target").isin(*references.values())
+    is_delivered = F.bool_or(F.col("column_name") == "id").over(Window.partitionBy(*KEY))
     return (
-        constraints.mentions(records, references)
+        constraints.mentions(records, references, with_ids=True)
+        .where(is_referable)
         .groupBy("table_name", "column_name", *KEY)
         .agg(F.count("*").alias("records"), F.min("line_id").alias("first_line_id"))
-        .join(existing, list(KEY), "anti")
+        .withColumn("is_delivered", is_delivered)
+        .where(~F.col("is_delivered"))
+        .join(stored_keys.where(is_referable), list(KEY), "anti")
         .select("table_name", "column_name", "value", "records", "first_line_id")
     )
 
