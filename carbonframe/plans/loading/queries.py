@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from carbonframe.operators import constraints
 from carbonframe.plans import defaults
-from carbonframe.plans.loading import checks, quarantine, relational
+from carbonframe.plans.loading import checks, quarantine, relational, restore
 from carbonframe.plans.loading.keys import REFERENCED_TABLES, STORED_TABLES, read_keys
 from carbonframe.schemas import ACTOR, ALL_TABLES, EMISSIONS, SECTOR
+from carbonframe.sources import files
 from carbonframe.sources.database import open_database
 from carbonframe.sources.packages import parse_records
 from carbonframe.sources.store import Store
@@ -109,5 +110,28 @@ def load_actors_into_database(
         return materialize(database.read(ACTOR, like=actors).select(*ACTOR.data_columns))
 
 
+def restore_store_from_packages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store_dir: str | None = None,
+    gas_time: datetime = defaults.RELEASE_TIME,
+) -> DataFrame:
+    """Write all stored tables as packages, load those into an empty store and list its rows.
+
+    Writes ``packages`` and the table ``held_back``. Fails unless the new store, at ``store_dir``,
+    equals the exported rows in every column.
+    """
+    folder = output_dir or new_folder(spark, "export")
+    packages_dir = files.join(folder, "packages")
+    judged = restore.judge_rows(restore.stored_texts(spark, data_dir, gas_time))
+    publish(folder, held_back=restore.held_back(judged))
+    restore.write_packages(judged, packages_dir)
+    store = restore.load_store(spark, packages_dir, store_dir or new_folder(spark, "store"))
+    if examples := restore.differences(judged, store).take(3):
+        raise ValueError(f"The restored store differs from the export, as in {examples}.")
+    return restore.overview(store)
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "package_lines")

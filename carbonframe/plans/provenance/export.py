@@ -1,56 +1,87 @@
-"""Publishing stored tables as CSV, one folder per source and one data set per table.
+"""Publishing stored tables as packages, one folder per source and one data set per table.
 
 ::
 
     <output folder>/packages/manifest.txt
-    <output folder>/packages/source=<name>/table=<table>/part-*.csv
+    <output folder>/packages/<source>/processed/<table>.csv/part-*.csv
+
+The loader reads them if quoted line breaks and microseconds are allowed. The manifest lists the
+sources of the topmost places first. Sources that refer to each other's places have no order that
+loads; :mod:`carbonframe.plans.loading.restore` exports a whole store in one that always does.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
+from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carbonframe.functions.numbers import is_finite
+from carbonframe.functions.parsing import spell_count, spell_value
 from carbonframe.functions.text import folder_name
 from carbonframe.operators.joins import stack
+from carbonframe.plans.hierarchy.structure import load_waves
+from carbonframe.schemas import ACTOR, POPULATION, SERIES_AMOUNTS, TOTALS
+from carbonframe.session import run_together
 from carbonframe.sources import files
 from carbonframe.sources.delimited import read_written_csv, write_csv
-from carbonframe.sources.packages import write_manifest
-from carbonframe.sources.tables import table_name_of
+from carbonframe.sources.packages import processed_folder, write_manifest
+from carbonframe.sources.tables import text_schema
+from carbonframe.workspace import materialize
+
+_PARTITIONS = ("source", "table")
+
+
+def split_series(annual_series: DataFrame) -> dict[str, DataFrame]:
+    """Each series as a table of its name. It keeps ``units`` if its schema or any row has them."""
+    found = annual_series.groupBy("series").agg(F.count("units")).collect()
+    return {
+        name: annual_series.where(F.col("series") == name)
+        .drop("series", *([] if has_units or name == TOTALS.name else ["units"]))
+        .withColumnRenamed("amount", SERIES_AMOUNTS.get(name, "amount"))
+        for name, has_units in found
+    }
 
 
 def export_packages(tables: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
-    """Write ``tables`` in place of an earlier export, and return each as read back from it.
-
-    The rows come back with the ``table`` of their folder, which for ``annual_series`` is the
-    series.
-    """
-    spark = next(iter(tables.values())).sparkSession
-    root = files.join(output_dir, "packages")
-    schemas = {}
-    for name, rows in tables.items():
-        labelled = rows.withColumn("table", table_name_of(name)).drop("series")
-        by_source = labelled.withColumn("source", folder_name(F.col("datasource_id")))
-        write_csv(by_source, root, ["source", "table"], mode="append" if schemas else "overwrite")
-        schemas[name] = labelled.schema
-    folders = files.list_names(spark, root)
-    write_manifest(spark, root, folders)
-
-    data_sets: dict[str, list[str]] = {name: [] for name in tables}
-    for folder in folders:
-        for data_set in files.list_names(spark, files.join(root, folder)):
-            name = data_set.removeprefix("table=")
-            data_sets[name if name in tables else "annual_series"].append(f"{folder}/{data_set}")
-    return {name: read_written_csv(spark, root, schemas[name], data_sets[name]) for name in tables}
-
-
-def control_totals(tables: Iterable[DataFrame]) -> DataFrame:
-    """Per source and ``table``, figures that change if any text, number or time is damaged."""
+    """Write ``actor`` and tables of facts in place of an earlier export, and read each back."""
+    spark, root = tables[ACTOR.name].sparkSession, files.join(output_dir, "packages")
+    source = folder_name(F.col("datasource_id")).alias("source")
+
+    def write(name: str, rows: DataFrame, mode: str, *order: Column) -> None:
+        texts = {column: spell_value(column, kind) for column, kind in tables[name].dtypes}
+        if name == POPULATION.name:
+            texts[SERIES_AMOUNTS[name]] = spell_count(SERIES_AMOUNTS[name])
+        labelled = rows.withColumns({**texts, "source": source, "table": F.lit(name)})
+        if order:
+            labelled = labelled.orderBy(*_PARTITIONS, *order)
+        write_csv(labelled.drop("wave"), root, _PARTITIONS, mode, rebalance=not order)
+
+    waves = load_waves(tables[ACTOR.name]).select("id", "wave")
+    actors = materialize(tables[ACTOR.name].join(waves, "id"))
+    write(ACTOR.name, actors, "overwrite", F.asc_nulls_last("wave"), F.asc("id"))
+    for name in sorted(tables.keys() - {ACTOR.name}):
+        write(name, tables[name], "append")
+
+    folders = [name.removeprefix("source=") for name in files.list_names(spark, root)]
+    contents = run_together(spark, [partial(_lay_out, spark, root, folder) for folder in folders])
+    levels = actors.dropna(subset="wave").groupBy(source).agg(F.min("wave"), F.avg("wave"))
+    with_places = [row.source for row in sorted(levels.collect(), key=lambda row: (row[1:], row))]
+    write_manifest(spark, root, dict.fromkeys([*with_places, *folders]))
+
+    paths = ([own[name] for own in contents if name in own] for name in tables)
+    reads = [partial(_read_like, *table) for table in zip(tables.values(), paths)]
+    return dict(zip(tables, run_together(spark, reads)))
+
+
+def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per source and table, figures that change if any text, number or time is damaged."""
     return (
-        stack(map(_measure_rows, tables))
+        stack(_measure_rows(name, rows) for name, rows in tables.items())
         .groupBy("datasource_id", "table_name")
         .agg(
             F.count("*").alias("row_count"),
@@ -61,14 +92,31 @@ def control_totals(tables: Iterable[DataFrame]) -> DataFrame:
     )
 
 
-def _measure_rows(rows: DataFrame) -> DataFrame:
-    types = rows.drop("table").dtypes
-    texts = [name for name, kind in types if kind == "string"]
-    numbers = [name for name, kind in types if kind == "double"]
+def _lay_out(spark: SparkSession, root: str, folder: str) -> dict[str, str]:
+    """Rename a source's freshly written partitions as a package has them, and list them."""
+    processed, paths = processed_folder(root, folder), {}
+    files.move(spark, files.join(root, f"source={folder}"), processed)
+    for partition in files.list_names(spark, processed):
+        name = partition.removeprefix("table=")
+        path = paths[unquote(name)] = files.join(processed, f"{name}.csv")
+        files.move(spark, files.join(processed, partition), path)
+    return paths
+
+
+def _read_like(like: DataFrame, paths: list[str]) -> DataFrame:
+    schema = StructType.fromDDL(text_schema(like.columns))
+    texts = read_written_csv(like.sparkSession, paths, schema)
+    zoned = {name: F.concat(name, F.lit("Z")) for name, kind in like.dtypes if kind == "timestamp"}
+    return texts.withColumns(zoned).select(*(F.col(name).cast(kind) for name, kind in like.dtypes))
+
+
+def _measure_rows(table_name: str, rows: DataFrame) -> DataFrame:
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    numbers = [name for name, kind in rows.dtypes if kind == "double"]
     sizes = (F.when(is_finite(name), F.abs(name)).otherwise(0.0) for name in numbers)
     return rows.select(
         "datasource_id",
-        F.col("table").alias("table_name"),
+        F.lit(table_name).alias("table_name"),
         F.length(F.concat_ws("", *texts)).alias("text_length"),
         sum(sizes, F.lit(0.0)).alias("magnitude"),
         "created_at",

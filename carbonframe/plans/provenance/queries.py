@@ -41,8 +41,9 @@ def export_source_packages(
 ) -> DataFrame:
     """Publish places and facts as CSV by source, and return control totals of the files."""
     tables = _named_tables(spark, data_dir, *_PLACES_AND_FACTS)
+    tables |= export.split_series(tables.pop("annual_series"))
     written = export.export_packages(tables, output_dir or new_folder(spark, "export"))
-    return export.control_totals(written.values())
+    return export.control_totals(written)
 
 
 def retract_source(

@@ -63,10 +63,10 @@ def test_second_city_merge_changes_nothing(spark, tmp_path):
 
 
 def test_export_replaces_the_earlier_one_and_lists_its_folders(spark, odd_dir, tmp_path):
-    stale = tmp_path / "packages" / "source=stale"
+    stale = tmp_path / "packages" / "stale"
     stale.mkdir(parents=True)
     totals = provenance.export_source_packages(spark, odd_dir, str(tmp_path))
-    folders = sorted(path.name for path in tmp_path.glob("packages/source=*"))
+    folders = sorted(path.name for path in tmp_path.glob("packages/*/"))
     assert sorted((tmp_path / "packages/manifest.txt").read_text().split()) == folders
     assert len(folders) == totals.select("datasource_id").distinct().count()
 
