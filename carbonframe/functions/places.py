@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from carbonframe.functions.text import ascii_lower
 
+_COORDINATES = r"\A[0-9]{2}[0-5][0-9][NS] [0-9]{3}[0-5][0-9][EW]\z"
+
 
 def country_type(is_independent: Column | str) -> Column:
     """``country`` for the word true in any letter case, else ``territory``."""
@@ -33,3 +35,17 @@ def city_id(country: Column | str, location: Column | str) -> Column:
 def city_parent(country: Column | str, subdivision: Column | str) -> Column:
     """The full subdivision code ``CC-X``, or the country if no subdivision is given."""
     return F.concat_ws("-", country, subdivision)
+
+
+def position(coordinates: Column) -> Column:
+    """Minutes of arc ``north`` and ``east`` from a text like ``5231N 01324E``; null if invalid."""
+
+    def minutes(start: int, digits: int, negative: str) -> Column:
+        degrees = F.substring(coordinates, start, digits).try_cast("int")
+        angle = 60 * degrees + F.substring(coordinates, start + digits, 2).try_cast("int")
+        return F.when(coordinates.contains(negative), -angle).otherwise(angle)
+
+    north, east = minutes(1, 2, "S"), minutes(7, 3, "W")
+    is_on_globe = (F.abs(north) <= 90 * 60) & (F.abs(east) <= 180 * 60)
+    place = F.struct(north.alias("north"), east.alias("east"))
+    return F.when(coordinates.rlike(_COORDINATES) & is_on_globe, place)

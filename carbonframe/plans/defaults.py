@@ -13,5 +13,6 @@ RETRACTED_SOURCE = "torkel:ledger"
 
 FIRST_INVENTORY_YEAR = 1990
 LAST_INVENTORY_YEAR = 2023
+PLEDGE_HORIZON = 2050
 # Models learn from the years up to this one and are tested on the later ones.
 LAST_TRAINING_YEAR = 2020

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carbonframe.functions.places import position
+from carbonframe.operators.dedupe import keep_first
 from carbonframe.operators.joins import skew_join, stack
+from carbonframe.operators.nearest import nearest_sites
 from carbonframe.operators.trees import climb, name_loops, topmost
 from carbonframe.plans.places import harmonize
 from carbonframe.workspace import materialize
@@ -47,6 +50,39 @@ def location_fates(locations: DataFrame, parents: DataFrame) -> DataFrame:
     )
 
 
+def propose_parents(locations: DataFrame, parents: DataFrame) -> DataFrame:
+    """For each line of a city lost to an unknown parent, the nearest kept city and its parent.
+
+    Only cities of the same country with coordinates and a subdivision are proposed, however far
+    off. Without any, or without coordinates of its own, a line's proposal is null.
+    """
+    known = parents.select(F.col("id").alias("is_part_of"), F.lit(True).alias("known")).distinct()
+    lines = materialize(
+        skew_join(harmonize.city_lines(locations, "coordinates"), known, "is_part_of", "left")
+        .withColumn("position", position(F.col("coordinates")))
+        .drop("name", "local_name", "coordinates")
+    )
+    viable = lines.where("known")
+    anchors = (
+        keep_first(viable, ["id"], ["file_no", "line_id"])
+        .dropna(subset=["subdiv", "position"])
+        .select("country_code", "position.*", F.struct("id", "is_part_of").alias("site"))
+    )
+    lost = materialize(
+        skew_join(lines.where(F.isnull("known")), viable.select("id").distinct(), "id", "anti")
+    ).select("line_id", "id", "country_code", "position.*")
+    located = lost.dropna(subset="north")
+    nearest = nearest_sites(located, anchors, "country_code")
+    placed = skew_join(located, nearest, ["country_code", "north", "east"], "left")
+    return stack([placed, lost.where(F.isnull("north"))]).select(
+        "line_id",
+        "id",
+        F.col("site.id").alias("neighbour_id"),
+        F.col("site.is_part_of").alias("proposed_parent"),
+        "metres",
+    )
+
+
 def conflicting_codes(subdivisions: DataFrame, locations: DataFrame) -> DataFrame:
     """The codes whose lines disagree on name or parent, or stand in several files."""
     subdivision_lines = harmonize.subdivision_lines(subdivisions).selectExpr(

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbonframe.operators.joins import stack
 from carbonframe.plans import defaults
-from carbonframe.plans.places import audit, harmonize, matching, release
+from carbonframe.plans.places import audit, harmonize, matching, release, successors
 from carbonframe.plans.places.lists import DEFAULT_SOURCES, known_parents
-from carbonframe.sources.tables import read_table, read_tables
-from carbonframe.workspace import materialize, publish
+from carbonframe.session import run_together
+from carbonframe.sources.tables import read_table, read_tables, table_name_of
+from carbonframe.workspace import broadcast_if_small, materialize, publish
 
 
 def override_actor_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +42,12 @@ def location_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.location_fates(locations, known_parents(spark, data_dir))
 
 
+def place_dropped_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a parent for each location with an unknown one, from the nearest kept city."""
+    locations = read_table(spark, data_dir, "locations_raw")
+    return audit.propose_parents(locations, known_parents(spark, data_dir))
+
+
 def conflicting_place_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the codes for which keeping the first line hides a disagreement."""
     lists = read_tables(spark, data_dir, "subdivisions_raw", "locations_raw")
@@ -62,10 +71,7 @@ def merge_city_release(
 
     Writes the merged ``actor`` table and the log ``city_changes``.
     """
-    actors, locations = read_tables(spark, data_dir, "actor", "locations_raw")
-    cities = harmonize.city_actors(
-        locations, known_parents(spark, data_dir), DEFAULT_SOURCES.locations.id, across_files=True
-    )
+    actors, cities = read_table(spark, data_dir, "actor"), _released_cities(spark, data_dir)
     merged = materialize(release.merge_release(actors, cities, merge_time))
     outcomes = merged.dropna(subset="action").select(*release.CHANGE_COLUMNS)
     publish(
@@ -84,3 +90,42 @@ def duplicate_city_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_recoded_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a new code for each stored city that the location list no longer has."""
     return matching.propose_successors(*read_tables(spark, data_dir, "actor", "locations_raw"))
+
+
+def reassign_recoded_facts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Move the facts of retired cities to their confirmed successors without doubling a figure.
+
+    Writes the three tables of facts anew, the rows that gave way to ``dropped_<table>``, and
+    ``cities_without_successor``. Returns what became of every row of a retired city.
+    """
+    rulings, actors = read_tables(spark, data_dir, "city_successors", "actor")
+    merged = release.merge_release(actors, _released_cities(spark, data_dir), defaults.RELEASE_TIME)
+    cities = merged.dropna(subset="action")
+    retired = broadcast_if_small(successors.retirements(rulings, actors, cities))
+
+    def decide(name: str) -> tuple[str, DataFrame, DataFrame]:
+        rows = read_table(spark, data_dir, name)
+        return name, rows, materialize(successors.decide_rows(name, rows, retired))
+
+    tables = run_together(spark, [partial(decide, name) for name in successors.FIGURES])
+    is_dropped = F.col("action") == successors.DROPPED
+    publish(
+        output_dir,
+        **{name: successors.reassigned(rows, decided, retired) for name, rows, decided in tables},
+        **{f"dropped_{name}": decided.where(is_dropped) for name, _, decided in tables},
+        cities_without_successor=retired.where(F.isnull("new_id")).select("old_id"),
+    )
+    return stack(
+        decided.select(table_name_of(name), "id", "actor_id", "new_id", "action").toDF(
+            "table_name", "row_id", "old_id", "new_id", "action"
+        )
+        for name, _, decided in tables
+    )
+
+
+def _released_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    locations, source = read_table(spark, data_dir, "locations_raw"), DEFAULT_SOURCES.locations
+    parents = known_parents(spark, data_dir)
+    return harmonize.city_actors(locations, parents, source.id, across_files=True)

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carbonframe.plans import defaults
+from carbonframe.plans.hierarchy.structure import is_national
+from carbonframe.plans.series.competing import preferred_series
 from carbonframe.plans.series.timelines import current_totals
-from carbonframe.plans.targets import pledges, tracking
+from carbonframe.plans.targets import planet, pledges, tracking
 from carbonframe.sources.tables import read_table, read_tables
+from carbonframe.workspace import broadcast_if_small
 
 
 def target_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +44,20 @@ def pledged_cuts_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return pledges.cuts_by_country(*_targets_and_totals(spark, data_dir), actors)
 
 
+def planet_pledge_path(
+    spark: SparkSession,
+    data_dir: str,
+    present: int = defaults.LAST_INVENTORY_YEAR,
+    horizon: int = defaults.PLEDGE_HORIZON,
+) -> DataFrame:
+    """Add countries up to the planet's yearly emissions if every national pledge is kept."""
+    names = ("annual_series", "datasource", "targets", "actor")
+    series, sources, targets, actors = read_tables(spark, data_dir, *names)
+    nations = broadcast_if_small(actors.where(is_national()).selectExpr("id AS actor_id"))
+    totals = preferred_series(current_totals(series.join(nations, "actor_id", "semi")), sources)
+    return planet.pledge_path(totals, targets.join(nations, "actor_id", "semi"), present, horizon)
+
+
 def _targets_and_totals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     targets, series = read_tables(spark, data_dir, "targets", "annual_series")
     return targets, current_totals(series)
