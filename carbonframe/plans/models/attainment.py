@@ -1,11 +1,14 @@
 """How likely an open pledge is to be met, learnt from the pledges that have fallen due.
 
 A due pledge is described as it looked some years before its deadline, so the model never sees the
-totals that decide it. Open pledges are described as they look in the newest year with data.
+totals that decide it. Open pledges are described as they look in the present year. A second model
+knows only the pledge's own terms, and serves those whose emissions cannot be tracked.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from carbonframe.functions.numbers import clamp
 from carbonframe.operators.dedupe import keep_last
-from carbonframe.operators.joins import skew_join
+from carbonframe.operators.joins import skew_join, stack
 from carbonframe.plans.hierarchy.structure import is_national
 from carbonframe.plans.models.forecast import gather_timelines, with_robust_trend
 from carbonframe.plans.targets.tracking import has_real_span, is_real_cut
@@ -23,31 +26,34 @@ from carbonframe.plans.targets.tracking import has_real_span, is_real_cut
 LEAD_YEARS = range(2, 9)
 # One in this many actors is held out to test the model.
 TEST_EVERY = 5
-# With fewer met or missed pledges than this, all get the plain share of met ones.
-MIN_CLASS_ROWS = 5
 RIDGE = 0.01
 
+# The models, best informed first, and the column that each takes its features from.
+FEATURES = {"trend": "signals", "terms": "terms"}
+
 # A full cut has no logarithm, so it is treated as leaving this fraction of the baseline.
 _RESIDUAL_FRACTION = 0.005
 
 _PLEDGE = ["target_id", "actor_id", "baseline_year", "target_year", "target_value"]
 
 
-def describe_pledges(targets: DataFrame, totals: DataFrame, actors: DataFrame) -> DataFrame:
-    """One row per plausible pledge with its ``role``, whether it was ``met``, and its ``signals``.
+def describe_pledges(
+    targets: DataFrame, totals: DataFrame, actors: DataFrame, present: int
+) -> DataFrame:
+    """One row per plausible pledge with its ``role``, whether it was ``met``, and its features.
 
     The role is ``train`` or ``test`` if the outcome is known, ``open`` if the deadline lies after
-    the newest data, and otherwise ``unverified``. Signals are null without a baseline total.
+    the ``present`` year, and otherwise ``unverified``. Totals of later years are ignored. ``lead``
+    is how many years before its deadline a pledge is viewed. ``signals`` need a baseline total.
     """
-    # A high quantile, so that a mistyped year cannot make every pledge look due.
-    present = totals.agg(F.percentile_approx("year", 0.999)).first()[0]
     pledges = (
         targets.where(is_real_cut() & has_real_span())
         .withColumnRenamed("id", "target_id")
         .select(*_PLEDGE)
     )
     types = actors.select(F.col("id").alias("actor_id"), "type")
-    timelines = gather_timelines(totals).join(types, "actor_id", "left")
+    timelines = gather_timelines(totals.where(F.col("year") <= present))
+    timelines = timelines.join(types, "actor_id", "left")
     # A pledge is judged by a timeline that has its outcome, and of those by the longest.
     best = keep_last(
         _view_in_timelines(pledges, timelines, present),
@@ -60,49 +66,71 @@ def describe_pledges(targets: DataFrame, totals: DataFrame, actors: DataFrame) -
         .when(F.col("target_year") <= F.lit(present), "unverified")
         .otherwise("open")
     )
-    return pledges.join(best, "target_id", "left").select(
-        *_PLEDGE, role.alias("role"), "met", "signals"
+    span = F.col("target_year") - F.col("baseline_year")
+    terms = F.array(
+        F.col("target_value") / 100,
+        clamp(F.col("target_value") / 100 / span, 0.0, 0.2),
+        F.when(is_national(), 1.0).otherwise(0.0),
+        F.when(F.col("type") == "city", 1.0).otherwise(0.0),
+    )
+    lead = F.coalesce("lead", F.greatest(F.col("target_year") - present, F.lit(0)))
+    return (
+        skew_join(pledges, types, "actor_id", "left")
+        .join(best, "target_id", "left")
+        .withColumns({"role": role, "lead": lead, "terms": terms})
+        .select(*_PLEDGE, "role", "met", "lead", *FEATURES.values())
     )
 
 
-def train(pledges: DataFrame) -> tuple[LogisticRegressionModel | None, float]:
-    """A logistic model of the training pledges, if there are enough, and their base rate."""
+def train(pledges: DataFrame) -> tuple[dict[str, LogisticRegressionModel], float]:
+    """The logistic models and the base rate. There are none unless both outcomes have occurred."""
     training = pledges.where(F.col("role") == "train")
     met, missed = training.agg(F.count_if("met"), F.count_if(~F.col("met"))).first()
-    base_rate = (met + 1) / (met + missed + 2)
-    if min(met, missed) < MIN_CLASS_ROWS:
-        return None, base_rate
-    labelled = _with_features(training).withColumn("label", F.col("met").cast("double"))
-    return LogisticRegression(regParam=RIDGE).fit(labelled), base_rate
+
+    def fit(features: str) -> LogisticRegressionModel:
+        examples = training.select(array_to_vector(F.col(features)), F.col("met").cast("double"))
+        return LogisticRegression(regParam=RIDGE).fit(examples.toDF("features", "label"))
+
+    models = {basis: fit(features) for basis, features in FEATURES.items() if met and missed}
+    return models, (met + 1) / (met + missed + 2)
 
 
 def predict(
-    pledges: DataFrame, model: LogisticRegressionModel | None, base_rate: float
+    pledges: DataFrame, models: Mapping[str, LogisticRegressionModel], base_rate: float
 ) -> DataFrame:
-    """Replace the signals by a ``probability``, whose ``basis`` is the model or the base rate."""
-    kept = [name for name in pledges.columns if name != "signals"]
-    can_score = F.col("signals").isNotNull() & F.lit(model is not None)
-    plain = pledges.where(~can_score).select(
-        *kept, F.lit(base_rate).alias("probability"), F.lit("base_rate").alias("basis")
-    )
-    if model is None:
-        return plain
-    scored = model.transform(_with_features(pledges.where(can_score)))
-    chance_of_meeting = vector_to_array(F.col("probability"))[1]
-    return plain.union(scored.select(*kept, chance_of_meeting, F.lit("model")))
-
-
-def error_report(scored: DataFrame, base_rate: float) -> DataFrame:
-    """The Brier score on the test pledges, beside that of always giving the base rate."""
-    outcome = F.col("met").cast("double")
-    return scored.where(F.col("role") == "test").agg(
-        F.count("*").alias("test_rows"),
-        F.avg((F.col("probability") - outcome) ** 2).alias("model_error"),
-        F.avg((base_rate - outcome) ** 2).alias("base_rate_error"),
+    """Replace the features by a ``probability``, with the model or base rate that is its ``basis``.
+
+    ``extrapolated`` marks pledges whose lead lies outside those that the models were tested on.
+    """
+    kept = pledges.drop(*FEATURES.values()).columns
+    scored = []
+    for basis, model in models.items():
+        features = F.col(FEATURES[basis])
+        described = pledges.where(features.isNotNull())
+        chances = model.transform(described.withColumn("features", array_to_vector(features)))
+        scored.append(chances.select(*kept, vector_to_array(F.col("probability"))[1], F.lit(basis)))
+        pledges = pledges.where(features.isNull())
+    scored.append(pledges.select(*kept, F.lit(base_rate), F.lit("base_rate")))
+    is_tested = F.col("lead").between(min(LEAD_YEARS), max(LEAD_YEARS))
+    named = (part.toDF(*kept, "probability", "basis") for part in scored)
+    return stack(named).withColumn("extrapolated", ~is_tested)
+
+
+def error_report(
+    pledges: DataFrame, models: Mapping[str, LogisticRegressionModel], base_rate: float
+) -> DataFrame:
+    """Each basis's Brier score on the test pledges, per ``lead`` and, under a null one, in all."""
+    tested = pledges.where(F.col("role") == "test")
+    rivals = [{}, *({basis: model} for basis, model in models.items())]
+    error = (F.col("probability") - F.col("met").cast("double")) ** 2
+    return (
+        stack(predict(tested, rival, base_rate) for rival in rivals)
+        .groupingSets([["basis", "lead"], ["basis"]], "basis", "lead")
+        .agg(F.count("*").alias("test_rows"), F.avg(error).alias("brier_score"))
     )
 
 
-def _view_in_timelines(pledges: DataFrame, timelines: DataFrame, present: int | None) -> DataFrame:
+def _view_in_timelines(pledges: DataFrame, timelines: DataFrame, present: int) -> DataFrame:
     """Each pledge's outcome and signals in every timeline that has its baseline."""
     deadline, remaining = F.col("target_year"), 1 - F.col("target_value") / 100
     baseline = F.try_element_at("amounts", "baseline_year")
@@ -133,9 +161,6 @@ def _view_in_timelines(pledges: DataFrame, timelines: DataFrame, present: int |
         "datasource_id",
         "units",
         (actual <= baseline * remaining).alias("met"),
+        years_left.alias("lead"),
         signals.alias("signals"),
     )
-
-
-def _with_features(pledges: DataFrame) -> DataFrame:
-    return pledges.withColumn("features", array_to_vector(F.col("signals")))

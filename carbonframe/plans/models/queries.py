@@ -65,21 +65,26 @@ def cluster_trajectories(
 
 
 def predict_target_attainment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    present: int = defaults.LAST_INVENTORY_YEAR,
 ) -> DataFrame:
-    """Give each pledge the probability of being met.
+    """Give each pledge the probability of being met, as seen from the ``present`` year.
 
-    Saves ``attainment_model`` and writes the table ``attainment_errors``.
+    Saves ``attainment_models`` and writes the table ``attainment_errors``.
     """
-    folder = output_dir or new_folder(spark, "attainment_model")
+    folder = output_dir or new_folder(spark, "attainment_models")
     targets, series, actors = read_tables(spark, data_dir, "targets", "annual_series", "actor")
-    totals = materialize(current_totals(series))
-    pledges = materialize(attainment.describe_pledges(targets, totals, actors))
-    model, base_rate = attainment.train(pledges)
-    model = _save_and_reload(model, files.join(folder, "attainment_model"))
-    scored = attainment.predict(pledges, model, base_rate)
-    publish(folder, attainment_errors=attainment.error_report(scored, base_rate))
-    return scored
+    described = attainment.describe_pledges(targets, current_totals(series), actors, present)
+    pledges = materialize(described)
+    trained, base_rate = attainment.train(pledges)
+    models = {
+        basis: _save_and_reload(model, files.join(folder, "attainment_models", basis))
+        for basis, model in trained.items()
+    }
+    publish(folder, attainment_errors=attainment.error_report(pledges, models, base_rate))
+    return attainment.predict(pledges, models, base_rate)
 
 
 def _save_and_reload(model: Model | None, path: str) -> Model | None:

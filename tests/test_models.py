@@ -144,14 +144,27 @@ def test_attainment_model_beats_the_base_rate_on_unseen_actors(spark, large_dir,
     rows = queries.predict_target_attainment(spark, large_dir, str(tmp_path)).collect()
     assert len({row.target_id for row in rows}) == len(rows)
     assert all(0 < row.probability < 1 for row in rows)
-    assert any(row.role == "open" and row.basis == "model" for row in rows)
+    assert {row.basis for row in rows if row.role == "open"} == {"trend", "terms"}
+    assert len({row.probability for row in rows if row.basis == "terms"}) > 10
+    assert all(row.extrapolated for row in rows if row.target_year > 2031)
 
     train, test = ([row for row in rows if row.role == role] for role in ("train", "test"))
     assert not {row.actor_id for row in train} & {row.actor_id for row in test}
     base_rate = np.mean([row.met for row in train])
     brier = np.mean([(row.probability - row.met) ** 2 for row in test])
     assert brier < 0.8 * np.mean([(base_rate - row.met) ** 2 for row in test])
-    assert read_rows(tmp_path, "attainment_errors")[0]["model_error"] == pytest.approx(brier)
+    errors = read_rows(tmp_path, "attainment_errors")
+    by_lead = {row["lead"]: row["brier_score"] for row in errors if row["basis"] == "trend"}
+    assert by_lead.keys() == {None, *(row.lead for row in test)}
+    assert by_lead[None] == pytest.approx(brier)
+
+
+def test_attainment_is_learnt_from_a_single_example_of_each_outcome(spark):
+    rows = [("train", True, 2, [0.0], [0.0]), ("train", False, 2, [1.0], [1.0])]
+    schema = "role string, met boolean, lead int, signals array<double>, terms array<double>"
+    pledges = local_table(spark, rows, schema)
+    scored = attainment.predict(pledges, *attainment.train(pledges))
+    assert_rows(scored.select("met", F.col("probability") > 0.5), [(True, True), (False, False)])
 
 
 def test_attainment_signals_never_see_the_deciding_total(spark, odd_dir):
@@ -159,7 +172,8 @@ def test_attainment_signals_never_see_the_deciding_total(spark, odd_dir):
     due = targets.where("target_year = 2020")
     totals = current_totals(read_table(spark, odd_dir, "annual_series"))
     spoiled = totals.withColumn("amount", F.expr("if(year >= 2019, 1e12, amount)"))
-    honest, altered = (attainment.describe_pledges(due, each, actors) for each in (totals, spoiled))
+    honest = attainment.describe_pledges(due, totals, actors, 2023)
+    altered = attainment.describe_pledges(due, spoiled, actors, 2023)
     known = F.col("met").isNotNull()
     signals = rows_of(honest.where(known).select("target_id", "signals"))
     assert signals
