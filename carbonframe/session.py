@@ -37,19 +37,20 @@ def build_session(
 
 
 @contextmanager
-def shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """Use ``count`` shuffle partitions, if given, for what is started inside the block."""
-    name = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(name, None)
-    if count:
-        spark.conf.set(name, count)
+def with_settings(spark: SparkSession, settings: Mapping[str, str | int | None]) -> Iterator[None]:
+    """Use those ``settings`` that are not None for what is started inside the block."""
+    changes = {name: value for name, value in settings.items() if value is not None}
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

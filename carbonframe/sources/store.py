@@ -43,22 +43,22 @@ class Store:
         """The folders that hold the table's rows, relative to the store."""
         return self._tables[name]["folders"] if name in self else []
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows. A table of the schema that was never written is empty."""
+    def read(self, name: str, skip: int = 0) -> DataFrame:
+        """A table's rows beyond ``skip`` folders. An unwritten table of the schema is empty."""
         if name not in self:
             if name not in SCHEMAS:
                 raise LookupError(f"The store {self.path} has no table {name}.")
             return local_table(self.spark, [], SCHEMAS[name])
-        paths = [files.join(self.path, folder) for folder in self.folders(name)]
+        paths = [files.join(self.path, folder) for folder in self.folders(name)[skip:]]
         return self.spark.read.schema(self._tables[name]["schema"]).parquet(*paths)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Write further rows for a table and return them as written."""
         return self._write(name, rows, self.folders(name))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table anew and return it. ``rows`` may derive from its present content."""
-        return self._write(name, rows, [])
+    def replace(self, name: str, rows: DataFrame, skip: int = 0) -> DataFrame:
+        """Write a table anew beyond ``skip`` folders. ``rows`` may derive from what it holds."""
+        return self._write(name, rows, self.folders(name)[:skip])
 
     def commit(self) -> None:
         """Make all changes and the notes visible to other readers at once."""

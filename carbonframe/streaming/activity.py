@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carbonframe.functions.numbers import is_finite
 from carbonframe.functions.parsing import utc_day
+from carbonframe.operators.joins import stack
+from carbonframe.session import with_settings
 from carbonframe.sources.store import Store
 from carbonframe.streaming.runner import KeyedTable, maintain
 
@@ -15,49 +17,42 @@ _DAY = ["datasource_id", "load_day"]
 
 DAILY_ACTIVITY = KeyedTable("daily_activity", _DAY)
 
+# No watermark ever evicts this state, so it is kept off the heap and saved change by change.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_load_activity(
     emissions: DataFrame, store_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep :data:`DAILY_ACTIVITY` current from a stream of emissions rows.
 
-    Streams cannot count distinct values, so every row is aggregated twice in Spark's state: under
-    its day, for the running counts, and under its day and actor, to notice an actor's first
-    appearance. A batch thus costs in proportion to its own size, not to the history.
+    Streams cannot count distinct values, so each actor's first row of a day is picked out and
+    counted beside the rows. Both steps keep their state in Spark's store, so a batch costs in
+    proportion to its own size, not to the history.
     """
-    batch_time = F.col("batch_time")
     finite = is_finite("emissions")
-    changes = (
-        emissions.withColumn("load_day", utc_day(F.col("created_at")))
-        .withColumn("batch_time", F.current_timestamp())
-        .withColumn("actor_id", F.explode(F.array("actor_id", F.lit(None))))
-        .groupBy(*_DAY, "actor_id")
+    rows = emissions.withColumn("load_day", utc_day(F.col("created_at")))
+    newcomers = rows.select(*_DAY, "actor_id").dropDuplicates()
+    days = (
+        stack([rows.select(*_DAY, "year", "emissions", F.lit(True).alias("is_row")), newcomers])
+        .groupBy(*_DAY)
         .agg(
-            F.count("*").alias("row_count"),
+            F.count("is_row").alias("row_count"),
             F.count_if(~finite).alias("not_finite"),
             F.count_if(finite & (F.col("emissions") <= 0)).alias("not_positive"),
+            F.count("actor_id").alias("actors"),
             F.min("year").alias("first_year"),
             F.max("year").alias("last_year"),
-            # Spark fixes the time per batch and saves it, so this also holds on a replay.
-            (F.min(batch_time) == F.max(batch_time)).alias("is_new"),
         )
     )
-    return maintain(changes, store_dir, _apply_changes, interval)
 
+    def apply_batch(changed_days: DataFrame, store: Store) -> None:
+        DAILY_ACTIVITY.upsert(store, changed_days)
 
-def _apply_changes(changes: DataFrame, store: Store) -> None:
-    # A day's own row covers those of its actors, so it is the one with the extreme values.
-    days = changes.groupBy(*_DAY).agg(
-        *(F.max(name).alias(name) for name in ("row_count", "not_finite", "not_positive")),
-        F.count_if(F.col("is_new") & F.col("actor_id").isNotNull()).alias("actors"),
-        F.min("first_year").alias("first_year"),
-        F.max("last_year").alias("last_year"),
-    )
-    if DAILY_ACTIVITY.name in store:
-        earlier = DAILY_ACTIVITY.read(store).select(*_DAY, F.col("actors").alias("earlier"))
-        days = (
-            days.join(earlier, _DAY, "left")
-            .withColumn("actors", F.col("actors") + F.coalesce("earlier", F.lit(0)))
-            .drop("earlier")
-        )
-    DAILY_ACTIVITY.upsert(store, days)
+    with with_settings(emissions.sparkSession, _STATE_ON_DISK):
+        return maintain(days, store_dir, apply_batch, interval)

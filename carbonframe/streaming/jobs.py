@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from carbonframe.plans.loading.keys import REFERENCED_TABLES
 from carbonframe.plans.places.harmonize import country_codes
 from carbonframe.schemas import EMISSIONS
-from carbonframe.session import shuffle_partitions
+from carbonframe.session import with_settings
 from carbonframe.sources.packages import describe_files
 from carbonframe.sources.tables import read_table
 from carbonframe.streaming import activity, ingest, outcomes, registry, totals
@@ -66,7 +66,7 @@ def actor_totals(setup: StreamSetup) -> StreamingQuery:
 def load_activity(setup: StreamSetup) -> StreamingQuery:
     """Count arriving ``emissions`` per source and day."""
     emissions = setup.arriving("emissions")
-    with shuffle_partitions(setup.spark, setup.state_partitions):
+    with with_settings(setup.spark, {"spark.sql.shuffle.partitions": setup.state_partitions}):
         return activity.start_load_activity(emissions, setup.store_dir, setup.interval)
 
 

@@ -18,8 +18,8 @@ from carbonframe.streaming.runner import KeyedTable, maintain
 
 VERDICTS = KeyedTable("verdicts", ["target_id", "units", "datasource_id"])
 
-_TARGETS = KeyedTable("targets", ["id", "actor_id"])
-_TOTALS = KeyedTable("totals", TOTAL, LOAD_SEQUENCE)
+_TARGETS = KeyedTable("targets", ["id", "actor_id"], lookup=["actor_id"])
+_TOTALS = KeyedTable("totals", TOTAL, LOAD_SEQUENCE, lookup=["actor_id"])
 
 
 def start_target_outcomes(

@@ -11,13 +11,17 @@ from carbonframe.operators.joins import skew_join, stack
 from carbonframe.plans.places.harmonize import city_lines, subdivision_lines
 from carbonframe.sources.store import Store
 from carbonframe.streaming.runner import KeyedTable, maintain
+from carbonframe.workspace import cached
 
 # "registered" sorts before "waiting", so a ready line beats any line that is held back.
 REGISTRY = KeyedTable("city_registry", ["id"], ["status", "file_no", "line_id"], first_wins=True)
 
-_PARENTS = KeyedTable("parents", ["is_part_of"])
-# The lines that the latest batch looked at; those still waiting go into the next one.
-_CONSIDERED = "considered_lines"
+_PARENT = ["is_part_of"]
+_PARENTS = KeyedTable("parents", _PARENT, lookup=_PARENT)
+# Lines with the same id and parent become ready together, so only the first matters.
+_HELD_BACK = KeyedTable(
+    "held_back_lines", ["id", *_PARENT], ["file_no", "line_id"], first_wins=True, lookup=_PARENT
+)
 _LINE = ["id", "name", "is_part_of", "file_no", "line_id"]
 
 
@@ -30,23 +34,20 @@ def start_city_registry(
 ) -> StreamingQuery:
     """Keep :data:`REGISTRY` current from streams of both raw lists and static country ids.
 
-    A batch looks only at its own lines and at those still waiting, not at registered cities.
+    A batch looks only at its own lines and at those that wait for one of its subdivisions.
     """
     cities = city_lines(locations).select(*_LINE)
     parents = subdivision_lines(subdivisions).select(F.col("id").alias("is_part_of"))
 
     def apply_batch(batch: DataFrame, store: Store) -> None:
         is_city = F.col("id").isNotNull()
-        _PARENTS.upsert(store, batch.where(~is_city).select("is_part_of").distinct())
-        known = _PARENTS.read(store).union(countries.select("id")).distinct()
-        lines = batch.where(is_city)
-        if _CONSIDERED in store:
-            held_back = store.read(_CONSIDERED).where(F.col("status") == "waiting")
-            lines = lines.unionByName(held_back.drop("status"))
-        # Lines with the same id and parent become ready together, so only the first matters.
-        lines = keep_first(lines, ["id", "is_part_of"], ["file_no", "line_id"])
-        ready = known.withColumn("status", F.lit("registered"))
-        judged = skew_join(lines, ready, "is_part_of", "left").fillna("waiting", "status")
-        REGISTRY.upsert(store, store.replace(_CONSIDERED, judged.select(*_LINE, "status")))
+        arrived = _PARENTS.upsert(store, batch.where(~is_city).select(*_PARENT).distinct())
+        lines = keep_first(batch.where(is_city), _HELD_BACK.key, _HELD_BACK.order)
+        known = _PARENTS.read(store, matching=batch.where(is_city)).union(countries.select("id"))
+        ready = known.distinct().withColumn("status", F.lit("registered"))
+        with cached(skew_join(lines, ready, _PARENT, "left").select(*_LINE, "status")) as judged:
+            _HELD_BACK.upsert(store, judged.where(F.col("status").isNull()).drop("status"))
+            released = _HELD_BACK.read(store, matching=arrived).select(*_LINE, F.lit("registered"))
+            REGISTRY.upsert(store, judged.fillna("waiting", "status").union(released))
 
     return maintain(stack([cities, parents]), store_dir, apply_batch, interval)

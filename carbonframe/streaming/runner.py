@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,10 +15,15 @@ from carbonframe.sources import files
 from carbonframe.sources.store import Store
 from carbonframe.sources.tables import SCHEMAS
 
-# A table is rewritten without its superseded rows once it has this many additions.
-COMPACT_AFTER = 32
+# Whenever a table has so many additions of one generation, they are merged into one of the next.
+# A row is thus rewritten only a logarithmic number of times.
+COMPACT_AFTER = 16
+
+# Rows that are looked up are stored in the order of a hash with so many values.
+BUCKETS = 1024
 
 _REVISION = "_revision"
+_BUCKET = "_bucket"
 
 
 @dataclass(frozen=True)
@@ -26,22 +31,30 @@ class KeyedTable:
     """A table with one row per ``key``, to which a batch appends only what it changes.
 
     Readers resolve competing rows: the greatest by ``order`` wins, or the least if ``first_wins``.
-    Without an order, the most recently committed row wins.
+    Without an order, the most recently committed row wins. ``lookup`` names the key columns by
+    which batches fetch rows.
     """
 
     name: str
     key: Sequence[str]
     order: Sequence[str] = ()
     first_wins: bool = False
+    lookup: Sequence[str] = ()
 
     def read(self, store: Store, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of ``matching`` in its key columns."""
+        """The current rows, or those that agree with a row of ``matching`` in the lookup columns.
+
+        For those, Parquet's page statistics spare the scan all buckets that no such row is in.
+        """
         rows = store.read(self.name)
         if matching is not None:
-            touched = skew_join(rows, matching.distinct(), matching.columns, "semi")
-            rows = touched.select(*rows.columns)
+            wanted = matching.select(*self.lookup)
+            buckets = [str(row[0]) for row in wanted.select(self._bucket()).distinct().collect()]
+            if len(buckets) < BUCKETS:
+                rows = rows.where(f"{_BUCKET} IN ({', '.join(buckets) or 'null'})")
+            rows = skew_join(rows, wanted.distinct(), self.lookup, "semi").select(*rows.columns)
         has_rivals = len(store.folders(self.name)) > 1
-        return (self._winners(rows) if has_rivals else rows).drop(_REVISION)
+        return (self._winners(rows) if has_rivals else rows).drop(_REVISION, _BUCKET)
 
     def upsert(self, store: Store, rows: DataFrame) -> DataFrame:
         """Offer ``rows`` and return those written. Without an order, offer each key only once."""
@@ -49,10 +62,24 @@ class KeyedTable:
             rows = self._winners(rows)
         else:
             rows = rows.withColumn(_REVISION, F.lit(store.version))
-        written = store.append(self.name, rows)
-        if len(store.folders(self.name)) > COMPACT_AFTER:
-            store.replace(self.name, self._winners(store.read(self.name)))
-        return written.drop(_REVISION)
+        written = store.append(self.name, self._arranged(rows))
+
+        additions = store.notes.setdefault("additions", {})
+        count = additions[self.name] = additions.get(self.name, 0) + 1
+        while count % COMPACT_AFTER == 0:
+            older = len(store.folders(self.name)) - COMPACT_AFTER
+            merged = self._winners(store.read(self.name, skip=older))
+            store.replace(self.name, self._arranged(merged), skip=older)
+            count //= COMPACT_AFTER
+        return written.drop(_REVISION, _BUCKET)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.lookup), BUCKETS).cast("int")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        if not self.lookup:
+            return rows
+        return rows.withColumn(_BUCKET, self._bucket()).sortWithinPartitions(_BUCKET)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         keep = keep_first if self.first_wins else keep_last
@@ -81,9 +108,10 @@ def maintain(
     batch changes are committed at once with the batch's number, so a batch that is replayed after
     a crash either finds none of its earlier work or is skipped.
     """
+    # A failed batch ends the query, so this handle never carries uncommitted changes along.
+    store = Store(stream.sparkSession, store_dir)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        store = Store(batch.sparkSession, store_dir)
         if batch_id <= store.notes.get("last_batch", -1):
             # A stateful query must still compute the batch in order to restore its state.
             batch.write.format("noop").mode("append").save()

@@ -16,7 +16,7 @@ from carbonframe.workspace import broadcast_if_small
 
 ACTOR_TOTALS = KeyedTable("actor_totals", INVENTORY)
 
-_FIGURES = KeyedTable("figures", FIGURE, LOAD_SEQUENCE)
+_FIGURES = KeyedTable("figures", FIGURE, LOAD_SEQUENCE, lookup=INVENTORY)
 
 
 def start_actor_totals(
@@ -32,7 +32,7 @@ def start_actor_totals(
     def apply_batch(batch: DataFrame, store: Store) -> None:
         arrived = _FIGURES.upsert(store, skew_join(batch, leaves, "sector", "semi"))
         totals = (
-            _FIGURES.read(store, matching=arrived.select(*INVENTORY))
+            _FIGURES.read(store, matching=arrived)
             .groupBy(*INVENTORY)
             .agg(
                 F.sum("emissions").alias("emissions"),

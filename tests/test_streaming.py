@@ -8,6 +8,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from carbonframe.cli import main
 from carbonframe.sources.store import Store
@@ -121,11 +122,29 @@ def test_earliest_sound_line_wins_even_if_it_arrives_last(deliver):
     assert_rows(reasons, [(100_001, "value"), (100_003, "unknown_actor")])
 
 
-def test_compaction_keeps_the_newest_rows(spark, tmp_path, monkeypatch):
+def test_compaction_keeps_the_newest_rows_and_spares_old_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "COMPACT_AFTER", 2)
-    table, store = runner.KeyedTable("counts", ["key"]), Store(spark, str(tmp_path))
-    for rows in ([("a", 9), ("b", 9)], [("a", 2)], [("c", 3)], [("c", 1)]):
+    table, store = runner.KeyedTable("counts", ["key"], lookup=["key"]), Store(spark, str(tmp_path))
+    folders = []
+    for rows in ([("a", 9), ("b", 9)], [("a", 2)], [("c", 3)], [("c", 1)], [("b", 5)], [("b", 4)]):
         table.upsert(store, local_table(spark, rows, "key string, value int"))
         store.commit()
-    assert len(store.folders("counts")) == 2
-    assert_rows(table.read(store), [("a", 2), ("b", 9), ("c", 1)])
+        folders.append(store.folders("counts"))
+    assert [len(names) for names in folders] == [1, 1, 2, 1, 2, 2]
+    assert folders[-1][0] == folders[3][0]
+    assert_rows(table.read(store), [("a", 2), ("b", 4), ("c", 1)])
+
+
+def test_small_batch_after_a_large_one_reads_little_of_the_history(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    table, store = runner.KeyedTable("kept", ["id"], lookup=["id"]), Store(spark, str(tmp_path))
+    history = 500_000
+    table.upsert(store, spark.range(history, numPartitions=1).withColumn("value", F.lit("old")))
+    store.commit()
+    batch = table.upsert(store, spark.range(7, 9).withColumn("value", F.lit("new")))
+
+    touched = table.read(store, matching=batch)
+    assert_rows(touched.collect(), [(7, "new"), (8, "new")])
+    leaves = touched._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number).metrics() for number in range(leaves.size()))
+    assert 0 < sum(scan.apply("numOutputRows").value() for scan in scans) < history / 5
