@@ -7,6 +7,7 @@ import os
 import re
 import string
 from abc import ABC, abstractmethod
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -71,13 +72,30 @@ class WordBpe(Vocabulary):
     def __init__(self, path: Path, end_id: int) -> None:
         self._tokenizer = Tokenizer.from_file(str(path))
         self.name, self.size, self.end_id = path.name, self._tokenizer.get_vocab_size(), end_id
-        if not getattr(self._tokenizer.model, "end_of_word_suffix", None):
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if not suffix:
             raise ValueError(f"{path.name} is no vocabulary with word ends.")
+        tokens = map(self._tokenizer.id_to_token, range(self.size))
+        self._ends_word = np.array([token.endswith(suffix) for token in tokens])
 
     def segment(self, chunks: list[str]) -> pa.LargeListArray:
-        encoded = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoded.word_ids, dtype=np.int64), minlength=len(chunks))
-        return pa.LargeListArray.from_arrays(offsets_of(lengths), pa.array(encoded.ids, pa.int32()))
+        """Plain words go through the library as one text, which halves its overhead.
+
+        Each has a word end at least. If there are no more than that, the ends tell them apart.
+        """
+        is_plain = np.array([chunk.strip().isalpha() for chunk in chunks])
+        joined = " ".join(compress(chunks, is_plain))
+        ids = np.array(self._tokenizer.encode(joined, add_special_tokens=False).ids, np.int32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != is_plain.sum():
+            return self._one_by_one(chunks)
+        plain = pa.LargeListArray.from_arrays(np.append(0, ends), ids)
+        both = pa.concat_arrays([self._one_by_one(list(compress(chunks, ~is_plain))), plain])
+        return both.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _one_by_one(self, chunks: list[str]) -> pa.LargeListArray:
+        encoded = (self._tokenizer.encode(chunk, add_special_tokens=False) for chunk in chunks)
+        return pa.array([encoding.ids for encoding in encoded], ID_LISTS)
 
 
 class ByteBpe(Vocabulary):
