@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import inspect
 from functools import partial
 from random import Random
 
 import corpus_pipeline
-from carbonframe.llm import queries
+from carbonframe.llm.__main__ import available_queries, main
 from carbonframe.session import run_together
 from carbonframe.sources.tables import table_path
 from tests.comparison import rows_of
@@ -48,12 +47,7 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
 
 
 def test_empty_tables_give_empty_results(spark, empty_corpus):
-    jobs = {
-        name: function
-        for name, function in inspect.getmembers(queries, inspect.isfunction)
-        if function.__module__ == queries.__name__ and not name.startswith("_")
-    }
-    jobs["pipeline"] = corpus_pipeline.run
+    jobs = available_queries() | {"pipeline": corpus_pipeline.run}
 
     def rows(job) -> list[tuple]:
         return rows_of(job(spark, empty_corpus))
@@ -61,3 +55,8 @@ def test_empty_tables_give_empty_results(spark, empty_corpus):
     results = run_together(spark, [partial(rows, job) for job in jobs.values()])
     assert dict(zip(jobs, results)) == {name: [] for name in jobs}
     assert len(jobs) == 11
+
+
+def test_command_saves_a_result(spark, odd_corpus, tmp_path):
+    main(["secret_spans", odd_corpus, "--save", str(tmp_path / "spans")])
+    assert spark.read.parquet(str(tmp_path / "spans")).count() == len(corpora.odd_rows())
