@@ -6,28 +6,29 @@ occurs, is many times faster than running the tokenizer over the texts. The ids
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from carbonframe.llm.batches import bounded, offsets_of
 from carbonframe.llm.vocabularies import ID_LISTS, Vocabulary
 
 TABLE_SCHEMA = pa.schema({"chunk": pa.large_string(), "ids": ID_LISTS})
 
-# A task's table stops growing at this size. Further chunks are segmented whenever they come up.
-MAX_TABLE_BYTES = 96 * 2**20
+# A table stops growing at this size. Further chunks are segmented whenever they come up.
+MAX_TABLE_BYTES = 64 * 2**20
 _CHUNKS_AT_ONCE = 2**10
 
 
 class ChunkTable:
-    """The ids of the chunks that a task was given or has met."""
+    """The ids of known chunks, in a list of ``parts`` to which those of new chunks are added."""
 
-    def __init__(self, vocabulary: Vocabulary, known: pa.Table | None = None) -> None:
+    def __init__(self, vocabulary: Vocabulary, parts: list[pa.Table] | None = None) -> None:
         self._vocabulary = vocabulary
-        self._known = TABLE_SCHEMA.empty_table() if known is None else known
+        self._parts = [] if parts is None else parts
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each closed by the end id, and the bounds between them."""
@@ -38,18 +39,37 @@ class ChunkTable:
         ids = np.insert(placed.values.to_numpy(), bounds[1:], self._vocabulary.end_id)
         return ids, bounds + np.arange(len(bounds))
 
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """How many ids :meth:`encode` would give each text."""
+        chunks, first_chunks = split_chunks(texts, self._vocabulary)
+        coded = chunks.dictionary_encode()
+        lengths = self._ids_of(coded.dictionary).value_lengths().take(coded.indices)
+        return np.diff(offsets_of(lengths.to_numpy())[first_chunks]) + 1
+
     def _ids_of(self, distinct: pa.Array) -> pa.LargeListArray:
-        matches = pc.index_in(self._known["chunk"], value_set=distinct)
+        known = pa.concat_tables([TABLE_SCHEMA.empty_table(), *self._parts])
+        matches = pc.index_in(known["chunk"], value_set=distinct)
         found = matches.drop_null().to_numpy()
         missing = np.delete(np.arange(len(distinct)), found)
         added = segment_chunks(distinct.take(missing), self._vocabulary)
-        parts = self._known["ids"].filter(matches.is_valid()).chunks + added["ids"].chunks
-        if self._known.nbytes + added.nbytes <= MAX_TABLE_BYTES:
-            self._known = pa.concat_tables([self._known, added])
+        if len(added) and known.nbytes + added.nbytes <= MAX_TABLE_BYTES:
+            self._parts.append(added)
+        parts = known["ids"].filter(matches.is_valid()).chunks + added["ids"].chunks
         order = np.argsort(np.concatenate([found, missing]))
         return pa.chunked_array(parts, ID_LISTS).combine_chunks().take(order)
 
 
+def worker_tables(
+    spark: SparkSession, vocabulary: Vocabulary, *known: pa.Table
+) -> Callable[[], ChunkTable]:
+    """A function that gives a task the table of its worker, which starts out as ``known``.
+
+    A worker unpacks a broadcast only once, so what one task adds serves its later tasks too.
+    """
+    parts = spark.sparkContext.broadcast(list(known))
+    return lambda: ChunkTable(vocabulary, parts.value)
+
+
 def split_chunks(texts: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, np.ndarray]:
     """The chunks of all texts in a row, and the bounds between the texts. None may be null."""
     prepared = vocabulary.prepare(texts).cast(pa.large_string())
@@ -73,16 +93,15 @@ def segment_chunks(chunks: pa.Array, vocabulary: Vocabulary) -> pa.Table:
 
 
 def cut_ids(
-    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, size: int, dtype: str
+    batches: Iterable[pa.RecordBatch], table: Callable[[], ChunkTable], size: int, dtype: str
 ) -> Iterator[pa.RecordBatch]:
     """Encode each ``text``, number its ids from ``origin`` and cut at the multiples of ``size``.
 
     Yields each piece's ``doc_id``, the number of its first id as ``start``, and its ``ids`` as
     bytes of the given NumPy type.
     """
-    table = ChunkTable(vocabulary)
     for batch in bounded(batches):
-        ids, bounds = table.encode(batch["text"])
+        ids, bounds = table().encode(batch["text"])
         origins = batch["origin"].to_numpy()
         counts = (origins % size + np.diff(bounds) - 1) // size + 1
         rows = np.repeat(np.arange(len(batch)), counts)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonframe.llm.batches import offsets_of
-from carbonframe.llm.chunks import cut_ids
+from carbonframe.llm.chunks import cut_ids, worker_tables
 from carbonframe.llm.columns import whole_text
 from carbonframe.llm.vocabularies import Vocabulary
 from carbonframe.operators.ordering import with_position
@@ -49,7 +49,8 @@ def pack_documents(
         whole_text().alias("text"),
         F.lit(0).cast("bigint").alias("origin"),
     )
-    cut = partial(cut_ids, vocabulary=vocabulary, size=capacity, dtype="<u4")
+    table = worker_tables(documents.sparkSession, vocabulary)
+    cut = partial(cut_ids, table=table, size=capacity, dtype="<u4")
     pieces = texts.mapInArrow(cut, "doc_id bigint, start bigint, ids binary").select(
         "doc_id",
         (F.col("start") / capacity).cast("int").alias("piece"),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonframe.llm.batches import bounded
-from carbonframe.llm.chunks import TABLE_SCHEMA, ChunkTable, segment_chunks, split_chunks
+from carbonframe.llm.chunks import TABLE_SCHEMA, segment_chunks, split_chunks, worker_tables
 from carbonframe.llm.columns import whole_text
 from carbonframe.llm.vocabularies import SentencePieces
 from carbonframe.workspace import materialize
@@ -35,7 +35,7 @@ def encode(
     """Each row's ``doc_id`` and ``ids``, exactly as the model gives them, and then the end id.
 
     The words that most batches have, ``max_shared_words`` at most, are segmented once for all
-    tasks. A task adds the remaining ones to its copy of the table as it meets them, so the bound
+    tasks. A worker adds the remaining ones to its copy of the table as it meets them, so the bound
     has no effect on the result. ``round_trip`` adds the text that the ids decode to as ``decoded``.
 
     Texts are encoded whole; a null or empty one is just the end id. Every row gets its own result,
@@ -43,12 +43,11 @@ def encode(
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     words = word_table(texts, model, max_shared_words).toArrow().cast(TABLE_SCHEMA).combine_chunks()
-    shared = documents.sparkSession.sparkContext.broadcast(words)
+    table = worker_tables(documents.sparkSession, model, words)
 
     def join_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = ChunkTable(model, shared.value)
         for batch in bounded(batches):
-            flat, bounds = table.encode(batch["text"])
+            flat, bounds = table().encode(batch["text"])
             ids = pa.ListArray.from_arrays(bounds.astype(np.int32), flat)
             encoded = batch.select(["doc_id"]).append_column("ids", ids)
             yield encoded.append_column("decoded", _texts_of(ids, model)) if round_trip else encoded

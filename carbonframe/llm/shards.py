@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
 from itertools import accumulate, groupby
 from operator import itemgetter
@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import LongType
 
 from carbonframe.llm.batches import bounded
-from carbonframe.llm.chunks import ChunkTable, cut_ids
+from carbonframe.llm.chunks import ChunkTable, cut_ids, worker_tables
 from carbonframe.llm.columns import attach, document_key, whole_text
 from carbonframe.llm.feistel import permute
 from carbonframe.llm.vocabularies import Vocabulary
@@ -102,7 +102,8 @@ def write_shards(
     if files.list_names(spark, output_dir):
         raise FileExistsError(f"{output_dir} is not empty.")
     documents = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    origins, n_tokens = _stream_origins(_count_tokens(documents, vocabulary))
+    table = worker_tables(spark, vocabulary)
+    origins, n_tokens = _stream_origins(_count_tokens(documents, table))
     layout = Layout(
         vocabulary=vocabulary.name,
         dtype="<u2" if vocabulary.size <= 2**16 else "<u4",
@@ -115,7 +116,7 @@ def write_shards(
     uri = files.to_uri(spark, output_dir)
 
     def assign_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pieces in cut_ids(batches, vocabulary, sequence_length, layout.dtype):
+        for pieces in cut_ids(batches, table, sequence_length, layout.dtype):
             sequences = pieces["start"].to_numpy() // sequence_length
             yield pieces.append_column("slot", permute(sequences, layout.n_sequences, key))
 
@@ -156,12 +157,10 @@ def read_sequences(uri: str, first_slot: int = 0) -> Iterator[np.ndarray]:
         slot = shard_end
 
 
-def _count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _count_tokens(documents: DataFrame, table: Callable[[], ChunkTable]) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = ChunkTable(vocabulary)
         for batch in bounded(batches):
-            _, bounds = table.encode(batch["text"])
-            yield batch.select(["doc"]).append_column("n_tokens", np.diff(bounds))
+            yield batch.select(["doc"]).append_column("n_tokens", table().count(batch["text"]))
 
     keyed = documents.select(document_key().alias("doc"), "text")
     return materialize(keyed.mapInArrow(count, keyed.schema[:1].add("n_tokens", LongType())))

@@ -7,6 +7,7 @@ import os
 import re
 import string
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from itertools import compress
 from pathlib import Path
 
@@ -16,8 +17,6 @@ import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from carbonframe.llm.batches import offsets_of
-
 ID_LISTS = pa.large_list(pa.int32())
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -90,10 +89,10 @@ class WordBpe(Vocabulary):
         if len(ends) != is_plain.sum():
             return self._one_by_one(chunks)
         plain = pa.LargeListArray.from_arrays(np.append(0, ends), ids)
-        both = pa.concat_arrays([self._one_by_one(list(compress(chunks, ~is_plain))), plain])
+        both = pa.concat_arrays([self._one_by_one(compress(chunks, ~is_plain)), plain])
         return both.take(np.argsort(np.argsort(is_plain, kind="stable")))
 
-    def _one_by_one(self, chunks: list[str]) -> pa.LargeListArray:
+    def _one_by_one(self, chunks: Iterable[str]) -> pa.LargeListArray:
         encoded = (self._tokenizer.encode(chunk, add_special_tokens=False) for chunk in chunks)
         return pa.array([encoding.ids for encoding in encoded], ID_LISTS)
 
@@ -115,7 +114,10 @@ class ByteBpe(Vocabulary):
         self.name, self.size, self.end_id = path.name, len(ranks) + 1, len(ranks)
 
     def segment(self, chunks: list[str]) -> pa.LargeListArray:
-        return pa.array([self._encoding.encode_ordinary(chunk) for chunk in chunks], ID_LISTS)
+        return pa.array(list(map(self.encode, chunks)), ID_LISTS)
+
+    def encode(self, text: str) -> list[int]:
+        return self._encoding.encode_ordinary(text)
 
     def decode(self, ids: list[int]) -> str:
         return self._encoding.decode([one for one in ids if one != self.end_id])

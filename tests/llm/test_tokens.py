@@ -24,7 +24,7 @@ BYTES = vocabularies.byte_bpe()
 LIBRARIES = {
     "pieces": (vocabularies.piece_bpe(), PIECES.encode),
     "words": (vocabularies.word_bpe(), lambda t: WORDS.encode(t, add_special_tokens=False).ids),
-    "bytes": (BYTES, lambda text: BYTES.segment([text])[0].as_py()),
+    "bytes": (BYTES, BYTES.encode),
 }
 
 FRAGMENTS = [*"aZé1.,'!<|> \n\r\t\x1c\x85\xa0\u2003\u0301▁😀", "  ", "'s", "the", "<|endoftext|>"]
@@ -41,6 +41,7 @@ def test_chunk_table_gives_the_ids_of_the_whole_text(name, arrivals):
         ids, bounds = table.encode(pa.array(["skipped", *texts])[1:])
         found = [part.tolist() for part in np.split(ids, bounds[1:-1])]
         assert found == [[*encode(text), vocabulary.end_id] for text in texts]
+        assert table.count(pa.array(texts)).tolist() == [len(part) for part in found]
 
 
 def test_full_table_changes_no_id(monkeypatch):
