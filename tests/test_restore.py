@@ -13,7 +13,7 @@ from carbonframe.plans.loading import loader, restore, snapshot
 from carbonframe.plans.loading.keys import read_keys
 from carbonframe.plans.loading.queries import restore_store_from_packages
 from carbonframe.plans.provenance.queries import export_source_packages
-from carbonframe.schemas import ACTOR
+from carbonframe.schemas import ACTOR, ALL_TABLES, SERIES_AMOUNTS, Field, Table
 from carbonframe.sources.store import Store
 from carbonframe.sources.tables import read_table
 from tests.comparison import assert_rows
@@ -97,6 +97,38 @@ def test_restore_keeps_every_sound_row_and_explains_the_others(spark, restored):
     )
 
 
+def loadable_ids(data_dir: str) -> set[tuple[str, str]]:
+    """What can be inserted, by trying all remaining rows again and again."""
+    rows = {name: read_rows(data_dir, name) for name in SOUND}
+    rows["gas"] = [dict(row, id=row["gas_id"], name=row["gas_id"]) for row in rows["gwp"]]
+    for name, column in SERIES_AMOUNTS.items():
+        own = (row for row in rows["annual_series"] if row["series"] == name)
+        rows[name] = [row | {column: row["amount"]} for row in own]
+    loaded, before = set(), None
+
+    def fits(table: Table, row: dict, field: Field) -> bool:
+        value = row[field.name]
+        if value in (None, "", "null"):
+            return not field.required
+        if field.references:
+            key = field.references, value
+            return key in loaded or key == (table.name, row["id"])
+        return value.is_integer() if field.type == "bigint" else value in (field.listed or [value])
+
+    while before != len(loaded):
+        before = len(loaded)
+        for table in ALL_TABLES:
+            for row in rows[table.name]:
+                if all(fits(table, row, field) for field in table.fields):
+                    loaded.add((table.name, row["id"]))
+    return loaded
+
+
+def test_restore_holds_back_only_what_no_order_could_load(spark, odd_dir):
+    found = restore_store_from_packages(spark, odd_dir).select("table_name", "id")
+    assert_rows(found, loadable_ids(odd_dir))
+
+
 def test_appending_and_upserting_read_the_restored_files(spark, restored, tmp_path):
     folder, _ = restored
     packages_dir, data_dir = str(folder / "packages"), str(folder / "tables")
