@@ -37,11 +37,12 @@ FURNITURE_ROLES = frozenset(
     """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
     search""".split()
 )
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies footer gdpr masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies reply share sharing sidebar social sponsor
-    sponsored subscribe widget""".split()
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    """aside banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright crumbs
+    footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup
+    promo recommended related replies reply share sharing sidebar signup social sponsor sponsored
+    subscribe toolbar topbar widget""".split()
 )
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
@@ -70,8 +71,7 @@ def parse_page(html: str, use_markup: bool = True) -> dict:
     marked article, are left out already.
     """
     page = _PageReader()
-    page.feed(html)
-    page.close()
+    page.read(html)
     everything = [True] * len(page.blocks), [False] * len(page.blocks)
     is_kept, is_in_article = _marked_content(page) if use_markup else everything
     blocks = [block for block, kept in zip(page.blocks, is_kept) if kept]
@@ -105,6 +105,14 @@ class _PageReader(HTMLParser):
         self._text: list[str] = []
         self._unlinked = 0
 
+    def read(self, html: str) -> None:
+        # Eight digits are beyond Unicode already, and Python refuses to convert thousands.
+        self.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html))
+        # A tag or comment that the page never ends is markup to its last byte.
+        if not re.match(r"<[A-Za-z/!?]", self.rawdata):
+            self.close()
+        self._close_through("")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in BLOCK_TAGS
         if (is_block or tag in ("br", "hr")) and not self._open[-1].is_unread:
@@ -115,13 +123,16 @@ class _PageReader(HTMLParser):
             self._close_through(self._container.tag)
         attributes = {name: value or "" for name, value in attrs}
         place = re.sub(r"\d+", "", attributes.get("class", ""))
+        words = _name_words(attributes)
         is_in_article = bool(self._open_tags["article"] or self._open_tags["main"])
+        is_inline_advert = not is_block and not words.isdisjoint(ADVERT_WORDS)
+        is_unread = tag in UNREAD_TAGS or is_inline_advert or _is_hidden(attributes)
         element = Element(
             tag=tag,
             outer=self._container,
             slot=_hash(str(self._container.slot), tag, place) if is_block else 0,
-            role=_role(tag, attributes, is_in_article) if is_block else "",
-            is_unread=self._open[-1].is_unread or tag in UNREAD_TAGS or _is_hidden(attributes),
+            role=_role(tag, attributes, words, is_in_article) if is_block else "",
+            is_unread=is_unread or self._open[-1].is_unread,
             first=len(self.blocks),
         )
         self._open.append(element)
@@ -148,10 +159,6 @@ class _PageReader(HTMLParser):
         """Browsers read ``<![...`` as a comment, whereas the base class may raise."""
         return self.parse_bogus_comment(i, report)
 
-    def close(self) -> None:
-        super().close()
-        self._close_through("")
-
     def _is_ended_by(self, tag: str) -> bool:
         if self._open[-1].is_unread and not self._container.is_unread:
             return False
@@ -190,16 +197,21 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
 
 
-def _role(tag: str, attributes: dict[str, str], is_in_article: bool) -> str:
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+    # A name such as "has-sidebar" or "tag-cookies" does not say what the element is.
+    names = re.sub(r"(?<!\S)(has|with|without|no|tag|category)[-_]\S*", "", names)
+    # Nor do the letters that follow a digit, as in the generated name "css-7ad3".
+    names = re.sub(r"\d[A-Za-z\d]*", "", names)
+    return {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)}
+
+
+def _role(tag: str, attributes: dict[str, str], words: set[str], is_in_article: bool) -> str:
     role = attributes.get("role", "").lower()
     if tag in FURNITURE_TAGS or role in FURNITURE_ROLES:
         return "furniture"
     if "main" in (tag, role):
         return "main"
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-    # A name such as "has-sidebar" or "tag-cookies" does not say what the element is.
-    names = re.sub(r"(?<!\S)(has|with|without|no|tag|category)[-_]\S*", "", names)
-    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)}
     heads_site = "header" in {tag, *words} and not (is_in_article or words & ARTICLE_WORDS)
     if tag == "form" or heads_site or words & FURNITURE_WORDS:
         return "likely furniture"
@@ -245,6 +257,13 @@ def _marked_content(page: _PageReader) -> tuple[list[bool], list[bool]]:
         return [one or other for one, other in zip(is_title, is_in_article)], is_in_article
     if mains := holding(with_role("main"), is_kept):
         is_kept = both(is_kept, inside(mains))
+    # The innermost element with the title and most of the text is the unmarked article. Others in
+    # the same place of the layout are its further sections.
+    is_body = both(is_kept, (not title for title in is_title))
+    body = [chars * counts for chars, counts in zip(page.unlinked_chars, is_body)]
+    if around := holding(holding(page.elements, is_title), body, sum(body) / 2):
+        sections = (one for one in page.elements if one.slot == around[0].slot)
+        is_kept = both(is_kept, inside(sections))
     # Without a marked article, a block of nothing but links is part of a menu.
     is_prose = inside(one for one in page.elements if one.tag in ("p", "h1"))
     is_text = (prose or chars > 0 for prose, chars in zip(is_prose, page.unlinked_chars))

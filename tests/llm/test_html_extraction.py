@@ -35,6 +35,16 @@ PAGES = {
         "a",
         "b",
     ],
+    "<div class=css-7ad3>a<span class=ad>A</span> <span class=comment># b</span>": ["a # b"],
+    "<div class=k><h1>T</h1><p>long story</div><div class=k>more</div><div class=r>Wow!</div>": [
+        "T",
+        "long story",
+        "more",
+    ],
+    "<div class=k><h1>T</h1><p>by me</div><div class=r>long story": ["T", "by me", "long story"],
+    '<p>a < b</p><div class="cut off': ["a < b"],
+    "<p>a" + "<!-- never closed" * 50_000: ["a"],
+    f"&#{'0' * 5000}65; &#{'9' * 5000}; &am": ["A \N{REPLACEMENT CHARACTER} &am"],
     "<div>" * 20_000 + "deep": ["deep"],
 }
 
