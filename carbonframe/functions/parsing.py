@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 _INTEGER = r"[+-]?[0-9]+"
 _DOUBLE = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]+)?|[+-]?Infinity|NaN"
-_TIMESTAMP = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?"
+_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_TIMESTAMP = rf"{_DATE}(?: {_TIME})?"
+_PRECISE_TIMESTAMP = rf"{_DATE}(?: {_TIME}(?:\.[0-9]{{1,6}})?)?"
 _PATTERNS = {
     "int": _INTEGER,
     "bigint": _INTEGER,
@@ -22,8 +25,6 @@ _PATTERNS = {
     "timestamp_ntz": _TIMESTAMP,
 }
 
-_PRECISE_TIMESTAMP = _TIMESTAMP.removesuffix(")?") + r"(?:\.[0-9]{1,6})?)?"
-
 # What may stand between a field's quotes. All these are possessive, so long fields never backtrack.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 # A quoted or a plain field with the comma after it.
