@@ -22,6 +22,7 @@ BUCKET_BITS = 24
 NGRAM_SIZES = range(3, 7)
 
 _SLICE_BYTES = 2 * 2**20
+_WORDS_AT_ONCE = 2**14
 # 2^64 divided by the golden ratio, the usual multiplier for hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -42,7 +43,7 @@ class Bags:
     """The words of some texts: text ``texts[i]`` has the word ``spellings[words[i]]``."""
 
     n_texts: int
-    spellings: list[str]
+    spellings: pa.Array
     texts: np.ndarray
     words: np.ndarray
 
@@ -55,23 +56,14 @@ class Bags:
         coded = plain.dictionary_encode()
         words = coded.indices.take(written.indices).to_numpy()
         owners = np.repeat(np.arange(len(texts), dtype=np.int32), split.value_lengths().to_numpy())
-        return cls(len(texts), coded.dictionary.to_pylist(), owners, words)
+        return cls(len(texts), coded.dictionary, owners, words)
 
     def subwords(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Words and the buckets of their subwords: first whole words, then n-grams by size."""
-        lengths = np.array([len(word) for word in self.spellings], dtype=np.int64)
-        spelt = np.flatnonzero(lengths).astype(np.int32)
-        whole = np.array([zlib.crc32(word.encode()) for word in self.spellings], dtype=np.uint64)
-        yield spelt, _bucket(whole[spelt])
-        marked = "".join(f"<{word}>" for word in self.spellings)
-        characters = np.frombuffer(marked.encode("utf-32-le"), "<u4")
-        owners = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths + 2)
-        hashes = characters.astype(np.uint64)
-        for size in range(2, NGRAM_SIZES.stop):
-            hashes = hashes[:-1] * _MULTIPLIER + characters[size - 1 :]
-            if size in NGRAM_SIZES:
-                within_word = owners[: len(hashes)] == owners[size - 1 :]
-                yield owners[size - 1 :][within_word], _bucket(hashes[within_word])
+        """The numbers of words and the buckets of their subwords, in portions."""
+        for first in range(0, len(self.spellings), _WORDS_AT_ONCE):
+            spellings = self.spellings.slice(first, _WORDS_AT_ONCE).to_pylist()
+            owners, buckets = map(np.concatenate, zip(*_subwords_by_size(spellings)))
+            yield first + owners, buckets
 
     def sum_per_text(self, per_word: np.ndarray) -> np.ndarray:
         return np.bincount(self.texts, per_word[self.words], self.n_texts)
@@ -99,6 +91,7 @@ class SubwordClassifier:
                 totals += np.bincount(words, leanings[buckets], len(totals))
                 sizes += np.bincount(words, minlength=len(sizes))
             margins[rows] += bags.sum_per_text(totals) / np.maximum(bags.sum_per_text(sizes), 1)
+        pa.default_memory_pool().release_unused()
         return _probability(margins)
 
 
@@ -116,7 +109,9 @@ def fit(
     if len(np.unique(labels)) < 2:
         return SubwordClassifier(np.zeros(0, int), np.zeros((0, len(output))), output, bias)
 
-    averages = _Averages(Bags.of(texts), labels, training.max_subwords)
+    bags = Bags.of(texts)
+    pa.default_memory_pool().release_unused()
+    averages = _Averages(bags, labels, training.max_subwords)
     # Scaling a vector by its relevance keeps rare subwords from memorizing single texts.
     scale = averages.relevance[:, None]
     vectors = np.zeros((len(scale), training.dimensions))
@@ -148,29 +143,32 @@ class _Averages:
         pairs = bags.texts.astype(np.int64) << 32 | bags.words
         pairs, counts = np.unique(pairs, return_counts=True)
         texts, words = pairs >> 32, pairs.astype(np.int32)
-        owners, buckets = map(np.concatenate, zip(*bags.subwords()))
-        coded = pa.array(buckets).dictionary_encode()
-        subwords = coded.indices.to_numpy()
+        seen = np.zeros(2**BUCKET_BITS, dtype=bool)
+        for _, buckets in bags.subwords():
+            seen[buckets] = True
+        used = np.flatnonzero(seen)
+        by_word = np.bincount(words, labels[texts]), np.bincount(words)
+        positive, total = uses = np.zeros((2, len(used)))
+        for owners, buckets in bags.subwords():
+            subwords = used.searchsorted(buckets)
+            uses += [np.bincount(subwords, amounts[owners], len(used)) for amounts in by_word]
 
-        def uses(per_text: np.ndarray) -> np.ndarray:
-            return np.bincount(subwords, np.bincount(words, per_text[texts])[owners])
-
-        positive, total = uses(labels), uses(np.ones(len(labels)))
         overall = (positive.sum() + 1) / (total.sum() + 2)
         own = (positive + self._SMOOTHING * overall) / (total + self._SMOOTHING)
         divergence = own * np.log(own / overall) + (1 - own) * np.log((1 - own) / (1 - overall))
-        chosen = np.argsort(-divergence, kind="stable")[:max_subwords]
-        self.buckets = coded.dictionary.to_numpy()[chosen]
+        chosen = np.sort(np.argsort(-divergence, kind="stable")[:max_subwords])
+        self.buckets = used[chosen]
         self.relevance = divergence[chosen] / divergence.max(initial=1e-12)
 
-        rows = np.full(len(divergence), -1, dtype=np.int32)
-        rows[chosen] = np.arange(len(chosen))
-        is_chosen = rows[subwords] >= 0
-        self._owners, self._rows = owners[is_chosen], rows[subwords[is_chosen]]
-        sizes = bags.sum_per_text(np.bincount(owners, minlength=self._n_words))
+        sizes, links = np.zeros(self._n_words), []
+        for owners, buckets in bags.subwords():
+            sizes += np.bincount(owners, minlength=self._n_words)
+            is_chosen = np.isin(buckets, self.buckets, kind="table")
+            links.append((owners[is_chosen], self.buckets.searchsorted(buckets[is_chosen])))
+        self._owners, self._rows = map(np.concatenate, zip(*links))
         matters = np.isin(words, self._owners)
         self._texts, self._words = texts[matters], words[matters]
-        self._shares = counts[matters] / sizes[self._texts]
+        self._shares = counts[matters] / bags.sum_per_text(sizes)[self._texts]
 
     def forward(self, per_subword: np.ndarray) -> np.ndarray:
         per_word = np.bincount(self._owners, per_subword[self._rows], self._n_words)
@@ -203,6 +201,23 @@ def _probability(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
+def _subwords_by_size(spellings: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """First the whole words, then their n-grams, with marks for the start and the end."""
+    lengths = np.array([len(word) for word in spellings], dtype=np.int64)
+    spelt = np.flatnonzero(lengths).astype(np.int32)
+    whole = np.array([zlib.crc32(word.encode()) for word in spellings], dtype=np.uint64)
+    yield spelt, _bucket(whole[spelt])
+    marked = "".join(f"<{word}>" for word in spellings)
+    characters = np.frombuffer(marked.encode("utf-32-le"), "<u4")
+    owners = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths + 2)
+    hashes = characters.astype(np.uint64)
+    for size in range(2, NGRAM_SIZES.stop):
+        hashes = hashes[:-1] * _MULTIPLIER + characters[size - 1 :]
+        if size in NGRAM_SIZES:
+            within_word = owners[: len(hashes)] == owners[size - 1 :]
+            yield owners[size - 1 :][within_word], _bucket(hashes[within_word])
+
+
 def _bucket(hashes: np.ndarray) -> np.ndarray:
     mixed = (hashes ^ hashes >> np.uint64(32)) * _MULTIPLIER
     return (mixed >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)

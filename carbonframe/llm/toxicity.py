@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from carbonframe.llm.columns import whole_text
 from carbonframe.llm.subword_model import SubwordClassifier, Training, fit
@@ -18,6 +19,17 @@ from carbonframe.workspace import materialize, materialize_measured
 THRESHOLD = 0.5
 FOLDS = 5
 
+_CLASSES = ("clean", "toxic")
+_VECTOR = pa.list_(pa.float64())
+_MODEL = pa.schema(
+    {
+        "buckets": pa.list_(pa.int32()),
+        "embeddings": pa.list_(_VECTOR),
+        "weights": pa.list_(_VECTOR),
+        "bias": _VECTOR,
+    }
+)
+
 
 def is_held_out() -> Column:
     """A fixed fifth of the ids, whose labels are kept for testing. A null id is not among them."""
@@ -34,22 +46,63 @@ def train(
     """Fit the model on a repeatable sample of the documents that ``labels`` calls ``toxic`` 1 or 0.
 
     The sample has at most ``max_class_documents`` whole texts of each class, with at most
-    ``max_class_bytes`` together, and is weighted back to the true shares of the classes. Only
-    texts are inputs. Null labels and labels without a document are ignored; a repeated id counts
-    once, with its greatest label and text.
+    ``max_class_bytes`` together, and is weighted back to the true shares of the classes. One task
+    learns from it, so that only the model reaches the application. Only texts are inputs. Null
+    labels and labels without a document are ignored; a repeated id counts once, with its greatest
+    label and text.
     """
-    labelled, sizes = materialize_measured(
+
+    def learn(sample: pa.Table) -> pa.Table:
+        texts, *numbers = sample.sort_by("lot").select(["text", "label", "weight"]).columns
+        model = fit(texts.combine_chunks(), *(column.to_numpy() for column in numbers), training)
+        parameters = {name: [values.tolist()] for name, values in vars(model).items()}
+        return pa.table(parameters, schema=_MODEL)
+
+    sample = training_sample(documents, labels, max_class_documents, max_class_bytes)
+    learnt = sample.groupBy().applyInArrow(learn, from_arrow_schema(_MODEL)).first()
+    if learnt is None:
+        return fit(pa.array([], pa.string()), np.zeros(0), np.zeros(0), training)
+    return SubwordClassifier(
+        buckets=np.array(learnt.buckets, dtype=np.int32),
+        embeddings=np.array(learnt.embeddings).reshape(-1, training.dimensions),
+        weights=np.array(learnt.weights),
+        bias=np.array(learnt.bias),
+    )
+
+
+def training_sample(
+    documents: DataFrame, labels: DataFrame, max_class_documents: int, max_class_bytes: int
+) -> DataFrame:
+    """The ``text``, ``label`` and ``weight`` of each class's first documents by a hash, ``lot``."""
+    labelled, class_sizes = materialize_measured(
         labels.where(F.col("toxic").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("toxic").cast("int").alias("label"))
         .join(documents.select("doc_id"), "doc_id", "semi"),
-        clean=F.count_if(F.col("label") == 0),
-        toxic=F.count_if(F.col("label") == 1),
+        **{name: F.count_if(F.col("label") == label) for label, name in enumerate(_CLASSES)},
     )
-    sample = _sample(documents, labelled, max_class_documents, max_class_bytes)
-    classes = sample["label"].to_numpy()
-    weights = np.array([sizes["clean"], sizes["toxic"]])[classes] / np.bincount(classes)[classes]
-    return fit(sample["text"].combine_chunks(), classes, weights, training)
+    lot = F.xxhash64("doc_id").alias("lot")
+    classes = (labelled.where(F.col("label") == label) for label in (0, 1))
+    drawn = stack(members.orderBy(lot).limit(max_class_documents) for members in classes)
+    texts = materialize(
+        documents.select("doc_id", whole_text().alias("text"))
+        .join(F.broadcast(materialize(drawn)), "doc_id")
+        .groupBy(lot, "label")
+        .agg(F.max("text").alias("text"))
+    )
+    sizes = texts.select("lot", "label", F.octet_length("text")).collect()
+    admitted, used = ([], []), Counter()
+    for number, label, size in sorted(sizes):
+        if used[label] + size <= max_class_bytes:
+            used[label] += size
+            admitted[label].append(number)
+    weights = [
+        (number, class_sizes[name] / len(lots))
+        for name, lots in zip(_CLASSES, admitted)
+        for number in lots
+    ]
+    weighted = local_table(documents.sparkSession, weights, "lot bigint, weight double")
+    return texts.join(F.broadcast(weighted), "lot")
 
 
 def score_documents(documents: DataFrame, model: SubwordClassifier) -> DataFrame:
@@ -74,26 +127,3 @@ def _score(model: SubwordClassifier) -> Column:
         return pa.array(model.score(texts))
 
     return F.arrow_udf(score, "double")(whole_text())
-
-
-def _sample(
-    documents: DataFrame, labelled: DataFrame, max_documents: int, max_bytes: int
-) -> pa.Table:
-    """The ``label`` and ``text`` of the first documents of each class, in the order of a hash."""
-    lot = F.xxhash64("doc_id").alias("lot")
-    classes = (labelled.where(F.col("label") == label) for label in (0, 1))
-    drawn = stack(members.orderBy(lot).limit(max_documents) for members in classes)
-    texts = materialize(
-        documents.select("doc_id", whole_text().alias("text"))
-        .join(F.broadcast(materialize(drawn)), "doc_id")
-        .groupBy(lot, "label")
-        .agg(F.max("text").alias("text"))
-    )
-    sizes = texts.select("lot", "label", F.octet_length("text")).collect()
-    admitted, used = [], Counter()
-    for number, label, size in sorted(sizes):
-        if used[label] + size <= max_bytes:
-            used[label] += size
-            admitted.append((number,))
-    lots = F.broadcast(local_table(documents.sparkSession, admitted, "lot bigint"))
-    return texts.join(lots, "lot", "semi").toArrow().sort_by("lot")

@@ -66,16 +66,16 @@ def test_every_odd_row_gets_a_score(spark, odd_corpus):
     assert all(0 <= score <= 1 and predicted == (score >= 0.5) for *_, score, predicted in rows)
 
 
-def test_training_sample_keeps_its_bounds_and_the_class_shares(spark, monkeypatch):
+def test_training_sample_keeps_its_bounds_and_the_class_shares(spark):
     texts, marks = zip(*examples(Random(6), 100, ["grumpledorf"]))
-    monkeypatch.setattr(toxicity, "fit", lambda *arguments: arguments)
-    sample, classes, weights, _ = toxicity.train(
+    sample = toxicity.training_sample(
         corpora.documents(spark, enumerate(texts)),
         corpora.labels(spark, [(doc_id, 1, mark) for doc_id, mark in enumerate(marks)]),
         max_class_documents=10,
         max_class_bytes=1500,
     )
-    sizes = np.array([len(text.encode()) for text in sample.to_pylist()])
-    assert set(sample.to_pylist()) <= set(texts)
-    assert all(1000 < size <= 1500 for size in np.bincount(classes, sizes))
+    drawn, classes, weights = zip(*rows_of(sample.select("text", "label", "weight")))
+    sizes = np.bincount(classes, [len(text.encode()) for text in drawn])
+    assert set(drawn) <= set(texts)
+    assert all(1000 < size <= 1500 for size in sizes)
     assert np.allclose(np.bincount(classes, weights), [80, 20])
