@@ -13,6 +13,7 @@ from pyspark.sql.types import LongType
 
 from carbonframe.llm.columns import attach, bind, document_key, fold_case, whole_text, words_of
 from carbonframe.llm.hamming_trie import BITS, spanning_links
+from carbonframe.llm.tables import materialize_in_small_batches
 from carbonframe.operators.components import connected_components
 from carbonframe.operators.joins import skew_join
 from carbonframe.workspace import materialize
@@ -34,7 +35,7 @@ def near_duplicate_groups(
     any other. A null id is the greatest, and repeated rows share their result. Other columns are
     ignored. ``max_task_leaves`` bounds a task's memory and has no effect on the result.
     """
-    signed = materialize(fingerprints(documents, shingle_words))
+    signed = materialize_in_small_batches(fingerprints(documents, shingle_words))
     ranked = F.struct(F.col("doc.doc_id").isNull().alias("is_nameless"), "doc")
     distinct = materialize(signed.groupBy("fingerprint").agg(F.min(ranked).alias("least")))
     points = distinct.select(F.col("fingerprint").alias("id"), "fingerprint")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carbonframe.llm.batches import SLICE_BYTES
+from carbonframe.session import with_settings
 from carbonframe.sources.tables import table_path
-from carbonframe.workspace import spread_if_small
+from carbonframe.workspace import materialize, spread_if_small
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,3 +23,10 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """``page_id``, ``url`` and ``html`` of crawled pages."""
     return spread_if_small(spark.read.parquet(table_path(data_dir, "pages")), "page_id")
+
+
+def materialize_in_small_batches(df: DataFrame) -> DataFrame:
+    """A scratch table for whose Python steps Spark buffers no more than they work on at once."""
+    small = {"spark.sql.execution.arrow.maxBytesPerBatch": SLICE_BYTES}
+    with with_settings(df.sparkSession, small):
+        return materialize(df)
