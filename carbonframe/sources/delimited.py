@@ -102,7 +102,8 @@ def _line_id() -> Column:
 def _bind_by_position(records: DataFrame, names: Sequence[str], *kept: Column) -> DataFrame:
     fields = F.col("fields")
     complaint = F.format_string(f"A record has over {len(names)} fields: %.200s", "line_text")
-    values = (unquoted_sql(f"nullif(get(fields, {number}), '')") for number in range(len(names)))
+    written = (f"get(fields, {number})" for number in range(len(names)))
+    values = (f"if({field} = '', null, {unquoted_sql(field)})" for field in written)
     checked = F.when(F.size(fields) > len(names), F.raise_error(complaint)).otherwise(fields)
     return (
         records.where(F.col("line_text") != "")
