@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 4 * 2**20
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
@@ -24,6 +24,8 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator
     for batch in batches:
         for rows in text_slices(batch[column]):
             yield batch[rows]
+            # Arrow would keep what it has freed, where NumPy and the tokenizers cannot reuse it.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
