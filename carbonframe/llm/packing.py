@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from carbonframe.llm.batches import offsets_of
 from carbonframe.llm.chunks import cut_ids, worker_tables
 from carbonframe.llm.columns import whole_text
+from carbonframe.llm.tables import materialize_in_small_batches
 from carbonframe.llm.vocabularies import Vocabulary
 from carbonframe.operators.ordering import with_position
 from carbonframe.sources.tables import local_table
-from carbonframe.workspace import materialize
 
 _RUNS = (
     "length bigint, first_position bigint, pieces bigint, "
@@ -59,7 +59,7 @@ def pack_documents(
         F.crc32("ids").alias("ids_crc32"),
         *(["ids"] if with_ids else []),
     )
-    return _place(materialize(pieces), capacity)
+    return _place(materialize_in_small_batches(pieces), capacity)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
