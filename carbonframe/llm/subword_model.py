@@ -21,7 +21,7 @@ from carbonframe.llm.batches import text_slices
 BUCKET_BITS = 24
 NGRAM_SIZES = range(3, 7)
 
-_SLICE_BYTES = 2 * 2**20
+_SLICE_BYTES = 2**20
 _WORDS_AT_ONCE = 2**14
 # 2^64 divided by the golden ratio, the usual multiplier for hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -71,7 +71,7 @@ class Bags:
 
 @dataclass(frozen=True)
 class SubwordClassifier:
-    """Row i of ``embeddings`` belongs to ``buckets[i]``; all other buckets have the zero vector."""
+    """Row i of ``embeddings`` belongs to the sorted ``buckets[i]``; others have zero vectors."""
 
     buckets: np.ndarray
     embeddings: np.ndarray
@@ -81,14 +81,17 @@ class SubwordClassifier:
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of class 1 for each text. A text without words gets that of the bias."""
         # Averaging and the linear layer commute, so each vector is reduced to one number first.
-        leanings = np.zeros(2**BUCKET_BITS, dtype=np.float32)
-        leanings[self.buckets] = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
+        leanings = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
+        has_vector = np.zeros(2**BUCKET_BITS, dtype=bool)
+        has_vector[self.buckets] = True
         margins = np.full(len(texts), self.bias[1] - self.bias[0])
         for rows in text_slices(texts, _SLICE_BYTES):
             bags = Bags.of(texts[rows])
             totals, sizes = np.zeros((2, len(bags.spellings)))
             for words, buckets in bags.subwords():
-                totals += np.bincount(words, leanings[buckets], len(totals))
+                known = has_vector[buckets]
+                found = leanings[self.buckets.searchsorted(buckets[known])]
+                totals += np.bincount(words[known], found, len(totals))
                 sizes += np.bincount(words, minlength=len(sizes))
             margins[rows] += bags.sum_per_text(totals) / np.maximum(bags.sum_per_text(sizes), 1)
         pa.default_memory_pool().release_unused()
