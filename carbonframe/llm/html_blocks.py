@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from hashlib import blake2b
 from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import accumulate, compress
 
 # Element names by what HTML says about them.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -62,33 +62,48 @@ class Element:
     end: int = 0
     parts: list[str] = field(default_factory=list)
     hash: int = 0
+    # The hash of its place and of the kinds of subtrees in it, whatever their texts and number.
+    inner_outlines: set[int] = field(default_factory=set)
+    outline: int = 0
 
 
 def parse_page(html: str, use_markup: bool = True) -> dict:
-    """The page's ``blocks``, their hash ``version``, and the ``subtrees`` that hold any of them.
+    """The page's ``blocks``, the ``subtrees`` that hold them, and its content's hash ``version``.
 
-    With ``use_markup``, blocks that the page itself marks as furniture, or leaves outside its
-    marked article, are left out already.
+    With ``use_markup``, ``furniture`` numbers the blocks that the page itself marks as such or
+    leaves outside its marked article. Only a subtree that may lie beside the article has an
+    ``outline``, and it is known to lie there if the page ``has_core``.
     """
     page = _PageReader()
     page.read(html)
-    everything = [True] * len(page.blocks), [False] * len(page.blocks)
-    is_kept, is_in_article = _marked_content(page) if use_markup else everything
-    blocks = [block for block, kept in zip(page.blocks, is_kept) if kept]
-    number = list(accumulate(is_kept, initial=0))
-    in_article = list(accumulate(is_in_article, initial=0))
+    everything, nothing = [True] * len(page.blocks), [False] * len(page.blocks)
+    is_kept, is_in_article = _marked_content(page) if use_markup else (everything, nothing)
+    is_title = page.inside(page.with_tags("h1"))
+    is_in_core = _core(page, everything, is_title)
+    in_article, in_core, with_content = (
+        set(_holding(page.elements, flags)) for flags in (is_in_article, is_in_core, is_kept)
+    )
+    beside = set(page.elements) - in_article - in_core if any(is_title) else set()
     subtrees = [
         {
             "hash": one.hash,
+            "outline": one.outline if one in beside else None,
             "slot": one.slot,
-            "in_article": in_article[one.end] > in_article[one.first],
-            "first": number[one.first],
-            "end": number[one.end],
+            "in_article": one in in_article,
+            "first": one.first,
+            "end": one.end,
         }
         for one in page.elements
-        if number[one.end] > number[one.first]
+        # The parts of an element that goes whole cannot change the result.
+        if one.outer in with_content or one.outer.outer is None
     ]
-    return {"version": _hash(*blocks), "blocks": blocks, "subtrees": subtrees}
+    return {
+        "version": _hash(*compress(page.blocks, is_kept)),
+        "has_core": any(is_in_core),
+        "blocks": page.blocks,
+        "furniture": [number for number, kept in enumerate(is_kept) if not kept],
+        "subtrees": subtrees,
+    }
 
 
 class _PageReader(HTMLParser):
@@ -113,6 +128,20 @@ class _PageReader(HTMLParser):
             self.close()
         self._close_through("")
 
+    def with_tags(self, *tags: str) -> list[Element]:
+        return [one for one in self.elements if one.tag in tags]
+
+    def with_role(self, role: str) -> list[Element]:
+        return [one for one in self.elements if one.role == role]
+
+    def inside(self, elements: Iterable[Element]) -> list[bool]:
+        """Per block, whether any of the elements holds it."""
+        steps = [0] * (len(self.blocks) + 1)
+        for one in elements:
+            steps[one.first] += 1
+            steps[one.end] -= 1
+        return [depth > 0 for depth in accumulate(steps[:-1])]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in BLOCK_TAGS
         if (is_block or tag in ("br", "hr")) and not self._open[-1].is_unread:
@@ -178,10 +207,12 @@ class _PageReader(HTMLParser):
     def _finish(self, element: Element) -> None:
         """Hash tags and texts but no attributes, which vary from page to page in one template."""
         element.end, element.hash = len(self.blocks), _hash(element.tag, *element.parts)
+        element.outline = _hash(str(element.slot), *map(str, sorted(element.inner_outlines)))
         if element.outer:
             self._container = element.outer
             if element.end > element.first:
                 element.outer.parts.append(str(element.hash))
+                element.outer.inner_outlines.add(element.outline)
                 self.elements.append(element)
 
     def _end_block(self) -> None:
@@ -221,53 +252,52 @@ def _role(tag: str, attributes: dict[str, str], words: set[str], is_in_article:
 
 def _marked_content(page: _PageReader) -> tuple[list[bool], list[bool]]:
     """Per block, whether the markup allows it to be content, and whether it is in the article."""
-
-    def inside(elements: Iterable[Element]) -> list[bool]:
-        steps = [0] * (len(page.blocks) + 1)
-        for one in elements:
-            steps[one.first] += 1
-            steps[one.end] -= 1
-        return [depth > 0 for depth in accumulate(steps[:-1])]
-
-    def holding(elements: list[Element], amounts: Iterable[int], over: float = 0) -> list[Element]:
-        before = list(accumulate(amounts, initial=0))
-        return [one for one in elements if before[one.end] - before[one.first] > over]
-
-    def with_role(role: str) -> list[Element]:
-        return [one for one in page.elements if one.role == role]
-
-    def both(left: Iterable[bool], right: Iterable[bool]) -> list[bool]:
-        return [one and other for one, other in zip(left, right)]
-
     # Whatever its name, an element with the title or main part and most of the text is a wrapper.
-    titles = [one for one in page.elements if one.tag == "h1"]
-    likely = with_role("likely furniture")
-    large = holding(likely, page.unlinked_chars, sum(page.unlinked_chars) / 2)
-    wrappers = set(holding(large, inside(titles + with_role("main"))))
-    furniture = with_role("furniture") + [one for one in likely if one not in wrappers]
-    is_kept = [not is_furniture for is_furniture in inside(furniture)]
-
-    is_title = both(is_kept, inside(titles))
-    articles = holding(with_role("article"), is_kept)
+    titles = page.with_tags("h1")
+    likely = page.with_role("likely furniture")
+    large = _holding(likely, page.unlinked_chars, sum(page.unlinked_chars) / 2)
+    wrappers = set(_holding(large, page.inside(titles + page.with_role("main"))))
+    furniture = page.with_role("furniture") + [one for one in likely if one not in wrappers]
+    is_kept = [not is_furniture for is_furniture in page.inside(furniture)]
+
+    is_title = _both(is_kept, page.inside(titles))
+    articles = _holding(page.with_role("article"), is_kept)
     # Where one article has a title, the others are teasers.
-    if articles := holding(articles, is_title) or articles:
-        is_in_article = both(is_kept, inside(articles))
-        if any(both(is_title, is_in_article)):
+    if articles := _holding(articles, is_title) or articles:
+        is_in_article = _both(is_kept, page.inside(articles))
+        if any(_both(is_title, is_in_article)):
             return is_in_article, is_in_article
         return [one or other for one, other in zip(is_title, is_in_article)], is_in_article
-    if mains := holding(with_role("main"), is_kept):
-        is_kept = both(is_kept, inside(mains))
-    # The innermost element with the title and most of the text is the unmarked article. Others in
-    # the same place of the layout are its further sections.
-    is_body = both(is_kept, (not title for title in is_title))
-    body = [chars * counts for chars, counts in zip(page.unlinked_chars, is_body)]
-    if around := holding(holding(page.elements, is_title), body, sum(body) / 2):
-        sections = (one for one in page.elements if one.slot == around[0].slot)
-        is_kept = both(is_kept, inside(sections))
+    if mains := _holding(page.with_role("main"), is_kept):
+        is_kept = _both(is_kept, page.inside(mains))
+    if any(is_in_core := _core(page, is_kept, is_title)):
+        is_kept = _both(is_kept, is_in_core)
     # Without a marked article, a block of nothing but links is part of a menu.
-    is_prose = inside(one for one in page.elements if one.tag in ("p", "h1"))
+    is_prose = page.inside(page.with_tags("p", "h1"))
     is_text = (prose or chars > 0 for prose, chars in zip(is_prose, page.unlinked_chars))
-    return both(is_kept, is_text), [False] * len(page.blocks)
+    return _both(is_kept, is_text), [False] * len(page.blocks)
+
+
+def _core(page: _PageReader, counts: list[bool], is_title: list[bool]) -> list[bool]:
+    """Per block, whether the innermost element with a title and most of the text holds it.
+
+    Other elements in the same place of the layout are further sections of that one. Only the text
+    of blocks that ``counts`` names is weighed. A page may have no such element.
+    """
+    is_body = _both(counts, (not title for title in is_title))
+    body = [chars * weighs for chars, weighs in zip(page.unlinked_chars, is_body)]
+    around = _holding(_holding(page.elements, is_title), body, sum(body) / 2)
+    return page.inside(one for one in page.elements if around and one.slot == around[0].slot)
+
+
+def _holding(elements: list[Element], amounts: Iterable[int], over: float = 0) -> list[Element]:
+    """The elements whose blocks have more than ``over`` of some amount together."""
+    before = list(accumulate(amounts, initial=0))
+    return [one for one in elements if before[one.end] - before[one.first] > over]
+
+
+def _both(left: Iterable[bool], right: Iterable[bool]) -> list[bool]:
+    return [one and other for one, other in zip(left, right)]
 
 
 def _hash(*parts: str) -> int:

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,8 +20,9 @@ from carbonframe.workspace import broadcast_if_small, materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _PARSED = (
-    "version bigint, blocks array<string>, "
-    "subtrees array<struct<hash: bigint, slot: bigint, in_article: boolean, first: int, end: int>>"
+    "version bigint, has_core boolean, blocks array<string>, furniture array<int>, subtrees "
+    "array<struct<hash: bigint, outline: bigint, slot: bigint, in_article: boolean, first: int, "
+    "end: int>>"
 )
 
 
@@ -29,7 +30,7 @@ _PARSED = (
 class Recurrence:
     """When a subtree belongs to a site's template. Pages with the same text count as one."""
 
-    # It is on so many of the host's pages, and on this share of them.
+    # It, or its outline beside the article, is on so many of the host's pages, and on this share.
     min_pages: int = 3
     min_share: float = 0.5
     # Within a marked article more evidence is needed, as articles do quote each other.
@@ -44,68 +45,101 @@ class Recurrence:
 def extract_main_text(
     pages: DataFrame, recurrence: Recurrence = Recurrence(), use_markup: bool = True
 ) -> DataFrame:
-    """Each page's ``page_id``, ``url``, ``text`` and ``n_chars``, and its ``n_template_blocks``.
+    """Each page's ``page_id``, ``url``, ``text`` and ``n_chars``, and how many blocks it lost.
 
-    Block-level subtrees are hashed and counted per host, and the recurring ones are deleted. With
-    ``use_markup``, so is what a page marks as menu, header, footer, sidebar, notice, advert, form
-    or comment, or leaves outside its article; that covers hosts with few pages and furniture that
-    never repeats. Character references are decoded, white space in a block becomes one space, and
-    blocks are joined by line breaks. ``<br>`` ends a block.
+    Block-level subtrees are hashed and counted per host, and the recurring ones are deleted, with
+    ``n_template_blocks`` blocks in all. A subtree has two hashes. One covers its tags and texts.
+    The other, its outline, covers only its place and tags, and so finds menus, adverts and footers
+    whose wording changes from page to page. Articles share outlines too, so an outline counts only
+    beside a page's core, the innermost element with its title and most of its text, and deletes
+    nothing in a core, in a marked article or on a page without a title.
+
+    With ``use_markup``, ``n_marked_blocks`` more go because the page marks them as menu, header,
+    footer, sidebar, notice, advert, form or comment, or leaves them outside its article; that
+    covers hosts with few pages and furniture that never repeats. Character references are decoded,
+    white space in a block becomes one space, and blocks are joined by line breaks. ``<br>`` ends a
+    block.
 
     Pages are parsed whole, however long, deep or broken; null HTML gives an empty text. A page
     whose URL is null or names no host has no template. Every row gets its own result, even if its
     id is null or repeated. Other columns are ignored.
     """
+
+    def is_template(subtree: Column) -> Column:
+        keys = F.array(F.xxhash64(subtree["hash"], subtree["in_article"]), subtree["outline"])
+        return F.exists(keys, lambda key: F.array_contains("template", key))
+
     parsed = materialize(_parse(pages, use_markup), compression="zstd")
     templates = broadcast_if_small(site_templates(parsed, recurrence))
-    cuts = F.filter(
-        "subtrees", lambda one: F.array_contains("template", F.xxhash64(one.hash, one.in_article))
-    )
+    cuts = F.filter("subtrees", is_template)
     deleted = F.flatten(F.transform(cuts, lambda cut: F.sequence(cut["first"], cut["end"] - 1)))
+    kept = without_positions(F.col("blocks"), F.concat("deleted", "furniture"))
     return (
         parsed.join(templates, "host", "left")
-        .withColumn("kept", without_positions(F.col("blocks"), deleted))
-        .withColumn("text", F.concat_ws("\n", "kept"))
+        .withColumn("deleted", F.array_distinct(deleted))
+        .withColumn("text", F.concat_ws("\n", kept))
         .select(
             "page_id",
             "url",
             "text",
             F.length("text").cast("bigint").alias("n_chars"),
-            (F.size("blocks") - F.size("kept")).cast("bigint").alias("n_template_blocks"),
+            F.size("deleted").cast("bigint").alias("n_template_blocks"),
+            F.size(F.array_except("furniture", "deleted")).cast("bigint").alias("n_marked_blocks"),
         )
     )
 
 
 def site_templates(parsed: DataFrame, recurrence: Recurrence) -> DataFrame:
-    """Per ``host``, the keys of the subtrees in its ``template``.
+    """Per ``host``, the keys of the subtrees and outlines in its ``template``.
 
     Each has a minimum share of the host's pages, so the list does not grow with their number.
     """
     hosted = parsed.where(F.col("host").isNotNull() & (F.size("subtrees") > 0))
     hosts = hosted.groupBy("host").agg(F.count_distinct("version").alias("host_pages"))
+    subtrees = hosted.select("host", "version", "has_core", F.inline("subtrees"))
+    recurring = _recurring_texts(subtrees, recurrence).unionByName(
+        _recurring_outlines(subtrees, recurrence)
+    )
+    return (
+        skew_join(recurring, hosts, "host")
+        .where(F.col("pages") / F.col("host_pages") >= F.col("min_share"))
+        .groupBy("host")
+        .agg(F.collect_list("key").alias("template"))
+    )
+
+
+def _recurring_texts(subtrees: DataFrame, recurrence: Recurrence) -> DataFrame:
+    """The ``key`` of each subtree that enough ``pages`` repeat, and the ``min_share`` it needs."""
     counts = materialize(
-        hosted.select("host", "version", F.inline("subtrees"))
-        .groupBy("host", "hash", "in_article")
-        .agg(F.count_distinct("version").alias("pages"), F.min("slot").alias("slot"))
+        subtrees.groupBy("host", "hash", "in_article").agg(
+            F.count_distinct("version").alias("pages"), F.min("slot").alias("slot")
+        )
     )
-    pages = F.col("pages")
+    pages, in_article = F.col("pages"), F.col("in_article")
     recurs = pages >= recurrence.min_pages
     slots = counts.groupBy("host", "slot").agg(
         (F.sum(F.when(recurs, pages)) / F.sum(pages)).alias("slot_share")
     )
-    share = pages / F.col("host_pages")
-    takes_turns = (F.col("slot_share") >= recurrence.min_slot_share) & (
-        share >= recurrence.min_turn_share
+    takes_turns = F.col("slot_share") >= recurrence.min_slot_share
+    min_share = (
+        F.when(in_article, recurrence.min_article_share)
+        .when(takes_turns, min(recurrence.min_turn_share, recurrence.min_share))
+        .otherwise(recurrence.min_share)
+    )
+    frequent = counts.where(recurs & (~in_article | (pages >= recurrence.min_article_pages)))
+    return skew_join(frequent, slots, ["host", "slot"]).select(
+        "host", F.xxhash64("hash", "in_article").alias("key"), pages, min_share.alias("min_share")
     )
-    is_template = F.when(
-        F.col("in_article"),
-        (pages >= recurrence.min_article_pages) & (share >= recurrence.min_article_share),
-    ).otherwise((share >= recurrence.min_share) | takes_turns)
+
+
+def _recurring_outlines(subtrees: DataFrame, recurrence: Recurrence) -> DataFrame:
+    """The same for the outlines that enough pages have beside their core."""
     return (
-        skew_join(skew_join(counts.where(recurs), slots, ["host", "slot"]), hosts, "host")
-        .where(is_template)
-        .groupBy("host")
-        .agg(F.collect_list(F.xxhash64("hash", "in_article")).alias("template"))
+        subtrees.where(F.col("has_core") & F.col("outline").isNotNull())
+        .groupBy("host", F.col("outline").alias("key"))
+        .agg(F.count_distinct("version").alias("pages"))
+        .where(F.col("pages") >= recurrence.min_pages)
+        .withColumn("min_share", F.lit(recurrence.min_share))
     )
 
 

@@ -11,6 +11,7 @@ import pytest
 from carbonframe.llm import queries
 from carbonframe.llm.html_blocks import parse_page
 from carbonframe.llm.html_extraction import extract_main_text
+from carbonframe.llm.tables import read_pages
 from carbonframe.sources.tables import local_table
 from tests.comparison import assert_rows
 from tests.llm import corpora
@@ -51,7 +52,9 @@ PAGES = {
 
 @pytest.mark.parametrize("page", PAGES, ids=range(len(PAGES)))
 def test_blocks_of_a_single_page(page):
-    assert parse_page(page)["blocks"] == PAGES[page]
+    parsed = parse_page(page)
+    kept = [block for at, block in enumerate(parsed["blocks"]) if at not in parsed["furniture"]]
+    assert kept == PAGES[page]
 
 
 def test_recurrence_alone_removes_each_hosts_template(spark):
@@ -81,7 +84,45 @@ def test_recurrence_alone_removes_each_hosts_template(spark):
     pages = local_table(spark, rows, "page_id bigint, url string, html string, text string")
     found = extract_main_text(pages.selectExpr("*", "1 AS host", "2 AS blocks"), use_markup=False)
     expected = [(page_id, url, text, len(text)) for page_id, url, _, text in rows]
-    assert_rows(found.drop("n_template_blocks"), expected)
+    assert_rows(found.drop("n_template_blocks", "n_marked_blocks"), expected)
+
+
+@pytest.mark.parametrize("use_markup", [False, True])
+def test_outlines_find_furniture_whose_wording_changes(spark, use_markup):
+    random = Random(15)
+
+    def page(title: str, paragraphs: list[str]) -> tuple[str, list[str]]:
+        menu = [corpora.prose(random, 2) for _ in range(random.randint(1, 4))]
+        advert, end = corpora.prose(random, 6), corpora.prose(random, 6)
+        markup = (
+            f"<ul class=a><li>{'<li>'.join(menu)}</ul><div class=b>{advert}</div><div class=c>"
+            f"<h1>{title}</h1><p>{'<p>'.join(paragraphs)}</div><div class=d><p>{end}</div>"
+        )
+        return markup, [*menu, advert, *paragraphs, end]
+
+    rows = []
+    # The last articles are too short to be told from their surroundings by their own page.
+    for number, words in enumerate([40] * 8 + [1] * 3):
+        paragraphs = [corpora.prose(random, words) for _ in range(2)]
+        rows.append((page(f"Story {number}", paragraphs)[0], [f"Story {number}", *paragraphs]))
+    rows.append(page("", ["A page without a title keeps all that does not repeat."]))
+
+    numbered = [(at, "//site.example/", markup) for at, (markup, _) in enumerate(rows)]
+    pages = local_table(spark, numbered, "page_id bigint, url string, html string")
+    found = extract_main_text(pages, use_markup=use_markup).select("page_id", "text")
+    assert_rows(found, [(at, "\n".join(blocks)) for at, (_, blocks) in enumerate(rows)])
+
+
+def test_outline_that_is_seldom_beside_the_core_stays(spark):
+    random = Random(16)
+    rows = []
+    for lead_words in [90] * 4 + [5] * 8:
+        blocks = [corpora.prose(random, words) for words in (4, lead_words, 30)]
+        markup = "<div class=a><h1>{}</h1><p>{}</div><div class=b><p>{}</div>".format(*blocks)
+        rows.append((len(rows), "//site.example/", markup, "\n".join(blocks)))
+    pages = local_table(spark, rows, "page_id bigint, url string, html string, text string")
+    found = extract_main_text(pages, use_markup=False).select("page_id", "text")
+    assert_rows(found, [(page_id, text) for page_id, _, _, text in rows])
 
 
 def test_article_loses_only_what_nearly_all_articles_repeat(spark):
@@ -105,3 +146,5 @@ def test_given_pages_yield_their_articles(spark, large_dir):
 
     expected = [(row["page_id"], article(row["html"])) for row in read_rows(large_dir, "pages")]
     assert_rows(queries.main_texts(spark, large_dir).select("page_id", "text"), expected)
+    by_recurrence = extract_main_text(read_pages(spark, large_dir), use_markup=False)
+    assert_rows(by_recurrence.select("page_id", "text"), expected)
