@@ -16,7 +16,7 @@ from carbonframe.llm.hamming_trie import BITS, spanning_links
 from carbonframe.llm.tables import materialize_in_small_batches
 from carbonframe.operators.components import connected_components
 from carbonframe.operators.joins import skew_join
-from carbonframe.workspace import materialize
+from carbonframe.workspace import materialize, materialize_measured
 
 # So many hashes are counted at once. Their votes fit in 16 bits.
 _VOTES_AT_ONCE = 2**15
@@ -52,19 +52,21 @@ def near_duplicate_groups(
 def keep_first_of_groups(documents: DataFrame, groups: DataFrame) -> DataFrame:
     """One row, with all its columns, for each group that :func:`near_duplicate_groups` found.
 
-    Of rows that are equal in id and text, any one stays.
+    Of rows that are equal in id and text, any one stays. Only such rows cost a second scan.
     """
     is_first = F.col("doc") == F.col("first")
-    exceptions = (
+    exceptions, seen = materialize_measured(
         groups.groupBy("doc")
         .agg(F.bool_or(is_first).alias("stays"), F.count("*").alias("rows"))
         .where(~F.col("stays") | (F.col("rows") > 1))
-        .select("doc", "stays")
+        .select("doc", "stays"),
+        repeated=F.count_if("stays"),
     )
     marked, stays = attach(documents, exceptions)
-    single = marked.where(F.col(stays).isNull())
-    repeated = marked.where(F.col(stays)).dropDuplicates(["doc_id", "text"])
-    return single.union(repeated).drop(stays)
+    kept = marked.where(F.col(stays).isNull())
+    if seen["repeated"]:
+        kept = kept.union(marked.where(F.col(stays)).dropDuplicates(["doc_id", "text"]))
+    return kept.drop(stays)
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
