@@ -17,20 +17,22 @@ def repeated_lines(
 
     Lines end at ``\\n``. A line goes if an earlier line, by ``doc_id`` and then by position, is at
     most ``max_edits`` inserted, deleted or replaced code points away, whether or not that line
-    stays itself. Blank lines and those under ``min_chars`` take no part: a few edits turn any
-    short line into another. Lines of any length are compared whole.
+    stays itself. A line under ``min_chars`` matches only its exact copies, since a few edits turn
+    any short line into another. Blank lines always stay. Lines of any length are compared whole.
 
     Null texts have no lines. A null id comes first, and different texts with one id are ordered by
     a hash. Rows equal in id and text are one document. Other columns are ignored.
     """
     partitioning = Partitioning(max_edits)
-    lines = _lines(documents, min_chars)
+    lines = _lines(documents)
+    is_long = F.col("length") >= min_chars
+    keys = partitioning.keys(F.col("line"), F.col("length"), F.lit(0))
     # Identical lines are reduced to their first by a 128-bit digest, so no text is shuffled.
     signed = materialize(
         lines.select(
             "place",
             F.unhex(F.substring(F.sha2("line", 256), 1, 32)).alias("digest"),
-            partitioning.keys(F.col("line"), F.col("length"), F.lit(0)).alias("keys"),
+            F.when(is_long, keys).alias("keys"),
         )
     )
     firsts = (
@@ -44,7 +46,8 @@ def repeated_lines(
         .select("place")
     )
     distinct = signed.join(broadcast_if_small(copies), "place", "anti")
-    removed = copies.unionByName(later_variants(lines, distinct, partitioning, max_bucket))
+    variants = later_variants(lines.where(is_long), distinct, partitioning, max_bucket)
+    removed = copies.unionByName(variants)
     return removed.groupBy(F.col("place").dropFields("line_number").alias("doc")).agg(
         F.sort_array(F.collect_set("place.line_number")).alias("line_numbers")
     )
@@ -70,11 +73,11 @@ def remove_lines(
     return cleaned.drop(finding)
 
 
-def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
+def _lines(documents: DataFrame) -> DataFrame:
     place = F.col("doc").withField("line_number", F.col("line_number"))
     return (
         documents.select(document_key().alias("doc"), "text")
         .select("doc", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
         .select(place.alias("place"), "line", F.length("line").alias("length"))
-        .where((F.col("length") >= min_chars) & (F.btrim("line", F.lit(" \t\v\f\r")) != ""))
+        .where(F.btrim("line", F.lit(" \t\v\f\r")) != "")
     )

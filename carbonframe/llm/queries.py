@@ -92,7 +92,7 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return every document without the lines that are within two edits of an earlier line."""
+    """Return every document without the lines that repeat an earlier one, exactly or nearly."""
     documents = read_documents(spark, data_dir).select("doc_id", "text")
     repeated = line_dedup.repeated_lines(documents)
     return line_dedup.remove_lines(documents, repeated, report="removed").select(

@@ -87,6 +87,24 @@ def test_lines_of_one_template_are_not_all_compared(spark, monkeypatch):
     assert 0 < max(sizes) <= 40
 
 
+def test_short_lines_go_when_they_repeat_exactly(spark, tmp_path):
+    # The menus and the spam are made up for the test.
+    cases = [
+        ("Home\nYes.\n\n \nTwice", "Home\nYes.\n\n \nTwice", []),
+        ("Home\nYet.\n\n \nTwice", "Yet.\n\n ", [0, 4]),
+        ("Buy now.\n" * 30 + "Home", "Buy now.", range(1, 31)),
+        (f"{'a' * 19}\n{'a' * 19}\n{'a' * 18}b", f"{'a' * 19}\n{'a' * 18}b", [1]),
+        (f"{'c' * 20}\n{'c' * 20}\n{'c' * 19}d", "c" * 20, [1, 2]),
+    ]
+    documents = corpora.documents(spark, enumerate(text for text, _, _ in cases))
+    expected = [
+        (doc_id, kept, len(numbers), ",".join(map(str, numbers)))
+        for doc_id, (_, kept, numbers) in enumerate(cases)
+    ]
+    data_dir = corpora.write_folder(tmp_path, documents=documents)
+    assert_rows(queries.deduplicated_lines(spark, data_dir), expected)
+
+
 def test_odd_rows_lose_only_their_repeated_lines(spark, tmp_path):
     line = "A line that is long enough to count."
     changed = {
@@ -94,6 +112,7 @@ def test_odd_rows_lose_only_their_repeated_lines(spark, tmp_path):
         (101, "y" + "x" * 4999 + "y"): ("", "0"),
     }
     rows = [*corpora.odd_rows(), (None, line), (102, "zz" + "x" * 4999 + "z"), *changed, *changed]
+    changed[rows[9]] = ("a b c d e a b c d e a b c d e f\n\n \nsame\n \nsame ", "4")
 
     def expected(row: tuple) -> tuple:
         text, numbers = changed.get(row, (row[1], ""))

@@ -40,9 +40,11 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     new = [after - before for before, after in zip(states, states[1:])]
 
     lookalikes = {(1, ""), (2, " \t\r\n\x0b\x0c"), (None, None), (2**63 - 1, "ONE")}
-    assert gone == [set(toxic), set(planted[:2]), {planted[2], *lookalikes}, {planted[3]}]
+    repeating = {*planted[:2], corpora.odd_rows()[9]}
+    assert gone == [set(toxic), repeating, {planted[2], *lookalikes}, {planted[3]}]
+    shortened = (9, "a b c d e a b c d e a b c d e f\n\n \nsame\n \nsame ")
     redacted = (403, "Log in with password=[REDACTED] today.")
-    assert new == [set(), {(401, "A line of its own stays.")}, set(), {redacted}]
+    assert new == [set(), {(401, "A line of its own stays."), shortened}, set(), {redacted}]
     assert pieces.where("piece = 0").count() == len(states[-1])
 
 
