@@ -24,6 +24,7 @@ from carbonframe.llm.tables import materialize_in_small_batches
 from carbonframe.llm.vocabularies import Vocabulary
 from carbonframe.operators.ordering import with_position
 from carbonframe.sources.tables import local_table
+from carbonframe.workspace import broadcast_if_small
 
 _RUNS = (
     "length bigint, first_position bigint, pieces bigint, "
@@ -59,7 +60,12 @@ def pack_documents(
         F.crc32("ids").alias("ids_crc32"),
         *(["ids"] if with_ids else []),
     )
-    return _place(materialize_in_small_batches(pieces), capacity)
+    if not with_ids:
+        return _place(materialize_in_small_batches(pieces), capacity)
+    # The ids are as large as the corpus, so they skip the sort and meet their places afterwards.
+    stored = materialize_in_small_batches(pieces.withColumn("row", F.monotonically_increasing_id()))
+    places = _place(stored.drop("ids"), capacity).select("row", "sequence_id", "offset")
+    return stored.join(broadcast_if_small(places), "row").drop("row")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

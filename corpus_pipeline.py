@@ -43,8 +43,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its place in a sequence of 2048 tokens."""
-    return packing.pack_documents(docs, vocabularies.word_bpe())
+    """A row per piece of a document, with its token ids and their place in a sequence of 2048."""
+    return packing.pack_documents(docs, vocabularies.word_bpe(), with_ids=True)
 
 
 STAGES = [

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from carbonframe.llm import packing, queries, vocabularies
 from tests.comparison import assert_rows, rows_of
 from tests.llm import corpora
@@ -100,3 +101,14 @@ def test_assembled_sequences_hold_every_document(spark):
         parts = np.split(np.frombuffer(ids, "<u4"), np.cumsum(lengths)[:-1])
         found |= {doc_id: part.tolist() for doc_id, part in zip(doc_ids, parts)}
     assert found == {doc_id: token_ids(text) for doc_id, text in enumerate(texts)}
+
+
+def test_last_stage_of_the_pipeline_keeps_every_token(spark, odd_corpus):
+    documents = corpora.documents(spark, corpora.odd_rows())
+    packed = corpus_pipeline.STAGES[-1][1](spark, documents, odd_corpus)
+    expected = []
+    for doc_id, text in corpora.odd_rows():
+        ids = np.array(token_ids(text), "<u4")
+        expected += [(doc_id, at, ids[at : at + 2048].tobytes()) for at in range(0, len(ids), 2048)]
+    assert_rows(packed.select("doc_id", "start", "ids"), expected)
+    assert_rows(packed.drop("ids"), rows_of(queries.packed_pieces(spark, odd_corpus)))
