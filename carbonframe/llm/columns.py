@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -53,14 +53,19 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def spare_names(documents: DataFrame) -> Iterator[str]:
+    """Names for working columns that clash with none that the documents have."""
+    taken = {name.lower() for name in documents.columns}
+    return (name for number in count() if (name := f"finding_{number}") not in taken)
+
+
 def attach(documents: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
     """Add a finding to each document, from a table of distinct document keys and findings.
 
     Returns the rows and the new column's name, which no other column has. It is null for
     documents without a finding. The texts are shuffled only if there are many findings.
     """
-    taken = {name.lower() for name in documents.columns}
-    spare = (name for number in count() if (name := f"finding_{number}") not in taken)
+    spare = spare_names(documents)
     key, finding = next(spare), next(spare)
     lookup = broadcast_if_small(findings.toDF(key, finding))
     return documents.join(lookup, document_key() == F.col(key), "left").drop(key), finding

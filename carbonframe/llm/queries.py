@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from carbonframe.llm import (
     exact_dedup,
+    fill_in_middle,
+    filter_audit,
     html_extraction,
     line_dedup,
     packing,
     quality,
+    quality_classifier,
     secret_scan,
     sentence_pieces,
     shards,
@@ -19,7 +22,7 @@ from carbonframe.llm import (
     vocabularies,
 )
 from carbonframe.llm.tables import read_documents, read_labels, read_pages
-from carbonframe.workspace import new_folder
+from carbonframe.workspace import materialize, new_folder
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,5 +126,32 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_documents(spark, data_dir))
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per source what five filters remove at each step of each order that they can run in."""
+    return filter_audit.audit_filters(read_documents(spark, data_dir), read_labels(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, by trees that have not seen the held-out labels."""
+    held_out = quality_classifier.is_held_out()
+    measured = materialize(quality_classifier.measure(read_documents(spark, data_dir)))
+    forest = quality_classifier.train(measured, read_labels(spark, data_dir).where(~held_out))
+    scored = quality_classifier.score_documents(measured, forest)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange every document for infilling, and return digests of it and of its restoration."""
+    return fill_in_middle.transform_documents(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored_text(), 256).alias("restored_sha256"),
+    )
+
+
 def _decimals(numbers: Column, separator: str) -> Column:
     return F.concat_ws(separator, numbers.cast("array<string>"))

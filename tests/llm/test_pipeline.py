@@ -56,7 +56,7 @@ def test_empty_tables_give_empty_results(spark, empty_corpus):
 
     results = run_together(spark, [partial(rows, job) for job in jobs.values()])
     assert dict(zip(jobs, results)) == {name: [] for name in jobs}
-    assert len(jobs) == 11
+    assert len(jobs) == 14
 
 
 def test_command_saves_a_result(spark, odd_corpus, tmp_path):
