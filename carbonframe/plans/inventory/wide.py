@@ -67,7 +67,7 @@ def harmonize_wide(
     Lines that name an unknown actor or sector go to ``quarantine/lines.csv`` in the package, and
     cells that hold no number, such as notation keys, to ``quarantine/cells.csv``.
     """
-    lines = read_csv(spark, wide_path)
+    lines = read_csv(spark, wide_path, ordered=False)
     columns = [*LINE, *_year_columns(lines)]
     for column, table in (("actor_id", actors), ("sector", sectors)):
         known = table.select(F.col("id").alias(column), F.lit(True).alias(f"known_{column}"))

@@ -10,6 +10,7 @@ from carbonframe.operators.ordering import with_position
 from carbonframe.plans.places import lists
 from carbonframe.sources import files, packages
 from carbonframe.sources.lines import POSITION, scan_lines
+from carbonframe.sources.parts import DataSets
 from carbonframe.sources.tables import SCHEMAS, local_table
 from carbonframe.workspace import publish
 
@@ -45,7 +46,7 @@ def _package_lines(spark: SparkSession, data_dir: str) -> DataFrame:
             paths[folder, name] = files.join(processed, name)
     numbered = [(number, *file) for number, file in enumerate(paths, start=1)]
     names = local_table(spark, numbered, "_data_set int, folder string, file_name string")
-    lines = scan_lines(spark, [files.list_parts(spark, path) for path in paths.values()])
+    lines = scan_lines(spark, DataSets(list(paths.values())))
     return _number_lines(lines, *POSITION).join(names, "_data_set")
 
 

@@ -26,13 +26,15 @@ from carbonframe.sources.tables import local_table
 _LOG_SCHEMA = "folder string, table_name string, records bigint, status string"
 
 
-def load_report(spark: SparkSession, packages_dir: str, store_dir: str) -> DataFrame:
+def load_report(
+    spark: SparkSession, packages_dir: str, store_dir: str, multi_line: bool = False
+) -> DataFrame:
     """Per table file: its ``records``, ``status`` and the ``rows_stored`` found in the store."""
     store = Store(spark, store_dir)
     log = read_log(store)
     listed = packages.list_table_files(spark, packages_dir)
     unseen = [file for file in listed if (file.folder, file.table.name) not in log]
-    entries = [*log.values(), *_not_reached(spark, unseen)]
+    entries = [*log.values(), *_not_reached(spark, unseen, multi_line)]
     counts = stack(
         _rows_by_package(store, table).withColumn("table_name", F.lit(table.name))
         for table in ALL_TABLES
@@ -73,10 +75,12 @@ def _rows_by_package(store: Store, table: Table) -> DataFrame:
     return rows.select(package.alias("folder"))
 
 
-def _not_reached(spark: SparkSession, table_files: Sequence[packages.TableFile]) -> list[LogEntry]:
+def _not_reached(
+    spark: SparkSession, table_files: Sequence[packages.TableFile], multi_line: bool
+) -> list[LogEntry]:
     if not table_files:
         return []
     return [
         LogEntry(file.folder, file.table.name, count, NOT_REACHED)
-        for file, count in zip(table_files, packages.count_records(spark, table_files))
+        for file, count in zip(table_files, packages.count_records(spark, table_files, multi_line))
     ]

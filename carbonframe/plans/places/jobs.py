@@ -77,7 +77,7 @@ def harmonize_cities(
     """
     sources = lists.read_sources(spark, data_dir)
     parent_reads = (
-        partial(read_csv, spark, table_file_path(data_dir, source.dataset, ACTOR))
+        partial(read_csv, spark, table_file_path(data_dir, source.dataset, ACTOR), ordered=False)
         for source in (sources.countries, sources.subdivisions)
     )
     lines, *parents = run_together(

@@ -23,6 +23,7 @@ from carbonframe.plans.places.harmonize import parent_codes
 from carbonframe.session import run_together
 from carbonframe.sources import files
 from carbonframe.sources.delimited import LATIN_1, read_csv, read_headerless_csv
+from carbonframe.sources.parts import DataSets
 from carbonframe.sources.tables import LOCATION_FIELDS, local_table, read_tables, text_schema
 
 COUNTRIES_FILE = "countries.csv"
@@ -99,8 +100,7 @@ def datasource_records(descriptions: DataFrame) -> DataFrame:
 def read_countries(spark: SparkSession, data_dir: str, source: Source) -> list[DataFrame]:
     """The country list and the sovereignty list."""
     paths = (source.raw_path(data_dir, name) for name in (COUNTRIES_FILE, SOVEREIGNTY_FILE))
-    both = run_together(spark, [partial(read_csv, spark, path) for path in paths])
-    return [rows.drop("line_id") for rows in both]
+    return run_together(spark, [partial(read_csv, spark, path, ordered=False) for path in paths])
 
 
 def read_subdivisions(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
@@ -108,13 +108,9 @@ def read_subdivisions(spark: SparkSession, data_dir: str, source: Source) -> Dat
 
 
 def read_locations(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    """All parts of the location list, numbered in the order of their names."""
-    folder = source.raw_path(data_dir)
-    if not files.exists(spark, folder):
-        raise FileNotFoundError(folder)
-    names = [name for name in files.list_names(spark, folder) if name.endswith(".csv")]
-    paths = [files.join(folder, name) for name in names]
-    return read_headerless_csv(spark, paths, LOCATION_FIELDS, LATIN_1)
+    """All files of the location list, numbered in the order of their names, empty ones aside."""
+    data_sets = DataSets([source.raw_path(data_dir)], suffix=".csv")
+    return read_headerless_csv(spark, data_sets, LOCATION_FIELDS, LATIN_1)
 
 
 def known_parents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import csv
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +12,7 @@ from pyspark.sql.types import StructType
 from carbonframe.functions.parsing import split_fields, unquoted_sql
 from carbonframe.sources import files
 from carbonframe.sources.lines import scan_records
+from carbonframe.sources.parts import DataSets
 
 LATIN_1 = "ISO-8859-1"
 
@@ -28,45 +28,36 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
-# A null marker that no field holds keeps a quoted empty text from being taken for null.
-_READING = {**_DIALECT, "nullValue": uuid.uuid4().hex}
 
-
-def read_csv(spark: SparkSession, path: str, aliases: Mapping[str, str] | None = None) -> DataFrame:
-    """Read a UTF-8 data set by header name, all as text, with an orderable ``line_id``.
+def read_csv(
+    spark: SparkSession, path: str, aliases: Mapping[str, str] | None = None, ordered: bool = True
+) -> DataFrame:
+    """Read a UTF-8 data set by header name, all as text, with a ``line_id`` if it is ``ordered``.
 
     A ``#`` before the first name is dropped and ``aliases`` renames others. Only blank and missing
     fields become null; ``NA`` and ``null`` stay text. Quoted fields may contain line breaks, empty
     lines are skipped, and a record with more fields than the header is an error.
     """
-    parts = files.list_parts(spark, path)
-    if not parts:
+    header = files.read_header(spark, path)
+    if header is None:
         raise ValueError(f"{path} is empty; it needs at least a header.")
-    header = files.read_first_line(spark, parts[0].path)
     ((first, *others),) = csv.reader([header])
     names = [(aliases or {}).get(name, name) for name in (first.removeprefix("#"), *others)]
-
-    records = scan_records(spark, [parts])
-    lacks_header = F.min_by("line_text", "_serial") != header
-    complaint = F.raise_error(F.lit(f"The parts of {path} differ in header, or end lines by CR."))
-    # One row per part, and those are listed here already.
-    headers = (
-        records.where(F.col("_block") == 0)
-        .groupBy("_part", "_block")
-        .agg(F.when(lacks_header, complaint).otherwise(F.min("_serial")).alias("_serial"))
-    )
-    rows = records.join(F.broadcast(headers), headers.columns, "anti")
-    return _bind_by_position(rows, names, _line_id())
+    records = scan_records(spark, DataSets.of(path), header=header, ordered=ordered)
+    return _bind_by_position(records, names, *([_line_id()] if ordered else []))
 
 
 def read_headerless_csv(
-    spark: SparkSession, paths: Sequence[str], fields: Sequence[str], encoding: str = "UTF-8"
+    spark: SparkSession,
+    paths: DataSets | Sequence[str],
+    fields: Sequence[str],
+    encoding: str = "UTF-8",
 ) -> DataFrame:
     """Read several data sets in one scan, by field position but otherwise like :func:`read_csv`.
 
-    Adds ``file_no``, which counts ``paths`` from 1, and an orderable ``line_id``.
+    Adds ``file_no``, which counts the data sets from 1, and an orderable ``line_id``.
     """
-    records = scan_records(spark, [files.list_parts(spark, path) for path in paths], encoding)
+    records = scan_records(spark, DataSets.of(paths), encoding)
     rows = _bind_by_position(records, fields, F.col("_data_set").alias("file_no"), _line_id())
     return rows.select("file_no", "line_id", *fields)
 
@@ -90,9 +81,13 @@ def write_csv(
 
 
 def read_written_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
-    """Read back exactly what :func:`write_csv` wrote, with one task for each task that wrote."""
-    reader = spark.read.options(**_READING, header=True, multiLine=True, lineSep="\n")
-    return reader.csv(path, schema).select(*schema.names)
+    """Read back exactly what :func:`write_csv` wrote. A large part is split among many tasks."""
+    data_sets = DataSets.of(path)
+    header = next(filter(None, (files.read_header(spark, one) for one in data_sets.paths)), None)
+    records = scan_records(spark, data_sets, header=header, ordered=False)
+    numbered = [f"field_{number}" for number in range(len(schema))]
+    typed = (F.col(name).cast(field.dataType) for name, field in zip(numbered, schema))
+    return _bind_by_position(records, numbered).select(*typed).toDF(*schema.names)
 
 
 def _line_id() -> Column:

@@ -4,29 +4,13 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import closing
-from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
-class Part:
-    """One physical file of a data set."""
-
-    path: str
-    # The spelling that Spark reports in ``_metadata.file_path``.
-    uri: str
-    size: int
-
-    @property
-    def pattern(self) -> str:
-        """The path with wildcards escaped, as Spark's readers expand those."""
-        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-
-
 def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
@@ -42,6 +26,19 @@ def to_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def scanned_uri(spark: SparkSession, path: str) -> str:
+    """A path that must exist, in the spelling of ``_metadata.file_path``."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(path)
+    return _path(spark, system.makeQualified(location).toString()).toUri().toString()
+
+
+def escape_wildcards(path: str) -> str:
+    """The path as Spark's readers, which expand wildcards, take it literally."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def size(spark: SparkSession, uri: str) -> int:
     """The length in bytes of a file named by ``DataFrame.inputFiles``."""
     system, location = _locate(spark, _java_class(spark, "java.net.URI")(uri))
@@ -63,37 +60,35 @@ def list_folders(spark: SparkSession, folder: str) -> list[str]:
     return _visible(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
-def list_parts(spark: SparkSession, path: str) -> list[Part]:
-    """The non-empty files of a data set in reading order, be it one file or a folder of parts."""
-    system, location = _locate(spark, path)
-    if not system.exists(location):
-        raise FileNotFoundError(path)
-
-    def expand(status: JavaObject, path: str) -> list[Part]:
-        if status.isDirectory():
-            children = system.listStatus(status.getPath())
-            entries = {child.getPath().getName(): child for child in children}
-            nested = (expand(entries[name], join(path, name)) for name in _visible(entries))
-            return [part for parts in nested for part in parts]
-        length = status.getLen()
-        return [Part(path, _path(spark, path).toUri().toString(), length)] if length else []
-
-    root = system.getFileStatus(location)
-    return expand(root, root.getPath().toString())
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")
 
 
-def read_first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 file, which may be compressed, without a byte order mark."""
+def read_header(spark: SparkSession, path: str) -> str | None:
+    """The first line of any one part of a UTF-8 data set, or None if all parts are empty.
+
+    The part may be compressed. A byte order mark is left out.
+    """
     system, location = _locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(path)
+
+    def filled_parts(status: JavaObject) -> Iterator[JavaObject]:
+        if status.isDirectory():
+            for child in system.listStatus(status.getPath()):
+                if _is_visible(child.getPath().getName()):
+                    yield from filled_parts(child)
+        elif status.getLen():
+            yield status.getPath()
+
+    part = next(filled_parts(system.getFileStatus(location)), None)
+    if part is None:
+        return None
     codecs = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-    codec = codecs(system.getConf()).getCodec(location)
-    with closing(system.open(location)) as raw:
+    codec = codecs(system.getConf()).getCodec(part)
+    with closing(system.open(part)) as raw:
         stream = codec.createInputStream(raw) if codec else raw
         decoder = _java_class(spark, "java.io.InputStreamReader")(stream, "UTF-8")
         line = _java_class(spark, "java.io.BufferedReader")(decoder).readLine() or ""
@@ -130,7 +125,11 @@ def delete_on_exit(spark: SparkSession, scratch_path: str) -> None:
 
 
 def _visible(names: Iterable[str]) -> list[str]:
-    return sorted((name for name in names if not name.startswith(("_", "."))), key=_natural_order)
+    return sorted(filter(_is_visible, names), key=_natural_order)
+
+
+def _is_visible(name: str) -> bool:
+    return not name.startswith(("_", "."))
 
 
 def _natural_order(name: str) -> list[int | str]:

@@ -1,139 +1,130 @@
 """Text files as lines in file order, and the CSV records that those lines make up.
 
 A line ends at LF or CRLF, wherever it stands and whatever the size of its file. Files are always
-split among tasks, even if quoted fields contain line breaks.
+split among tasks and read where they lie, even if quoted fields contain line breaks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonframe.functions.parsing import leaves_quote_open
-from carbonframe.sources.files import Part
-from carbonframe.sources.tables import local_table
-from carbonframe.workspace import broadcast_if_small, materialize, materialize_measured
+from carbonframe.session import run_together
+from carbonframe.sources.parts import FILE_PATH, DataSets
+from carbonframe.sources.torn_records import mend
+from carbonframe.workspace import measure
 
 # Together these give the order of the lines. The serial number alone does not, because Spark hands
 # out blocks to tasks by size.
 POSITION = ("_data_set", "_part", "_block", "_serial")
 
-_PART, _BLOCK = list(POSITION[:2]), list(POSITION[:3])
+# Parts that need mending are named by a hash with so many values, which bounds their list.
+PART_GROUPS = 4096
 
+_LINE_TEXT = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"
+_MIN_TASKS = "spark.sql.files.minPartitionNum"
 
-def scan_lines(
-    spark: SparkSession, data_sets: Sequence[Sequence[Part]], encoding: str = "UTF-8"
-) -> DataFrame:
+
+def scan_lines(spark: SparkSession, data_sets: DataSets, encoding: str = "UTF-8") -> DataFrame:
     """Each line's position and ``line_text``. ``_data_set`` counts from 1 and ``_part`` from 0."""
-    return _scan(spark, data_sets, encoding).select(*POSITION, _line_text())
+
+    def lines() -> DataFrame:
+        return _lines(_scan(spark, data_sets), encoding)
+
+    return _in_order(spark, data_sets, lines).selectExpr(*POSITION, _LINE_TEXT)
 
 
 def scan_records(
-    spark: SparkSession, data_sets: Sequence[Sequence[Part]], encoding: str = "UTF-8"
+    spark: SparkSession,
+    data_sets: DataSets,
+    encoding: str = "UTF-8",
+    header: str | None = None,
+    ordered: bool = True,
 ) -> DataFrame:
     """Like :func:`scan_lines`, but the ``_lines`` that a quoted field spans come as one text.
 
-    The files are read once, into a scratch table. A quote that is never closed is an error.
+    One pass looks for such fields. Parts without any are then just scanned, and of the others only
+    the lines of those records are shuffled. A quote that is never closed is an error, and so is a
+    part that does not start with the ``header``, which is left out. Records that need not be
+    ``ordered`` come without their position.
     """
-    scan = _scan(spark, data_sets, encoding).withColumn("opens", leaves_quote_open(F.col("value")))
-    lines, seen = materialize_measured(scan, torn=F.count_if("opens"))
-    records = lines.drop("opens").withColumn("_lines", F.lit(1).cast("bigint"))
-    if seen["torn"]:
-        torn_parts = broadcast_if_small(lines.where("opens").select(*_PART).distinct())
-        rejoined = _rejoin(lines.join(torn_parts, _PART, "semi"))
-        records = records.join(torn_parts, _PART, "anti").unionByName(materialize(rejoined))
-    return records.select(*POSITION, "_lines", _line_text())
-
-
-def _scan(spark: SparkSession, data_sets: Sequence[Sequence[Part]], encoding: str) -> DataFrame:
-    numbered = [
-        (part.uri, number, part_number)
-        for number, parts in enumerate(data_sets, start=1)
-        for part_number, part in enumerate(parts)
-    ]
-    listing = local_table(spark, numbered, "_uri string, _data_set int, _part int")
-    unlisted = F.raise_error(F.concat(F.lit("Scanned a file that was not listed: "), "_uri"))
-    value = F.col("value")
-    scan = spark.read.text([part.pattern for parts in data_sets for part in parts], lineSep="\n")
-    return (
-        scan.select(
-            F.col("_metadata.file_path").alias("_uri"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_serial"),
-            (value if encoding == "UTF-8" else F.decode(value, encoding)).alias("value"),
-        )
-        .join(listing, "_uri", "left")
-        .withColumn("_part", F.coalesce("_part", unlisted))
-        .select(*POSITION, "value")
-    )
+    records = partial(_records, spark, data_sets, encoding, header)
+    if not ordered:
+        return records().selectExpr("_lines", _LINE_TEXT)
+    return _in_order(spark, data_sets, records).selectExpr(*POSITION, "_lines", _LINE_TEXT)
 
 
-def _line_text() -> Column:
-    return F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text")
+def _in_order(spark: SparkSession, data_sets: DataSets, read: Callable[[], DataFrame]) -> DataFrame:
+    rows, parts = run_together(spark, [read, partial(data_sets.numbered_parts, spark)])
+    unlisted = F.raise_error(F.concat(F.lit("A file appeared during the scan: "), "_file"))
+    return rows.join(parts, "_file", "left").withColumn("_part", F.coalesce("_part", unlisted))
 
 
-def _rejoin(lines: DataFrame) -> DataFrame:
-    """Put together the lines of each record, without following any file from its start.
+def _records(
+    spark: SparkSession, data_sets: DataSets, encoding: str, header: str | None
+) -> DataFrame:
+    scan = _scan(spark, data_sets)
+    is_header = None if header is None else F.col("value").isin(header, f"{header}\r")
 
-    A block cannot tell whether it starts inside quotes, so it is followed under both assumptions.
-    One summary row per block then settles which one holds. A record is known by the last line
-    before it that ends outside quotes.
-    """
-    in_block = Window.partitionBy(*_BLOCK).orderBy("_serial")
-    in_part = Window.partitionBy(*_PART).orderBy("_block")
-    place, starts_open = F.struct("_block", "_serial"), F.col("starts_open")
-
-    def latest_before(value: Column, window: WindowSpec) -> Column:
-        return F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-    stays = leaves_quote_open(F.concat(F.lit('"'), "value"))
-    followed = materialize(_follow_quotes(lines.withColumn("stays", stays), in_block))
-    summaries = followed.groupBy(*_BLOCK).agg(
-        *(F.max_by(name, "_serial").alias(name) for name in ("opens", "stays")),
-        F.max(F.when(~F.col("opens"), place)).alias("end_if_closed"),
-        F.max(F.when(~F.col("stays"), place)).alias("end_if_open"),
-    )
-    own_end = F.when(starts_open, F.col("end_if_open")).otherwise(F.col("end_if_closed"))
-    never_closed = F.col("opens") & F.lead("_block").over(in_part).isNull()
-    complaint = F.format_string("A quote in data set %d, part %d, is never closed.", *_PART)
-    earlier_end = F.when(never_closed, F.raise_error(complaint)).otherwise(
-        latest_before(own_end, in_part)
-    )
-    blocks = (
-        _follow_quotes(summaries, in_part)
-        .withColumn("starts_open", F.lag("opens", default=False).over(in_part))
-        .select(*_BLOCK, starts_open, earlier_end.alias("earlier_end"))
-    )
-    ends_record = ~F.when(starts_open, F.col("stays")).otherwise(F.col("opens"))
-    previous_end = F.greatest(latest_before(F.when(ends_record, place), in_block), "earlier_end")
-    pieces = F.sort_array(F.collect_list(F.struct("_block", "_serial", "value")))
-    return (
-        followed.join(broadcast_if_small(blocks), _BLOCK)
-        .withColumn("previous_end", previous_end)
-        .groupBy(*_PART, "previous_end")
-        .agg(
-            *(pieces[0][name].alias(name) for name in ("_block", "_serial")),
-            F.concat_ws("\n", pieces["value"]).alias("value"),
-            F.count("*").alias("_lines"),
-        )
-        .drop("previous_end")
-    )
+    def one_per_line(parts: DataFrame) -> DataFrame:
+        lines = _lines(parts, encoding).withColumn("_lines", F.lit(1).cast("bigint"))
+        return lines if is_header is None else lines.where(~is_header)
 
+    groups = _irregular_groups(_lines(scan, encoding), is_header)
+    if not groups:
+        return one_per_line(scan)
+    # Spark applies a condition on the path to its list of files, so each scan opens only its own.
+    is_irregular = _group_of(FILE_PATH).isin(groups)
+    irregular = _scan(_with_fixed_blocks(spark), data_sets).where(is_irregular)
+    # A union belongs to the session of its first input, and a scan to the one that made it.
+    adopted = _lines(scan.where(F.lit(False)), encoding).union(_lines(irregular, encoding))
+    return one_per_line(scan.where(~is_irregular)).unionByName(mend(adopted, is_header))
 
-def _follow_quotes(stretches: DataFrame, window: WindowSpec) -> DataFrame:
-    """Make ``opens`` and ``stays`` speak for all stretches of the window up to each one.
 
-    They tell whether a stretch ends inside quotes if it starts outside and inside them. So it keeps
-    the state, swaps it or fixes it, and only the swaps since the last fixing one count.
+def _irregular_groups(lines: DataFrame, is_header: Column | None) -> list[int]:
+    """The groups of the parts in which a record spans lines, or reads like the header."""
+    opens, group = leaves_quote_open(F.col("value")), _group_of("_file")
+    if is_header is None:
+        return measure(lines.where(opens).select(group), groups=F.collect_set("group"))["groups"]
+
+    early = F.when(F.col("_block") == 0, F.col("_serial"))
+    lacks_header = ~F.min(early).eqNullSafe(F.min(F.when(is_header & ~opens, early)))
+    complaint = F.format_string("%s differs in header, or ends lines by CR.", "_file")
+    is_irregular = F.bool_or(opens) | (F.count_if(is_header) > 1)
+    verdict = F.when(lacks_header, F.raise_error(complaint)).when(is_irregular, group)
+    parts = lines.groupBy("_file").agg(verdict.alias("group"))
+    return measure(parts, groups=F.collect_set("group"))["groups"]
+
+
+def _group_of(path: str) -> Column:
+    return F.pmod(F.hash(path), PART_GROUPS).alias("group")
+
+
+def _with_fixed_blocks(spark: SparkSession) -> SparkSession:
+    """A session whose scans number their lines alike in every pass.
+
+    Spark sizes blocks by the settings and executors of the moment, and both can change.
     """
-    opens, stays = F.col("opens"), F.col("stays")
-    swaps = F.col("swaps")
-    fixed = F.last(F.when(opens == stays, opens.cast("int") - swaps), ignorenulls=True).over(window)
-    ends_inside = ((F.coalesce(fixed, F.lit(start)) + swaps) % 2 == 1 for start in (0, 1))
-    return (
-        stretches.withColumn("swaps", F.count_if(opens & ~stays).over(window))
-        .withColumns(dict(zip(("opens", "stays"), ends_inside)))
-        .drop("swaps")
+    fixed = spark.newSession()
+    settings = {_MIN_TASKS: str(spark.sparkContext.defaultParallelism)} | spark.conf.getAll
+    for name, value in settings.items() - fixed.conf.getAll.items():
+        fixed.conf.set(name, value)
+    return fixed
+
+
+def _scan(spark: SparkSession, data_sets: DataSets) -> DataFrame:
+    return data_sets.load(spark, "text", lineSep="\n")
+
+
+def _lines(scan: DataFrame, encoding: str) -> DataFrame:
+    value = F.col("value")
+    return scan.select(
+        F.col(FILE_PATH).alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_serial"),
+        (value if encoding == "UTF-8" else F.decode(value, encoding)).alias("value"),
     )

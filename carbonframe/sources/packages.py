@@ -27,8 +27,8 @@ from carbonframe.functions.text import NULL_MARKERS, sql_texts
 from carbonframe.schemas import ALL_TABLES, AUDIT_COLUMNS, TABLES_BY_NAME, Table, column_names
 from carbonframe.session import run_together
 from carbonframe.sources import files
-from carbonframe.sources.files import Part
 from carbonframe.sources.lines import scan_lines, scan_records
+from carbonframe.sources.parts import DataSets
 from carbonframe.sources.tables import local_table
 from carbonframe.workspace import broadcast_if_small, materialize, spread_if_small
 
@@ -99,13 +99,13 @@ def read_records(
     replaces a file meanwhile. With ``multi_line``, quoted fields may contain line breaks. Without
     it, a line that leaves a quote open has no readable field, and so cannot be loaded.
     """
-    inspected = run_together(spark, [partial(_inspect, spark, file.path) for file in table_files])
-    data_sets = [parts for parts, _ in inspected]
+    data_sets = DataSets([file.path for file in table_files])
+    first_lines = _read_headers(spark, table_files)
     headers = local_table(
         spark,
         [
             (order, file.folder, header, *_describe_table(file.table))
-            for order, (file, (_, header)) in enumerate(zip(table_files, inspected), start=1)
+            for order, (file, header) in enumerate(zip(table_files, first_lines), start=1)
         ],
         f"load_order int, folder string, header_text string, {_TABLE_DESCRIPTION}",
     )
@@ -123,15 +123,21 @@ def read_records(
     return _number_records(materialize(parsed, partition_by="table_name"))
 
 
-def count_records(spark: SparkSession, table_files: Sequence[TableFile]) -> list[int]:
-    """How many lines each file has beyond its headers and empty lines. Nothing is parsed."""
-    inspected = run_together(spark, [partial(_inspect, spark, file.path) for file in table_files])
-    lines = scan_lines(spark, [parts for parts, _ in inspected])
-    filled = dict(lines.where(F.col("line_text") != "").groupBy("_data_set").count().collect())
-    return [
-        filled.get(number, 0) - (len(parts) if header else 0)
-        for number, (parts, header) in enumerate(inspected, start=1)
-    ]
+def count_records(
+    spark: SparkSession, table_files: Sequence[TableFile], multi_line: bool = False
+) -> list[int]:
+    """How many records each file has beyond its headers and empty lines. No field is parsed."""
+    scan = scan_records if multi_line else scan_lines
+    sizes = (
+        scan(spark, DataSets([file.path for file in table_files]))
+        .groupBy("_data_set")
+        .agg(F.count_if(F.col("line_text") != ""), F.max("_part") + 1)
+        .collect()
+    )
+    counts, headers = [0] * len(table_files), _read_headers(spark, table_files)
+    for number, filled, parts in sizes:
+        counts[number - 1] = filled - (parts if headers[number - 1] else 0)
+    return counts
 
 
 def listed_folders(lines: DataFrame) -> DataFrame:
@@ -254,10 +260,9 @@ def _bind_headers(table_files: DataFrame, tables: Sequence[Table]) -> DataFrame:
     )
 
 
-def _inspect(spark: SparkSession, path: str) -> tuple[list[Part], str]:
-    """A data set's parts and its header."""
-    parts = files.list_parts(spark, path)
-    return parts, files.read_first_line(spark, parts[0].path) if parts else ""
+def _read_headers(spark: SparkSession, table_files: Sequence[TableFile]) -> list[str]:
+    reads = [partial(files.read_header, spark, file.path) for file in table_files]
+    return [header or "" for header in run_together(spark, reads)]
 
 
 def _number_records(parsed: DataFrame) -> DataFrame:
@@ -265,15 +270,19 @@ def _number_records(parsed: DataFrame) -> DataFrame:
     block = ["load_order", "_part", "_block"]
     so_far = Window.partitionBy("load_order").orderBy("_part", "_block")
     first, first_header = F.min("_serial"), F.min(F.when(F.col("_is_header"), F.col("_serial")))
-    lacks_header = (F.col("_part") > 0) & (F.col("_block") == 0) & ~first.eqNullSafe(first_header)
+    has_parts = F.max("_part").over(Window.partitionBy("load_order")) > 0
+    lacks_header = has_parts & (F.col("_block") == 0) & ~F.col("is_headed")
     complaint = F.format_string("The parts of %s/%s.csv differ in header.", "folder", "table_name")
+    checked = F.when(lacks_header, F.raise_error(complaint)).otherwise(F.col("first"))
+    before = F.sum("lines").over(so_far) - F.col("lines")
     blocks = (
         parsed.groupBy(*block, "folder", "table_name")
         .agg(
             F.sum("_lines").alias("lines"),
-            F.when(lacks_header, F.raise_error(complaint)).otherwise(first).alias("_first"),
+            first.alias("first"),
+            first.eqNullSafe(first_header).alias("is_headed"),
         )
-        .select(*block, "_first", (F.sum("lines").over(so_far) - F.col("lines")).alias("_before"))
+        .select(*block, checked.alias("_first"), before.alias("_before"))
     )
     offset = F.col("_serial") - F.col("_first")
     return (

@@ -12,7 +12,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from carbonframe import workspace
-from carbonframe.sources import delimited, files, lines
+from carbonframe.sources import delimited, lines
+from carbonframe.sources.parts import DataSets
 from carbonframe.sources.store import Store
 from carbonframe.sources.tables import local_table
 from tests.comparison import assert_rows, rows_of
@@ -68,7 +69,7 @@ def test_records_are_the_same_however_files_are_split(spark, tmp_path, configure
 def test_quoted_line_breaks_keep_no_file_from_being_split(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "1000")
     (tmp_path / "large.csv").write_text('1,"two\nlines"\n' * 500)
-    records = lines.scan_records(spark, [files.list_parts(spark, str(tmp_path / "large.csv"))])
+    records = lines.scan_records(spark, DataSets.of(str(tmp_path / "large.csv")))
     per_block = [count for _, count in rows_of(records.groupBy("_block").count())]
     assert sum(per_block) == 500 and max(per_block) < 100
 
