@@ -31,6 +31,11 @@ def has_real_span() -> Column:
     return span_years().between(1, MAX_SPAN_YEARS)
 
 
+def goal_of(baseline: Column) -> Column:
+    """What is left of a baseline total after the target's cut."""
+    return baseline * (1 - F.col("target_value") / 100)
+
+
 def with_baselines(targets: DataFrame, totals: DataFrame, how: str = "inner") -> DataFrame:
     """Pair each ``target_id`` with its baseline totals, and add ``baseline`` and ``goal``.
 
@@ -40,9 +45,8 @@ def with_baselines(targets: DataFrame, totals: DataFrame, how: str = "inner") ->
         F.col("id").alias("target_id"), "actor_id", "baseline_year", "target_year", "target_value"
     )
     baselines = totals.withColumnsRenamed({"year": "baseline_year", "amount": "baseline"})
-    return pledges.join(baselines, ["actor_id", "baseline_year"], how).withColumn(
-        "goal", F.col("baseline") * (1 - F.col("target_value") / 100)
-    )
+    paired = pledges.join(baselines, ["actor_id", "baseline_year"], how)
+    return paired.withColumn("goal", goal_of(F.col("baseline")))
 
 
 def progress(targets: DataFrame, totals: DataFrame) -> DataFrame:
@@ -105,14 +109,3 @@ def outlook(targets: DataFrame, totals: DataFrame) -> DataFrame:
         .select("target_id", "units", "datasource_id", "points", "projected", "goal")
         .withColumn("on_track", F.col("projected") <= F.col("goal"))
     )
-
-
-def outcomes(targets: DataFrame, totals: DataFrame) -> DataFrame:
-    """Whether each target was met, in every timeline that has both of its years."""
-    actuals = totals.withColumnsRenamed({"year": "target_year", "amount": "actual"})
-    goals = with_baselines(targets.where(is_real_cut() & (span_years() > 0)), totals)
-    return (
-        skew_join(goals, actuals, [*TIMELINE, "target_year"])
-        .select("target_id", *TIMELINE, "goal", "actual")
-        .withColumn("met", F.col("actual") <= F.col("goal"))
-    )

@@ -4,36 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from carbonframe.functions.numbers import is_finite
 from carbonframe.functions.parsing import utc_day
 from carbonframe.operators.joins import stack
-from carbonframe.session import with_settings
-from carbonframe.sources.store import Store
-from carbonframe.streaming.runner import KeyedTable, maintain
+from carbonframe.streaming.runner import ResultTable, StreamJob
 
 _DAY = ["datasource_id", "load_day"]
 
-DAILY_ACTIVITY = KeyedTable("daily_activity", _DAY)
+DAILY_ACTIVITY = ResultTable("daily_activity", _DAY)
 
-# No watermark ever evicts this state, so it is kept off the heap and saved change by change.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
-
-def start_load_activity(
-    emissions: DataFrame, store_dir: str, interval: str | None = None
-) -> StreamingQuery:
+def start_load_activity(emissions: DataFrame, job: StreamJob) -> StreamJob:
     """Keep :data:`DAILY_ACTIVITY` current from a stream of emissions rows.
 
     Streams cannot count distinct values, so each actor's first row of a day is picked out and
-    counted beside the rows. Both steps keep their state in Spark's store, so a batch costs in
-    proportion to its own size, not to the history.
+    counted beside the rows.
     """
     finite = is_finite("emissions")
     rows = emissions.withColumn("load_day", utc_day(F.col("created_at")))
@@ -50,9 +36,5 @@ def start_load_activity(
             F.max("year").alias("last_year"),
         )
     )
-
-    def apply_batch(changed_days: DataFrame, store: Store) -> None:
-        DAILY_ACTIVITY.upsert(store, changed_days)
-
-    with with_settings(emissions.sparkSession, _STATE_ON_DISK):
-        return maintain(days, store_dir, apply_batch, interval)
+    job.publish(days, DAILY_ACTIVITY)
+    return job

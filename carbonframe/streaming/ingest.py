@@ -4,50 +4,54 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from carbonframe.operators import constraints
+from carbonframe.operators.dedupe import keep_first
 from carbonframe.schemas import AUDIT_COLUMNS, EMISSIONS
+from carbonframe.sources import files
 from carbonframe.sources.packages import parse_records
-from carbonframe.sources.store import Store
-from carbonframe.streaming.runner import KeyedTable, maintain
-from carbonframe.workspace import cached
+from carbonframe.streaming.runner import ResultTable, StreamJob
 
-INGESTED = KeyedTable("ingested_emissions", ["id"], ["line_id"], first_wins=True)
-QUARANTINE = "quarantine"
+INGESTED = ResultTable("ingested_emissions", ["id"])
+
+_CHECKED = "checked_records"
+_QUARANTINE = "folder string, line_id bigint, line_text string, reason string, outcome string"
 
 
 def start_ingest(
-    lines: DataFrame,
-    described: DataFrame,
-    referenced: Mapping[str, DataFrame],
-    store_dir: str,
-    interval: str | None = None,
-) -> StreamingQuery:
+    lines: DataFrame, described: DataFrame, referenced: Mapping[str, DataFrame], job: StreamJob
+) -> StreamJob:
     """Keep :data:`INGESTED` current from a stream of package lines; quarantine the bad ones.
 
     ``described`` has the files' headers (see ``describe_files``), and ``referenced`` the static
     ``actor``, ``sector`` and ``datasource`` tables. Of records with the same id the earliest line
     wins, even if it arrives last.
     """
-    values = [
-        constraints.typed_value(field)
-        for field in EMISSIONS.fields
-        if field.name not in ("id", *AUDIT_COLUMNS)
-    ]
-
-    def apply_batch(batch: DataFrame, store: Store) -> None:
-        with cached(_check_references(batch, referenced)) as checked:
-            is_sound = F.col("reason").isNull()
-            INGESTED.upsert(store, checked.where(is_sound).select("id", "line_id", *values))
-            bad = checked.where(~is_sound).select("folder", "line_id", "line_text", "reason")
-            store.append(QUARANTINE, bad)
-
+    fields = [field for field in EMISSIONS.fields if field.name not in AUDIT_COLUMNS]
     records = parse_records(lines, [EMISSIONS], described)
-    stream = records.withColumn("reason", constraints.own_fault([EMISSIONS]))
-    return maintain(stream, store_dir, apply_batch, interval)
+    is_bad = F.col("reason").isNotNull()
+    judged = records.withColumn("reason", constraints.own_fault([EMISSIONS]))
+    checked = _check_references(judged, referenced).select(
+        "folder",
+        "line_id",
+        *map(constraints.typed_value, fields),
+        F.when(is_bad, F.col("line_text")).alias("line_text"),
+        "reason",
+        F.when(is_bad, "quarantined").otherwise("sound").alias("outcome"),
+    )
+    # In a query without state, Spark may still split the joins' hot keys.
+    sound = job.relay(checked, _CHECKED, "outcome").where(~is_bad)
+    earliest = keep_first(sound.select("line_id", *EMISSIONS.data_columns), ["id"], ["line_id"])
+    job.publish(earliest, INGESTED)
+    return job
+
+
+def read_quarantine(spark: SparkSession, job_dir: str) -> DataFrame:
+    """The ``folder``, ``line_id``, ``line_text`` and ``reason`` of every bad record so far."""
+    checked = spark.read.schema(_QUARANTINE).parquet(files.join(job_dir, _CHECKED))
+    return checked.where(F.col("outcome") == "quarantined").drop("outcome")
 
 
 def _check_references(records: DataFrame, referenced: Mapping[str, DataFrame]) -> DataFrame:

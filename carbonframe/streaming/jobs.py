@@ -1,20 +1,18 @@
-"""The streaming jobs on folders: an inbox of arriving files, static tables and a store."""
+"""The streaming jobs on folders: an inbox of arriving files, static tables and results."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from carbonframe.plans.loading.keys import REFERENCED_TABLES
 from carbonframe.plans.places.harmonize import country_codes
 from carbonframe.schemas import EMISSIONS
-from carbonframe.session import with_settings
 from carbonframe.sources.packages import describe_files
 from carbonframe.sources.tables import read_table
 from carbonframe.streaming import activity, ingest, outcomes, registry, totals
-from carbonframe.streaming.runner import read_arrivals
+from carbonframe.streaming.runner import StreamJob, read_arrivals
 
 RESULT_TABLES = (
     ingest.INGESTED,
@@ -27,21 +25,23 @@ RESULT_TABLES = (
 
 @dataclass(frozen=True)
 class StreamSetup:
-    """Where a job reads and writes. Each job needs a ``store_dir`` of its own.
+    """Where a job reads and writes. Each job needs a ``job_dir`` of its own.
 
     Files for a table arrive under ``<inbox_dir>/<table>/``, and ``data_dir`` holds the static
-    tables. Without an ``interval`` the job stops once it has caught up. ``state_partitions`` is
-    for jobs that use Spark's state store, which fixes that number for good at the first start.
+    tables. See :class:`StreamJob` for ``interval`` and ``state_partitions``.
     """
 
     spark: SparkSession
     inbox_dir: str
     data_dir: str
-    store_dir: str
+    job_dir: str
     interval: str | None = None
     max_files_per_batch: int | None = None
     state_partitions: int | None = None
 
+    def new_job(self) -> StreamJob:
+        return StreamJob(self.spark, self.job_dir, self.interval, self.state_partitions)
+
     def arriving(self, name: str) -> DataFrame:
         return read_arrivals(self.spark, self.inbox_dir, name, self.max_files_per_batch)
 
@@ -49,35 +49,33 @@ class StreamSetup:
         return read_table(self.spark, self.data_dir, name)
 
 
-def ingest_emissions(setup: StreamSetup) -> StreamingQuery:
+def ingest_emissions(setup: StreamSetup) -> StreamJob:
     """Check and store arriving ``package_lines``; the static ones give manifest and headers."""
     described = describe_files(setup.static("package_lines"), [EMISSIONS])
     referenced = {name: setup.static(name) for name in REFERENCED_TABLES}
     lines = setup.arriving("package_lines")
-    return ingest.start_ingest(lines, described, referenced, setup.store_dir, setup.interval)
+    return ingest.start_ingest(lines, described, referenced, setup.new_job())
 
 
-def actor_totals(setup: StreamSetup) -> StreamingQuery:
+def actor_totals(setup: StreamSetup) -> StreamJob:
     """Keep yearly totals current from arriving ``emissions``."""
     emissions, sectors = setup.arriving("emissions"), setup.static("sector")
-    return totals.start_actor_totals(emissions, sectors, setup.store_dir, setup.interval)
+    return totals.start_actor_totals(emissions, sectors, setup.new_job())
 
 
-def load_activity(setup: StreamSetup) -> StreamingQuery:
+def load_activity(setup: StreamSetup) -> StreamJob:
     """Count arriving ``emissions`` per source and day."""
-    emissions = setup.arriving("emissions")
-    with with_settings(setup.spark, {"spark.sql.shuffle.partitions": setup.state_partitions}):
-        return activity.start_load_activity(emissions, setup.store_dir, setup.interval)
+    return activity.start_load_activity(setup.arriving("emissions"), setup.new_job())
 
 
-def city_registry(setup: StreamSetup) -> StreamingQuery:
+def city_registry(setup: StreamSetup) -> StreamJob:
     """Register cities from arriving ``locations_raw`` and ``subdivisions_raw``."""
     countries = country_codes(setup.static("countries_raw"), setup.static("sovereignty_raw"))
     lists = setup.arriving("locations_raw"), setup.arriving("subdivisions_raw")
-    return registry.start_city_registry(*lists, countries, setup.store_dir, setup.interval)
+    return registry.start_city_registry(*lists, countries, setup.new_job())
 
 
-def target_outcomes(setup: StreamSetup) -> StreamingQuery:
+def target_outcomes(setup: StreamSetup) -> StreamJob:
     """Hold arriving ``targets`` against arriving ``annual_series``."""
     streams = setup.arriving("targets"), setup.arriving("annual_series")
-    return outcomes.start_target_outcomes(*streams, setup.store_dir, setup.interval)
+    return outcomes.start_target_outcomes(*streams, setup.new_job())

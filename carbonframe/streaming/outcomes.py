@@ -2,48 +2,42 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from carbonframe.operators.dedupe import LOAD_SEQUENCE
-from carbonframe.operators.joins import stack
-from carbonframe.plans.series.timelines import TOTAL, total_rows
-from carbonframe.plans.targets import tracking
-from carbonframe.session import run_together
-from carbonframe.sources.store import Store
-from carbonframe.streaming.runner import KeyedTable, maintain
-
-VERDICTS = KeyedTable("verdicts", ["target_id", "units", "datasource_id"])
+from carbonframe.plans.series.timelines import ACTOR_YEAR, TIMELINE, total_rows
+from carbonframe.plans.targets.tracking import goal_of, is_real_cut, span_years
+from carbonframe.streaming.runner import ResultTable, StreamJob, join_streams
 
-_TARGETS = KeyedTable("targets", ["id", "actor_id"], lookup=["actor_id"])
-_TOTALS = KeyedTable("totals", TOTAL, LOAD_SEQUENCE, lookup=["actor_id"])
+VERDICTS = ResultTable("verdicts", ["target_id", "units", "datasource_id"])
 
 
 def start_target_outcomes(
-    targets: DataFrame, annual_series: DataFrame, store_dir: str, interval: str | None = None
-) -> StreamingQuery:
+    targets: DataFrame, annual_series: DataFrame, job: StreamJob
+) -> StreamJob:
     """Keep :data:`VERDICTS` current from streams of targets and yearly series.
 
-    A stream-stream join could only add verdicts, never take back one whose total was restated.
-    So both sides are kept as tables, and the actors that a batch mentions are judged anew.
+    A join hands each target every version of its two totals, whichever side comes first. An
+    aggregate then keeps the latest of each, and so revises the verdict after a restatement.
     """
-    pledges = targets.select("id", "actor_id", "baseline_year", "target_year", "target_value")
-    totals = total_rows(annual_series)
-
-    def apply_batch(batch: DataFrame, store: Store) -> None:
-        is_total = F.col("amount").isNotNull()
-        arrived = run_together(
-            store.spark,
-            [
-                partial(_TARGETS.upsert, store, batch.where(~is_total).select(*pledges.columns)),
-                partial(_TOTALS.upsert, store, batch.where(is_total).select(*totals.columns)),
-            ],
-        )
-        touched = stack(rows.select("actor_id") for rows in arrived)
-        current = _TOTALS.read(store, matching=touched).select(*TOTAL, "amount")
-        VERDICTS.upsert(store, tracking.outcomes(_TARGETS.read(store, matching=touched), current))
-
-    return maintain(stack([pledges, totals]), store_dir, apply_batch, interval)
+    needs = targets.where(is_real_cut() & (span_years() > 0)).select(
+        F.col("id").alias("target_id"),
+        "actor_id",
+        "target_value",
+        F.posexplode(F.array("baseline_year", "target_year")).alias("end", "year"),
+    )
+    readings = job.relay(join_streams(total_rows(annual_series), needs, ACTOR_YEAR), "readings")
+
+    def latest(end: int, value: Column) -> Column:
+        reading = F.struct(*LOAD_SEQUENCE, value.alias("value"))
+        return F.max(F.when(F.col("end") == end, reading))["value"]
+
+    amount = F.col("amount")
+    verdicts = (
+        readings.groupBy("target_id", *TIMELINE)
+        .agg(latest(0, goal_of(amount)).alias("goal"), latest(1, amount).alias("actual"))
+        .withColumn("met", F.col("actual") <= F.col("goal"))
+    )
+    job.publish(verdicts.where(F.col("met").isNotNull()), VERDICTS)
+    return job

@@ -4,50 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from carbonframe.operators.dedupe import keep_first
-from carbonframe.operators.joins import skew_join, stack
 from carbonframe.plans.places.harmonize import city_lines, subdivision_lines
-from carbonframe.sources.store import Store
-from carbonframe.streaming.runner import KeyedTable, maintain
-from carbonframe.workspace import cached
+from carbonframe.streaming.runner import ResultTable, StreamJob, join_streams
+from carbonframe.workspace import broadcast_if_small
 
-# "registered" sorts before "waiting", so a ready line beats any line that is held back.
-REGISTRY = KeyedTable("city_registry", ["id"], ["status", "file_no", "line_id"], first_wins=True)
+REGISTRY = ResultTable("city_registry", ["id"])
 
-_PARENT = ["is_part_of"]
-_PARENTS = KeyedTable("parents", _PARENT, lookup=_PARENT)
-# Lines with the same id and parent become ready together, so only the first matters.
-_HELD_BACK = KeyedTable(
-    "held_back_lines", ["id", *_PARENT], ["file_no", "line_id"], first_wins=True, lookup=_PARENT
-)
-_LINE = ["id", "name", "is_part_of", "file_no", "line_id"]
+_LINE = ("id", "name", "is_part_of", "file_no", "line_id")
 
 
 def start_city_registry(
-    locations: DataFrame,
-    subdivisions: DataFrame,
-    countries: DataFrame,
-    store_dir: str,
-    interval: str | None = None,
-) -> StreamingQuery:
+    locations: DataFrame, subdivisions: DataFrame, countries: DataFrame, job: StreamJob
+) -> StreamJob:
     """Keep :data:`REGISTRY` current from streams of both raw lists and static country ids.
 
-    A batch looks only at its own lines and at those that wait for one of its subdivisions.
+    Every line is a candidate for its city at once. One that is waiting becomes a candidate again,
+    now registered, when the join with the subdivisions finds its parent.
     """
-    cities = city_lines(locations).select(*_LINE)
-    parents = subdivision_lines(subdivisions).select(F.col("id").alias("is_part_of"))
-
-    def apply_batch(batch: DataFrame, store: Store) -> None:
-        is_city = F.col("id").isNotNull()
-        arrived = _PARENTS.upsert(store, batch.where(~is_city).select(*_PARENT).distinct())
-        lines = keep_first(batch.where(is_city), _HELD_BACK.key, _HELD_BACK.order)
-        known = _PARENTS.read(store, matching=batch.where(is_city)).union(countries.select("id"))
-        ready = known.distinct().withColumn("status", F.lit("registered"))
-        with cached(skew_join(lines, ready, _PARENT, "left").select(*_LINE, "status")) as judged:
-            _HELD_BACK.upsert(store, judged.where(F.col("status").isNull()).drop("status"))
-            released = _HELD_BACK.read(store, matching=arrived).select(*_LINE, F.lit("registered"))
-            REGISTRY.upsert(store, judged.fillna("waiting", "status").union(released))
-
-    return maintain(stack([cities, parents]), store_dir, apply_batch, interval)
+
+    def as_parents(places: DataFrame) -> DataFrame:
+        parents = places.select(F.col("id").alias("is_part_of")).dropDuplicates()
+        return parents.withColumn("status", F.lit("registered"))
+
+    arrived = (
+        city_lines(locations)
+        .select(*_LINE)
+        .join(broadcast_if_small(as_parents(countries)), "is_part_of", "left")
+    )
+    waiting = arrived.where(F.col("status").isNull()).drop("status")
+    released = join_streams(waiting, as_parents(subdivision_lines(subdivisions)), ["is_part_of"])
+    candidates = job.relay(arrived.fillna("waiting", "status").unionByName(released), "candidates")
+    # "registered" sorts before "waiting", so a ready line beats any line that is held back.
+    chosen = keep_first(candidates, ["id"], ["status", "file_no", "line_id"])
+    job.publish(chosen.select(*_LINE, "status"), REGISTRY)
+    return job

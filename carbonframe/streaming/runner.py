@@ -1,89 +1,117 @@
-"""Running a stream into the tables of a store, exactly once per micro-batch."""
+"""Running streams into Parquet tables, exactly once per micro-batch.
+
+All that a job must remember lies in Spark's state store. A batch therefore costs in proportion to
+its own size: it writes the result rows that it changed and never reads an earlier one.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from carbonframe.operators.dedupe import keep_first, keep_last
-from carbonframe.operators.joins import skew_join
+from carbonframe.operators.dedupe import keep_last
+from carbonframe.session import with_settings
 from carbonframe.sources import files
-from carbonframe.sources.store import Store
-from carbonframe.sources.tables import SCHEMAS
-
-# Whenever a table has so many additions of one generation, they are merged into one of the next.
-# A row is thus rewritten only a logarithmic number of times.
-COMPACT_AFTER = 16
+from carbonframe.sources.tables import SCHEMAS, local_table
 
-# Rows that are looked up are stored in the order of a hash with so many values.
-BUCKETS = 1024
+# Spark cannot split the hot keys of a join with state, so each key is dealt to so many tasks.
+SALTS = 8
 
-_REVISION = "_revision"
-_BUCKET = "_bucket"
+# No watermark ever evicts state, so it is kept off the heap and saved change by change.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per ``key``, to which a batch appends only what it changes.
-
-    Readers resolve competing rows: the greatest by ``order`` wins, or the least if ``first_wins``.
-    Without an order, the most recently committed row wins. ``lookup`` names the key columns by
-    which batches fetch rows.
-    """
+class ResultTable:
+    """Plain Parquet, partitioned by ``batch``. As in the stored tables, a revision is a new row."""
 
     name: str
     key: Sequence[str]
-    order: Sequence[str] = ()
-    first_wins: bool = False
-    lookup: Sequence[str] = ()
 
-    def read(self, store: Store, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of ``matching`` in the lookup columns.
+    def revisions(self, spark: SparkSession, job_dir: str) -> DataFrame:
+        """Every row that a batch has written. To follow the table, filter on ``batch``."""
+        return spark.read.parquet(files.join(job_dir, self.name))
+
+    def read(self, spark: SparkSession, job_dir: str) -> DataFrame:
+        """The current row of each key."""
+        rows = self.revisions(spark, job_dir)
+        return keep_last(rows, self.key, ["batch"]).select(*rows.drop("batch").columns)
+
+
+@dataclass
+class StreamJob:
+    """The queries of one job, which keep their tables and progress in ``folder``.
 
-        For those, Parquet's page statistics spare the scan all buckets that no such row is in.
+    They run every ``interval``, or without one until they have caught up. The first start fixes
+    the number of ``state_partitions`` for good; by default it is that of shuffle partitions.
+    """
+
+    spark: SparkSession
+    folder: str
+    interval: str | None = None
+    state_partitions: int | None = None
+    queries: list[StreamingQuery] = field(default_factory=list)
+
+    def relay(self, stream: DataFrame, name: str, *partition_by: str) -> DataFrame:
+        """Append ``stream`` to a table, and return that table as the stream of a further query.
+
+        Spark cannot revise aggregates in the same query that joins two streams.
         """
-        rows = store.read(self.name)
-        if matching is not None:
-            wanted = matching.select(*self.lookup)
-            buckets = [str(row[0]) for row in wanted.select(self._bucket()).distinct().collect()]
-            if len(buckets) < BUCKETS:
-                rows = rows.where(f"{_BUCKET} IN ({', '.join(buckets) or 'null'})")
-            rows = skew_join(rows, wanted.distinct(), self.lookup, "semi").select(*rows.columns)
-        has_rivals = len(store.folders(self.name)) > 1
-        return (self._winners(rows) if has_rivals else rows).drop(_REVISION, _BUCKET)
-
-    def upsert(self, store: Store, rows: DataFrame) -> DataFrame:
-        """Offer ``rows`` and return those written. Without an order, offer each key only once."""
-        if self.order:
-            rows = self._winners(rows)
-        else:
-            rows = rows.withColumn(_REVISION, F.lit(store.version))
-        written = store.append(self.name, self._arranged(rows))
-
-        additions = store.notes.setdefault("additions", {})
-        count = additions[self.name] = additions.get(self.name, 0) + 1
-        while count % COMPACT_AFTER == 0:
-            older = len(store.folders(self.name)) - COMPACT_AFTER
-            merged = self._winners(store.read(self.name, skip=older))
-            store.replace(self.name, self._arranged(merged), skip=older)
-            count //= COMPACT_AFTER
-        return written.drop(_REVISION, _BUCKET)
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.lookup), BUCKETS).cast("int")
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        if not self.lookup:
-            return rows
-        return rows.withColumn(_BUCKET, self._bucket()).sortWithinPartitions(_BUCKET)
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        keep = keep_first if self.first_wins else keep_last
-        return keep(rows, self.key, self.order or [_REVISION]).select(*rows.columns)
+        path = files.join(self.folder, name)
+        writer = stream.writeStream.format("parquet").option("path", path)
+        query = self._start(writer.partitionBy(*partition_by), name)
+        if not self.interval:
+            query.awaitTermination()
+        return self.spark.readStream.schema(stream.schema).parquet(path)
+
+    def publish(self, aggregates: DataFrame, table: ResultTable) -> None:
+        """Write the rows that each batch changes to ``table``, which exists from now on."""
+        path = files.join(self.folder, table.name)
+
+        def write_batch(rows: DataFrame, number: int) -> None:
+            partition = files.join(path, f"batch={number}")
+            if files.exists(self.spark, partition):
+                # A batch that is replayed must still be computed, in order to restore its state.
+                rows.write.format("noop").mode("append").save()
+                return
+            draft = files.join(path, f"_{uuid.uuid4().hex}")
+            rows.write.parquet(draft)
+            files.move(self.spark, draft, partition)
+
+        if not files.exists(self.spark, files.join(path, "batch=-1")):
+            write_batch(local_table(self.spark, [], aggregates.schema.toDDL()), -1)
+        writer = aggregates.writeStream.outputMode("update").foreachBatch(write_batch)
+        self._start(writer, table.name)
+
+    def wait(self) -> None:
+        """Return once all queries have ended. If one fails, stop the others and raise its error."""
+        try:
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                pass
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+    def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        progress = files.join(self.folder, "progress", name)
+        partitions = {"spark.sql.shuffle.partitions": self.state_partitions}
+        with with_settings(self.spark, _STATE_ON_DISK | partitions):
+            self.queries.append(writer.trigger(**trigger).start(checkpointLocation=progress))
+        return self.queries[-1]
 
 
 def read_arrivals(
@@ -96,35 +124,8 @@ def read_arrivals(
     return reader.parquet(files.join(inbox_dir, name))
 
 
-def maintain(
-    stream: DataFrame,
-    store_dir: str,
-    apply_batch: Callable[[DataFrame, Store], None],
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Start applying each micro-batch to the store, resuming from the progress saved in it.
-
-    The query runs every ``interval``, or without one until it has caught up. All tables that a
-    batch changes are committed at once with the batch's number, so a batch that is replayed after
-    a crash either finds none of its earlier work or is skipped.
-    """
-    # A failed batch ends the query, so this handle never carries uncommitted changes along.
-    store = Store(stream.sparkSession, store_dir)
-
-    def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.notes.get("last_batch", -1):
-            # A stateful query must still compute the batch in order to restore its state.
-            batch.write.format("noop").mode("append").save()
-            return
-        apply_batch(batch, store)
-        store.notes["last_batch"] = batch_id
-        store.commit()
-
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(apply_once)
-        .outputMode("update")
-        .option("checkpointLocation", files.join(store_dir, "progress"))
-        .trigger(**trigger)
-        .start()
-    )
+def join_streams(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Pair two streams whichever comes first. ``rows`` are spread over tasks by their ``id``."""
+    spread = rows.withColumn("salt", F.pmod(F.hash("id"), SALTS))
+    repeated = lookup.withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
+    return spread.join(repeated, [*on, "salt"]).drop("salt")

@@ -2,44 +2,55 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from carbonframe.operators.dedupe import LOAD_SEQUENCE
-from carbonframe.operators.joins import skew_join
-from carbonframe.plans.inventory.figures import FIGURE, INVENTORY, finite_rows
+from carbonframe.plans.inventory.figures import INVENTORY, finite_rows
 from carbonframe.plans.inventory.sectors import leaf_sectors
-from carbonframe.sources.store import Store
-from carbonframe.streaming.runner import KeyedTable, maintain
-from carbonframe.workspace import broadcast_if_small
+from carbonframe.sources import files
+from carbonframe.streaming.runner import ResultTable, StreamJob
 
-ACTOR_TOTALS = KeyedTable("actor_totals", INVENTORY)
+ACTOR_TOTALS = ResultTable("actor_totals", INVENTORY)
 
-_FIGURES = KeyedTable("figures", FIGURE, LOAD_SEQUENCE, lookup=INVENTORY)
+_LEAVES_FILE = "leaf_sectors.json"
 
 
-def start_actor_totals(
-    emissions: DataFrame, sectors: DataFrame, store_dir: str, interval: str | None = None
-) -> StreamingQuery:
+def start_actor_totals(emissions: DataFrame, sectors: DataFrame, job: StreamJob) -> StreamJob:
     """Keep :data:`ACTOR_TOTALS` current from a stream of emissions rows.
 
-    Only the totals that a batch touches are summed again. They are summed from their current
-    figures instead of being corrected by differences, so that no rounding error builds up.
+    A total's state has one slot per leaf sector for its latest figure, so it does not grow however
+    often a figure is restated. The total is summed from those slots anew, not corrected by
+    differences, so that no rounding error builds up.
     """
-    leaves = broadcast_if_small(leaf_sectors(sectors))
-
-    def apply_batch(batch: DataFrame, store: Store) -> None:
-        arrived = _FIGURES.upsert(store, skew_join(batch, leaves, "sector", "semi"))
-        totals = (
-            _FIGURES.read(store, matching=arrived)
-            .groupBy(*INVENTORY)
-            .agg(
-                F.sum("emissions").alias("emissions"),
-                F.count("*").alias("sectors"),
-                F.max("created_at").alias("as_of"),
-            )
+    leaves, sector = _fixed_leaves(sectors, job), F.col("sector")
+    figure = F.struct(*LOAD_SEQUENCE, "emissions")
+    slots = F.array(*(F.max(F.when(sector == leaf, figure)) for leaf in leaves or [None]))
+    summed = F.aggregate("figures.emissions", F.lit(0.0), lambda total, value: total + value)
+    totals = (
+        finite_rows(emissions)
+        .where(sector.isin(leaves))
+        .groupBy(*INVENTORY)
+        .agg(F.array_compact(slots).alias("figures"))
+        .select(
+            *INVENTORY,
+            summed.alias("emissions"),
+            F.size("figures").cast("bigint").alias("sectors"),
+            F.array_max("figures.created_at").alias("as_of"),
         )
-        ACTOR_TOTALS.upsert(store, totals)
-
-    return maintain(finite_rows(emissions), store_dir, apply_batch, interval)
+    )
+    job.publish(totals, ACTOR_TOTALS)
+    return job
+
+
+def _fixed_leaves(sectors: DataFrame, job: StreamJob) -> list[str]:
+    """The taxonomy's leaves, which must be those that the saved state has slots for."""
+    leaves = sorted(leaf for (leaf,) in leaf_sectors(sectors).distinct().collect())
+    path = files.join(job.folder, _LEAVES_FILE)
+    if not files.exists(job.spark, path):
+        files.publish_text(job.spark, job.folder, _LEAVES_FILE, json.dumps(leaves))
+    elif json.loads(files.read_text(job.spark, path)) != leaves:
+        raise ValueError("The leaf sectors have changed. Start the job again in a new folder.")
+    return leaves

@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import cache, partial
 from itertools import accumulate
 from pathlib import Path
@@ -105,15 +103,6 @@ def spread_if_small(scan: DataFrame, unique_column: str) -> DataFrame:
     return scan.repartition(cores, unique_column) if _fits_in(scan, MAX_SPREAD_BYTES) else scan
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several actions without leaving a scratch table, as an endless stream must."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
-
-
 @cache
 def _own_folder() -> str:
     return Path(tempfile.mkdtemp(prefix="carbonframe-")).as_uri()

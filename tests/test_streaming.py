@@ -8,12 +8,10 @@ from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from carbonframe.cli import main
-from carbonframe.sources.store import Store
-from carbonframe.sources.tables import local_table
-from carbonframe.streaming import activity, ingest, outcomes, registry, runner, totals
+from carbonframe.sources import files
+from carbonframe.streaming import activity, ingest, jobs, outcomes, registry, totals
 from tests import odd_tables
 from tests.comparison import assert_rows
 
@@ -28,23 +26,25 @@ def figure(row_id, sector, value, day, actor="XA", year=2020) -> tuple:
 
 @pytest.fixture
 def deliver(spark, odd_dir, tmp_path: Path):
-    """Put rows into the inbox, run a job until it has caught up and open its store."""
+    """Put rows into the inbox, run a job until it has caught up and return its folder."""
     numbers = count()
 
-    def run(job: str, **tables: list[tuple]) -> Store:
+    def run(job: str, **tables: list[tuple]) -> str:
         for table, rows in tables.items():
             path = tmp_path / "inbox" / table / f"{next(numbers)}.parquet"
             odd_tables.write_rows(path, table, rows)
-        main(["stream", job, str(tmp_path / "inbox"), odd_dir, str(tmp_path / "store")])
-        return Store(spark, str(tmp_path / "store"))
+        folders = str(tmp_path / "inbox"), odd_dir, str(tmp_path / "job")
+        main(["stream", job, *folders, "--state-partitions", "2"])
+        return folders[-1]
 
     return run
 
 
-def test_totals_follow_restatements_but_not_late_old_rows(deliver):
+def test_totals_follow_restatements_but_not_late_old_rows(spark, deliver):
     def after(*rows):
-        store = deliver("actor_totals", emissions=rows)
-        return totals.ACTOR_TOTALS.read(store).select("actor_id", "emissions", "sectors", "as_of")
+        job_dir = deliver("actor_totals", emissions=rows)
+        current = totals.ACTOR_TOTALS.read(spark, job_dir)
+        return current.select("actor_id", "emissions", "sectors", "as_of")
 
     other = ("XB", 7.0, 1, at(1)[0])
     first = after(figure("a", "S1", 10.0, 5), figure("b", "S1", 7.0, 1, "XB"))
@@ -56,22 +56,22 @@ def test_totals_follow_restatements_but_not_late_old_rows(deliver):
 
 
 @pytest.mark.parametrize("commits_first", [False, True])
-def test_activity_survives_a_crash_around_the_commit(deliver, monkeypatch, commits_first):
+def test_activity_survives_a_crash_around_the_commit(spark, deliver, monkeypatch, commits_first):
     deliver("load_activity", emissions=[figure("a", "S1", 1.0, 20), figure("b", "S1", 0.0, 1)])
-    commit = Store.commit
+    commit = files.move
 
-    def crash(store: Store) -> None:
+    def crash(*arguments) -> None:
         if commits_first:
-            commit(store)
+            commit(*arguments)
         raise OSError("power cut")
 
     late = [figure("c", "S1", math.inf, 1, year=1990), figure("d", "S1", 2.0, 1, "XB")]
     with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
-        patch.setattr(Store, "commit", crash)
+        patch.setattr(files, "move", crash)
         deliver("load_activity", emissions=late)
-    store = deliver("load_activity", emissions=[figure("e", "S1", -1.0, 1, "XB")])
+    job_dir = deliver("load_activity", emissions=[figure("e", "S1", -1.0, 1, "XB")])
     assert_rows(
-        activity.DAILY_ACTIVITY.read(store),
+        activity.DAILY_ACTIVITY.read(spark, job_dir),
         [
             ("s", date(2024, 1, 1), 4, 1, 2, 2, 1990, 2020),
             ("s", date(2024, 1, 20), 1, 0, 0, 1, 2020, 2020),
@@ -79,27 +79,27 @@ def test_activity_survives_a_crash_around_the_commit(deliver, monkeypatch, commi
     )
 
 
-def test_city_waits_for_its_subdivision(deliver):
+def test_city_waits_for_its_subdivision(spark, deliver):
     def line(number, name, subdivision):
         return number, 1, "", "XA", "C1", name, name, subdivision, *[""] * 6
 
     def after(lines, codes):
         subdivisions = [(1, "XA", code, "Name", "en", "", "") for code in codes]
-        store = deliver("city_registry", locations_raw=lines, subdivisions_raw=subdivisions)
-        return registry.REGISTRY.read(store).select("name", "is_part_of", "status")
+        job_dir = deliver("city_registry", locations_raw=lines, subdivisions_raw=subdivisions)
+        return registry.REGISTRY.read(spark, job_dir).select("name", "is_part_of", "status")
 
     assert_rows(after([line(2, "Early", "N")], []), [("Early", "XA-N", "waiting")])
     assert_rows(after([line(5, "Ready", "")], ["XA-S"]), [("Ready", "XA", "registered")])
     assert_rows(after([line(1, "Lost", "Z")], ["XA-N"]), [("Early", "XA-N", "registered")])
 
 
-def test_verdict_is_revised_when_a_total_is_restated(deliver):
+def test_verdict_is_revised_when_a_total_is_restated(spark, deliver):
     def total(year, amount, day):
         return f"{year}-{day}", "emissionstotalexlulucf", "XA", year, amount, "t", "s", *at(day)
 
     def after(targets, series):
-        store = deliver("target_outcomes", targets=targets, annual_series=series)
-        return outcomes.VERDICTS.read(store).select("goal", "actual", "met")
+        job_dir = deliver("target_outcomes", targets=targets, annual_series=series)
+        return outcomes.VERDICTS.read(spark, job_dir).select("goal", "actual", "met")
 
     pledge = ("t1", "XA", "absolute_reduction", 50.0, 1990, 2020, "u", "s", *at(1))
     assert_rows(after([], [total(1990, 100.0, 2), total(2020, 60.0, 2)]), [])
@@ -107,7 +107,7 @@ def test_verdict_is_revised_when_a_total_is_restated(deliver):
     assert_rows(after([], [total(1990, 200.0, 3)]), [(100.0, 60.0, True)])
 
 
-def test_earliest_sound_line_wins_even_if_it_arrives_last(deliver):
+def test_earliest_sound_line_wins_even_if_it_arrives_last(spark, deliver):
     def line(number, text, folder="facts"):
         return 100_000 + number, folder, "emissions.csv", text
 
@@ -115,36 +115,49 @@ def test_earliest_sound_line_wins_even_if_it_arrives_last(deliver):
     deliver("ingest_emissions", package_lines=first)
     second = [line(5, "e1,XA,2020,S1,5,t,a:one"), line(3, "e2,xa,2020,S1,3,t,a:one")]
     stray = line(4, "e3,XA,2020,S1,4,t,a:one", "unlisted")
-    store = deliver("ingest_emissions", package_lines=[*second, stray])
+    job_dir = deliver("ingest_emissions", package_lines=[*second, stray])
 
-    assert_rows(ingest.INGESTED.read(store).select("id", "emissions"), [("e1", 5.0)])
-    reasons = store.read(ingest.QUARANTINE).select("line_id", "reason")
+    assert_rows(ingest.INGESTED.read(spark, job_dir).select("id", "emissions"), [("e1", 5.0)])
+    reasons = ingest.read_quarantine(spark, job_dir).select("line_id", "reason")
     assert_rows(reasons, [(100_001, "value"), (100_003, "unknown_actor")])
 
 
-def test_compaction_keeps_the_newest_rows_and_spares_old_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(runner, "COMPACT_AFTER", 2)
-    table, store = runner.KeyedTable("counts", ["key"], lookup=["key"]), Store(spark, str(tmp_path))
-    folders = []
-    for rows in ([("a", 9), ("b", 9)], [("a", 2)], [("c", 3)], [("c", 1)], [("b", 5)], [("b", 4)]):
-        table.upsert(store, local_table(spark, rows, "key string, value int"))
-        store.commit()
-        folders.append(store.folders("counts"))
-    assert [len(names) for names in folders] == [1, 1, 2, 1, 2, 2]
-    assert folders[-1][0] == folders[3][0]
-    assert_rows(table.read(store), [("a", 2), ("b", 4), ("c", 1)])
-
-
-def test_small_batch_after_a_large_one_reads_little_of_the_history(spark, tmp_path, configure):
-    configure("spark.sql.adaptive.enabled", "false")
-    table, store = runner.KeyedTable("kept", ["id"], lookup=["id"]), Store(spark, str(tmp_path))
-    history = 500_000
-    table.upsert(store, spark.range(history, numPartitions=1).withColumn("value", F.lit("old")))
-    store.commit()
-    batch = table.upsert(store, spark.range(7, 9).withColumn("value", F.lit("new")))
-
-    touched = table.read(store, matching=batch)
-    assert_rows(touched.collect(), [(7, "new"), (8, "new")])
-    leaves = touched._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = (leaves.apply(number).metrics() for number in range(leaves.size()))
-    assert 0 < sum(scan.apply("numOutputRows").value() for scan in scans) < history / 5
+def test_small_batch_after_a_large_one_touches_only_its_own_state(spark, odd_dir, tmp_path):
+    setup = jobs.StreamSetup(spark, str(tmp_path / "inbox"), odd_dir, str(tmp_path / "job"))
+    history = [figure(f"a{number}", "S1", 1.0, 1, f"X{number}") for number in range(5000)]
+    restated = [figure(f"b{number:03}", "S2", float(number), 2, "X7") for number in range(100)]
+    for number, rows in enumerate([history, restated]):
+        odd_tables.write_rows(tmp_path / f"inbox/emissions/{number}.parquet", "emissions", rows)
+        job = jobs.actor_totals(setup)
+        job.wait()
+    (state,) = job.queries[0].lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (5000, 1)
+    written = totals.ACTOR_TOTALS.revisions(spark, setup.job_dir).where("batch = 1")
+    assert_rows(written.select("actor_id", "emissions"), [("X7", 100.0)])
+
+    fewer = setup.static("sector").where("id != 'S1'")
+    with pytest.raises(ValueError, match="leaf sectors have changed"):
+        totals.start_actor_totals(setup.arriving("emissions"), fewer, setup.new_job())
+
+
+def test_chained_queries_keep_running_at_an_interval(spark, odd_dir, tmp_path):
+    def arrive(table: str, name: str, *rows: tuple) -> None:
+        odd_tables.write_rows(tmp_path / name, table, rows)
+        (tmp_path / "inbox" / table).mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).rename(tmp_path / "inbox" / table / name)
+
+    def statuses() -> list[str]:
+        for query in job.queries:
+            query.processAllAvailable()
+        return [row.status for row in registry.REGISTRY.read(spark, job.folder).collect()]
+
+    arrive("locations_raw", "1.parquet", (1, 1, "", "XA", "C1", "Town", "Town", "N", *[""] * 6))
+    arrive("subdivisions_raw", "1.parquet")
+    folders = str(tmp_path / "inbox"), odd_dir, str(tmp_path / "job")
+    job = jobs.city_registry(jobs.StreamSetup(spark, *folders, "0.2 seconds", state_partitions=2))
+    try:
+        assert statuses() == ["waiting"]
+        arrive("subdivisions_raw", "2.parquet", (1, "XA", "XA-N", "North", "en", "", ""))
+        assert statuses() == ["registered"]
+    finally:
+        job.stop()
