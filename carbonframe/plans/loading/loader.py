@@ -28,6 +28,7 @@ from carbonframe.plans.loading.verdicts import (
 from carbonframe.schemas import ALL_TABLES, AUDIT_COLUMNS, Table
 from carbonframe.session import run_together
 from carbonframe.sources import packages
+from carbonframe.sources.lookups import rows_with_ids
 from carbonframe.sources.store import Store
 from carbonframe.workspace import materialize
 
@@ -185,13 +186,20 @@ def _keys_at_stake(
 ) -> DataFrame:
     """The existing keys that the records mention.
 
-    A small delivery thus costs one scan of the store's id columns, but no shuffle of them.
+    A small delivery reads only the row groups whose Bloom filters may hold one of them.
     """
     mentioned = mentioned_keys(records, tables).select(*KEY).distinct()
     names = {*(table.name for table in tables), *constraints.reference_columns(tables).values()}
-    keys = [constraints.table_keys(store.read(name), name) for name in names if name in store]
-    if outside_keys is not None:
-        keys.append(outside_keys)
-    if not keys:
+    stored = [name for name in names if name in store]
+    if not stored and outside_keys is None:
         return mentioned.where(F.lit(False))
-    return materialize(stack(keys).join(mentioned, list(KEY), "semi").distinct())
+    mentioned = materialize(mentioned)
+
+    def held_by(name: str) -> DataFrame:
+        wanted = mentioned.where(F.col("target") == name).select(F.col("value").alias("id"))
+        return constraints.table_keys(rows_with_ids(store.read(name), wanted), name)
+
+    keys = run_together(store.spark, [partial(held_by, name) for name in stored])
+    if outside_keys is not None:
+        keys.append(outside_keys.join(mentioned, list(KEY), "semi"))
+    return materialize(stack(keys).distinct())

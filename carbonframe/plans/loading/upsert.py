@@ -11,32 +11,46 @@ from pyspark.sql import functions as F
 from carbonframe.functions.parsing import instant
 from carbonframe.operators import constraints
 from carbonframe.operators.dedupe import keep_first
-from carbonframe.schemas import Table
+from carbonframe.operators.joins import stack
+from carbonframe.schemas import AUDIT_COLUMNS, Table
 from carbonframe.session import run_together
-from carbonframe.sources import packages
+from carbonframe.sources import files, packages
+from carbonframe.sources.lookups import rows_with_ids
+from carbonframe.sources.parts import FILE_PATH
 from carbonframe.sources.store import Store
+from carbonframe.workspace import broadcast_if_small, materialize
 
 
 def upsert_touch(
-    stored: DataFrame, delivered: DataFrame, table: Table, load_time: datetime
+    store: Store, table: Table, delivered: DataFrame, load_time: datetime
 ) -> DataFrame:
     """Insert the new ids of ``delivered``; for known ids only refresh ``updated_at``.
 
-    Stored values always win, so corrections made by hand survive a reload. Both inputs have each
-    id once. ``action`` tells whether a row was ``inserted``, ``touched`` or left ``unchanged``.
+    Stored values always win, so corrections made by hand survive a reload. Both sides have each
+    id once. Only the files that hold a delivered id are rewritten, and nothing is committed.
+    Returns the table with an ``action``: a row was ``inserted``, ``touched`` or left ``unchanged``.
     """
-    values = [name for name in table.data_columns if name != "id"]
-    now = instant(load_time)
-    is_new, is_delivered = F.col("created_at").isNull(), F.col("delivered").isNotNull()
-    inserted = {name: F.col("delivered")[name] for name in values} | {"created_at": now}
-    merged = {name: F.when(is_new, new).otherwise(F.col(name)) for name, new in inserted.items()}
-    updated_at = F.when(is_delivered, now).otherwise(F.col("updated_at"))
-    action = F.when(is_new, "inserted").when(is_delivered, "touched").otherwise("unchanged")
-    return (
-        stored.join(delivered.select("id", F.struct(*values).alias("delivered")), "id", "full")
-        .withColumns({**merged, "updated_at": updated_at, "action": action})
-        .drop("delivered")
+    if table.name not in store:
+        store.replace(table.name, store.read(table.name))
+    stored, delivered = store.read(table.name), materialize(delivered.select(*table.data_columns))
+    # A file's path within the store: table, folder and name.
+    file = F.substring_index(FILE_PATH, "/", -3)
+    known = broadcast_if_small(rows_with_ids(stored.select("id", file.alias("file")), delivered))
+    holders = {path for (path,) in known.select("file").distinct().collect()}
+
+    now, is_known = instant(load_time), F.col("file").isNotNull()
+    rewritten = (
+        stored.where(file.isin(holders))
+        .join(known, "id", "left")
+        .withColumn("updated_at", F.when(is_known, now).otherwise(F.col("updated_at")))
+        .select(*stored.columns)
     )
+    inserted = delivered.join(known, "id", "anti").withColumns(dict.fromkeys(AUDIT_COLUMNS, now))
+    store.replace(table.name, stack([rewritten, inserted]), _paths_without(store, table, holders))
+
+    action = F.when(is_known, "touched").otherwise("inserted").alias("action")
+    actions = delivered.join(known, "id", "left").select("id", action)
+    return store.read(table.name).join(actions, "id", "left").fillna("unchanged", "action")
 
 
 def upsert_files(
@@ -62,14 +76,27 @@ def upsert_files(
         *position, *constraints.typed_columns(table, load_time)
     )
     delivered = keep_first(sound.select(*position, *table.data_columns), ["id"], position)
-    before = store.read(table.name) if stored is None else stored
     skipped = records.dropna(subset="reason").select("folder", "line_id", *table.columns, "reason")
+    if stored is not None:
+        store.replace(table.name, stored)
     merged, _ = run_together(
         store.spark,
         [
-            partial(store.replace, table.name, upsert_touch(before, delivered, table, load_time)),
+            partial(upsert_touch, store, table, delivered, load_time),
             partial(store.replace, f"{table.name}_skipped", skipped),
         ],
     )
     store.commit()
     return merged
+
+
+def _paths_without(store: Store, table: Table, dropped_files: set[str]) -> list[str]:
+    """The table's paths less some files. A folder that loses one gives way to its other files."""
+    broken_up, paths = {path.rpartition("/")[0] for path in dropped_files}, []
+    for path in store.paths(table.name):
+        if path in broken_up:
+            names = files.list_names(store.spark, files.join(store.path, path))
+            paths += [files.join(path, name) for name in names]
+        else:
+            paths.append(path)
+    return [path for path in paths if path not in dropped_files]

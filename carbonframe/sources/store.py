@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonframe.sources import files
+from carbonframe.sources.lookups import BLOOM_FILTER_ON_ID
 from carbonframe.sources.tables import SCHEMAS, local_table, write_table
 
 
@@ -39,35 +41,32 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def folders(self, name: str) -> list[str]:
-        """The folders that hold the table's rows, relative to the store."""
+    def paths(self, name: str) -> list[str]:
+        """The folders and single files that hold the table's rows, relative to the store."""
         return self._tables[name]["folders"] if name in self else []
 
-    def read(self, name: str, skip: int = 0) -> DataFrame:
-        """A table's rows beyond ``skip`` folders. An unwritten table of the schema is empty."""
+    def read(self, name: str) -> DataFrame:
+        """A table's rows. An unwritten table of the schema is empty."""
         if name not in self:
             if name not in SCHEMAS:
                 raise LookupError(f"The store {self.path} has no table {name}.")
             return local_table(self.spark, [], SCHEMAS[name])
-        paths = [files.join(self.path, folder) for folder in self.folders(name)[skip:]]
+        paths = [files.join(self.path, path) for path in self.paths(name)]
         return self.spark.read.schema(self._tables[name]["schema"]).parquet(*paths)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Write further rows for a table and return them as written."""
-        return self._write(name, rows, self.folders(name))
+        return self.replace(name, rows, self.paths(name))
 
-    def replace(self, name: str, rows: DataFrame, skip: int = 0) -> DataFrame:
-        """Write a table anew beyond ``skip`` folders. ``rows`` may derive from what it holds."""
-        return self._write(name, rows, self.folders(name)[:skip])
+    def replace(self, name: str, rows: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+        """Write a table anew, but for the ``kept`` paths. ``rows`` may derive from the table."""
+        folder = f"{name}/{self.version + 1:08}-{uuid.uuid4().hex}"
+        written = write_table(rows, files.join(self.path, folder), **BLOOM_FILTER_ON_ID)
+        self._tables[name] = {"schema": written.schema.toDDL(), "folders": [*kept, folder]}
+        return written
 
     def commit(self) -> None:
         """Make all changes and the notes visible to other readers at once."""
         state = json.dumps({"tables": self._tables, "notes": self.notes}, indent=1)
         files.publish_text(self.spark, self._versions_dir, f"{self.version + 1:08}.json", state)
         self.version += 1
-
-    def _write(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:
-        folder = f"{name}/{self.version + 1:08}-{uuid.uuid4().hex}"
-        written = write_table(rows, files.join(self.path, folder))
-        self._tables[name] = {"schema": written.schema.toDDL(), "folders": [*kept, folder]}
-        return written

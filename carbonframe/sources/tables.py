@@ -90,7 +90,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def write_table(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    rebalance: bool = True,
+    **options: str,
 ) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the rows as written.
 
@@ -98,7 +102,8 @@ def write_table(
     is still written by many tasks. That shuffle does not pay for just a few partitions.
     """
     balanced = df.hint("rebalance", *partition_by) if partition_by and rebalance else df
-    balanced.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = balanced.write.options(**options)
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     written = df.sparkSession.read.schema(df.schema).parquet(path)
     return written.select(*df.columns) if partition_by else written
 
