@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from carbonframe.plans.places.lists import Source
 from carbonframe.schemas import ACTOR, DATASOURCE
 from carbonframe.session import run_together
 from carbonframe.sources import files
-from carbonframe.sources.delimited import read_csv, read_written_csv, write_csv
+from carbonframe.sources.delimited import read_csv, write_and_read_csv, write_csv
 from carbonframe.sources.packages import table_file_path
 from carbonframe.workspace import materialize
 
@@ -47,8 +47,8 @@ def harmonize_countries(
         actors = harmonize.allow_countries(actors, "id", only)
     if name_overrides is not None:
         actors = harmonize.override_names(actors, name_overrides).drop("changed")
-    _write_package(data_dir, source, harmonize.require_known_types(actors).orderBy("type", "id"))
-    return read_written_csv(spark, table_file_path(data_dir, source.dataset, ACTOR), actors.schema)
+    in_order = harmonize.require_known_types(actors).orderBy("type", "id")
+    return _write_package(data_dir, source, in_order, write_and_read_csv)
 
 
 def harmonize_subdivisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,15 +91,21 @@ def harmonize_cities(
     return actors
 
 
-def _write_package(data_dir: str, source: Source, actors: DataFrame) -> None:
-    spark = actors.sparkSession
-    run_together(
+def _write_package[T](
+    data_dir: str,
+    source: Source,
+    actors: DataFrame,
+    write_actors: Callable[[DataFrame, str], T] = write_csv,
+) -> T:
+    spark, path_of = actors.sparkSession, partial(table_file_path, data_dir, source.dataset)
+    written, _ = run_together(
         spark,
         [
-            partial(write_csv, rows, table_file_path(data_dir, source.dataset, table))
-            for table, rows in ((DATASOURCE, source.record(spark)), (ACTOR, actors))
+            lambda: write_actors(actors, path_of(ACTOR)),
+            lambda: write_csv(source.record(spark), path_of(DATASOURCE)),
         ],
     )
+    return written
 
 
 def _report_cycles(cyclic: DataFrame, path: str) -> None:

@@ -5,9 +5,9 @@ from __future__ import annotations
 import csv
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from carbonframe.functions.parsing import split_fields, unquoted_sql
 from carbonframe.sources import files
@@ -84,10 +84,29 @@ def read_written_csv(spark: SparkSession, path: str | list[str], schema: StructT
     """Read back exactly what :func:`write_csv` wrote. A large part is split among many tasks."""
     data_sets = DataSets.of(path)
     header = next(filter(None, (files.read_header(spark, one) for one in data_sets.paths)), None)
-    records = scan_records(spark, data_sets, header=header, ordered=False)
-    numbered = [f"field_{number}" for number in range(len(schema))]
-    typed = (F.col(name).cast(field.dataType) for name, field in zip(numbered, schema))
-    return _bind_by_position(records, numbered).select(*typed).toDF(*schema.names)
+    return _as_schema(scan_records(spark, data_sets, header=header, ordered=False), schema)
+
+
+def write_and_read_csv(df: DataFrame, path: str) -> DataFrame:
+    """Replace a data set and return its rows as written.
+
+    Writing shows whether any value holds a line break, which spares the reader a pass if none does.
+    """
+    spark, schema, observation = df.sparkSession, df.schema, Observation()
+    values = [df[f"`{name}`"].cast("string") for name in schema.names]
+    texts = (value for value, field in zip(values, schema) if field.dataType == StringType())
+    is_irregular = F.concat_ws("", *texts).contains("\n") | (values[0] == schema.names[0])
+    write_csv(df.observe(observation, F.count_if(is_irregular).alias("rows")), path)
+    if observation.get["rows"]:
+        return read_written_csv(spark, path, schema)
+    records = scan_regular_records(spark, DataSets.of(path), files.read_header(spark, path))
+    return _as_schema(records, schema)
+
+
+def _as_schema(records: DataFrame, schema: StructType) -> DataFrame:
+    kinds = {f"field_{at}": field.dataType.simpleString() for at, field in enumerate(schema)}
+    typed = (f"cast({name} AS {kind})" for name, kind in kinds.items())
+    return _bind_by_position(records, list(kinds)).selectExpr(*typed).toDF(*schema.names)
 
 
 def _line_id() -> Column:

@@ -16,7 +16,6 @@ from carbonframe.functions.parsing import leaves_quote_open
 from carbonframe.session import run_together
 from carbonframe.sources.parts import FILE_PATH, DataSets
 from carbonframe.sources.torn_records import mend
-from carbonframe.workspace import measure
 
 # Together these give the order of the lines. The serial number alone does not, because Spark hands
 # out blocks to tasks by size.
@@ -58,6 +57,12 @@ def scan_records(
     return _in_order(spark, data_sets, records).selectExpr(*POSITION, "_lines", _LINE_TEXT)
 
 
+def scan_regular_records(spark: SparkSession, data_sets: DataSets, header: str | None) -> DataFrame:
+    """Unordered records in a single pass, if surely none spans lines or equals the header."""
+    lines = _one_per_line(_scan(spark, data_sets), "UTF-8", _is_header(header))
+    return lines.selectExpr("_lines", _LINE_TEXT)
+
+
 def _in_order(spark: SparkSession, data_sets: DataSets, read: Callable[[], DataFrame]) -> DataFrame:
     rows, parts = run_together(spark, [read, partial(data_sets.numbered_parts, spark)])
     unlisted = F.raise_error(F.concat(F.lit("A file appeared during the scan: "), "_file"))
@@ -67,13 +72,8 @@ def _in_order(spark: SparkSession, data_sets: DataSets, read: Callable[[], DataF
 def _records(
     spark: SparkSession, data_sets: DataSets, encoding: str, header: str | None
 ) -> DataFrame:
-    scan = _scan(spark, data_sets)
-    is_header = None if header is None else F.col("value").isin(header, f"{header}\r")
-
-    def one_per_line(parts: DataFrame) -> DataFrame:
-        lines = _lines(parts, encoding).withColumn("_lines", F.lit(1).cast("bigint"))
-        return lines if is_header is None else lines.where(~is_header)
-
+    scan, is_header = _scan(spark, data_sets), _is_header(header)
+    one_per_line = partial(_one_per_line, encoding=encoding, is_header=is_header)
     groups = _irregular_groups(_lines(scan, encoding), is_header)
     if not groups:
         return one_per_line(scan)
@@ -85,19 +85,28 @@ def _records(
     return one_per_line(scan.where(~is_irregular)).unionByName(mend(adopted, is_header))
 
 
+def _one_per_line(scan: DataFrame, encoding: str, is_header: Column | None) -> DataFrame:
+    lines = _lines(scan, encoding).selectExpr("*", "1L AS _lines")
+    return lines if is_header is None else lines.where(~is_header)
+
+
+def _is_header(header: str | None) -> Column | None:
+    return None if header is None else F.col("value").isin(header, f"{header}\r")
+
+
 def _irregular_groups(lines: DataFrame, is_header: Column | None) -> list[int]:
     """The groups of the parts in which a record spans lines, or reads like the header."""
     opens, group = leaves_quote_open(F.col("value")), _group_of("_file")
     if is_header is None:
-        return measure(lines.where(opens).select(group), groups=F.collect_set("group"))["groups"]
+        return [row.group for row in lines.where(opens).select(group).distinct().collect()]
 
     early = F.when(F.col("_block") == 0, F.col("_serial"))
     lacks_header = ~F.min(early).eqNullSafe(F.min(F.when(is_header & ~opens, early)))
     complaint = F.format_string("%s differs in header, or ends lines by CR.", "_file")
     is_irregular = F.bool_or(opens) | (F.count_if(is_header) > 1)
     verdict = F.when(lacks_header, F.raise_error(complaint)).when(is_irregular, group)
-    parts = lines.groupBy("_file").agg(verdict.alias("group"))
-    return measure(parts, groups=F.collect_set("group"))["groups"]
+    groups = lines.groupBy("_file").agg(verdict.alias("group")).select("group").dropna()
+    return [row.group for row in groups.distinct().collect()]
 
 
 def _group_of(path: str) -> Column:
@@ -121,10 +130,10 @@ def _scan(spark: SparkSession, data_sets: DataSets) -> DataFrame:
 
 
 def _lines(scan: DataFrame, encoding: str) -> DataFrame:
-    value = F.col("value")
-    return scan.select(
-        F.col(FILE_PATH).alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_serial"),
-        (value if encoding == "UTF-8" else F.decode(value, encoding)).alias("value"),
+    lines = scan.selectExpr(
+        f"{FILE_PATH} AS _file",
+        "_metadata.file_block_start AS _block",
+        "monotonically_increasing_id() AS _serial",
+        "value",
     )
+    return lines if encoding == "UTF-8" else lines.withColumn("value", F.decode("value", encoding))

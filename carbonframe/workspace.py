@@ -71,14 +71,6 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     return materialize(df.observe(observation, *named)), observation.get
 
 
-def measure(df: DataFrame, **measures: Column) -> dict[str, Any]:
-    """Evaluate aggregates over the rows, without the shuffle that ``agg`` would end in."""
-    observation = Observation()
-    named = [aggregate.alias(name) for name, aggregate in measures.items()]
-    df.observe(observation, *named).write.format("noop").mode("append").save()
-    return observation.get
-
-
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, and count the rows in the same pass."""
     written, measured = materialize_measured(df, rows=F.count("*"))

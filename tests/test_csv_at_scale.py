@@ -16,6 +16,7 @@ from carbonframe import workspace
 from carbonframe.schemas import GAS
 from carbonframe.sources import delimited, packages
 from carbonframe.sources.parts import DataSets
+from carbonframe.sources.tables import local_table
 from tests.comparison import assert_rows, rows_of
 from tests.costs import counting_costs
 
@@ -136,3 +137,12 @@ def test_records_are_counted_as_they_would_be_read(spark, tmp_path, multi_line,
     (tmp_path / "b").touch()
     table_files = [packages.TableFile(name, GAS, str(tmp_path / name)) for name in "ab"]
     assert packages.count_records(spark, table_files, multi_line) == expected
+
+
+@pytest.mark.parametrize("odd_name, passes", [("one line", 1), ("name", 4), ("two\nlines", 4)])
+def test_writing_tells_whether_reading_must_look_for_breaks(spark, tmp_path, odd_name, passes):
+    rows = [(odd_name,), *[("plain",)] * 999]
+    with counting_costs(spark) as costs:
+        table = local_table(spark, rows, "name string")
+        assert_rows(delimited.write_and_read_csv(table.coalesce(1), str(tmp_path / "out")), rows)
+    assert costs.read_rows // len(rows) == passes
