@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructType
 
 from carbonframe.functions.parsing import split_fields, unquoted_sql
 from carbonframe.sources import files
-from carbonframe.sources.lines import scan_records
+from carbonframe.sources.lines import scan_records, scan_regular_records
 from carbonframe.sources.parts import DataSets
 
 LATIN_1 = "ISO-8859-1"

@@ -139,7 +139,7 @@ def test_records_are_counted_as_they_would_be_read(spark, tmp_path, multi_line,
     assert packages.count_records(spark, table_files, multi_line) == expected
 
 
-@pytest.mark.parametrize("odd_name, passes", [("one line", 1), ("name", 4), ("two\nlines", 4)])
+@pytest.mark.parametrize("odd_name, passes", [("one line", 1), ("name", 3), ("two\nlines", 4)])
 def test_writing_tells_whether_reading_must_look_for_breaks(spark, tmp_path, odd_name, passes):
     rows = [(odd_name,), *[("plain",)] * 999]
     with counting_costs(spark) as costs:
