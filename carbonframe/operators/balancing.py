@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonframe.operators.joins import skew_join, stack
-from carbonframe.workspace import materialize, materialize_counted, materialize_measured
+from carbonframe.workspace import materialize, materialize_counted, materialize_measured, release
 
 RELATIVE_TOLERANCE = 1e-11
 
@@ -75,7 +75,7 @@ def _settle(state: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The state of every forest after its last pass."""
     response, updates = _update_rules()
     active, n_active = materialize_counted(state)
-    settled, resting = [], active.where(F.lit(False))
+    settled, previous, resting = [], active, active.where(F.lit(False))
     while True:
         heard = _exchange(active, keys).withColumn("response", response)
         state, seen = materialize_measured(
@@ -84,12 +84,13 @@ def _settle(state: DataFrame, keys: Sequence[str]) -> DataFrame:
             moving=F.count_if("moving"),
         )
         if seen["rows"] < n_active:
-            settled.append(resting)
+            settled.append(materialize(resting))
+        release(previous)
         if not seen["moving"]:
             return stack([*settled, state])
         moving = state.where("moving").select(*keys).distinct()
         active, resting = (skew_join(state, moving, keys, how) for how in ("semi", "anti"))
-        n_active = seen["rows"]
+        previous, n_active = state, seen["rows"]
 
 
 def _pressures(state: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -118,6 +118,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+def delete_scratch(spark: SparkSession, scratch_path: str) -> None:
+    """Remove a scratch folder that this run made."""
+    system, location = _locate(spark, scratch_path)
+    system.delete(location, True)
+
+
 def delete_on_exit(spark: SparkSession, scratch_path: str) -> None:
     """Have a scratch folder that this run made removed when the application ends."""
     system, location = _locate(spark, scratch_path)

@@ -12,6 +12,7 @@ from functools import cache, partial
 from itertools import accumulate
 from pathlib import Path
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 16 * 2**20
 MAX_SPREAD_BYTES = 16 * 2**20
 
+_SCRATCH_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a one-process session gets a temporary default."""
@@ -61,7 +64,14 @@ def materialize(
     df.write.parquet(path, partitionBy=partition_by, compression=compression)
     files.delete_on_exit(spark, path)
     written = spark.read.schema(df.schema).parquet(path)
-    return written.select(*df.columns) if partition_by else written
+    table = written.select(*df.columns) if partition_by else written
+    _SCRATCH_PATHS[table] = path
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Delete a table that :func:`materialize` returned, once nothing will read it again."""
+    files.delete_scratch(table.sparkSession, _SCRATCH_PATHS.pop(table))
 
 
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from carbonframe import workspace
-from carbonframe.sources import delimited, lines
+from carbonframe.sources import delimited, files, lines
 from carbonframe.sources.parts import DataSets
 from carbonframe.sources.store import Store
 from carbonframe.sources.tables import local_table
@@ -117,3 +117,12 @@ def test_only_a_table_of_proven_size_is_broadcast(
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.range(100).join(workspace.broadcast_if_small(spark.range(rows)), "id").explain()
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+
+
+def test_only_scratch_tables_can_be_released(spark):
+    table = workspace.materialize(spark.range(3))
+    (first, *_) = table.inputFiles()
+    with pytest.raises(KeyError):
+        workspace.release(spark.read.parquet(first))
+    workspace.release(table)
+    assert not files.exists(spark, first)
