@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from carbonframe.functions.parsing import instant
 from carbonframe.plans import defaults
-from carbonframe.plans.inventory import balance, figures, gases, revisions, sectors, summaries, wide
+from carbonframe.plans.inventory import (
+    balance,
+    comparable,
+    figures,
+    gases,
+    revisions,
+    sectors,
+    summaries,
+    wide,
+)
 from carbonframe.plans.series.timelines import current_totals
 from carbonframe.sources.tables import read_table, read_tables, table_path, write_table
 from carbonframe.workspace import materialize, new_folder, publish
@@ -75,6 +84,23 @@ def convert_to_co2e(
     return written.select("id", "gas", "factor", "status", "tonnes_co2e")
 
 
+def build_co2e_inventory(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    gwp_set: str = defaults.GWP_SET,
+) -> DataFrame:
+    """Give each place and year one inventory by sector in tonnes of CO2e, from a single source.
+
+    Writes the tables ``co2e_inventory`` and ``figures_left_out``.
+    """
+    tables = read_tables(spark, data_dir, "emissions", "gwp", "sector", "actor", "datasource")
+    judged = comparable.judge_figures(*tables, gwp_set)
+    inventory, left_out = comparable.inventory(judged), comparable.left_out(judged)
+    written = publish(output_dir, co2e_inventory=inventory, figures_left_out=left_out)
+    return written["co2e_inventory"]
+
+
 def gas_mix_by_gwp_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each gas's weight in an actor's emissions, and how it shifts between sets of factors."""
     return gases.gas_mix(*read_tables(spark, data_dir, "emissions", "gwp", "sector"))

@@ -61,16 +61,21 @@ def roll_up(emissions: DataFrame, sectors: DataFrame) -> DataFrame:
     )
 
 
-def classify_land_use(emissions: DataFrame, sectors: DataFrame) -> DataFrame:
-    """The current leaf figures, with ``is_land`` for those at or below the land-use sector."""
+def land_use_of_leaves(sectors: DataFrame) -> DataFrame:
+    """Each leaf ``sector``, with ``is_land`` for those at or below the land-use sector."""
     # The walk stops at land use, so a loop further up cannot hide it.
     parent = F.when(F.col("id") != LAND_SECTOR, F.col("parent"))
-    leaves = (
+    return (
         trees.climb(sector_tree(sectors).withColumn("parent", parent))
         .select(F.col("id").alias("sector"), F.col("top").eqNullSafe(LAND_SECTOR).alias("is_land"))
         .join(leaf_sectors(sectors), "sector", "semi")
     )
-    return current_figures(emissions).join(broadcast_if_small(leaves), "sector")
+
+
+def classify_land_use(emissions: DataFrame, sectors: DataFrame) -> DataFrame:
+    """The current leaf figures, with ``is_land`` for those of land use."""
+    leaves = broadcast_if_small(land_use_of_leaves(sectors))
+    return current_figures(emissions).join(leaves, "sector")
 
 
 def split_land_use(classified: DataFrame) -> DataFrame:

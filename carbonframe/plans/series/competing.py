@@ -12,16 +12,20 @@ from carbonframe.operators.ordering import group_medians, with_position
 from carbonframe.plans.series.timelines import ACTOR_YEAR
 
 
+def source_ages(sources: DataFrame) -> DataFrame:
+    """Each ``datasource_id`` with an ``age`` that is least for the newest, and null if undated."""
+    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("published_date")
+    return sources.select(F.col("id").alias("datasource_id"), age.alias("age"))
+
+
 def preferred_series(totals: DataFrame, sources: DataFrame) -> DataFrame:
     """One total in tonnes per actor and year, from the most recently published source.
 
     ``switched`` marks where the source changes, since a jump there may be one of method only.
     """
-    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("published_date")
-    ages = sources.select(F.col("id").alias("datasource_id"), age.alias("age"))
     order = ["undated", "age", "datasource_id", "units"]
     offers = (
-        skew_join(totals, ages, "datasource_id", "left")
+        skew_join(totals, source_ages(sources), "datasource_id", "left")
         .withColumn("tonnes_co2e", tonnes_co2e(F.col("amount"), F.col("units")))
         .where(F.col("tonnes_co2e").isNotNull())
         .withColumn("undated", F.col("age").isNull())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carbonframe.plans.series import competing, kaya, places, timelines, trends
+from carbonframe.plans.series import competing, kaya, peers, places, timelines, trends
 from carbonframe.sources.tables import read_table
 from carbonframe.workspace import publish
 
@@ -48,6 +48,14 @@ def emissions_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
     return kaya.per_capita(_series(spark, data_dir))
 
 
+def find_peer_actors(spark: SparkSession, data_dir: str, peers_each: int = 5) -> DataFrame:
+    """Compare each place's emissions per person with those of the places most like it."""
+    sources, actors = (read_table(spark, data_dir, name) for name in ("datasource", "actor"))
+    preferred = competing.preferred_series(_totals(spark, data_dir), sources)
+    context = timelines.current_context(_series(spark, data_dir))
+    return peers.closest_peers(preferred, context, actors, peers_each)
+
+
 def kaya_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each total into population, wealth, energy intensity and carbon intensity."""
     return kaya.factors(_series(spark, data_dir))
