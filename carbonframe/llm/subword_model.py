@@ -18,9 +18,11 @@ import pyarrow.compute as pc
 
 from carbonframe.llm.batches import text_slices
 
-BUCKET_BITS = 24
+BUCKET_BITS = 22
 NGRAM_SIZES = range(3, 7)
 
+# A softmax over two classes depends only on the difference of their logits.
+_CONTRAST = np.array([-1, 1], dtype=np.float32)
 _SLICE_BYTES = 2**20
 _WORDS_AT_ONCE = 2**14
 # 2^64 divided by the golden ratio, the usual multiplier for hashing.
@@ -30,11 +32,11 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 @dataclass(frozen=True)
 class Training:
     dimensions: int = 8
-    # Only so many subwords, those that tell most about the label, get a vector other than zero.
-    max_subwords: int = 20_000
-    steps: int = 150
-    learning_rate: float = 0.3
-    weight_decay: float = 5e-8
+    steps: int = 60
+    learning_rate: float = 0.6
+    weight_decay: float = 2e-8
+    # The scale of a vector whose subword says nothing about the label alone. The greatest is 1.
+    min_scale: float = 0.001
     seed: int = 0
 
 
@@ -71,27 +73,29 @@ class Bags:
 
 @dataclass(frozen=True)
 class SubwordClassifier:
-    """Row i of ``embeddings`` belongs to the sorted ``buckets[i]``; others have zero vectors."""
+    """Row i of ``embeddings`` belongs to the sorted ``buckets[i]``; unseen ones count as zero."""
 
     buckets: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
+    def collapsed(self) -> SubwordClassifier:
+        """The same classifier with one number per subword, as averaging and the layer commute."""
+        direction = self.weights @ _CONTRAST
+        leanings = (self.embeddings @ direction[:, None]).astype(np.float32)
+        return SubwordClassifier(self.buckets, leanings, np.array([[0.0, 1.0]]), self.bias)
+
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of class 1 for each text. A text without words gets that of the bias."""
-        # Averaging and the linear layer commute, so each vector is reduced to one number first.
-        leanings = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
-        has_vector = np.zeros(2**BUCKET_BITS, dtype=bool)
-        has_vector[self.buckets] = True
+        leanings = np.zeros(2**BUCKET_BITS, dtype=np.float32)
+        leanings[self.buckets] = self.collapsed().embeddings[:, 0]
         margins = np.full(len(texts), self.bias[1] - self.bias[0])
         for rows in text_slices(texts, _SLICE_BYTES):
             bags = Bags.of(texts[rows])
             totals, sizes = np.zeros((2, len(bags.spellings)))
             for words, buckets in bags.subwords():
-                known = has_vector[buckets]
-                found = leanings[self.buckets.searchsorted(buckets[known])]
-                totals += np.bincount(words[known], found, len(totals))
+                totals += np.bincount(words, leanings[buckets], len(totals))
                 sizes += np.bincount(words, minlength=len(sizes))
             margins[rows] += bags.sum_per_text(totals) / np.maximum(bags.sum_per_text(sizes), 1)
         pa.default_memory_pool().release_unused()
@@ -103,83 +107,95 @@ def fit(
 ) -> SubwordClassifier:
     """Learn embeddings and output layer together, by Adam on the weighted cross-entropy.
 
-    With fewer than two classes there is nothing to tell apart. Every text then gets the smoothed
-    share of class 1, which is below one half if there are no examples at all.
+    Every subword of the texts gets a vector. With fewer than two classes there is nothing to tell
+    apart, and every text scores the smoothed share of class 1: below one half without examples.
     """
     prior = (weights @ labels + 1) / (weights.sum() + 3)
     bias = np.log([1 - prior, prior])
     output = np.random.default_rng(training.seed).normal(size=(training.dimensions, 2))
     if len(np.unique(labels)) < 2:
-        return SubwordClassifier(np.zeros(0, int), np.zeros((0, len(output))), output, bias)
+        no_vectors = np.zeros((0, training.dimensions), dtype=np.float32)
+        return SubwordClassifier(np.zeros(0, dtype=np.int32), no_vectors, output, bias)
 
-    bags = Bags.of(texts)
+    loss = Loss(Bags.of(texts), labels, weights, training)
     pa.default_memory_pool().release_unused()
-    averages = _Averages(bags, labels, training.max_subwords)
-    # Scaling a vector by its relevance keeps rare subwords from memorizing single texts.
-    scale = averages.relevance[:, None]
-    vectors = np.zeros((len(scale), training.dimensions))
+    vectors = np.zeros((len(loss.buckets), training.dimensions), dtype=np.float32)
     optimizer = _Adam([vectors, output, bias])
-    # A softmax over two classes depends only on the difference of their logits.
-    contrast = np.array([-1.0, 1.0])
     for step in range(training.steps):
-        embeddings, direction = vectors * scale, output @ contrast
-        margins = averages.forward(embeddings @ direction) + bias @ contrast
-        errors = (_probability(margins) - labels) * weights / weights.sum()
-        pull = averages.backward(errors)
-        gradients = [
-            np.outer(pull, direction) * scale + training.weight_decay * vectors,
-            np.outer(embeddings.T @ pull, contrast) + training.weight_decay * output,
-            errors.sum() * contrast,
-        ]
-        optimizer.step(gradients, training.learning_rate * (1 - step / training.steps))
-    return SubwordClassifier(averages.buckets, vectors * scale, output, bias)
+        rate = training.learning_rate * (1 - step / training.steps)
+        optimizer.step(loss.gradients(vectors, output, bias), rate)
+    return SubwordClassifier(loss.buckets, vectors * loss.scales[:, None], output, bias)
 
 
-class _Averages:
-    """The sparse linear map from the chosen subwords, by way of words, to averages per text."""
+class Loss:
+    """The weighted mean cross-entropy of some texts, plus the decay of vectors and output layer.
+
+    The embedding of ``buckets[i]`` is its vector times ``scales[i]``. A subword that says little
+    about the label alone has a small scale, so the decay keeps it from memorizing single texts.
+    """
 
     # A subword's share of class 1 is pulled towards the overall one by so many imagined uses.
     _SMOOTHING = 10
 
-    def __init__(self, bags: Bags, labels: np.ndarray, max_subwords: int) -> None:
-        self._n_texts, self._n_words = bags.n_texts, len(bags.spellings)
-        pairs = bags.texts.astype(np.int64) << 32 | bags.words
-        pairs, counts = np.unique(pairs, return_counts=True)
-        texts, words = pairs >> 32, pairs.astype(np.int32)
+    def __init__(
+        self, bags: Bags, labels: np.ndarray, weights: np.ndarray, training: Training
+    ) -> None:
+        self._labels, self._weights = labels, weights / weights.sum()
+        self._decay, self._n_words = training.weight_decay, len(bags.spellings)
+        self._links = list(bags.subwords())
         seen = np.zeros(2**BUCKET_BITS, dtype=bool)
-        for _, buckets in bags.subwords():
+        for _, buckets in self._links:
             seen[buckets] = True
-        used = np.flatnonzero(seen)
-        by_word = np.bincount(words, labels[texts]), np.bincount(words)
-        positive, total = uses = np.zeros((2, len(used)))
-        for owners, buckets in bags.subwords():
-            subwords = used.searchsorted(buckets)
-            uses += [np.bincount(subwords, amounts[owners], len(used)) for amounts in by_word]
+        self.buckets = np.flatnonzero(seen).astype(np.int32)
+        row_of = np.cumsum(seen, dtype=np.int32) - 1
+        for _, buckets in self._links:
+            buckets[:] = row_of[buckets]
+
+        uses = bags.texts.astype(np.int64) << 32 | bags.words
+        pairs, counts = np.unique(uses, return_counts=True)
+        self._texts, self._words = pairs >> 32, pairs.astype(np.int32)
+        sizes = bags.sum_per_text(self._to_words(np.ones(len(self.buckets))))
+        self._shares = counts / np.maximum(sizes, 1)[self._texts]
+        self.scales = np.maximum(self._relevance(), training.min_scale).astype(np.float32)
+
+    def gradients(
+        self, vectors: np.ndarray, output: np.ndarray, bias: np.ndarray
+    ) -> list[np.ndarray]:
+        """The derivatives by each of the three."""
+        direction = (output @ _CONTRAST).astype(vectors.dtype)
+        per_use = self._to_words(vectors @ direction * self.scales)[self._words] * self._shares
+        margins = np.bincount(self._texts, per_use, len(self._labels)) + bias @ _CONTRAST
+        errors = (_probability(margins) - self._labels) * self._weights
+        pull = self._to_subwords(errors[self._texts] * self._shares) * self.scales
+        pull = pull.astype(vectors.dtype)
+        return [
+            np.outer(pull, direction) + self._decay * vectors,
+            np.outer(pull @ vectors, _CONTRAST) + self._decay * output,
+            errors.sum() * _CONTRAST,
+        ]
 
+    def _relevance(self) -> np.ndarray:
+        """How far each subword's share of class 1 diverges from the overall one, from 0 to 1."""
+        positive = self._to_subwords(self._labels[self._texts])
+        total = self._to_subwords(np.ones(len(self._texts)))
         overall = (positive.sum() + 1) / (total.sum() + 2)
         own = (positive + self._SMOOTHING * overall) / (total + self._SMOOTHING)
         divergence = own * np.log(own / overall) + (1 - own) * np.log((1 - own) / (1 - overall))
-        chosen = np.sort(np.argsort(-divergence, kind="stable")[:max_subwords])
-        self.buckets = used[chosen]
-        self.relevance = divergence[chosen] / divergence.max(initial=1e-12)
-
-        sizes, links = np.zeros(self._n_words), []
-        for owners, buckets in bags.subwords():
-            sizes += np.bincount(owners, minlength=self._n_words)
-            is_chosen = np.isin(buckets, self.buckets, kind="table")
-            links.append((owners[is_chosen], self.buckets.searchsorted(buckets[is_chosen])))
-        self._owners, self._rows = map(np.concatenate, zip(*links))
-        matters = np.isin(words, self._owners)
-        self._texts, self._words = texts[matters], words[matters]
-        self._shares = counts[matters] / bags.sum_per_text(sizes)[self._texts]
-
-    def forward(self, per_subword: np.ndarray) -> np.ndarray:
-        per_word = np.bincount(self._owners, per_subword[self._rows], self._n_words)
-        return np.bincount(self._texts, per_word[self._words] * self._shares, self._n_texts)
-
-    def backward(self, per_text: np.ndarray) -> np.ndarray:
-        per_word = np.bincount(self._words, per_text[self._texts] * self._shares, self._n_words)
-        return np.bincount(self._rows, per_word[self._owners], len(self.buckets))
+        return divergence / divergence.max(initial=1e-12)
+
+    def _to_words(self, per_subword: np.ndarray) -> np.ndarray:
+        sums = np.zeros(self._n_words, per_subword.dtype)
+        for words, rows in self._links:
+            np.add.at(sums, words, per_subword.take(rows))
+        return sums
+
+    def _to_subwords(self, per_use: np.ndarray) -> np.ndarray:
+        """Sum up an amount for each text and distinct word in it, by the subwords of that word."""
+        per_word = np.bincount(self._words, per_use, self._n_words)
+        sums = np.zeros(len(self.buckets))
+        for words, rows in self._links:
+            np.add.at(sums, rows, per_word.take(words))
+        return sums
 
 
 class _Adam:

@@ -20,13 +20,13 @@ THRESHOLD = 0.5
 FOLDS = 5
 
 _CLASSES = ("clean", "toxic")
-_VECTOR = pa.list_(pa.float64())
+# The model's arrays, flattened into one row.
 _MODEL = pa.schema(
     {
         "buckets": pa.list_(pa.int32()),
-        "embeddings": pa.list_(_VECTOR),
-        "weights": pa.list_(_VECTOR),
-        "bias": _VECTOR,
+        "embeddings": pa.list_(pa.float32()),
+        "weights": pa.list_(pa.float64()),
+        "bias": pa.list_(pa.float64()),
     }
 )
 
@@ -49,25 +49,22 @@ def train(
     ``max_class_bytes`` together, and is weighted back to the true shares of the classes. One task
     learns from it, so that only the model reaches the application. Only texts are inputs. Null
     labels and labels without a document are ignored; a repeated id counts once, with its greatest
-    label and text.
+    label and text. With an empty table on either side, the model calls nothing toxic.
     """
 
     def learn(sample: pa.Table) -> pa.Table:
         texts, *numbers = sample.sort_by("lot").select(["text", "label", "weight"]).columns
         model = fit(texts.combine_chunks(), *(column.to_numpy() for column in numbers), training)
-        parameters = {name: [values.tolist()] for name, values in vars(model).items()}
+        parameters = {name: [values.ravel()] for name, values in vars(model).items()}
         return pa.table(parameters, schema=_MODEL)
 
     sample = training_sample(documents, labels, max_class_documents, max_class_bytes)
-    learnt = sample.groupBy().applyInArrow(learn, from_arrow_schema(_MODEL)).first()
-    if learnt is None:
+    learnt = sample.groupBy().applyInArrow(learn, from_arrow_schema(_MODEL)).toArrow()
+    if not len(learnt):
         return fit(pa.array([], pa.string()), np.zeros(0), np.zeros(0), training)
-    return SubwordClassifier(
-        buckets=np.array(learnt.buckets, dtype=np.int32),
-        embeddings=np.array(learnt.embeddings).reshape(-1, training.dimensions),
-        weights=np.array(learnt.weights),
-        bias=np.array(learnt.bias),
-    )
+    buckets, embeddings, weights, bias = (column[0].values.to_numpy() for column in learnt.columns)
+    matrices = embeddings.reshape(-1, training.dimensions), weights.reshape(-1, len(_CLASSES))
+    return SubwordClassifier(buckets, *matrices, bias)
 
 
 def training_sample(
@@ -109,7 +106,8 @@ def score_documents(documents: DataFrame, model: SubwordClassifier) -> DataFrame
     """Each row's ``doc_id``, its ``score`` from 0 to 1, and ``predicted``, which is 1 from 0.5 on.
 
     Texts are read whole. Null and empty ones get the score of a text without any known subword.
-    Every row gets its own result, even if its id is null or repeated. Other columns are ignored.
+    Every row gets its own result, even if its id is null or repeated. Other columns are ignored,
+    and an empty table stays empty.
     """
     scored = documents.select("doc_id", _score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
@@ -123,7 +121,9 @@ def drop_toxic(
 
 
 def _score(model: SubwordClassifier) -> Column:
+    compact = model.collapsed()
+
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.score(texts))
+        return pa.array(compact.score(texts))
 
     return F.arrow_udf(score, "double")(whole_text())

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import string
 import zlib
+from functools import reduce
 from random import Random
 
 import numpy as np
@@ -31,6 +33,64 @@ def test_unseen_misspellings_share_what_was_learnt():
     assert list(model.score(pa.array(texts)) >= 0.5) == [label == 1 for label in labels]
 
 
+def buckets_of(text: str) -> list[int]:
+    """The hashed subwords of a text, one by one in plain integers."""
+    multiplier, hashes = 0x9E3779B97F4A7C15, []
+    for word in filter(None, (word.lower().strip(string.punctuation) for word in text.split())):
+        codes = list(map(ord, f"<{word}>"))
+        grams = [codes[at : at + n] for n in (3, 4, 5, 6) for at in range(len(codes) - n + 1)]
+        hashes.append(zlib.crc32(word.encode()))
+        hashes += [reduce(lambda high, low: high * multiplier + low, one) % 2**64 for one in grams]
+    mixed = ((one ^ one >> 32) * multiplier % 2**64 for one in hashes)
+    return [one >> 64 - subword_model.BUCKET_BITS for one in mixed]
+
+
+def forward(model: subword_model.SubwordClassifier, text: str) -> np.ndarray:
+    table, unseen = dict(zip(model.buckets, model.embeddings)), np.zeros(len(model.weights))
+    average = np.mean([table.get(one, unseen) for one in buckets_of(text)] or [unseen], axis=0)
+    odds = np.exp(average @ model.weights + model.bias)
+    return odds / odds.sum()
+
+
+def test_every_subword_is_trained_and_scores_are_a_plain_forward_pass():
+    texts, labels = zip(*examples(Random(7), 60, ["grumpledorf"]))
+    model = subword_model.fit(pa.array(texts), np.array(labels), np.ones(len(labels)))
+    assert set(model.buckets) == {bucket for text in texts for bucket in buckets_of(text)}
+    assert model.embeddings.any(axis=1).all()
+    probes = [*texts[:6], "", "Grumpledorfs, ... ÉH 😀!", "unheard of"]
+    expected = [forward(model, text)[1] for text in probes]
+    assert np.allclose(model.score(pa.array(probes)), expected, atol=1e-6)
+
+
+def test_gradients_match_finite_differences():
+    texts = ["ab cd ab", "cd ef", "", "ef"]
+    labels, weights = np.array([1, 0, 0, 1]), np.arange(1, 5)
+    training = subword_model.Training(dimensions=2, weight_decay=0.01)
+    loss = subword_model.Loss(subword_model.Bags.of(pa.array(texts)), labels, weights, training)
+    shapes = (len(loss.buckets), 2), (2, 2), 2
+    vectors, output, bias = map(np.random.default_rng(8).standard_normal, shapes)
+
+    def value() -> float:
+        embeddings = vectors * loss.scales[:, None]
+        model = subword_model.SubwordClassifier(loss.buckets, embeddings, output, bias)
+        surprise = [-np.log(forward(model, text)[label]) for text, label in zip(texts, labels)]
+        decay = training.weight_decay / 2 * ((vectors**2).sum() + (output**2).sum())
+        return np.average(surprise, weights=weights) + decay
+
+    before = value()
+    for parameter, gradient in zip((vectors, output, bias), loss.gradients(vectors, output, bias)):
+        for at in np.ndindex(parameter.shape):
+            parameter[at] += 1e-7
+            assert abs((value() - before) / 1e-7 - gradient[at]) < 1e-5
+            parameter[at] -= 1e-7
+
+
+def test_without_labels_nothing_is_toxic(spark):
+    documents = corpora.documents(spark, corpora.odd_rows())
+    model = toxicity.train(documents, corpora.labels(spark, []))
+    assert_rows(toxicity.drop_toxic(documents, model), rows_of(documents))
+
+
 def test_texts_without_words_can_be_learnt_from():
     model = subword_model.fit(pa.array(["", "...", " "]), np.array([0, 1, 0]), np.ones(3))
     assert all(0 < score < 0.5 for score in model.score(pa.array(["", "anything"])))
