@@ -19,10 +19,12 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
     return [slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(texts)])]
 
 
-def bounded(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def bounded(
+    batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with a bounded amount of text in ``column``."""
     for batch in batches:
-        for rows in text_slices(batch[column]):
+        for rows in text_slices(batch[column], max_bytes):
             yield batch[rows]
             # Arrow would keep what it has freed, where NumPy and the tokenizers cannot reuse it.
             pa.default_memory_pool().release_unused()

@@ -18,7 +18,7 @@ from carbonframe.llm.vocabularies import ID_LISTS, Vocabulary
 
 TABLE_SCHEMA = pa.schema({"chunk": pa.large_string(), "ids": ID_LISTS})
 
-# A table stops growing at this size. Further chunks are segmented whenever they come up.
+# A bounded table stops growing at this size. Further chunks are segmented whenever they come up.
 MAX_TABLE_BYTES = 64 * 2**20
 _CHUNKS_AT_ONCE = 2**10
 
@@ -26,18 +26,17 @@ _CHUNKS_AT_ONCE = 2**10
 class ChunkTable:
     """The ids of known chunks, in a list of ``parts`` to which those of new chunks are added."""
 
-    def __init__(self, vocabulary: Vocabulary, parts: list[pa.Table] | None = None) -> None:
+    def __init__(
+        self, vocabulary: Vocabulary, parts: list[pa.Table] | None = None, is_bounded: bool = True
+    ) -> None:
         self._vocabulary = vocabulary
         self._parts = [] if parts is None else parts
+        self._max_bytes = MAX_TABLE_BYTES if is_bounded else np.inf
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each closed by the end id, and the bounds between them."""
         chunks, first_chunks = split_chunks(texts, self._vocabulary)
-        coded = chunks.dictionary_encode()
-        placed = self._ids_of(coded.dictionary).take(coded.indices)
-        bounds = placed.offsets.to_numpy()[first_chunks]
-        ids = np.insert(placed.values.to_numpy(), bounds[1:], self._vocabulary.end_id)
-        return ids, bounds + np.arange(len(bounds))
+        return close_texts(self.look_up(chunks), first_chunks, self._vocabulary.end_id)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """How many ids :meth:`encode` would give each text."""
@@ -46,27 +45,30 @@ class ChunkTable:
         lengths = self._ids_of(coded.dictionary).value_lengths().take(coded.indices)
         return np.diff(offsets_of(lengths.to_numpy())[first_chunks]) + 1
 
+    def look_up(self, chunks: pa.Array) -> pa.LargeListArray:
+        """The ids of each chunk."""
+        coded = chunks.dictionary_encode()
+        return self._ids_of(coded.dictionary).take(coded.indices)
+
     def _ids_of(self, distinct: pa.Array) -> pa.LargeListArray:
         known = pa.concat_tables([TABLE_SCHEMA.empty_table(), *self._parts])
         matches = pc.index_in(known["chunk"], value_set=distinct)
         found = matches.drop_null().to_numpy()
         missing = np.delete(np.arange(len(distinct)), found)
         added = segment_chunks(distinct.take(missing), self._vocabulary)
-        if len(added) and known.nbytes + added.nbytes <= MAX_TABLE_BYTES:
+        if len(added) and known.nbytes + added.nbytes <= self._max_bytes:
             self._parts.append(added)
         parts = known["ids"].filter(matches.is_valid()).chunks + added["ids"].chunks
         order = np.argsort(np.concatenate([found, missing]))
         return pa.chunked_array(parts, ID_LISTS).combine_chunks().take(order)
 
 
-def worker_tables(
-    spark: SparkSession, vocabulary: Vocabulary, *known: pa.Table
-) -> Callable[[], ChunkTable]:
-    """A function that gives a task the table of its worker, which starts out as ``known``.
+def worker_tables(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], ChunkTable]:
+    """A function that gives a task the table of its worker, which starts out empty.
 
     A worker unpacks a broadcast only once, so what one task adds serves its later tasks too.
     """
-    parts = spark.sparkContext.broadcast(list(known))
+    parts = spark.sparkContext.broadcast([])
     return lambda: ChunkTable(vocabulary, parts.value)
 
 
@@ -85,6 +87,14 @@ def split_chunks(texts: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, np.
     return pa.LargeStringArray.from_buffers(len(edges) - 1, *buffers), edges.searchsorted(bounds)
 
 
+def close_texts(
+    placed: pa.LargeListArray, first_chunks: np.ndarray, end_id: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The chunks' ids in a row, with the end id after each text, and the bounds between texts."""
+    bounds = placed.offsets.to_numpy()[first_chunks]
+    return np.insert(placed.values.to_numpy(), bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+
 def segment_chunks(chunks: pa.Array, vocabulary: Vocabulary) -> pa.Table:
     starts = range(0, len(chunks), _CHUNKS_AT_ONCE)
     parts = [vocabulary.segment(chunks.slice(at, _CHUNKS_AT_ONCE).to_pylist()) for at in starts]

@@ -1,13 +1,18 @@
 """SentencePiece encoding through a corpus-wide table of distinct marked words, and decoding.
 
-No piece crosses the marker that starts a word, so a word has the same ids wherever it stands.
-Spark gathers the distinct words and segments each once. The tasks then join the ids back by the
-words' positions, so no word occurrence is shuffled, however common it is.
+No piece crosses the marker that starts a word, so a word has the same ids wherever it stands. Each
+batch of texts is cut into its distinct words and a layout that says which stands at which position.
+The table is spread over the tasks by a hash of the word. A batch's words are shuffled there, each
+is segmented once for the whole corpus, and the ids are shuffled back to the layout. However common
+a word is, it travels once per batch, and nothing is broadcast or collected.
 """
 
 from __future__ import annotations
 
+import uuid
+import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -16,50 +21,58 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonframe.llm.batches import bounded
-from carbonframe.llm.chunks import TABLE_SCHEMA, segment_chunks, split_chunks, worker_tables
+from carbonframe.llm.batches import SLICE_BYTES, bounded, offsets_of
+from carbonframe.llm.chunks import ChunkTable, close_texts, split_chunks
 from carbonframe.llm.columns import whole_text
+from carbonframe.llm.parcels import pack, unpack
 from carbonframe.llm.vocabularies import SentencePieces
 from carbonframe.workspace import materialize
 
-# With the number of words, this bounds the shared table: a word has at most one id per byte.
-MAX_SHARED_WORD_BYTES = 32
+# Larger batches send fewer words, as more of them repeat, but take more memory.
+BATCH_BYTES = 2 * SLICE_BYTES
 
+# A parcel holds a batch's words or ids for one bucket of the table, or else its layout.
+_PARCELS = "batch string, bucket bigint, parcel binary"
+_LAYOUT = -1
 
-def encode(
-    documents: DataFrame,
-    model: SentencePieces,
-    round_trip: bool = False,
-    max_shared_words: int = 1_000_000,
-) -> DataFrame:
+Batches = Iterable[pa.RecordBatch]
+
+
+def encode(documents: DataFrame, model: SentencePieces, round_trip: bool = False) -> DataFrame:
     """Each row's ``doc_id`` and ``ids``, exactly as the model gives them, and then the end id.
 
-    The words that most batches have, ``max_shared_words`` at most, are segmented once for all
-    tasks. A worker adds the remaining ones to its copy of the table as it meets them, so the bound
-    has no effect on the result. ``round_trip`` adds the text that the ids decode to as ``decoded``.
+    The table has one bucket per shuffle partition, and a task holds the distinct words of one.
+    ``round_trip`` adds the text that the ids decode to as ``decoded``.
 
     Texts are encoded whole; a null or empty one is just the end id. Every row gets its own result,
-    even if its id is null or repeated. Other columns are ignored.
+    even if its id is null or repeated. Other columns are ignored, and an empty table stays empty.
     """
+    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    words = word_table(texts, model, max_shared_words).toArrow().cast(TABLE_SCHEMA).combine_chunks()
-    table = worker_tables(documents.sparkSession, model, words)
-
-    def join_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            flat, bounds = table().encode(batch["text"])
-            ids = pa.ListArray.from_arrays(bounds.astype(np.int32), flat)
-            encoded = batch.select(["doc_id"]).append_column("ids", ids)
-            yield encoded.append_column("decoded", _texts_of(ids, model)) if round_trip else encoded
+    # Once written, words and layouts belong to the same batches even if tasks are run again.
+    cut = texts.mapInArrow(partial(_cut_batches, model=model, buckets=buckets), _PARCELS)
+    parcels, is_layout = materialize(cut, compression="none"), F.col("bucket") == _LAYOUT
+    segmented = (
+        parcels.where(~is_layout)
+        .repartitionById(buckets, F.col("bucket").cast("int"))
+        .mapInArrow(partial(_segment_bucket, model=model), _PARCELS)
+    )
+
+    def join_ids(batch: pa.Table) -> pa.Table:
+        in_order = batch.sort_by("bucket")["parcel"].to_pylist()
+        doc_ids, ids = _join_by_position(in_order, model.end_id)
+        decoded = {"decoded": _texts_of(ids, model)} if round_trip else {}
+        pa.default_memory_pool().release_unused()
+        return pa.table({"doc_id": doc_ids, "ids": ids, **decoded})
 
     schema = "doc_id bigint, ids array<int>" + (", decoded string" if round_trip else "")
-    return texts.mapInArrow(join_ids, schema)
+    return parcels.where(is_layout).union(segmented).groupBy("batch").applyInArrow(join_ids, schema)
 
 
 def decode(encoded: DataFrame, model: SentencePieces) -> DataFrame:
     """Each row's ``doc_id`` and the ``text`` of its ``ids``. Null or no ids give an empty text."""
 
-    def to_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_texts(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.select(["doc_id"]).append_column("text", _texts_of(batch["ids"], model))
 
@@ -68,32 +81,50 @@ def decode(encoded: DataFrame, model: SentencePieces) -> DataFrame:
     return rows.mapInArrow(to_texts, "doc_id bigint, text string")
 
 
-def word_table(texts: DataFrame, model: SentencePieces, max_words: int) -> DataFrame:
-    """At most ``max_words`` of the words that several batches share, as ``chunk`` and ``ids``."""
-
-    def distinct_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            words = split_chunks(batch["text"], model)[0].unique()
-            short = words.filter(pc.less_equal(pc.binary_length(words), MAX_SHARED_WORD_BYTES))
-            yield pa.record_batch({"chunk": short.cast(pa.string())})
-
-    def segment(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = segment_chunks(batch["chunk"], model)["ids"].combine_chunks()
-            yield batch.append_column("ids", ids.cast(pa.list_(pa.int32())))
-
-    seen = texts.select("text").mapInArrow(distinct_words, "chunk string")
-    counted = seen.groupBy("chunk").count()
-    # Eight ranks for each doubling of the count make a histogram of a few hundred rows at most.
-    rank = F.floor(8 * F.log2("count")).alias("rank")
-    recurring = materialize(counted.where(F.col("count") > 1).select("chunk", rank))
-    admitted, room = [], max_words
-    for level, words in sorted(recurring.groupBy("rank").count().collect(), reverse=True):
-        room -= words
-        if room >= 0:
-            admitted.append(level)
-    chosen = recurring.where(F.col("rank").isin(admitted)).select("chunk")
-    return chosen.mapInArrow(segment, "chunk string, ids array<int>")
+def _cut_batches(batches: Batches, model: SentencePieces, buckets: int) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches, max_bytes=BATCH_BYTES):
+        chunks, first_words = split_chunks(batch["text"], model)
+        coded = chunks.dictionary_encode()
+        words = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        lengths = pc.binary_length(coded.dictionary).to_numpy().astype(np.int32)
+        homes = np.fromiter(map(zlib.crc32, words), np.uint32) % buckets
+        doc_ids = batch["doc_id"]
+        known = doc_ids.fill_null(0).to_numpy(), doc_ids.is_null().cast(pa.int8()).to_numpy()
+        parcels = {_LAYOUT: pack(*known, first_words, coded.indices.to_numpy(), homes)}
+        by_home = np.argsort(homes, kind="stable")
+        used, starts = np.unique(homes[by_home], return_index=True)
+        for bucket, members in zip(used.tolist(), np.split(by_home, starts[1:])):
+            parcels[bucket] = pack(lengths[members], np.frombuffer(b"".join(words[members]), "i1"))
+        columns = [uuid.uuid4().hex] * len(parcels), list(parcels), list(parcels.values())
+        yield pa.record_batch(list(columns), ["batch", "bucket", "parcel"])
+
+
+def _segment_bucket(batches: Batches, model: SentencePieces) -> Iterator[pa.RecordBatch]:
+    """Answer each parcel of words with one of their ids. A word is segmented when first seen."""
+    table = ChunkTable(model, is_bounded=False)
+    for batch in bounded(batches, "parcel"):
+        lengths, spellings = zip(*map(unpack, batch["parcel"].to_pylist()))
+        buffers = offsets_of(np.concatenate(lengths)), np.concatenate(spellings)
+        words = pa.LargeStringArray.from_buffers(len(buffers[0]) - 1, *map(pa.py_buffer, buffers))
+        ids = table.look_up(words)
+        flat, bounds = ids.values.to_numpy(), ids.offsets.to_numpy()
+        answers = [
+            pack(np.diff(bounds[first : end + 1]), flat[bounds[first] : bounds[end]])
+            for first, end in pairwise(offsets_of([len(one) for one in lengths]))
+        ]
+        yield batch.drop_columns("parcel").append_column("parcel", pa.array(answers))
+
+
+def _join_by_position(parcels: list[bytes], end_id: int) -> tuple[pa.Array, pa.ListArray]:
+    """A batch's document ids and their token ids, from its layout and its buckets' answers."""
+    (doc_ids, is_null, first_words, positions, homes), *answers = map(unpack, parcels)
+    nothing = np.zeros((2, 0), dtype=np.int32)
+    lengths, flat = map(np.concatenate, zip(nothing, *answers))
+    answered = pa.LargeListArray.from_arrays(offsets_of(lengths), flat)
+    answer_of_word = np.argsort(np.argsort(homes, kind="stable"))
+    ids, bounds = close_texts(answered.take(answer_of_word[positions]), first_words, end_id)
+    lists = pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+    return pa.array(doc_ids, mask=is_null.astype(bool)), lists
 
 
 def _texts_of(ids: pa.ListArray, model: SentencePieces) -> pa.Array:

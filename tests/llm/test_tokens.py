@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from hashlib import sha256
 
 import numpy as np
@@ -12,8 +13,8 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from carbonframe.llm import batches, chunks, queries, sentence_pieces, vocabularies
-from tests.comparison import assert_rows, rows_of
+from carbonframe.llm import batches, chunks, parcels, queries, sentence_pieces, vocabularies
+from tests.comparison import assert_rows
 from tests.llm import corpora
 from tests.odd_tables import read_rows
 
@@ -67,11 +68,29 @@ def test_digests_match_the_library(spark, odd_corpus):
     assert_rows(queries.sentence_piece_digests(spark, odd_corpus), expected)
 
 
-def test_texts_come_back_when_only_some_words_are_shared(spark, small_dir):
+def test_each_distinct_word_is_segmented_once_and_texts_come_back(spark, small_dir):
+    segmented = spark.sparkContext.accumulator(0)
+
+    class Counting(vocabularies.SentencePieces):
+        def segment(self, words: list[str]) -> pa.LargeListArray:
+            segmented.add(len(words))
+            return super().segment(words)
+
     rows = [(row["doc_id"], row["text"]) for row in read_rows(small_dir, "documents")]
-    documents, model = corpora.documents(spark, rows), vocabularies.piece_bpe()
-    shared = dict(rows_of(sentence_pieces.word_table(documents, model, 3000)))
-    assert 0 < len(shared) <= 3000
-    assert shared[" the"] == PIECES.encode("the")
-    encoded = sentence_pieces.encode(documents, model, max_shared_words=3000)
+    model = Counting(vocabularies.tokenizer_file("piece_bpe_32k.model"))
+    encoded = sentence_pieces.encode(corpora.documents(spark, rows).repartition(5), model)
     assert_rows(sentence_pieces.decode(encoded, model), rows)
+    words = {word for _, text in rows for word in re.findall(" +[^ ]*", f" {text}")}
+    assert segmented.value == len(words)
+
+
+def test_batch_without_any_word_is_just_end_ids(spark):
+    documents, model = corpora.documents(spark, [(1, ""), (None, None)]), vocabularies.piece_bpe()
+    expected = [(1, [model.end_id]), (None, [model.end_id])]
+    assert_rows(sentence_pieces.encode(documents, model), expected)
+
+
+def test_parcels_give_back_what_was_packed():
+    arrays = np.array([-(2**63), 7]), np.zeros(0, "i4"), np.arange(-99, 99, dtype="i1")[::2]
+    found = parcels.unpack(parcels.pack(*arrays))
+    assert [(one.dtype, list(one)) for one in found] == [(one.dtype, list(one)) for one in arrays]
