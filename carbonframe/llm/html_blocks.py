@@ -44,8 +44,16 @@ FURNITURE_WORDS = ADVERT_WORDS | frozenset(
     promo recommended related replies reply share sharing sidebar signup social sponsor sponsored
     subscribe toolbar topbar widget""".split()
 )
+# Words that turn no furniture into something else, as in "comment-list" or "related-posts".
+LAYOUT_WORDS = frozenset(
+    """area articles bar block body bottom box buttons container form icons inline item left links
+    list posts right section slot top unit wrapper""".split()
+)
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
+# A block with so many characters outside links is prose, and so is a paragraph of whole sentences.
+PROSE_CHARS = 80
+
 
 @dataclass(eq=False)
 class Element:
@@ -54,12 +62,14 @@ class Element:
     outer: Element | None
     # The hash of the tags and classes that lead here: its place in the site's layout.
     slot: int
-    # One of "article", "main", "furniture", "likely furniture" and "".
+    # One of "article", "main", "furniture", "likely furniture", "hinted furniture" and "".
     role: str
     is_unread: bool
     # It holds the blocks from ``first`` up to ``end``.
     first: int
     end: int = 0
+    # Whether it is, or lies in, a marked article or main part.
+    is_in_article: bool = False
     parts: list[str] = field(default_factory=list)
     hash: int = 0
     # The hash of its place and of the kinds of subtrees in it, whatever their texts and number.
@@ -72,7 +82,8 @@ def parse_page(html: str, use_markup: bool = True) -> dict:
 
     With ``use_markup``, ``furniture`` numbers the blocks that the page itself marks as such or
     leaves outside its marked article. Only a subtree that may lie beside the article has an
-    ``outline``, and it is known to lie there if the page ``has_core``.
+    ``outline``, and it is known to lie there if the page ``has_core``. Nothing in a marked article
+    or main part does, and on a page that marks neither, no prose.
     """
     page = _PageReader()
     page.read(html)
@@ -80,10 +91,13 @@ def parse_page(html: str, use_markup: bool = True) -> dict:
     is_kept, is_in_article = _marked_content(page) if use_markup else (everything, nothing)
     is_title = page.inside(page.with_tags("h1"))
     is_in_core = _core(page, everything, is_title)
-    in_article, in_core, with_content = (
-        set(_holding(page.elements, flags)) for flags in (is_in_article, is_in_core, is_kept)
+    marked = page.with_role("article") + page.with_role("main")
+    may_be_article = page.inside(marked) if marked else _with_prose_beside(page, is_in_core)
+    in_article, in_core, with_content, in_doubt = (
+        set(_holding(page.elements, flags))
+        for flags in (is_in_article, is_in_core, is_kept, may_be_article)
     )
-    beside = set(page.elements) - in_article - in_core if any(is_title) else set()
+    beside = set(page.elements) - in_doubt - in_core if any(is_title) else set()
     subtrees = [
         {
             "hash": one.hash,
@@ -152,17 +166,19 @@ class _PageReader(HTMLParser):
             self._close_through(self._container.tag)
         attributes = {name: value or "" for name, value in attrs}
         place = re.sub(r"\d+", "", attributes.get("class", ""))
-        words = _name_words(attributes)
-        is_in_article = bool(self._open_tags["article"] or self._open_tags["main"])
-        is_inline_advert = not is_block and not words.isdisjoint(ADVERT_WORDS)
+        is_in_article = self._container.is_in_article
+        names = _names(attributes, is_in_article)
+        role = _role(tag, attributes, names, is_in_article) if is_block else ""
+        is_inline_advert = not is_block and any(_names_only(ADVERT_WORDS, name) for name in names)
         is_unread = tag in UNREAD_TAGS or is_inline_advert or _is_hidden(attributes)
         element = Element(
             tag=tag,
             outer=self._container,
             slot=_hash(str(self._container.slot), tag, place) if is_block else 0,
-            role=_role(tag, attributes, words, is_in_article) if is_block else "",
+            role=role,
             is_unread=is_unread or self._open[-1].is_unread,
             first=len(self.blocks),
+            is_in_article=is_in_article or role in ("article", "main"),
         )
         self._open.append(element)
         self._open_tags[tag].append(element)
@@ -228,33 +244,44 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
 
 
-def _name_words(attributes: dict[str, str]) -> set[str]:
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+def _names(attributes: dict[str, str], is_in_article: bool) -> list[set[str]]:
+    """The words of each class and of the id, which within an article only repeats a heading."""
+    anchor = attributes.get("id", "")
+    counts = anchor == "comments" or not is_in_article
+    names = f"{attributes.get('class', '')} {anchor if counts else ''}"
     # A name such as "has-sidebar" or "tag-cookies" does not say what the element is.
     names = re.sub(r"(?<!\S)(has|with|without|no|tag|category)[-_]\S*", "", names)
     # Nor do the letters that follow a digit, as in the generated name "css-7ad3".
     names = re.sub(r"\d[A-Za-z\d]*", "", names)
-    return {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)}
+    return [set(map(str.lower, re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name))) for name in names.split()]
+
+
+def _names_only(kinds: frozenset[str], name: set[str]) -> bool:
+    """Whether a whole name stands for such things: "share-buttons" does, "market-share" not."""
+    return set() < name - LAYOUT_WORDS <= kinds
 
 
-def _role(tag: str, attributes: dict[str, str], words: set[str], is_in_article: bool) -> str:
-    role = attributes.get("role", "").lower()
+def _role(tag: str, attributes: dict[str, str], names: list[set[str]], is_in_article: bool) -> str:
+    role, words = attributes.get("role", "").lower(), set().union(*names)
     if tag in FURNITURE_TAGS or role in FURNITURE_ROLES:
         return "furniture"
     if "main" in (tag, role):
         return "main"
     heads_site = "header" in {tag, *words} and not (is_in_article or words & ARTICLE_WORDS)
-    if tag == "form" or heads_site or words & FURNITURE_WORDS:
+    if tag == "form" or heads_site or any(_names_only(FURNITURE_WORDS, name) for name in names):
         return "likely furniture"
-    is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
-    return "article" if is_article else ""
+    if "article" in (tag, role) or attributes.get("itemprop") == "articleBody":
+        return "article"
+    return "hinted furniture" if words & FURNITURE_WORDS and not is_in_article else ""
 
 
 def _marked_content(page: _PageReader) -> tuple[list[bool], list[bool]]:
     """Per block, whether the markup allows it to be content, and whether it is in the article."""
     # Whatever its name, an element with the title or main part and most of the text is a wrapper.
     titles = page.with_tags("h1")
-    likely = page.with_role("likely furniture")
+    is_in_core = _core(page, [True] * len(page.blocks), page.inside(titles))
+    hinted = _holding(page.with_role("hinted furniture"), (not inside for inside in is_in_core))
+    likely = page.with_role("likely furniture") + hinted
     large = _holding(likely, page.unlinked_chars, sum(page.unlinked_chars) / 2)
     wrappers = set(_holding(large, page.inside(titles + page.with_role("main"))))
     furniture = page.with_role("furniture") + [one for one in likely if one not in wrappers]
@@ -269,15 +296,29 @@ def _marked_content(page: _PageReader) -> tuple[list[bool], list[bool]]:
             return is_in_article, is_in_article
         return [one or other for one, other in zip(is_title, is_in_article)], is_in_article
     if mains := _holding(page.with_role("main"), is_kept):
-        is_kept = _both(is_kept, page.inside(mains))
+        is_in_main = _both(is_kept, page.inside(mains))
+        return is_in_main, is_in_main
     if any(is_in_core := _core(page, is_kept, is_title)):
-        is_kept = _both(is_kept, is_in_core)
+        is_kept = _both(is_kept, _with_prose_beside(page, is_in_core))
     # Without a marked article, a block of nothing but links is part of a menu.
-    is_prose = page.inside(page.with_tags("p", "h1"))
-    is_text = (prose or chars > 0 for prose, chars in zip(is_prose, page.unlinked_chars))
+    is_paragraph = page.inside(page.with_tags("p", "h1"))
+    is_text = (inside or chars > 0 for inside, chars in zip(is_paragraph, page.unlinked_chars))
     return _both(is_kept, is_text), [False] * len(page.blocks)
 
 
+def _prose(page: _PageReader) -> list[bool]:
+    is_sentence = (block.endswith((".", "!", "?")) for block in page.blocks)
+    is_paragraph = _both(page.inside(page.with_tags("p")), is_sentence)
+    return [sure or chars >= PROSE_CHARS for sure, chars in zip(is_paragraph, page.unlinked_chars)]
+
+
+def _with_prose_beside(page: _PageReader, is_in_core: list[bool]) -> list[bool]:
+    """Per block, whether it is in the core, is prose, or is in a subtree beside it with prose."""
+    is_prose, around = _prose(page), set(_holding(page.elements, is_in_core))
+    is_near = page.inside(one for one in _holding(page.elements, is_prose) if one not in around)
+    return list(map(any, zip(is_in_core, is_prose, is_near)))
+
+
 def _core(page: _PageReader, counts: list[bool], is_title: list[bool]) -> list[bool]:
     """Per block, whether the innermost element with a title and most of the text holds it.
 

@@ -52,7 +52,8 @@ def extract_main_text(
     The other, its outline, covers only its place and tags, and so finds menus, adverts and footers
     whose wording changes from page to page. Articles share outlines too, so an outline counts only
     beside a page's core, the innermost element with its title and most of its text, and deletes
-    nothing in a core, in a marked article or on a page without a title.
+    nothing in a core, in a marked article or main part, or on a page without a title. On a page
+    that marks neither, it deletes no prose.
 
     With ``use_markup``, ``n_marked_blocks`` more go because the page marks them as menu, header,
     footer, sidebar, notice, advert, form or comment, or leaves them outside its article; that
@@ -62,7 +63,7 @@ def extract_main_text(
 
     Pages are parsed whole, however long, deep or broken; null HTML gives an empty text. A page
     whose URL is null or names no host has no template. Every row gets its own result, even if its
-    id is null or repeated. Other columns are ignored.
+    id is null or repeated. Other columns are ignored, and an empty table stays empty.
     """
 
     def is_template(subtree: Column) -> Column:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from random import Random
 
 import pytest
 
 from carbonframe.llm import queries
 from carbonframe.llm.html_blocks import parse_page
-from carbonframe.llm.html_extraction import extract_main_text
+from carbonframe.llm.html_extraction import Recurrence, extract_main_text
 from carbonframe.llm.tables import read_pages
 from carbonframe.sources.tables import local_table
 from tests.comparison import assert_rows
@@ -43,6 +44,14 @@ PAGES = {
         "more",
     ],
     "<div class=k><h1>T</h1><p>by me</div><div class=r>long story": ["T", "by me", "long story"],
+    "<article><div id=related>a</div><div class=market-share>b <i class=ad-hoc>c": ["a", "b c"],
+    "<article class=social-impact>a<div class=share-buttons>S</div><div id=comments>C": ["a"],
+    "<div><h1>T</h1>a long story<div id=related-work>b</div></div><div class=cookie-law>C": [
+        "T",
+        "a long story",
+        "b",
+    ],
+    "<main><div><h1>T</h1>long story</div><ul><li><a href=/>cited": ["T", "long story", "cited"],
     '<p>a < b</p><div class="cut off': ["a < b"],
     "<p>a" + "<!-- never closed" * 50_000: ["a"],
     f"&#{'0' * 5000}65; &#{'9' * 5000}; &am": ["A \N{REPLACEMENT CHARACTER} &am"],
@@ -113,6 +122,49 @@ def test_outlines_find_furniture_whose_wording_changes(spark, use_markup):
     assert_rows(found, [(at, "\n".join(blocks)) for at, (_, blocks) in enumerate(rows)])
 
 
+@pytest.mark.parametrize("use_markup", [False, True])
+def test_second_section_of_an_article_is_never_cut_for_its_shape(spark, use_markup):
+    random, rows = Random(17), []
+    for wrapper, pages in (("main", 10), ("article", 10), ("div", 10), ("center", 1)):
+        for _ in range(pages):
+            blocks = [corpora.prose(random, words) for words in (4, 70, 3, 30)]
+            markup = "<{}><section class=intro><h1>{}</h1><p>{}</section><section class=details>"
+            markup = (markup + "<h2>{}</h2><p>{}").format(wrapper, *blocks)
+            rows.append((len(rows), f"//{wrapper}.example/", markup, "\n".join(blocks)))
+    pages = local_table(spark, rows, "page_id bigint, url string, html string, text string")
+    found = extract_main_text(pages, use_markup=use_markup).select("page_id", "text")
+    assert_rows(found, [(page_id, text) for page_id, _, _, text in rows])
+
+
+def test_deleted_subtrees_match_a_plain_count_per_host(spark):
+    random = Random(18)
+    pool = [("Home", "About"), "Home", (("Log in",), "Help"), "Bye", ("Deal", ("Buy", "now"))]
+
+    def subtrees(tree: tuple | str) -> set:
+        return {tree}.union(*map(subtrees, () if isinstance(tree, str) else tree))
+
+    def markup(tree: tuple | str) -> str:
+        return f"<div>{tree if isinstance(tree, str) else ''.join(map(markup, tree))}</div>"
+
+    def remaining(tree: tuple | str, template: set) -> list[str]:
+        if tree in template or isinstance(tree, str):
+            return [] if tree in template else [tree]
+        return [block for child in tree for block in remaining(child, template)]
+
+    rows = []
+    for host, size in enumerate([2, 3, 6, 6, 15, 15]):
+        shared = [[part for part in pool if random.random() < 0.5] for _ in range(size)]
+        trees = [(*parts[:1], (f"Story {at}", *parts[1:])) for at, parts in enumerate(shared)]
+        counts = Counter(subtree for tree in trees for subtree in subtrees(tree))
+        template = {subtree for subtree, pages in counts.items() if pages >= max(3, size / 2)}
+        for tree in trees:
+            text = "\n".join(remaining(tree, template))
+            rows.append((len(rows), f"//{host}.example/", markup(tree), text))
+    pages = local_table(spark, rows, "page_id bigint, url string, html string, text string")
+    found = extract_main_text(pages, Recurrence(min_turn_share=0.5), use_markup=False)
+    assert_rows(found.select("page_id", "text"), [(page_id, text) for page_id, _, _, text in rows])
+
+
 def test_outline_that_is_seldom_beside_the_core_stays(spark):
     random = Random(16)
     rows = []
