@@ -17,8 +17,8 @@ from carbonframe.llm.columns import attach, bind, whole_text, with_text
 class SecretRule:
     """A pattern that means the same to Java and Python and matches no empty text.
 
-    Its leftmost non-overlapping matches count. The secret is ``group``, which must end the match,
-    and is dropped if it has fewer than ``min_length`` characters.
+    Its leftmost non-overlapping matches are the spans. The secret itself is ``group``, which must
+    end the match. A match is dropped if its secret has fewer than ``min_length`` characters.
     """
 
     kind: str
@@ -38,6 +38,14 @@ GENERIC_RULES = (
     SecretRule("hex", r"[0-9a-f]{16,}"),
 )
 
+_KEY = r"[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_TO_BOUNDARY = r"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+"
+# What is left of a key that is cut off: headers and Base64, between real or escaped line breaks.
+_KEY_LINES = r"(?:(?:\s|\\++[nr])++(?:(?:Proc-Type|DEK-Info): [\w,-]++|[A-Za-z0-9+/=]{16,}+))*+"
+
+# A key is known only by these lines, so no earlier step may take them out of a text.
+KEY_BOUNDARY = rf"-----(?:BEGIN|END) {_KEY}"
+
 # The published shapes of widely used credentials.
 FORMAT_RULES = (
     SecretRule("github", r"\b(?:gh[pousr]_|github_pat_)[A-Za-z0-9_]{36,}"),
@@ -46,11 +54,7 @@ FORMAT_RULES = (
     SecretRule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
     SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     SecretRule("bearer", r"\bBearer +([A-Za-z0-9._~+/-]{20,}=*)", group=1),
-    SecretRule(
-        "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
-        r"(?:[A-Za-z0-9+/=\s]*-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-    ),
+    SecretRule("private_key", rf"-----BEGIN {_KEY}(?:{_TO_BOUNDARY}-----END {_KEY}|{_KEY_LINES})"),
 )
 
 RULES = GENERIC_RULES + FORMAT_RULES
@@ -67,10 +71,10 @@ def find_secrets(
     these documents as ``index`` to spare building them.
 
     Texts are scanned whole, and null ones have no spans. Every row gets its own result, even if
-    its id is null or repeated. Other columns are ignored.
+    its id is null or repeated. Other columns are ignored, and an empty table stays empty.
     """
     scanned, spans = _with_spans(documents, rules, index)
-    plain = F.transform(spans, lambda span: span.dropFields("rule_number"))
+    plain = F.transform(spans, lambda span: span.dropFields("rule_number", "secret_start"))
     return scanned.select("doc_id", plain.alias("spans"))
 
 
@@ -80,7 +84,7 @@ def redact_secrets(
     index: DataFrame | None = None,
     placeholder: str = "[REDACTED]",
 ) -> DataFrame:
-    """The documents with a placeholder for each span; spans that overlap or touch share one.
+    """The documents with a placeholder for each secret; those that overlap or touch share one.
 
     Every row stays, with all its columns; ``n_chars`` follows a changed text, and a null text stays
     null.
@@ -90,7 +94,7 @@ def redact_secrets(
     # With starts and ends sorted apart, each end that precedes the next start opens a clear gap.
     gaps = F.zip_with(
         F.array_prepend(F.sort_array(spans["end"]), 0),
-        F.array_append(spans["start"], F.length("text")),
+        F.array_append(F.sort_array(spans["secret_start"]), F.length("text")),
         lambda start, end: F.struct(start.alias("start"), (end - start).alias("size")),
     )
     clear = F.filter(gaps, lambda gap, at: (gap["size"] > 0) | (at == 0) | (at == F.size(spans)))
@@ -130,20 +134,22 @@ def _spans(text: Column, rule: SecretRule, number: int) -> Column:
     """Locate a rule's matches by adding up their lengths and those of the gaps between them."""
     pattern = F.lit(rule.pattern)
 
-    def span(secret: Column, end: Column) -> Column:
-        return F.struct(
-            (end - F.length(secret)).alias("start"),
-            F.lit(number).alias("rule_number"),
-            end.alias("end"),
-            F.lit(rule.kind).alias("kind"),
-        )
-
     def locate(matches: Column) -> Column:
+        def span(found: Column, at: Column) -> Column:
+            return F.struct(
+                (found["end"] - F.length(F.get(matches, at))).alias("start"),
+                F.lit(number).alias("rule_number"),
+                found["end"].alias("end"),
+                F.lit(rule.kind).alias("kind"),
+                (found["end"] - F.length(found["secret"])).alias("secret_start"),
+            )
+
         gaps = F.split(text, rule.pattern)
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         secrets = F.regexp_extract_all(text, pattern, rule.group) if rule.group else matches
-        spans = F.zip_with(secrets, bind(strides, _running_sums), span)
-        return F.filter(spans, lambda one: one["end"] - one["start"] >= rule.min_length)
+        ends = bind(strides, _running_sums)
+        spans = F.transform(F.arrays_zip(secrets.alias("secret"), ends.alias("end")), span)
+        return F.filter(spans, lambda one: one["end"] - one["secret_start"] >= rule.min_length)
 
     return bind(
         F.regexp_extract_all(text, pattern, 0),

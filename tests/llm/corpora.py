@@ -24,6 +24,19 @@ def prose(random: Random, words: int) -> str:
     return " ".join("".join(random.choices(_SYLLABLES, k=length)) for length in lengths)
 
 
+def private_keys(random: Random) -> list[str]:
+    """Random letters in the shape of keys: plain, encrypted, escaped, quoted, cut off and huge."""
+
+    def key(*headers: str, lines: int = 3) -> list[str]:
+        body = ("BODY" + "".join(random.choices("GHIJKLxyz+/", k=60)) for _ in range(lines))
+        return ["-----BEGIN RSA PRIVATE KEY-----", *headers, *body, "-----END RSA PRIVATE KEY-----"]
+
+    encrypted = "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0F1E2D3C", ""
+    on_lines = key(), key(), key(*encrypted), key(*encrypted)[:-1], key(lines=5000)
+    escaped = key(), key()[:-1]
+    return [*map("\n".join, on_lines), *map("\\n".join, escaped), "\n> ".join(key())]
+
+
 def odd_rows() -> list[Row]:
     """Null, empty, very long and oddly spelt texts, under null, repeated and extreme ids."""
     random = Random(0)

@@ -34,7 +34,7 @@ FORMATS = {
 
 def generic_spans(text: str) -> list[str]:
     found = [
-        (match.start(group), number, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
         for number, (kind, pattern, group, least) in enumerate(GENERIC)
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[group]) >= least
@@ -95,6 +95,13 @@ def test_redaction_merges_overlaps_and_keeps_other_columns(spark):
     assert_rows(redacted, rows_of(expected))
 
 
+def test_private_keys_are_redacted_whole_however_they_are_written(spark):
+    keys = corpora.private_keys(Random(9))
+    documents = corpora.documents(spark, enumerate(f"Use {key}\nand go on." for key in keys))
+    redacted = secret_scan.redact_secrets(documents, placeholder="#")
+    assert_rows(redacted.select("text"), [("Use #\nand go on.",)] * len(keys))
+
+
 @pytest.mark.parametrize("pattern", ["[0-9a-f]{16,}", "abc|d", "(abc)?x", "a.c", r"\p{L}abc"])
 def test_pattern_without_mandatory_trigram_asks_for_nothing(pattern):
     assert query_of(pattern) == ANY_TEXT
