@@ -33,6 +33,12 @@ class Partitioning:
     """The substrings by which a line meets the lines of its own length and the shorter ones."""
 
     max_edits: int
+    # Two lines are close only if the longer has so many characters.
+    min_longer: int = 0
+
+    @property
+    def min_length(self) -> int:
+        return self.min_longer - self.max_edits
 
     @property
     def probes(self) -> list[tuple[int, int, int]]:
@@ -110,7 +116,7 @@ def later_variants(
         undivided, entries, largest = _divide(entries.where(is_crowded), partitioning)
         settled.append(undivided)
     entries = stack(part.select(*_ENTRY) for part in [*settled, entries])
-    return _compare(entries.join(texts, "place"), partitioning.max_edits, max_bucket)
+    return _compare(entries.join(texts, "place"), partitioning, max_bucket)
 
 
 def _shared_buckets(probes: DataFrame, *keys: str) -> DataFrame:
@@ -178,9 +184,9 @@ def _divide(crowded: DataFrame, partitioning: Partitioning) -> tuple[DataFrame,
     return undivided, *_enter(probes.drop("parent", "parent_work"), useful)
 
 
-def _compare(entries: DataFrame, max_edits: int, max_bucket: int) -> DataFrame:
+def _compare(entries: DataFrame, partitioning: Partitioning, max_bucket: int) -> DataFrame:
     """Verify within each bucket. A crowded one is dealt into stripes, and each two make a tile."""
-    stripes = F.ceil(F.col("size") / max_bucket)
+    max_edits, stripes = partitioning.max_edits, F.ceil(F.col("size") / max_bucket)
     tiled = entries.withColumn("stripe", F.pmod(F.xxhash64("place"), stripes)).withColumn(
         "facing", F.explode(F.sequence(F.lit(0), stripes - 1))
     )
@@ -192,6 +198,7 @@ def _compare(entries: DataFrame, max_edits: int, max_bucket: int) -> DataFrame:
         & (F.col("is_segment") | F.col("other_is_segment"))
         & may_be_close(F.col("parities"), F.col("other_parities"), max_edits)
         & (F.col("other_place") < F.col("place"))
+        & (F.greatest(F.length("line"), F.length("other_line")) >= partitioning.min_longer)
         & (banded_distance(F.col("line"), F.col("other_line"), max_edits) <= max_edits)
     )
     return skew_join(tiled, earlier, is_variant, "semi").select("place")

@@ -2,37 +2,53 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonframe.llm.columns import WORD, attach, document_key, with_text, without_positions
 from carbonframe.llm.edit_join import Partitioning, later_variants
+from carbonframe.operators.joins import stack
+from carbonframe.session import run_together
 from carbonframe.workspace import broadcast_if_small, materialize
 
 
 def repeated_lines(
-    documents: DataFrame, max_edits: int = 2, min_chars: int = 20, max_bucket: int = 2000
+    documents: DataFrame,
+    max_edits: int = 2,
+    chars_per_edit: int = 10,
+    max_bucket: int = 2000,
+    spared: str | None = None,
 ) -> DataFrame:
     """The key ``doc`` of each document with lines to remove, and their ``line_numbers`` from 0.
 
-    Lines end at ``\\n``. A line goes if an earlier line, by ``doc_id`` and then by position, is at
-    most ``max_edits`` inserted, deleted or replaced code points away, whether or not that line
-    stays itself. A line under ``min_chars`` matches only its exact copies, since a few edits turn
-    any short line into another. Blank lines always stay. Lines of any length are compared whole.
+    Lines end at ``\\n``. A line goes if an earlier line, by ``doc_id`` and then by position, is
+    close to it, whether or not that line stays itself. Close lines differ by one inserted, deleted
+    or replaced code point per full ``chars_per_edit`` of the longer, and by ``max_edits`` at most.
+    Blank lines and those that contain the pattern ``spared`` take no part and always stay. Lines of
+    any length are compared whole.
 
     Null texts have no lines. A null id comes first, and different texts with one id are ordered by
-    a hash. Rows equal in id and text are one document. Other columns are ignored.
+    a hash. Rows equal in id and text are one document. Other columns are ignored, and an empty
+    table gives no row.
     """
-    partitioning = Partitioning(max_edits)
-    lines = _lines(documents)
-    is_long = F.col("length") >= min_chars
-    keys = partitioning.keys(F.col("line"), F.col("length"), F.lit(0))
+    lines, length = _lines(documents), F.col("length")
+    if spared:
+        lines = lines.where(~F.col("line").rlike(spared))
+    # Each number of edits has a join of its own, so short lines are not cut finer than need be.
+    *lower, top = (
+        Partitioning(edits, edits * chars_per_edit) for edits in range(1, max_edits + 1) or [0]
+    )
+    is_long = length >= top.min_length
+    keys = top.keys(F.col("line"), length, F.lit(0))
     # Identical lines are reduced to their first by a 128-bit digest, so no text is shuffled.
     signed = materialize(
         lines.select(
             "place",
             F.unhex(F.substring(F.sha2("line", 256), 1, 32)).alias("digest"),
             F.when(is_long, keys).alias("keys"),
+            F.when(length < top.min_longer, F.col("line")).alias("line"),
         )
     )
     firsts = (
@@ -46,8 +62,16 @@ def repeated_lines(
         .select("place")
     )
     distinct = signed.join(broadcast_if_small(copies), "place", "anti")
-    variants = later_variants(lines.where(is_long), distinct, partitioning, max_bucket)
-    removed = copies.unionByName(variants)
+
+    def short_variants(partitioning: Partitioning) -> DataFrame:
+        fits = length.between(partitioning.min_length, partitioning.min_longer + chars_per_edit - 1)
+        short = distinct.withColumn("length", F.length("line")).where(fits)
+        keyed = short.withColumn("keys", partitioning.keys(F.col("line"), length, F.lit(0)))
+        return later_variants(short, keyed, partitioning, max_bucket)
+
+    joins = [partial(later_variants, lines.where(is_long), distinct, top, max_bucket)]
+    joins += [partial(short_variants, partitioning) for partitioning in lower]
+    removed = stack([copies, *run_together(documents.sparkSession, joins)])
     return removed.groupBy(F.col("place").dropFields("line_number").alias("doc")).agg(
         F.sort_array(F.collect_set("place.line_number")).alias("line_numbers")
     )
@@ -59,8 +83,8 @@ def remove_lines(
     """The documents without the lines that :func:`repeated_lines` found.
 
     Rows keep all their columns; ``n_chars`` follows a changed text, and a null text stays null. If
-    ``report`` names a column, it gets the numbers of the removed lines. Every row stays, except,
-    with ``drop_emptied``, those that lose all their words.
+    ``report`` names a column, new or not, it gets the numbers of the removed lines. Every row
+    stays, except, with ``drop_emptied``, those that lose all their words.
     """
     marked, finding = attach(documents, repeated)
     numbers = F.col(finding)

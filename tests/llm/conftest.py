@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from carbonframe import workspace
 from carbonframe.sources.tables import local_table
 from tests.llm import corpora
 
@@ -26,3 +27,10 @@ def empty_corpus(spark, tmp_path_factory) -> str:
         labels=corpora.labels(spark, []),
         pages=local_table(spark, [], "page_id bigint, url string, html string"),
     )
+
+
+@pytest.fixture
+def without_broadcasts(monkeypatch, configure) -> None:
+    """Take the plans of a corpus whose lookup tables are all too large to broadcast."""
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -29,12 +29,15 @@ def mutate(random: Random, line: str, edits: int, alphabet: str = "abé😀") ->
     return line
 
 
-def removed_by_all_pairs(texts: list[str], edits: int, min_chars: int) -> list[tuple]:
+def removed_by_all_pairs(texts: list[str], edits: int, chars_per_edit: int) -> list[tuple]:
+    def is_close(*pair: str) -> bool:
+        return is_within(*pair, min(edits, max(map(len, pair)) // chars_per_edit))
+
     seen, removed = set(), {}
     for doc_id, text in enumerate(texts):
         for number, line in enumerate(text.split("\n")):
-            if len(line) >= min_chars and line.strip():
-                if any(is_within(line, earlier, edits) for earlier in seen):
+            if line.strip():
+                if any(is_close(line, earlier) for earlier in seen):
                     removed.setdefault(doc_id, []).append(number)
                 seen.add(line)
     return list(removed.items())
@@ -71,6 +74,15 @@ def test_removed_lines_match_comparing_all_pairs(spark, edits, max_bucket):
     assert_rows(repeated.select("doc.doc_id", "line_numbers"), expected)
 
 
+def test_default_rule_matches_comparing_all_pairs_at_every_length(spark, without_broadcasts):
+    random = Random(11)
+    originals = [corpora.prose(random, 20)[:length] for length in range(1, 25)]
+    lines = [mutate(random, random.choice(originals), random.randrange(4)) for _ in range(600)]
+    texts = in_documents(lines)
+    repeated = line_dedup.repeated_lines(corpora.documents(spark, enumerate(texts)))
+    assert_rows(repeated.select("doc.doc_id", "line_numbers"), removed_by_all_pairs(texts, 2, 10))
+
+
 def test_lines_of_one_template_are_not_all_compared(spark, monkeypatch):
     random, sizes, compare = Random(13), [], edit_join._compare
 
@@ -83,17 +95,18 @@ def test_lines_of_one_template_are_not_all_compared(spark, monkeypatch):
     names += [mutate(random, name, 2) for name in names[:30]]
     texts = in_documents([f"This page was last changed by {name} on a Monday." for name in names])
     repeated = line_dedup.repeated_lines(corpora.documents(spark, enumerate(texts)), max_bucket=40)
-    assert_rows(repeated.select("doc.doc_id", "line_numbers"), removed_by_all_pairs(texts, 2, 20))
+    assert_rows(repeated.select("doc.doc_id", "line_numbers"), removed_by_all_pairs(texts, 2, 10))
     assert 0 < max(sizes) <= 40
 
 
-def test_short_lines_go_when_they_repeat_exactly(spark, tmp_path):
+def test_shorter_lines_are_allowed_fewer_edits(spark, tmp_path):
     # The menus and the spam are made up for the test.
     cases = [
         ("Home\nYes.\n\n \nTwice", "Home\nYes.\n\n \nTwice", []),
         ("Home\nYet.\n\n \nTwice", "Yet.\n\n ", [0, 4]),
         ("Buy now.\n" * 30 + "Home", "Buy now.", range(1, 31)),
-        (f"{'a' * 19}\n{'a' * 19}\n{'a' * 18}b", f"{'a' * 19}\n{'a' * 18}b", [1]),
+        (f"{'a' * 19}\n{'a' * 18}b\nbb{'a' * 17}", f"{'a' * 19}\nbb{'a' * 17}", [1]),
+        ("123456789\n123456780\n123456789!", "123456789\n123456780", [2]),
         (f"{'c' * 20}\n{'c' * 20}\n{'c' * 19}d", "c" * 20, [1, 2]),
     ]
     documents = corpora.documents(spark, enumerate(text for text, _, _ in cases))
