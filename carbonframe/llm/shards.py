@@ -28,6 +28,7 @@ from carbonframe.llm.chunks import ChunkTable, cut_ids, worker_tables
 from carbonframe.llm.columns import attach, document_key, whole_text
 from carbonframe.llm.feistel import permute
 from carbonframe.llm.vocabularies import Vocabulary
+from carbonframe.operators.joins import skew_join
 from carbonframe.sources import files
 from carbonframe.sources.tables import local_table
 from carbonframe.workspace import materialize
@@ -94,7 +95,7 @@ def write_shards(
     appears whole, and a repeated task writes the same bytes.
 
     Documents follow each other by id, a null id first, each closed by the end id; a null text is
-    empty. Rows equal in id and text are written once. Other columns are ignored. An empty table
+    empty. Repeated rows are each written, side by side. Other columns are ignored. An empty table
     gives a manifest and no shard. Texts are encoded twice, first only to be counted, since that
     costs less than storing the ids of the whole corpus once more.
     """
@@ -128,9 +129,8 @@ def write_shards(
     # Slots are dense, so the ranges of whole shards need no sampling.
     ranges = max(min(layout.n_shards, int(spark.conf.get("spark.sql.shuffle.partitions"))), 1)
     own_range = f"int(slot div {sequences_per_shard} * {ranges} div {max(layout.n_shards, 1)})"
-    placed, origin = attach(documents, origins)
     index = (
-        placed.withColumnRenamed(origin, "origin")
+        _with_origins(documents, origins)
         .mapInArrow(assign_slots, "doc_id bigint, start bigint, ids binary, slot bigint")
         .repartitionById(ranges, F.expr(own_range))
         .sortWithinPartitions("slot", "start")
@@ -163,21 +163,33 @@ def _count_tokens(documents: DataFrame, table: Callable[[], ChunkTable]) -> Data
             yield batch.select(["doc"]).append_column("n_tokens", table().count(batch["text"]))
 
     keyed = documents.select(document_key().alias("doc"), "text")
-    return materialize(keyed.mapInArrow(count, keyed.schema[:1].add("n_tokens", LongType())))
+    counts = keyed.mapInArrow(count, keyed.schema[:1].add("n_tokens", LongType()))
+    return materialize(counts.withColumn("row", F.monotonically_increasing_id()))
 
 
 def _stream_origins(counts: DataFrame) -> tuple[DataFrame, int]:
-    """The tokens before each document, and of all. Only one total per range is collected."""
-    ranged = materialize(
-        counts.distinct().repartitionByRange("doc").withColumn("range", F.spark_partition_id())
-    )
+    """The tokens before each row, and those of all. Only one total per range is collected."""
+    in_order = counts.repartitionByRange("doc", "row")
+    ranged = materialize(in_order.withColumn("range", F.spark_partition_id()))
     totals = dict(sorted(ranged.groupBy("range").sum("n_tokens").collect()))
     bases = zip(totals, accumulate(totals.values(), initial=0))
-    before = Window.partitionBy("range").orderBy("doc").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = F.sum("n_tokens").over(Window.partitionBy("range").orderBy("doc", "row"))
     origins = ranged.join(
         F.broadcast(local_table(counts.sparkSession, bases, "range int, base bigint")), "range"
-    ).select("doc", F.col("base") + F.zeroifnull(F.sum("n_tokens").over(before)))
-    return origins, sum(totals.values())
+    ).select("doc", (F.col("base") + so_far - F.col("n_tokens")).alias("origin"))
+    return materialize(origins), sum(totals.values())
+
+
+def _with_origins(documents: DataFrame, origins: DataFrame) -> DataFrame:
+    """Give every row an ``origin``. Copies of a row are merged and then dealt one origin each."""
+    copies = origins.groupBy("doc").agg(F.min("origin").alias("origin"), F.count("*").alias("rows"))
+    marked, name = attach(documents, copies.where(F.col("rows") == 1).drop("rows"))
+    placed = marked.withColumnRenamed(name, "origin")
+    if copies.where(F.col("rows") > 1).isEmpty():
+        return placed
+    is_repeated = F.col("origin").isNull()
+    texts = placed.where(is_repeated).drop("origin").distinct().withColumn("doc", document_key())
+    return placed.where(~is_repeated).unionByName(skew_join(origins, texts, "doc").drop("doc"))
 
 
 def _write_shard(pieces: Iterable[dict], layout: Layout, uri: str) -> pa.RecordBatch:

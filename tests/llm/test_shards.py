@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import zlib
+from hashlib import blake2b
+from struct import pack, unpack
 
 import numpy as np
 import pytest
 
-from carbonframe.llm import shards, vocabularies
+from carbonframe.llm import queries, shards, vocabularies
 from carbonframe.llm.feistel import permute
+from tests.comparison import assert_rows
 from tests.llm import corpora
+from tests.odd_tables import read_rows
 
 VOCABULARY = vocabularies.byte_bpe()
+END = VOCABULARY.end_id
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 4, 5, 16, 17, 1000, 4097])
@@ -49,7 +54,7 @@ def test_shards_read_back_to_the_corpus_from_any_slot(spark, tmp_path, configure
     stream = sequences[slots].ravel()[: sum(row.n_tokens for row in index)]
     *parts, rest = np.split(stream, np.flatnonzero(stream == VOCABULARY.end_id) + 1)
     texts = [VOCABULARY.decode(part.tolist()) for part in parts]
-    assert (sorted(texts), len(rest)) == (sorted(text or "" for _, text in set(rows)), 0)
+    assert (sorted(texts), len(rest)) == (sorted(text or "" for _, text in rows), 0)
     assert texts[3:16] == [text or "" for _, text in rows[:13]]
 
     for slot in (1, 50, 123, len(sequences)):
@@ -57,3 +62,35 @@ def test_shards_read_back_to_the_corpus_from_any_slot(spark, tmp_path, configure
         assert resumed == sequences[slot:].tolist()
     with pytest.raises(FileExistsError):
         shards.write_shards(documents, VOCABULARY, str(folder))
+
+
+def slot_of(number: int, size: int, key: str) -> int:
+    """The Feistel network with cycle-walking, for one number in plain integers."""
+    side = next(2**bits for bits in range(1, 33) if 4**bits >= size)
+    while True:
+        left, right = divmod(number, side)
+        for subkey in unpack("<8Q", blake2b(key.encode()).digest()):
+            mixed = (right + subkey) % 2**64
+            for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+                mixed = (mixed ^ mixed >> shift) * factor % 2**64
+            left, right = right, left ^ mixed % side
+        if (number := right * side + left) < size:
+            return number
+
+
+def test_query_writes_the_bytes_of_one_sequential_writer(
+    spark, small_dir, tmp_path, without_broadcasts
+):
+    rows = [(row["doc_id"], row["text"]) for row in read_rows(small_dir, "documents")]
+    rows += rows[:3] * 40
+    stream = [one for _, text in sorted(rows) for one in (*VOCABULARY.encode(text), END)]
+    sequences = [stream[at : at + 2048] for at in range(0, len(stream), 2048)]
+    stored = [pack("<2048H", *ids, *[END] * (2048 - len(ids))) for ids in sequences]
+    slots = [slot_of(number, len(sequences), "epoch-0") for number in range(len(sequences))]
+
+    data_dir = corpora.write_folder(tmp_path, documents=corpora.documents(spark, rows))
+    index = queries.training_shards(spark, data_dir, str(tmp_path / "out"))
+    expected = zip(slots, range(len(slots)), map(len, sequences), map(zlib.crc32, stored))
+    assert_rows(index.select("slot", "sequence", "n_tokens", "crc32"), expected)
+    in_order = b"".join(content for _, content in sorted(zip(slots, stored)))
+    assert (tmp_path / "out" / "shard-00000000.bin").read_bytes() == in_order
