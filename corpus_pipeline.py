@@ -28,8 +28,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat earlier ones, and the documents that lose every word by that."""
-    return line_dedup.remove_lines(docs, line_dedup.repeated_lines(docs), drop_emptied=True)
+    """Remove lines that repeat earlier ones, and the documents that lose every word by that.
+
+    The first and last line of a private key stay, or the secret scan would not know it later.
+    """
+    repeated = line_dedup.repeated_lines(docs, spared=secret_scan.KEY_BOUNDARY)
+    return line_dedup.remove_lines(docs, repeated, drop_emptied=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -72,7 +72,8 @@ def test_random_parts_read_as_in_the_csv_module(
     random, expected = Random(3), []
 
     def field() -> str:
-        text = "".join(random.choices(["a,b", '""', "\n", "\r\n", ","], k=random.choice([1, 4, 90])))
+        size = random.choice([1, 4, 90])
+        text = "".join(random.choices(["a,b", '""', "\n", "\r\n", ","], k=size))
         return random.choice(["a", "b", f'"{text}"', '5" x' if stray_quotes else ""])
 
     for number in range(3):
