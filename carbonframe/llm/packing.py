@@ -43,7 +43,8 @@ def pack_documents(
     returns those bytes as ``ids``, for :func:`assemble_sequences`.
 
     A null or empty text is one token. Every row is packed, even if its id is null or repeated.
-    Equal lengths are dealt out in the order of their ids. Other columns are ignored.
+    Equal lengths are dealt out in the order of their ids. Other columns are ignored, and an empty
+    table gives no piece.
     """
     texts = documents.select(
         F.col("doc_id").cast("bigint"),

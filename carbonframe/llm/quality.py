@@ -55,7 +55,7 @@ def judge_quality(
 
     Null texts are empty and fail. A null stratum is a stratum. Null labels are ignored, and of
     repeated ones the best counts. Every row gets a result, whatever its id or length; other
-    columns are ignored.
+    columns are ignored. An empty table stays empty, and without labels no rule is certified.
     """
     measured = materialize(measure(documents, stratum))
     cutoffs = calibrate(measured, labels, rules, max_false_rejection, confidence)

@@ -33,7 +33,8 @@ def near_duplicate_groups(
     Fingerprints link at ``max_distance`` differing bits or fewer, and a group is all that links
     connect. Texts are read whole. Null and wordless texts have the fingerprint 0, which links like
     any other. A null id is the greatest, and repeated rows share their result. Other columns are
-    ignored. ``max_task_leaves`` bounds a task's memory and has no effect on the result.
+    ignored, and an empty table stays empty. ``max_task_leaves`` bounds a task's memory and has no
+    effect on the result.
     """
     signed = materialize_in_small_batches(fingerprints(documents, shingle_words))
     ranked = F.struct(F.col("doc.doc_id").isNull().alias("is_nameless"), "doc")

@@ -64,7 +64,8 @@ def test_sentinels_are_taken_literally(spark):
     sentinels = Sentinels("1$[", "2\\]", "3.*")
     documents = corpora.documents(spark, [(doc_id, "some $1 text") for doc_id in range(30)])
     found = fill_in_middle.transform_documents(documents, CODE_POINTS, 7, 100, 100, sentinels)
-    for output, restored in rows_of(found.select("output", fill_in_middle.restored_text(sentinels))):
+    both = found.select("output", fill_in_middle.restored_text(sentinels))
+    for output, restored in rows_of(both):
         suffix, prefix, middle = re.fullmatch(r"3\.\*(.*)1\$\[(.*)2\\\](.*)", output).groups()
         assert prefix + middle + suffix == restored == "some $1 text"
 

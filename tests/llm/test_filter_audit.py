@@ -74,7 +74,8 @@ def test_counts_match_running_every_order(spark):
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_corpus"])
 def test_query_matches_its_sql(spark, request, folder):
-    data_dir, statement = request.getfixturevalue(folder), equivalent_sql.load("filter_interactions")
+    data_dir = request.getfixturevalue(folder)
+    statement = equivalent_sql.load("filter_interactions")
     assert_matches_sql(queries.filter_interactions(spark, data_dir), data_dir, statement)
 
 

@@ -9,7 +9,7 @@ import corpus_pipeline
 from carbonframe.llm.__main__ import available_queries, main
 from carbonframe.session import run_together
 from carbonframe.sources.tables import table_path
-from tests.comparison import rows_of
+from tests.comparison import assert_rows, rows_of
 from tests.llm import corpora
 
 
@@ -48,6 +48,16 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert pieces.where("piece = 0").count() == len(states[-1])
 
 
+def test_no_private_key_outlasts_the_removal_of_repeated_lines(spark, tmp_path, without_broadcasts):
+    random = Random(16)
+    intros = {key: corpora.prose(random, 30) for key in corpora.private_keys(random)}
+    rows = enumerate(f"{intro}\n{key}" for key, intro in intros.items())
+    tables = {"documents": corpora.documents(spark, rows), "labels": corpora.labels(spark, [])}
+    corpus_pipeline.run(spark, corpora.write_folder(tmp_path, **tables), str(tmp_path))
+    redacted = spark.read.parquet(table_path(str(tmp_path), "secret_scan")).select("text")
+    assert_rows(redacted, [(f"{intro}\n[REDACTED]",) for intro in intros.values()])
+
+
 def test_empty_tables_give_empty_results(spark, empty_corpus):
     jobs = available_queries() | {"pipeline": corpus_pipeline.run}
 

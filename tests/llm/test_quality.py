@@ -52,6 +52,13 @@ def test_too_few_labels_certify_no_rule(spark, odd_corpus):
     assert_rows(queries.quality_verdicts(spark, odd_corpus).select("doc_id", "kept"), expected)
 
 
+def test_without_labels_only_the_base_verdict_counts(spark):
+    documents = corpora.documents(spark, corpora.odd_rows())
+    judged = quality.judge_quality(documents, corpora.labels(spark, []))
+    expected = [(doc_id, not counts(text)[-1]) for doc_id, text in corpora.odd_rows()]
+    assert_rows(judged.select("doc_id", "kept"), expected)
+
+
 def test_allowed_errors_follow_the_exact_binomial_tail(spark):
     cases = [(n, Fraction(1, odds)) for n in (0, 1, 89, 90, 500, 1500) for odds in (2, 20, 200)]
     table = local_table(spark, [(n, float(risk)) for n, risk in cases], "n bigint, risk double")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import zlib
-from itertools import pairwise
 
 import numpy as np
 import pytest
