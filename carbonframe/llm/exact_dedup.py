@@ -2,11 +2,13 @@
 
 Texts are cut into blocks of a fixed size, and sorting gives equal blocks equal integer names.
 Adjacent names are then paired and named in the same way until one name is left per text. Only
-comparisons decide what is equal, so two different texts can never share an identity.
+comparisons decide what is equal, so the texts of two ids share an identity only if they are equal.
 """
 
 from __future__ import annotations
 
+from os.path import commonprefix
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,20 +16,28 @@ from carbonframe.llm.columns import bind, document_key, fold_case, whole_text
 from carbonframe.operators.joins import skew_join, stack
 from carbonframe.workspace import materialize, materialize_measured
 
+# The blocks that are looked at to choose the ranges of the sort.
+SAMPLES_PER_RANGE = 40
+MAX_SAMPLES = 200_000
+
 
 def exact_duplicates(documents: DataFrame, block_bytes: int = 1024) -> DataFrame:
     """Each row's ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal if they are identical once A to Z are lowered, and null equals empty. Of equal
     texts the greatest id stays; a null id is less than any other. Repeated rows all count and share
-    their result. The digest is that of the lowered text and decides nothing. Other columns are
-    ignored. A text of n blocks takes log2(n) passes, in which shorter texts take no part.
+    their result; only different texts under one id are told apart by a hash, of 64 bits. The digest
+    is that of the lowered text and decides nothing. Other columns are ignored, and an empty table
+    stays empty. A text of n blocks takes log2(n) passes, in which shorter texts take no part.
     """
-    names, width = _name_by_sorting(_blocks(documents, block_bytes))
+    own_range = _range_among(_sampled_bounds(documents, block_bytes))
+    names, width = _name_by_sorting(_blocks(documents, block_bytes).withColumn("range", own_range))
     rows = names.where(F.col("position") == 0).select("doc", "text_sha256")
     levels = [names]
     while width > 1:
-        names, width = _name_by_sorting(_adjacent_pairs(names))
+        # Pairs are so small that Spark may find their ranges by a shuffle of its own.
+        pairs = _adjacent_pairs(names).repartitionByRange("content", "doc", "position")
+        names, width = _name_by_sorting(pairs.withColumn("range", F.spark_partition_id()))
         levels.append(names)
     identities = stack(
         names.where(F.col("width") == 1).select("doc", F.lit(level).alias("level"), "name")
@@ -65,6 +75,44 @@ def _blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
+def _sampled_bounds(documents: DataFrame, block_bytes: int) -> list[tuple[bytes, int]]:
+    """The keys that cut the sorted blocks into about equal ranges. They change no result."""
+    ranges = _range_count(documents)
+    wanted = min(SAMPLES_PER_RANGE * ranges, MAX_SAMPLES)
+    drawn = documents.sample(min(wanted / max(documents.count(), 1), 1.0), seed=0)
+    blocks = _blocks(drawn, block_bytes).select("content", _lot()).orderBy("lot").limit(wanted)
+    keys = sorted((bytes(content), lot) for content, lot in blocks.collect())
+    bounds = []
+    for at in sorted({len(keys) * number // ranges for number in range(ranges)} - {0}):
+        (before, _), (content, lot) = keys[at - 1 : at + 1]
+        # One byte more than two neighbours share parts them, which keeps the plan small.
+        bounds.append((content[: len(commonprefix([before, content])) + 1], lot))
+    return sorted(bounds)
+
+
+def _range_among(bounds: list[tuple[bytes, int]]) -> Column:
+    """How many of the sorted bounds a block reaches, by bisection."""
+    if not bounds:
+        return F.lit(0)
+    spelt = (f"named_struct('content', X'{text.hex()}', 'lot', {lot}L)" for text, lot in bounds)
+    keys, own = F.expr(f"array({', '.join(spelt)})"), F.struct("content", _lot())
+    strides = [2**power for power in reversed(range(len(bounds).bit_length()))]
+
+    def advance(reached: Column, stride: Column) -> Column:
+        return F.when(F.get(keys, reached + stride - 1) <= own, reached + stride).otherwise(reached)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
+def _lot() -> Column:
+    """What orders equal blocks."""
+    return F.xxhash64("doc", "position").alias("lot")
+
+
+def _range_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _adjacent_pairs(names: DataFrame) -> DataFrame:
     """The next level of the texts that have several names. An odd last name is paired with null."""
     left, right = (F.max(F.when(F.col("position") % 2 == side, F.col("name"))) for side in (0, 1))
@@ -82,15 +130,11 @@ def _adjacent_pairs(names: DataFrame) -> DataFrame:
 def _name_by_sorting(items: DataFrame) -> tuple[DataFrame, int]:
     """Replace ``content`` by an integer ``name`` in the same order; also the greatest width.
 
-    The sort's ranges may cut through a run of equal contents, so that a very common block is
-    spread over many tasks. Such a run is ranked once in each range and then takes its first name.
+    Each item names its ``range`` of that order. Ranges may cut through a run of equal contents, so
+    that a very common block is spread over many tasks. Such a run is ranked once in each range and
+    then takes its first name.
     """
-    ranges = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = (
-        items.repartitionByRange("content", "doc", "position")
-        .withColumn("range", F.spark_partition_id())
-        .repartitionById(ranges, "range")
-    )
+    dealt = items.repartitionById(_range_count(items), "range")
     in_order = Window.partitionBy("range").orderBy("content")
     name = F.shiftleft(F.col("range").cast("bigint"), 32) + F.dense_rank().over(in_order)
     is_end = F.lag("range").over(in_order).isNull() | F.lead("range").over(in_order).isNull()

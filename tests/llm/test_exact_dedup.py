@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from hashlib import sha256
 from random import Random
 
 import pytest
 
 from carbonframe import equivalent_sql
 from carbonframe.llm import exact_dedup, queries
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.llm import corpora
 
 SQL = equivalent_sql.load("exact_duplicates")
@@ -28,3 +30,22 @@ def test_names_hold_when_equal_blocks_span_ranges(spark, tmp_path, configure):
     documents = corpora.documents(spark, enumerate([*texts, "aé", "aè", "aÉ"]))
     data_dir = corpora.write_folder(tmp_path, documents=documents)
     assert_matches_sql(exact_dedup.exact_duplicates(documents, block_bytes=2), data_dir, SQL)
+
+
+def test_hot_text_is_spread_over_ranges_and_still_one_group(spark):
+    random = Random(2)
+    texts = [corpora.prose(random, random.choice([1, 9, 400])) for _ in range(300)]
+    texts += [text.upper() for text in texts[:100]] + ["The same again"] * 900 + [None, ""]
+    documents, groups = corpora.documents(spark, enumerate(texts)), defaultdict(list)
+    for doc_id, text in enumerate(texts):
+        groups[(text or "").encode().lower()].append(doc_id)
+    expected = [
+        (doc_id, ids[-1], len(ids), doc_id == ids[-1], sha256(lowered).hexdigest())
+        for lowered, ids in groups.items()
+        for doc_id in ids
+    ]
+    assert_rows(exact_dedup.exact_duplicates(documents), expected)
+
+    own_range = exact_dedup._range_among(exact_dedup._sampled_bounds(documents, 1024))
+    sizes = dict(rows_of(exact_dedup._blocks(documents, 1024).groupBy(own_range).count()))
+    assert len(sizes) == 8 and max(sizes.values()) < 450
