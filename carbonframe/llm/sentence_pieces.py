@@ -9,15 +9,16 @@ a word is, it travels once per batch, and nothing is broadcast or collected.
 
 from __future__ import annotations
 
-import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,6 @@ from carbonframe.llm.chunks import ChunkTable, close_texts, split_chunks
 from carbonframe.llm.columns import whole_text
 from carbonframe.llm.parcels import pack, unpack
 from carbonframe.llm.vocabularies import SentencePieces
-from carbonframe.workspace import materialize
 
 # Larger batches send fewer words, as more of them repeat, but take more memory.
 BATCH_BYTES = 2 * SLICE_BYTES
@@ -49,24 +49,29 @@ def encode(documents: DataFrame, model: SentencePieces, round_trip: bool = False
     """
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    # Once written, words and layouts belong to the same batches even if tasks are run again.
-    cut = texts.mapInArrow(partial(_cut_batches, model=model, buckets=buckets), _PARCELS)
-    parcels, is_layout = materialize(cut, compression="none"), F.col("bucket") == _LAYOUT
-    segmented = (
-        parcels.where(~is_layout)
-        .repartitionById(buckets, F.col("bucket").cast("int"))
-        .mapInArrow(partial(_segment_bucket, model=model), _PARCELS)
+    # Words and layouts come from two scans, which is cheaper than storing them. Sorting makes both
+    # form the same batches, also in a task that is run again.
+    in_order = texts.sortWithinPartitions("doc_id", "text")
+    layouts, words = (
+        in_order.mapInArrow(partial(_cut, model=model, buckets=buckets, parcels_of=one), _PARCELS)
+        for one in (_Batch.layout, _Batch.words_by_bucket)
+    )
+    segmented = words.repartitionById(buckets, F.col("bucket").cast("int")).mapInArrow(
+        partial(_segment_bucket, model=model), _PARCELS
     )
 
-    def join_ids(batch: pa.Table) -> pa.Table:
-        in_order = batch.sort_by("bucket")["parcel"].to_pylist()
-        doc_ids, ids = _join_by_position(in_order, model.end_id)
+    def join_ids(layout: pa.Table, answers: pa.Table) -> pa.Table:
+        if len(layout) != 1:
+            raise ValueError("The documents changed while they were encoded.")
+        parcels = layout["parcel"].to_pylist() + answers.sort_by("bucket")["parcel"].to_pylist()
+        doc_ids, ids = _join_by_position(parcels, model.end_id)
         decoded = {"decoded": _texts_of(ids, model)} if round_trip else {}
         pa.default_memory_pool().release_unused()
         return pa.table({"doc_id": doc_ids, "ids": ids, **decoded})
 
+    by_batch = layouts.groupBy("batch").cogroup(segmented.groupBy("batch"))
     schema = "doc_id bigint, ids array<int>" + (", decoded string" if round_trip else "")
-    return parcels.where(is_layout).union(segmented).groupBy("batch").applyInArrow(join_ids, schema)
+    return by_batch.applyInArrow(join_ids, schema)
 
 
 def decode(encoded: DataFrame, model: SentencePieces) -> DataFrame:
@@ -81,22 +86,39 @@ def decode(encoded: DataFrame, model: SentencePieces) -> DataFrame:
     return rows.mapInArrow(to_texts, "doc_id bigint, text string")
 
 
-def _cut_batches(batches: Batches, model: SentencePieces, buckets: int) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, max_bytes=BATCH_BYTES):
-        chunks, first_words = split_chunks(batch["text"], model)
-        coded = chunks.dictionary_encode()
-        words = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        lengths = pc.binary_length(coded.dictionary).to_numpy().astype(np.int32)
-        homes = np.fromiter(map(zlib.crc32, words), np.uint32) % buckets
-        doc_ids = batch["doc_id"]
-        known = doc_ids.fill_null(0).to_numpy(), doc_ids.is_null().cast(pa.int8()).to_numpy()
-        parcels = {_LAYOUT: pack(*known, first_words, coded.indices.to_numpy(), homes)}
-        by_home = np.argsort(homes, kind="stable")
-        used, starts = np.unique(homes[by_home], return_index=True)
-        for bucket, members in zip(used.tolist(), np.split(by_home, starts[1:])):
-            parcels[bucket] = pack(lengths[members], np.frombuffer(b"".join(words[members]), "i1"))
-        columns = [uuid.uuid4().hex] * len(parcels), list(parcels), list(parcels.values())
-        yield pa.record_batch(list(columns), ["batch", "bucket", "parcel"])
+class _Batch:
+    """Some texts as their distinct words, each with its home bucket, and those words' positions."""
+
+    def __init__(self, rows: pa.RecordBatch, model: SentencePieces, buckets: int) -> None:
+        chunks, self._first_words = split_chunks(rows["text"], model)
+        self._doc_ids, self._coded = rows["doc_id"], chunks.dictionary_encode()
+        self._words = self._coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        self._homes = np.fromiter(map(zlib.crc32, self._words), np.uint32) % buckets
+        self.digest = sha256(b"\xff".join(self._words)).hexdigest()
+
+    def layout(self) -> Iterator[tuple[int, bytes]]:
+        ids = self._doc_ids.fill_null(0), self._doc_ids.is_null().cast(pa.int8())
+        arrays = *ids, self._first_words, self._coded.indices, self._homes
+        yield _LAYOUT, pack(*map(np.asarray, arrays))
+
+    def words_by_bucket(self) -> Iterator[tuple[int, bytes]]:
+        lengths = pc.binary_length(self._coded.dictionary).to_numpy().astype(np.int32)
+        by_home = np.argsort(self._homes, kind="stable")
+        used, starts = np.unique(self._homes[by_home], return_index=True)
+        for bucket, own in zip(used.tolist(), np.split(by_home, starts[1:])):
+            yield bucket, pack(lengths[own], np.frombuffer(b"".join(self._words[own]), np.int8))
+
+
+def _cut(
+    batches: Batches, model: SentencePieces, buckets: int, parcels_of: Callable[[_Batch], Iterator]
+) -> Iterator[pa.RecordBatch]:
+    for number, rows in enumerate(bounded(batches, max_bytes=BATCH_BYTES)):
+        batch = _Batch(rows, model, buckets)
+        # With the digest in its name, a layout can never be given the ids of other words.
+        name = f"{TaskContext.get().partitionId()}-{number}-{batch.digest}"
+        if parcels := dict(parcels_of(batch)):
+            columns = [[name] * len(parcels), list(parcels), list(parcels.values())]
+            yield pa.record_batch(columns, ["batch", "bucket", "parcel"])
 
 
 def _segment_bucket(batches: Batches, model: SentencePieces) -> Iterator[pa.RecordBatch]:
