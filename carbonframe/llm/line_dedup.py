@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonframe.llm.columns import WORD, attach, document_key, with_text, without_positions
 from carbonframe.llm.edit_join import Partitioning, later_variants
 from carbonframe.operators.joins import stack
-from carbonframe.session import run_together
 from carbonframe.workspace import broadcast_if_small, materialize
 
 
@@ -65,13 +62,13 @@ def repeated_lines(
 
     def short_variants(partitioning: Partitioning) -> DataFrame:
         fits = length.between(partitioning.min_length, partitioning.min_longer + chars_per_edit - 1)
-        short = distinct.withColumn("length", F.length("line")).where(fits)
+        measured = distinct.select("place", "line", F.length("line").alias("length"))
+        short = materialize(measured.where(fits))
         keyed = short.withColumn("keys", partitioning.keys(F.col("line"), length, F.lit(0)))
         return later_variants(short, keyed, partitioning, max_bucket)
 
-    joins = [partial(later_variants, lines.where(is_long), distinct, top, max_bucket)]
-    joins += [partial(short_variants, partitioning) for partitioning in lower]
-    removed = stack([copies, *run_together(documents.sparkSession, joins)])
+    long_variants = later_variants(lines.where(is_long), distinct, top, max_bucket)
+    removed = stack([copies, long_variants, *map(short_variants, lower)])
     return removed.groupBy(F.col("place").dropFields("line_number").alias("doc")).agg(
         F.sort_array(F.collect_set("place.line_number")).alias("line_numbers")
     )
