@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -30,7 +31,10 @@ def counting_costs(spark: SparkSession) -> Iterator[Costs]:
     scala_context.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     for number in {number for job in jobs for number in job.stageIds}:
-        stage = scala_context.statusStore().lastStageAttempt(number)
-        costs.read_rows += stage.inputRecords()
-        costs.shuffled_rows += stage.shuffleWriteRecords()
-        costs.written_rows += stage.outputRecords()
+        # A long session soon forgets the stages that it skipped, which cost nothing.
+        with suppress(Py4JJavaError):
+            stage = scala_context.statusStore().lastStageAttempt(number)
+            costs.read_rows += stage.inputRecords()
+            costs.shuffled_rows += stage.shuffleWriteRecords()
+            costs.written_rows += stage.outputRecords()
+    assert costs.read_rows > 0
