@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 class Costs:
     read_rows: int = 0
     shuffled_rows: int = 0
+    shuffled_bytes: int = 0
     written_rows: int = 0
 
 
@@ -36,5 +37,6 @@ def counting_costs(spark: SparkSession) -> Iterator[Costs]:
             stage = scala_context.statusStore().lastStageAttempt(number)
             costs.read_rows += stage.inputRecords()
             costs.shuffled_rows += stage.shuffleWriteRecords()
+            costs.shuffled_bytes += stage.shuffleWriteBytes()
             costs.written_rows += stage.outputRecords()
     assert costs.read_rows > 0
