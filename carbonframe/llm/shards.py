@@ -3,6 +3,9 @@
 The documents are joined into one stream, which is cut into sequences of equal length. A keyed
 permutation gives each sequence its slot, and each shard holds one range of slots at a fixed
 stride. A trainer reads the shards front to back and resumes from nothing but a slot number.
+
+Texts are read and encoded once. Places and slots are worked out from the lengths alone and then
+brought to the stored ids, so that these cross the network a single time, on the way to their shard.
 """
 
 from __future__ import annotations
@@ -10,9 +13,10 @@ from __future__ import annotations
 import json
 import uuid
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
-from itertools import accumulate, groupby
+from functools import partial
+from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -21,14 +25,14 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import LongType
 
 from carbonframe.llm.batches import bounded
-from carbonframe.llm.chunks import ChunkTable, cut_ids, worker_tables
-from carbonframe.llm.columns import attach, document_key, whole_text
+from carbonframe.llm.chunks import cut_ids, worker_tables
+from carbonframe.llm.columns import document_key, whole_text
 from carbonframe.llm.feistel import permute
+from carbonframe.llm.tables import ADDRESS, join_in_place, stored_in_place
 from carbonframe.llm.vocabularies import Vocabulary
-from carbonframe.operators.joins import skew_join
+from carbonframe.session import with_settings
 from carbonframe.sources import files
 from carbonframe.sources.tables import local_table
 from carbonframe.workspace import materialize
@@ -47,6 +51,11 @@ INDEX_SCHEMA = pa.schema(
     }
 )
 
+# A document is stored as runs of at most so many ids, which bounds a row however long the text is.
+RUN_TOKENS = 2**13
+
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -85,6 +94,7 @@ def write_shards(
     key: str = "epoch-0",
     sequence_length: int = 2048,
     sequences_per_shard: int = 8192,
+    waves: int = 4,
 ) -> DataFrame:
     """Write shards, an index and, last, a manifest into an empty folder. Returns the index.
 
@@ -96,49 +106,36 @@ def write_shards(
 
     Documents follow each other by id, a null id first, each closed by the end id; a null text is
     empty. Repeated rows are each written, side by side. Other columns are ignored. An empty table
-    gives a manifest and no shard. Texts are encoded twice, first only to be counted, since that
-    costs less than storing the ids of the whole corpus once more.
+    gives a manifest and no shard.
+
+    The shards are written in so many ``waves``, which changes none of their bytes. Each scans the
+    stored ids and shuffles only its own share, so the executors' disks never hold more than that.
     """
-    spark = documents.sparkSession
+    spark, index_path = documents.sparkSession, files.join(output_dir, INDEX)
+    if waves < 1:
+        raise ValueError("Writing takes at least one wave.")
     if files.list_names(spark, output_dir):
         raise FileExistsError(f"{output_dir} is not empty.")
-    documents = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    table = worker_tables(spark, vocabulary)
-    origins, n_tokens = _stream_origins(_count_tokens(documents, table))
-    layout = Layout(
-        vocabulary=vocabulary.name,
-        dtype="<u2" if vocabulary.size <= 2**16 else "<u4",
-        end_id=vocabulary.end_id,
-        key=key,
-        n_tokens=n_tokens,
-        sequence_length=sequence_length,
-        sequences_per_shard=sequences_per_shard,
-    )
-    uri = files.to_uri(spark, output_dir)
-
-    def assign_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pieces in cut_ids(batches, table, sequence_length, layout.dtype):
-            sequences = pieces["start"].to_numpy() // sequence_length
-            yield pieces.append_column("slot", permute(sequences, layout.n_sequences, key))
-
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (piece for batch in bounded(batches, "ids") for piece in batch.to_pylist())
-        for _, of_shard in groupby(pieces, lambda piece: piece["slot"] // sequences_per_shard):
-            yield _write_shard(of_shard, layout, uri)
-
-    # Slots are dense, so the ranges of whole shards need no sampling.
-    ranges = max(min(layout.n_shards, int(spark.conf.get("spark.sql.shuffle.partitions"))), 1)
-    own_range = f"int(slot div {sequences_per_shard} * {ranges} div {max(layout.n_shards, 1)})"
-    index = (
-        _with_origins(documents, origins)
-        .mapInArrow(assign_slots, "doc_id bigint, start bigint, ids binary, slot bigint")
-        .repartitionById(ranges, F.expr(own_range))
-        .sortWithinPartitions("slot", "start")
-        .mapInArrow(write, from_arrow_schema(INDEX_SCHEMA))
-    )
-    index.write.parquet(files.join(output_dir, INDEX))
+    dtype = "<u2" if vocabulary.size <= 2**16 else "<u4"
+    with stored_in_place(_encode(documents, vocabulary, dtype)) as runs:
+        origins, n_tokens = _stream_origins(runs.select(*ADDRESS, "doc", "n_tokens"))
+        layout = Layout(
+            vocabulary=vocabulary.name,
+            dtype=dtype,
+            end_id=vocabulary.end_id,
+            key=key,
+            n_tokens=n_tokens,
+            sequence_length=sequence_length,
+            sequences_per_shard=sequences_per_shard,
+        )
+        places, uri = materialize(_places(origins, layout)), files.to_uri(spark, output_dir)
+        waves = max(min(waves, layout.n_shards), 1)
+        for bounds in pairwise(wave * layout.n_shards // waves for wave in range(waves + 1)):
+            with with_settings(spark, _FREE_SHUFFLES):
+                index = _write_wave(runs, places, range(*bounds), layout, uri)
+                index.write.parquet(index_path, mode="append")
     files.publish_text(spark, output_dir, MANIFEST, json.dumps(asdict(layout), indent=2))
-    return spark.read.schema(index.schema).parquet(files.join(output_dir, INDEX))
+    return spark.read.schema(from_arrow_schema(INDEX_SCHEMA)).parquet(index_path)
 
 
 def read_sequences(uri: str, first_slot: int = 0) -> Iterator[np.ndarray]:
@@ -157,39 +154,78 @@ def read_sequences(uri: str, first_slot: int = 0) -> Iterator[np.ndarray]:
         slot = shard_end
 
 
-def _count_tokens(documents: DataFrame, table: Callable[[], ChunkTable]) -> DataFrame:
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            yield batch.select(["doc"]).append_column("n_tokens", table().count(batch["text"]))
-
-    keyed = documents.select(document_key().alias("doc"), "text")
-    counts = keyed.mapInArrow(count, keyed.schema[:1].add("n_tokens", LongType()))
-    return materialize(counts.withColumn("row", F.monotonically_increasing_id()))
+def _encode(documents: DataFrame, vocabulary: Vocabulary, dtype: str) -> DataFrame:
+    """The runs of each ``doc`` in order, with their ``ids`` as bytes."""
+    texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).select(
+        document_key().alias("doc_id"), "text", F.lit(0).cast("bigint").alias("origin")
+    )
+    table = worker_tables(documents.sparkSession, vocabulary)
+    cut = partial(cut_ids, table=table, size=RUN_TOKENS, dtype=dtype)
+    return texts.mapInArrow(cut, f"{texts.schema[:1].toDDL()}, start bigint, ids binary").select(
+        F.col("doc_id").alias("doc"),
+        (F.col("start") == 0).alias("opens_doc"),
+        (F.octet_length("ids") / np.dtype(dtype).itemsize).cast("int").alias("n_tokens"),
+        "ids",
+    )
 
 
-def _stream_origins(counts: DataFrame) -> tuple[DataFrame, int]:
-    """The tokens before each row, and those of all. Only one total per range is collected."""
-    in_order = counts.repartitionByRange("doc", "row")
+def _stream_origins(lengths: DataFrame) -> tuple[DataFrame, int]:
+    """The tokens before each run, and those of all. Only one total per range is collected."""
+    in_order = lengths.repartitionByRange("doc", *ADDRESS)
     ranged = materialize(in_order.withColumn("range", F.spark_partition_id()))
     totals = dict(sorted(ranged.groupBy("range").sum("n_tokens").collect()))
     bases = zip(totals, accumulate(totals.values(), initial=0))
-    so_far = F.sum("n_tokens").over(Window.partitionBy("range").orderBy("doc", "row"))
+    so_far = F.sum("n_tokens").over(Window.partitionBy("range").orderBy("doc", *ADDRESS))
     origins = ranged.join(
-        F.broadcast(local_table(counts.sparkSession, bases, "range int, base bigint")), "range"
-    ).select("doc", (F.col("base") + so_far - F.col("n_tokens")).alias("origin"))
-    return materialize(origins), sum(totals.values())
+        F.broadcast(local_table(lengths.sparkSession, bases, "range int, base bigint")), "range"
+    ).select(*ADDRESS, "n_tokens", (F.col("base") + so_far - F.col("n_tokens")).alias("origin"))
+    return origins, sum(totals.values())
+
+
+def _places(origins: DataFrame, layout: Layout) -> DataFrame:
+    """Per run and sequence, the ``slot``, the ``start`` in the stream and the bytes of the run."""
+
+    def slots_of(sequences: pa.Array) -> pa.Array:
+        return pa.array(permute(sequences.to_numpy(), layout.n_sequences, layout.key))
+
+    length, width = layout.sequence_length, np.dtype(layout.dtype).itemsize
+    origin, sequence = F.col("origin"), F.col("sequence")
+    touched = F.expr(f"sequence(origin div {length}, (origin + n_tokens - 1) div {length})")
+    start = F.greatest(origin, sequence * length)
+    end = F.least(origin + F.col("n_tokens"), (sequence + 1) * length)
+    return origins.withColumn("sequence", F.explode(touched)).select(
+        *ADDRESS,
+        F.arrow_udf(slots_of, "bigint")(sequence).alias("slot"),
+        start.alias("start"),
+        ((start - origin) * width + 1).cast("int").alias("first_byte"),
+        ((end - start) * width).cast("int").alias("n_bytes"),
+    )
 
 
-def _with_origins(documents: DataFrame, origins: DataFrame) -> DataFrame:
-    """Give every row an ``origin``. Copies of a row are merged and then dealt one origin each."""
-    copies = origins.groupBy("doc").agg(F.min("origin").alias("origin"), F.count("*").alias("rows"))
-    marked, name = attach(documents, copies.where(F.col("rows") == 1).drop("rows"))
-    placed = marked.withColumnRenamed(name, "origin")
-    if copies.where(F.col("rows") > 1).isEmpty():
-        return placed
-    is_repeated = F.col("origin").isNull()
-    texts = placed.where(is_repeated).drop("origin").distinct().withColumn("doc", document_key())
-    return placed.where(~is_repeated).unionByName(skew_join(origins, texts, "doc").drop("doc"))
+def _write_wave(
+    runs: DataFrame, places: DataFrame, shards: range, layout: Layout, uri: str
+) -> DataFrame:
+    """The index of some consecutive shards. Computing it writes them."""
+    per_shard = layout.sequences_per_shard
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (piece for batch in bounded(batches, "ids") for piece in batch.to_pylist())
+        for _, of_shard in groupby(pieces, lambda piece: piece["slot"] // per_shard):
+            yield _write_shard(of_shard, layout, uri)
+
+    # Slots are dense, so the ranges of whole shards need no sampling.
+    n_shards = max(len(shards), 1)
+    ranges = min(n_shards, int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    own_range = f"int((slot div {per_shard} - {shards.start}) * {ranges} div {n_shards})"
+    is_due = F.col("slot").between(shards.start * per_shard, shards.stop * per_shard - 1)
+    ids = F.expr("substring(ids, first_byte, n_bytes)")
+    return (
+        join_in_place(runs, places.where(is_due))
+        .select("doc.doc_id", "opens_doc", "slot", "start", ids.alias("ids"))
+        .repartitionById(ranges, F.expr(own_range))
+        .sortWithinPartitions("slot", "start")
+        .mapInArrow(write, from_arrow_schema(INDEX_SCHEMA))
+    )
 
 
 def _write_shard(pieces: Iterable[dict], layout: Layout, uri: str) -> pa.RecordBatch:
@@ -200,13 +236,13 @@ def _write_shard(pieces: Iterable[dict], layout: Layout, uri: str) -> pa.RecordB
     with system.open_output_stream(draft, buffer_size=2**20) as shard:
         for slot, of_slot in groupby(pieces, itemgetter("slot")):
             ids = np.full(layout.sequence_length, layout.end_id, layout.dtype)
-            distinct = {piece["start"]: piece for piece in of_slot}
-            for start, piece in distinct.items():
-                sequence, at = divmod(start, layout.sequence_length)
+            first, *others = of_slot
+            for piece in (first, *others):
+                sequence, at = divmod(piece["start"], layout.sequence_length)
                 end = at + len(piece["ids"]) // ids.itemsize
                 ids[at:end] = np.frombuffer(piece["ids"], layout.dtype)
             shard.write(ids.tobytes())
-            doc_ids = [piece["doc_id"] for piece in distinct.values()]
+            doc_ids = [first["doc_id"], *(one["doc_id"] for one in others if one["opens_doc"])]
             rows.append((slot, sequence, *layout.locate(slot), end, zlib.crc32(ids), doc_ids))
     system.move(draft, f"{folder}/{layout.locate(slot)[0]}")
     return pa.record_batch([list(column) for column in zip(*rows)], schema=INDEX_SCHEMA)

@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carbonframe.llm.batches import SLICE_BYTES
 from carbonframe.session import with_settings
+from carbonframe.sources import files
 from carbonframe.sources.tables import table_path
-from carbonframe.workspace import materialize, spread_if_small
+from carbonframe.workspace import materialize, new_folder, spread_if_small
+
+# The task that stored a row, and the row's number.
+ADDRESS = ("block", "row")
+
+_BUCKETED_BY_TASK = {
+    # A task fills a single bucket, so it need not sort its rows by bucket first.
+    "spark.sql.maxConcurrentOutputFileWriters": 2,
+    # Buckets by one key of a join are enough to spare their side the shuffle.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+}
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +47,31 @@ def materialize_in_small_batches(df: DataFrame) -> DataFrame:
     small = {"spark.sql.execution.arrow.maxBytesPerBatch": SLICE_BYTES}
     with with_settings(df.sparkSession, small):
         return materialize(df)
+
+
+@contextmanager
+def stored_in_place(df: DataFrame) -> Iterator[DataFrame]:
+    """Bulky rows as a scratch table that lasts for the block, each with its ``ADDRESS``.
+
+    The table is bucketed by the task that computed a row. Writing it therefore takes no shuffle,
+    and neither does :func:`join_in_place`, whatever the size of the other side.
+    """
+    spark, name = df.sparkSession, f"carbonframe_scratch_{uuid.uuid4().hex}"
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    buckets = min(int(spark.conf.get(limit)) for limit in limits)
+    # The catalog would take a relative path as one inside the warehouse.
+    path = unquote(files.to_uri(spark, new_folder(spark, "scratch")))
+    address = zip(ADDRESS, (F.spark_partition_id(), F.monotonically_increasing_id()))
+    writer = df.withColumns(dict(address)).write.bucketBy(buckets, ADDRESS[0])
+    with with_settings(spark, _BUCKETED_BY_TASK):
+        try:
+            writer.saveAsTable(name, "parquet", path=path, compression="zstd")
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            files.delete_scratch(spark, path)
+
+
+def join_in_place(stored: DataFrame, findings: DataFrame) -> DataFrame:
+    """Pair stored rows with the findings for their ``ADDRESS``. Only the findings are moved."""
+    return stored.join(findings.hint("shuffle_hash"), list(ADDRESS))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import zlib
 from hashlib import blake2b
+from itertools import groupby
+from random import Random
 from struct import pack, unpack
 
 import numpy as np
@@ -12,6 +14,7 @@ import pytest
 from carbonframe.llm import queries, shards, vocabularies
 from carbonframe.llm.feistel import permute
 from tests.comparison import assert_rows
+from tests.costs import counting_costs
 from tests.llm import corpora
 from tests.odd_tables import read_rows
 
@@ -94,3 +97,53 @@ def test_query_writes_the_bytes_of_one_sequential_writer(
     assert_rows(index.select("slot", "sequence", "n_tokens", "crc32"), expected)
     in_order = b"".join(content for _, content in sorted(zip(slots, stored)))
     assert (tmp_path / "out" / "shard-00000000.bin").read_bytes() == in_order
+
+
+def test_texts_are_read_once_and_their_ids_shuffled_once(spark, tmp_path, without_broadcasts):
+    random, seen = Random(1), spark.sparkContext.accumulator(0)
+    rows = [(number, corpora.prose(random, 3000)) for number in range(60)]
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    texts = corpora.documents(spark, rows).select("doc_id", "text")
+    with counting_costs(spark) as costs:
+        counted = texts.mapInArrow(count, texts.schema)
+        shards.write_shards(counted, VOCABULARY, str(tmp_path), sequences_per_shard=20)
+    assert seen.value == len(rows)
+    assert costs.shuffled_bytes < sum(shard.stat().st_size for shard in tmp_path.glob("*.bin"))
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+@pytest.mark.parametrize("waves", [1, 3])
+def test_waves_and_runs_leave_no_trace_in_shards_or_index(spark, tmp_path, monkeypatch, waves):
+    monkeypatch.setattr(shards, "RUN_TOKENS", 7)
+    random = Random(2)
+    rows = [(number, corpora.prose(random, random.choice([0, 1, 3, 40]))) for number in range(30)]
+    rows += rows[10:20]
+    stream = [
+        (token, (copy, doc_id))
+        for copy, (doc_id, text) in enumerate(sorted(rows))
+        for token in (*VOCABULARY.encode(text), END)
+    ]
+    sequences = [list(zip(*stream[at : at + 16])) for at in range(0, len(stream), 16)]
+    expected = sorted(
+        (
+            slot_of(number, len(sequences), "key"),
+            [*ids, *[END] * (16 - len(ids))],
+            [doc_id for (_, doc_id), _ in groupby(owners)],
+        )
+        for number, (ids, owners) in enumerate(sequences)
+    )
+
+    documents = corpora.documents(spark, rows)
+    index = shards.write_shards(documents, VOCABULARY, str(tmp_path), "key", 16, 5, waves)
+    written = zip(sorted(index.collect()), shards.read_sequences(tmp_path.as_uri()), strict=True)
+    assert [(row.slot, ids.tolist(), row.doc_ids) for row, ids in written] == expected
+
+
+def test_no_documents_give_a_manifest_and_no_shard(spark, empty_corpus, tmp_path):
+    assert queries.training_shards(spark, empty_corpus, str(tmp_path)).isEmpty()
+    assert list(shards.read_sequences(tmp_path.as_uri())) == list(tmp_path.glob("*.bin")) == []
