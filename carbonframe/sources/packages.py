@@ -76,15 +76,14 @@ def list_table_files(
     spark: SparkSession, root: str, tables: Sequence[Table] = ALL_TABLES
 ) -> list[TableFile]:
     """The table files on disk in load order, skipping missing folders and other files."""
-    found = []
-    for folder in read_manifest(spark, root):
-        present = files.list_names(spark, processed_folder(root, folder))
-        found += [
-            TableFile(folder, table, table_file_path(root, folder, table))
-            for table in tables
-            if file_name(table) in present
-        ]
-    return found
+    folders = read_manifest(spark, root)
+    listings = [partial(files.list_names, spark, processed_folder(root, one)) for one in folders]
+    return [
+        TableFile(folder, table, table_file_path(root, folder, table))
+        for folder, present in zip(folders, run_together(spark, listings))
+        for table in tables
+        if file_name(table) in present
+    ]
 
 
 def read_records(

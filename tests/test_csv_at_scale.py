@@ -6,6 +6,7 @@ import csv
 import io
 from pathlib import Path
 from random import Random
+from threading import Barrier
 
 import pytest
 from py4j.java_gateway import JavaMember
@@ -13,8 +14,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from carbonframe import workspace
-from carbonframe.schemas import GAS
-from carbonframe.sources import delimited, packages
+from carbonframe.schemas import ACTOR, GAS
+from carbonframe.sources import delimited, files, packages
 from carbonframe.sources.parts import DataSets
 from carbonframe.sources.tables import local_table
 from tests.comparison import assert_rows, rows_of
@@ -122,6 +123,24 @@ def test_many_parts_cost_the_application_no_more_calls(spark, tmp_path, configur
     assert calls_to_read(10) + 200 > calls_to_read(1000)
 
 
+def test_packages_are_listed_together_and_keep_their_order(spark, tmp_path, monkeypatch):
+    delivered = ["z", "a/nested", "m"]
+    packages.write_manifest(spark, str(tmp_path), ["missing", *delivered])
+    for folder in (tmp_path / name / "processed" for name in [*delivered, "unlisted"]):
+        folder.mkdir(parents=True)
+        for name in ("actor.csv", "gas.csv", "notes.txt"):
+            (folder / name).touch()
+    all_started, list_names = Barrier(len(delivered) + 1, timeout=60), files.list_names
+
+    def list_with_the_others(*given):
+        all_started.wait()
+        return list_names(*given)
+
+    monkeypatch.setattr(files, "list_names", list_with_the_others)
+    found = [(file.folder, file.table) for file in packages.list_table_files(spark, str(tmp_path))]
+    assert found == [(folder, table) for folder in delivered for table in (GAS, ACTOR)]
+
+
 def test_one_written_part_is_read_back_by_many_tasks(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "50k")
     name = F.when(F.col("id") % 1000 == 0, 'two\n"lines"').otherwise("one, line")
