@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carbonframe.operators.joins import skew_join
@@ -67,6 +67,11 @@ def split_large_groups(
     return ordinary.drop("_group"), oversized.drop("_group")
 
 
+def greatest_before(value: Column, window: WindowSpec) -> Column:
+    """The greatest value among the earlier rows of an ordered window; null for its first row."""
+    return F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
 def neighbours_by_window(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from carbonframe.functions.text import labels_where, sorted_list
 from carbonframe.operators import trees
 from carbonframe.operators.dependencies import resolve_dependencies
 from carbonframe.operators.joins import stack
+from carbonframe.operators.ordering import MAX_WINDOW_ROWS, greatest_before
 from carbonframe.schemas import LOCAL_TYPES, NATIONAL_TYPES, PLANET_ID, SUBDIVISION_TYPES
 from carbonframe.workspace import materialize, materialize_measured
 
@@ -95,11 +96,12 @@ def places_under(actors: DataFrame, place: str) -> DataFrame:
     )
 
 
-def descendant_counts(actors: DataFrame) -> DataFrame:
+def descendant_counts(actors: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
     """Per actor, its children, the subdivisions and cities beneath it, and the height above them.
 
     Loops are first cut into the trees that hang on their members. A member is then credited with
-    all of those, since every actor on a loop contains the others.
+    all of those, since every actor on a loop contains the others. No task gets more than
+    ``max_window_rows`` members of a loop as one group, which has no effect on the result.
     """
     kinds = {"subdivisions": SUBDIVISION_TYPES, "cities": ("city",)}
     own = {kind: F.col("type").isin(*types).cast("bigint") for kind, types in kinds.items()}
@@ -117,7 +119,7 @@ def descendant_counts(actors: DataFrame) -> DataFrame:
     )
     beneath = ((F.col(kind) - own[kind]).alias(kind) for kind in kinds)
     return (
-        stack([subtrees.where(outside_loops), _around_loops(members, list(kinds))])
+        stack([subtrees.where(outside_loops), _around_loops(members, list(kinds), max_window_rows)])
         .join(children, "id", "left")
         .select("id", F.zeroifnull("children").alias("children"), *beneath, "height")
     )
@@ -180,19 +182,39 @@ def level_faults(actors: DataFrame) -> DataFrame:
     return misplaced.union(misruled)
 
 
-def _around_loops(members: DataFrame, counts: list[str]) -> DataFrame:
-    """Extend the ``counts`` and ``height`` of each loop member's own tree to its whole loop."""
+def _around_loops(members: DataFrame, counts: list[str], arc_length: int) -> DataFrame:
+    """Extend the ``counts`` and ``height`` of each loop member's own tree to its whole loop.
+
+    A loop is cut into arcs. A member sees the others of its arc, and one summary of all other arcs.
+    """
     onward = F.when(F.col("id") != F.col("loop_id"), F.col("is_part_of"))
-    loop = Window.partitionBy("loop_id")
+    steps, arc, summed = F.col("steps"), ["loop_id", "arc"], [*counts, "length"]
+    placed = materialize(
+        trees.climb(members.withColumn("parent", onward)).withColumns(
+            {
+                "arc": F.floor(steps / arc_length),
+                "reach": F.col("height") + steps,
+                "length": F.lit(1),
+            }
+        )
+    )
+    reach, loop, in_arc = F.col("reach"), Window.partitionBy("loop_id"), Window.partitionBy(*arc)
+    other_arcs = (
+        placed.groupBy(*arc)
+        .agg(F.max(reach).alias("reach"), *(F.sum(name).alias(name) for name in summed))
+        .select(
+            *arc,
+            greatest_before(reach, loop.orderBy(F.desc("arc"))).alias("reach_below"),
+            greatest_before(reach, loop.orderBy("arc")).alias("reach_above"),
+            *(F.sum(name).over(loop).alias(name) for name in summed),
+        )
+    )
     # Counted in steps to the loop's least member, lower members come straight up, and the others
     # go once around.
-    deepest = F.max(F.col("height") + F.col("steps"))
-    straight = deepest.over(loop.orderBy(F.desc("steps")))
-    around = deepest.over(loop.orderBy("steps").rowsBetween(Window.unboundedPreceding, -1))
-    height = F.greatest(straight, around + F.count("*").over(loop)) - F.col("steps")
-    return trees.climb(members.withColumn("parent", onward)).withColumns(
-        {**{name: F.sum(name).over(loop) for name in counts}, "height": height.cast("int")}
-    )
+    straight = F.greatest(F.max(reach).over(in_arc.orderBy(steps.desc())), "reach_below")
+    around = F.greatest(greatest_before(reach, in_arc.orderBy(steps)), "reach_above")
+    height = F.greatest(straight, around + F.col("length")) - steps
+    return placed.drop(*summed).join(other_arcs, arc).withColumn("height", height.cast("int"))
 
 
 def _territory_forest(actors: DataFrame) -> tuple[DataFrame, bool]:

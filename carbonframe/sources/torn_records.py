@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carbonframe.functions.parsing import leaves_quote_open
+from carbonframe.operators.ordering import greatest_before
 from carbonframe.workspace import broadcast_if_small, materialize, materialize_measured
 
 _BLOCK = ["_file", "_block"]
@@ -126,7 +127,7 @@ def _settle_blocks(stretches: DataFrame, must_close: bool) -> DataFrame:
         .select(
             *_BLOCK,
             "starts_open",
-            _latest_before(own_end, in_file).alias("earlier_end"),
+            greatest_before(own_end, in_file).alias("earlier_end"),
             never_closed.alias("never_closed"),
         )
     )
@@ -137,7 +138,7 @@ def _members(stretches: DataFrame, with_headers: bool) -> DataFrame:
     in_block = Window.partitionBy(*_BLOCK).orderBy("edge")
     starts_open, first = F.col("starts_open"), F.col("first")
     ends_open = F.when(starts_open, F.col("stays")).otherwise(F.col("opens"))
-    ended_here = _latest_before(F.when(~ends_open, _end()), in_block)
+    ended_here = greatest_before(F.when(~ends_open, _end()), in_block)
     judged = stretches.select(
         first,
         "heads_file",
@@ -170,7 +171,3 @@ def _follow_quotes(stretches: DataFrame, window: WindowSpec) -> DataFrame:
 
 def _end() -> Column:
     return F.struct("_block", "until")
-
-
-def _latest_before(value: Column, window: WindowSpec) -> Column:
-    return F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1))

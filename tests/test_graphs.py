@@ -83,7 +83,8 @@ def test_loops_are_named_after_their_least_member(spark):
     assert_rows(trees.name_loops(looped_nodes), expected)
 
 
-def test_descendants_count_once_on_loops_of_any_shape(spark):
+@pytest.mark.parametrize("max_window_rows", [1000, 4])
+def test_descendants_count_once_on_loops_of_any_shape(spark, max_window_rows):
     parents = tangle()
     beneath = {node: [] for node in parents}
     for node in parents:
@@ -94,7 +95,7 @@ def test_descendants_count_once_on_loops_of_any_shape(spark):
         (node, steps.count(1), 0, len(steps), max(steps, default=0))
         for node, steps in beneath.items()
     ]
-    assert_rows(structure.descendant_counts(actors), expected)
+    assert_rows(structure.descendant_counts(actors, max_window_rows), expected)
 
 
 def test_nearest_marks_are_found_from_below_and_from_above(spark):
