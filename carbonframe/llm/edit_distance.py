@@ -45,17 +45,23 @@ def common_prefix(left: Column, right: Column) -> Column:
     return bind(F.least(F.length(left), F.length(right)), search)
 
 
+def character_pairs(text: Column) -> Column:
+    """For each character, a hash of it and the next one."""
+
+    def pair_up(characters: Column) -> Column:
+        return F.transform(characters, lambda one, at: F.hash(one, F.get(characters, at + 1)))
+
+    return bind(_characters(text), pair_up)
+
+
 def pair_parities(text: Column) -> Column:
     """64 bits, one of which each pair of adjacent characters flips. See :func:`may_be_close`."""
+    one, none = (F.lit(number).cast("bigint") for number in (1, 0))
 
-    def fold(characters: Column) -> Column:
-        bits = F.transform(characters, lambda one, at: F.hash(one, F.get(characters, at + 1)))
-        one, none = (F.lit(number).cast("bigint") for number in (1, 0))
-        return F.aggregate(
-            bits, none, lambda word, bit: word.bitwiseXOR(F.call_function("shiftleft", one, bit))
-        )
+    def flip(word: Column, bit: Column) -> Column:
+        return word.bitwiseXOR(F.call_function("shiftleft", one, bit))
 
-    return bind(_characters(text), fold)
+    return F.aggregate(character_pairs(text), none, flip)
 
 
 def may_be_close(left_parities: Column, right_parities: Column, max_edits: int) -> Column:

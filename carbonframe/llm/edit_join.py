@@ -4,18 +4,23 @@ This is Pass-Join (Li, Deng, Wang and Feng, 2011). If a line is cut into k + 1 s
 leave one of them intact, and the two lengths tell where the longer line must hold it. Every line
 puts its segments and those few substrings into buckets, and only lines of one bucket are compared.
 No pairs are ever listed: a semi-join stops at the first earlier line that is close enough.
+
+That holds wherever the cuts lie. Lines of one template agree in whole segments and crowd a bucket,
+so the lines of such a bucket are cut again, this time where they differ from each other.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbonframe.llm.edit_distance import (
     banded_distance,
-    common_prefix,
+    character_pairs,
     may_be_close,
     pair_parities,
 )
@@ -25,6 +30,9 @@ from carbonframe.workspace import broadcast_if_small, materialize, materialize_m
 # Buckets that are still crowded after so many divisions are compared in tiles instead.
 MAX_DIVISIONS = 16
 
+# About so many lines of a crowded bucket show where to cut it. No result depends on the cuts.
+PROFILED_LINES = 64
+
 _ENTRY = ("key", "size", "is_segment", "place")
 
 
@@ -55,34 +63,36 @@ class Partitioning:
             if abs(surplus - shift) <= edits - segment
         ]
 
-    def keys(self, text: Column, length: Column, scope: Column) -> Column:
-        """The bucket of each probe. Colliding keys only cause needless comparisons."""
-        return F.array(
-            *(
-                F.xxhash64(scope, length - surplus, F.lit(segment), text.substr(start + 1, size))
-                for (surplus, segment, _), (start, size) in zip(self.probes, self._spans(length))
-            )
-        )
+    def keys(
+        self, text: Column, length: Column, scope: Column, cuts: Column | None = None
+    ) -> Column:
+        """The bucket of each probe. Colliding keys only cause needless comparisons.
+
+        Segments are equally long, unless an ascending array of ``cuts`` says after how many
+        characters all but the last end. All lines of a ``scope`` must have the same cuts.
+        """
+
+        @cache
+        def edge(surplus: int, segment: int) -> Column:
+            if cuts is not None and 0 < segment <= self.max_edits:
+                return F.least(F.get(cuts, segment - 1), length - surplus)
+            return ((length - surplus).cast("bigint") * segment / (self.max_edits + 1)).cast("int")
+
+        def key(surplus: int, segment: int, shift: int) -> Column:
+            start, end = edge(surplus, segment), edge(surplus, segment + 1)
+            covered = text.substr(start + (shift + 1), end - start)
+            return F.xxhash64(scope, length - surplus, F.lit(segment), covered)
+
+        return F.array(*starmap(key, self.probes))
 
     def is_segment(self, probe: Column) -> Column:
         """Whether the probe of this number is one of the line's own segments."""
         numbered = enumerate(self.probes)
         return probe.isin([at for at, (surplus, _, shift) in numbered if surplus == shift == 0])
 
-    def around(self, text: Column, probe: Column) -> Column:
-        """The text without the substring that the probe of this number covers."""
-        spans = self._spans(F.length(text))
-        start, size = (F.get(F.array(*values), probe) for values in zip(*spans))
-        return F.concat(F.substring(text, 1, start), F.substr(text, start + size + 1))
-
-    def _spans(self, length: Column) -> list[tuple[Column, Column]]:
-        def edge(surplus: int, segment: int) -> Column:
-            return ((length - surplus).cast("bigint") * segment / (self.max_edits + 1)).cast("int")
-
-        return [
-            (edge(surplus, segment) + shift, edge(surplus, segment + 1) - edge(surplus, segment))
-            for surplus, segment, shift in self.probes
-        ]
+    def surplus(self, probe: Column) -> Column:
+        """How much shorter the lines are that the probe of this number looks for."""
+        return F.get(F.lit([surplus for surplus, _, _ in self.probes]), probe)
 
 
 def later_variants(
@@ -105,18 +115,9 @@ def later_variants(
         .distinct()
     )
 
-    is_crowded = F.col("size") > max_bucket
-    settled = []
     if largest > max_bucket:
-        entries = entries.join(texts.select("place", F.col("line").alias("rest")), "place")
-    for _ in range(MAX_DIVISIONS):
-        if largest <= max_bucket:
-            break
-        settled.append(entries.where(~is_crowded))
-        undivided, entries, largest = _divide(entries.where(is_crowded), partitioning)
-        settled.append(undivided)
-    entries = stack(part.select(*_ENTRY) for part in [*settled, entries])
-    return _compare(entries.join(texts, "place"), partitioning, max_bucket)
+        entries = _thin_out(entries, texts, partitioning, max_bucket)
+    return _compare(entries.select(*_ENTRY).join(texts, "place"), partitioning, max_bucket)
 
 
 def _shared_buckets(probes: DataFrame, *keys: str) -> DataFrame:
@@ -137,53 +138,88 @@ def _enter(probes: DataFrame, buckets: DataFrame) -> tuple[DataFrame, int]:
     return entries, measured["largest"] or 0
 
 
-def _divide(crowded: DataFrame, partitioning: Partitioning) -> tuple[DataFrame, DataFrame, int]:
-    """Partition the lines of each crowded bucket again, by what is ``rest`` of them.
+def _thin_out(
+    entries: DataFrame, texts: DataFrame, partitioning: Partitioning, max_bucket: int
+) -> DataFrame:
+    """Entries in which the same close lines meet, with crowded buckets divided while that helps."""
+    is_crowded = F.col("size") > max_bucket
+    crowd = texts.select("place", "line").join(entries.where(is_crowded), "place", "semi")
+    # Lines this much alike compress so well that their files understate the size of a broadcast.
+    crowd, settled = materialize(crowd).hint("merge"), []
+    for _ in range(MAX_DIVISIONS):
+        settled.append(entries.where(~is_crowded))
+        undivided, entries, largest = _divide(entries.where(is_crowded), crowd, partitioning)
+        settled.append(undivided)
+        if largest <= max_bucket:
+            break
+    return stack(part.select(*_ENTRY) for part in [*settled, entries])
+
 
-    Lines from one template agree in whole segments. Close lines stay close without the segment
-    that they matched on and without the start and end that the whole bucket shares, so the same
-    method applies to the remainder. Returns the entries of buckets where this would add work,
-    the entries that replace the others, and the size of the largest new bucket.
+def _divide(
+    crowded: DataFrame, texts: DataFrame, partitioning: Partitioning
+) -> tuple[DataFrame, DataFrame, int]:
+    """Partition the lines of each crowded bucket again, at cuts of that bucket's own.
+
+    Returns the entries of buckets where this would not help, the entries that replace the others,
+    and the size of the largest new bucket.
     """
-    rest = F.col("rest")
-    cut = materialize(crowded.withColumn("rest", partitioning.around(rest, F.col("probe"))))
-    extremes = cut.groupBy("key").agg(
-        F.min(rest).alias("least"),
-        F.max(rest).alias("greatest"),
-        F.min(F.reverse(rest)).alias("least_reversed"),
-        F.max(F.reverse(rest)).alias("greatest_reversed"),
-        F.min(F.length(rest)).alias("shortest"),
-    )
-    head = common_prefix(F.col("least"), F.col("greatest"))
-    tail = common_prefix(F.col("least_reversed"), F.col("greatest_reversed"))
-    both = F.least(head + tail, "shortest")
-    shared = extremes.select("key", head.alias("head"), both.alias("both"))
-    keys = partitioning.keys(rest, F.length(rest), F.col("parent"))
-    probes = (
-        cut.join(broadcast_if_small(shared), "key")
-        .select(
-            "place",
-            "is_segment",
-            F.col("key").alias("parent"),
-            F.col("work").alias("parent_work"),
-            rest.substr(F.col("head") + 1, F.length(rest) - F.col("both")).alias("rest"),
-        )
+    line, probe = F.col("line"), F.col("probe")
+    members = crowded.join(texts, "place")
+    cuts = broadcast_if_small(_cuts_by_variety(members, partitioning.max_edits + 1))
+    keys = partitioning.keys(line, F.col("length"), F.col("parent"), F.col("cuts"))
+    is_segment = F.col("is_segment") & partitioning.is_segment(probe)
+    probes = materialize(
+        members.join(cuts, "key", "left")
+        .withColumnsRenamed({"key": "parent", "work": "parent_work", "probe": "parent_probe"})
+        .withColumn("length", F.length(line))
         .select("*", F.posexplode(keys).alias("probe", "key"))
-        .withColumn("is_segment", F.col("is_segment") & partitioning.is_segment(F.col("probe")))
+        .where(partitioning.surplus(probe) == partitioning.surplus(F.col("parent_probe")))
+        .select("place", "probe", "key", is_segment.alias("is_segment"), "parent", "parent_work")
     )
     buckets = materialize(_shared_buckets(probes, "parent", "parent_work", "key"))
-    # A division that passes the crowd on to one bucket has still shortened what it shares.
+    # Telling two templates apart may add a little work, which the next division more than repays.
+    is_wasteful = (F.sum("work") > 1.25 * F.col("parent_work")) | (
+        F.max("work") >= F.col("parent_work")
+    )
     wasteful = broadcast_if_small(
         buckets.groupBy("parent", "parent_work")
-        .agg(F.sum("work").alias("work"))
-        .where(F.col("work") > 1.25 * F.col("parent_work"))
+        .agg(is_wasteful.alias("is_wasteful"))
+        .where("is_wasteful")
         .select("parent")
     )
     useful = buckets.join(wasteful, "parent", "anti").select("key", "size", "work")
-    undivided = cut.join(wasteful, F.col("key") == F.col("parent"), "semi")
+    undivided = crowded.join(wasteful, F.col("key") == F.col("parent"), "semi")
     return undivided, *_enter(probes.drop("parent", "parent_work"), useful)
 
 
+def _cuts_by_variety(members: DataFrame, segments: int) -> DataFrame:
+    """Per ``key``, ``cuts`` that give each segment an equal share of what its lines differ in.
+
+    The variety at a position is the inverse of the chance that two lines have the same pair of
+    characters there. A template's blanks have a lot of it, and a few stray lines add next to none.
+    Lines that came by different probes are shifted against each other, and so are counted apart.
+    """
+    count, weight = F.col("count"), F.col("weight")
+    variety = F.sum(count) ** 2 / F.sum(count**2)
+    is_profiled = F.pmod(F.xxhash64("key", "place"), "size") < PROFILED_LINES
+    bucket = Window.partitionBy("key")
+    so_far, total = F.sum(weight).over(bucket.orderBy("at")), F.sum(weight).over(bucket)
+    cuts = (F.min(F.when(F.col("share") >= n / segments, F.col("at"))) for n in range(1, segments))
+    return (
+        members.where(is_profiled)
+        .repartition("key")
+        .select("key", "probe", F.posexplode(character_pairs(F.col("line"))).alias("at", "pair"))
+        .groupBy("key", "probe", "at", "pair")
+        .count()
+        .groupBy("key", "probe", "at")
+        # The square lets a short blank outweigh a long stretch in which a few templates differ.
+        .agg((F.sum(count) * (variety - 1) ** 2).alias("weight"))
+        .select("key", (F.col("at") + 1).alias("at"), F.try_divide(so_far, total).alias("share"))
+        .groupBy("key")
+        .agg(F.array(*cuts).alias("cuts"))
+    )
+
+
 def _compare(entries: DataFrame, partitioning: Partitioning, max_bucket: int) -> DataFrame:
     """Verify within each bucket. A crowded one is dealt into stripes, and each two make a tile."""
     max_edits, stripes = partitioning.max_edits, F.ceil(F.col("size") / max_bucket)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import compress
 from random import Random
 
 import pytest
@@ -83,20 +84,63 @@ def test_default_rule_matches_comparing_all_pairs_at_every_length(spark, without
     assert_rows(repeated.select("doc.doc_id", "line_numbers"), removed_by_all_pairs(texts, 2, 10))
 
 
-def test_lines_of_one_template_are_not_all_compared(spark, monkeypatch):
-    random, sizes, compare = Random(13), [], edit_join._compare
+@pytest.fixture
+def bucket_sizes(monkeypatch) -> list[int]:
+    """Fills with the sizes of the buckets whose lines are compared with each other."""
+    sizes, compare = [], edit_join._compare
 
     def record(entries, *arguments):
         sizes.extend(size for (size,) in rows_of(entries.select("size")))
         return compare(entries, *arguments)
 
     monkeypatch.setattr(edit_join, "_compare", record)
+    return sizes
+
+
+def test_lines_of_one_template_are_not_all_compared(spark, bucket_sizes):
+    random = Random(13)
     names = [f"{random.getrandbits(48):012x}" for _ in range(400)]
     names += [mutate(random, name, 2) for name in names[:30]]
     texts = in_documents([f"This page was last changed by {name} on a Monday." for name in names])
     repeated = line_dedup.repeated_lines(corpora.documents(spark, enumerate(texts)), max_bucket=40)
     assert_rows(repeated.select("doc.doc_id", "line_numbers"), removed_by_all_pairs(texts, 2, 10))
-    assert 0 < max(sizes) <= 40
+    assert 0 < max(bucket_sizes) <= 40
+
+
+def test_stray_lines_and_distant_blanks_leave_no_bucket_crowded(spark, bucket_sizes):
+    random, notice = Random(14), "All the words of this made-up notice stay just as they are. "
+
+    def blank(length: int) -> str:
+        return "".join(random.choices("0123456789abcdé😀", k=length))
+
+    lines = [
+        *(f"{notice}Changed by {blank(12)}. {notice}" for _ in range(250)),
+        *(f"{notice}{blank(25 + len(notice))}" for _ in range(10)),
+        *(f"{blank(25 + len(notice))}{notice}" for _ in range(10)),
+        *(f"{notice}{blank(6)} {notice}{notice}{blank(6)}" for _ in range(250)),
+    ]
+    lines += [mutate(random, line, random.randrange(1, 4)) for line in random.sample(lines, 60)]
+    texts = in_documents(random.sample(lines, len(lines)))
+    repeated = line_dedup.repeated_lines(corpora.documents(spark, enumerate(texts)), max_bucket=40)
+    assert_rows(repeated.select("doc.doc_id", "line_numbers"), removed_by_all_pairs(texts, 2, 10))
+    assert 0 < max(bucket_sizes) <= 40
+
+
+def test_close_lines_meet_wherever_the_cuts_lie(spark):
+    random, partitioning, rows = Random(15), edit_join.Partitioning(2), []
+    for _ in range(2000):
+        line = "".join(random.choices("abcdefgé😀", k=random.randrange(14)))
+        pair = sorted([line, mutate(random, line, 2)], key=len)
+        cuts = random.choice([None, [None, None], *[sorted(random.choices(range(16), k=2))] * 8])
+        rows.append((*pair, cuts))
+    keys = (
+        partitioning.keys(F.col(name), F.length(name), F.lit(0), F.col("cuts")).alias(name)
+        for name in ("shorter", "longer")
+    )
+    found = local_table(spark, rows, "shorter string, longer string, cuts array<int>").select(*keys)
+    is_own = [surplus == shift == 0 for surplus, _, shift in partitioning.probes]
+    for row, (segments, probes) in zip(rows, rows_of(found), strict=True):
+        assert set(compress(segments, is_own)) & set(probes), row
 
 
 def test_shorter_lines_are_allowed_fewer_edits(spark, tmp_path):
