@@ -33,7 +33,7 @@ from carbonframe.sources import packages
 from carbonframe.sources.delimited import write_csv
 from carbonframe.sources.store import Store
 from carbonframe.sources.tables import read_table
-from carbonframe.workspace import materialize
+from carbonframe.workspace import broadcast_if_small, materialize, materialize_counted
 
 FOLDER = "store"
 
@@ -53,6 +53,9 @@ OVERVIEW = (
     "created_at",
 )
 
+_HASHES = ("first_hash", "second_hash")
+_BUCKETS = 256
+
 
 def stored_texts(spark: SparkSession, data_dir: str, gas_time: datetime) -> dict[str, DataFrame]:
     """The eleven tables of a folder with every value as a package spells it, or null.
@@ -138,18 +141,23 @@ def load_store(spark: SparkSession, packages_dir: str, store_dir: str) -> Store:
 
 
 def differences(judged: Mapping[str, DataFrame], store: Store) -> DataFrame:
-    """Each ``row`` that only the export or only the store has, with the store's ``surplus``."""
+    """Each ``row`` that only the export or only the store has, with the store's ``surplus``.
+
+    Equal rows cancel out in sums of their hashes, which tasks add up where the rows lie. Only the
+    buckets in which something is left over are shuffled, to name the rows.
+    """
 
     def tallied(table: Table, rows: DataFrame, sign: int) -> DataFrame:
         row = F.array(*(spell_value(field.name, field.type) for field in table.fields))
-        return rows.select(F.lit(table.name), row, F.lit(sign)).toDF("table_name", "row", "surplus")
+        tally = rows.select(F.lit(table.name), row, F.lit(sign), *_row_hashes(table))
+        return tally.toDF("table_name", "row", "surplus", *_HASHES)
 
     exported = (
         tallied(table, _sound(judged[table.name]).select(*_typed(table)), -1) for table in TABLES
     )
     restored = (tallied(table, store.read(table.name), 1) for table in TABLES)
     return (
-        stack([*exported, *restored])
+        _in_uneven_buckets(stack([*exported, *restored]))
         .groupBy("table_name", "row")
         .agg(F.sum("surplus").alias("surplus"))
         .where(F.col("surplus") != 0)
@@ -173,12 +181,14 @@ def _judge(table: Table, texts: DataFrame, judged: Mapping[str, DataFrame]) -> D
     rows = texts.withColumns({"table_name": F.lit(table.name), "defaulted": no_defaults})
     for field in table.foreign_keys:
         if field.references != table.name:
-            known = f"known_{field.name}"
-            ids = _sound(judged[field.references]).select(F.col("id").alias(known))
-            rows = rows.join(ids, F.col(field.name) == F.col(known), "left")
-            dangles = F.col(field.name).isNotNull() & F.col(known).isNull()
-            reason = reason.when(dangles, "unresolved_reference")
-    rows = materialize(rows.select(*table.columns, reason.alias("reason")))
+            # The references that lead nowhere are usually few, so they come to the rows.
+            unknown = f"unknown_{field.name}"
+            named = texts.select(F.col(field.name).alias("id")).dropna().distinct()
+            dangling = named.join(_sound(judged[field.references]), "id", "anti")
+            lookup = broadcast_if_small(dangling.toDF(unknown))
+            rows = rows.join(lookup, F.col(field.name) == F.col(unknown), "left")
+            reason = reason.when(F.col(unknown).isNotNull(), "unresolved_reference")
+    rows = materialize(rows.select(*table.columns, reason.alias("reason")), compression="zstd")
     if not _own_references(table):
         return rows.withColumn("wave", F.lit(0))
 
@@ -195,6 +205,26 @@ def _judge(table: Table, texts: DataFrame, judged: Mapping[str, DataFrame]) -> D
     )
 
 
+def _row_hashes(table: Table) -> list[Column]:
+    """Differently seeded hashes of all columns. They tell where a null stands, and -0 from 0."""
+    values = [spell_value(f.name, f.type) if f.type == "double" else f.name for f in table.fields]
+    nulls = [F.isnull(name) for name in table.columns]
+    return [F.xxhash64(F.lit(seed), *nulls, *values) for seed in _HASHES]
+
+
+def _in_uneven_buckets(tallied: DataFrame) -> DataFrame:
+    """The rows of those buckets whose two sides differ in number or in the sum of a hash."""
+    rows = tallied.withColumn("bucket", F.pmod(_HASHES[0], _BUCKETS))
+    bucket, surplus = ["table_name", "bucket"], F.col("surplus")
+    left_over = [F.sum(F.col(name).cast("decimal(20, 0)") * surplus) != 0 for name in _HASHES]
+    uneven, count = materialize_counted(
+        rows.groupBy(*bucket)
+        .agg(F.greatest(F.sum(surplus) != 0, *left_over).alias("is_uneven"))
+        .where("is_uneven")
+    )
+    return rows.join(F.broadcast(uneven), bucket, "semi") if count else rows.where(F.lit(False))
+
+
 def _own_references(table: Table) -> list[str]:
     return list(constraints.reference_columns([table], within_table=True))
 

@@ -25,7 +25,7 @@ from carbonframe.functions.codegen import unfused
 from carbonframe.functions.parsing import leaves_quote_open, split_fields
 from carbonframe.functions.text import NULL_MARKERS, sql_texts
 from carbonframe.schemas import ALL_TABLES, AUDIT_COLUMNS, TABLES_BY_NAME, Table, column_names
-from carbonframe.session import run_together
+from carbonframe.session import run_together, with_settings
 from carbonframe.sources import files
 from carbonframe.sources.lines import scan_lines, scan_records
 from carbonframe.sources.parts import DataSets
@@ -115,11 +115,14 @@ def read_records(
         readable = F.when(is_torn, F.array()).otherwise(F.col("fields"))
         lines = with_fields(scan_lines(spark, data_sets))
         lines = lines.withColumns({"fields": readable, "_lines": F.lit(1)})
-    described = _bind_headers(headers, tables)
+    described = F.broadcast(_bind_headers(headers, tables))
     located = lines.join(described, F.col("_data_set") == F.col("load_order"))
     marks = ("line_text = '' AS _is_empty", "fields = header AS _is_header")
     parsed = _bind_fields(located, tables, "_part", "_block", "_serial", "_lines", *marks)
-    return _number_records(materialize(parsed, partition_by="table_name"))
+    # With one open file per table, a task need not sort its records, which could spill them.
+    with with_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": len(tables) + 1}):
+        stored = materialize(parsed, compression="zstd", partition_by="table_name")
+    return _number_records(stored)
 
 
 def count_records(

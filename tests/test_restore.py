@@ -6,6 +6,7 @@ import math
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from carbonframe.cli import main
 from carbonframe.plans.defaults import RELEASE_TIME
@@ -17,6 +18,7 @@ from carbonframe.schemas import ACTOR, ALL_TABLES, SERIES_AMOUNTS, Field, Table
 from carbonframe.sources.store import Store
 from carbonframe.sources.tables import read_table
 from tests.comparison import assert_rows
+from tests.costs import counting_costs
 from tests.odd_tables import AWKWARD_NAMES, LOADED_AT, read_rows, write_tables
 
 # Children sort before their parents here, and the source of the facts before that of the places.
@@ -151,3 +153,34 @@ def test_packages_by_source_load_again(spark, tmp_path):
     rules = loader.LoadRules(restore.TABLES, multi_line=True, outside_keys=known)
     loader.load_packages(spark, str(tmp_path / "packages"), store_dir, rules)
     assert_holds(Store(spark, store_dir), ["actor", "emissions", "annual_series", "targets"])
+
+
+def test_restore_shuffles_one_hash_per_fact_and_nothing_else_of_it(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    facts = [(f"e{number}", "Y", 2020, "S", number / 7, "t", "a:facts") for number in range(20_000)]
+    data_dir = write_tables(tmp_path / "tables", stamped(SOUND | {"emissions": facts}))
+    with counting_costs(spark) as costs:
+        overview = restore_store_from_packages(spark, data_dir)
+    assert overview.where("table_name = 'emissions'").count() == len(facts)
+    assert costs.shuffled_rows < 1.5 * len(facts)
+
+
+def test_differences_name_changed_lost_and_doubled_rows(spark, restored, tmp_path):
+    folder, _ = restored
+    judged = restore.judge_rows(restore.stored_texts(spark, str(folder / "tables"), RELEASE_TIME))
+    sound, damaged = Store(spark, str(folder / "store")), Store(spark, str(tmp_path))
+    tables = {table.name: sound.read(table.name) for table in ALL_TABLES}
+    later = F.expr("updated_at + INTERVAL 1 MICROSECOND")
+    swapped = {"version": F.col("url"), "url": F.col("version")}
+    tables |= {
+        "emissions": tables["emissions"].withColumn("updated_at", later),
+        "datasource": tables["datasource"].withColumns(swapped),
+        "actor": tables["actor"].where("id != 'Y'"),
+        "gdp": tables["gdp"].union(tables["gdp"]).union(tables["gdp"]),
+    }
+    for name, rows in tables.items():
+        damaged.replace(name, rows)
+    expected = [("emissions", "e", 1), ("emissions", "e", -1), ("actor", "Y", -1), ("gdp", "s", 2)]
+    expected += [("datasource", "z:places", 1), ("datasource", "z:places", -1)]
+    found = restore.differences(judged, damaged)
+    assert_rows(found.selectExpr("table_name", "row[0] AS id", "surplus"), expected)
