@@ -54,12 +54,17 @@ def group_medians(positioned: DataFrame, keys: Sequence[str], value: str) -> Dat
 
 
 def split_large_groups(
-    df: DataFrame, keys: Sequence[str], max_rows: int = MAX_WINDOW_ROWS
+    df: DataFrame, keys: Sequence[str], max_rows: int = MAX_WINDOW_ROWS, counted: float = 1.0
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that fit in a window, and the other rows, or None if there are none."""
+    """The rows of groups that fit in a window, and the other rows, or None if there are none.
+
+    If only a fraction of the rows is ``counted``, a group of about ``max_rows`` may fall on either
+    side. Each group is still returned whole, and once.
+    """
     tagged = df.withColumn("_group", F.xxhash64(*keys))
+    sizes = (tagged.sample(counted, seed=0) if counted < 1 else tagged).groupBy("_group").count()
     large, count = materialize_counted(
-        tagged.groupBy("_group").count().where(F.col("count") > max_rows).select("_group")
+        sizes.where(F.col("count") > max_rows * counted).select("_group")
     )
     if not count:
         return df, None

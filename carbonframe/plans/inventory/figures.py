@@ -20,6 +20,9 @@ FIGURE = ("actor_id", "year", "sector", "units", "datasource_id")
 # All sectors of one actor, year, unit and source.
 INVENTORY = ("actor_id", "year", "units", "datasource_id")
 
+# About how many rows one task sorts or adds up, whatever the size of the table.
+ROWS_PER_TASK = 1_000_000
+
 
 def figure_id() -> Column:
     """A readable id that every version of a figure shares, within its source's namespace."""
@@ -36,6 +39,20 @@ def current_figures(emissions: DataFrame, **aggregates: Column) -> DataFrame:
     return keep_last(rows, FIGURE, **aggregates).select(*rows.columns, *aggregates)
 
 
+def current_by_inventory(emissions: DataFrame, copies: int = 1) -> DataFrame:
+    """:func:`current_figures` with each inventory in one task, ready to be grouped in place.
+
+    The number of tasks grows with the table, allowing for the ``copies`` that the caller makes of
+    each figure. A figure that was re-sent too often for one task is reduced across the cluster.
+    """
+    cores = emissions.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, -(-emissions.count() * copies // ROWS_PER_TASK))
+    rows, oversized = ordering.split_large_groups(finite_rows(emissions), FIGURE, counted=0.001)
+    if oversized is not None:
+        rows = rows.union(current_figures(oversized))
+    return current_figures(rows.repartition(tasks, *INVENTORY))
+
+
 def figure_history(
     emissions: DataFrame, max_window_rows: int = ordering.MAX_WINDOW_ROWS
 ) -> DataFrame:

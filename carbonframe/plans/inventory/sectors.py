@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carbonframe.operators import trees
 from carbonframe.operators.joins import skew_join
-from carbonframe.plans.inventory.figures import INVENTORY, current_figures
+from carbonframe.plans.inventory.figures import INVENTORY, current_by_inventory, current_figures
 from carbonframe.schemas import AUDIT_COLUMNS, TOTALS
 from carbonframe.workspace import broadcast_if_small
 
@@ -40,17 +40,17 @@ def roll_up(emissions: DataFrame, sectors: DataFrame) -> DataFrame:
     leaves = leaf_sectors(sectors).withColumn("is_leaf", F.lit(True))
     is_own = F.col("distance") == 0
     # A leaf's figure goes to all of its ancestors, and any other figure only to its own sector.
-    routes = (
+    routes = broadcast_if_small(
         trees.ancestors(sector_tree(sectors))
         .withColumnRenamed("id", "sector")
         .join(leaves, "sector", "left")
         .where(F.col("is_leaf") | is_own)
     )
+    depth = routes.agg(F.max("distance")).first()[0] or 0
     return (
-        current_figures(emissions)
         # Shuffle the figures before they are repeated for each ancestor, not after.
-        .repartition(*INVENTORY)
-        .join(broadcast_if_small(routes), "sector")
+        current_by_inventory(emissions, copies=depth + 1)
+        .join(routes, "sector")
         .groupBy(*INVENTORY, F.col("ancestor_id").alias("sector"))
         .agg(
             F.sum(F.when(F.col("is_leaf"), F.col("emissions"))).alias("emissions"),
