@@ -17,8 +17,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbonframe.operators.joins import skew_join, stack
-from carbonframe.workspace import materialize, materialize_counted, materialize_measured, release
+from carbonframe.operators.joins import stack
+from carbonframe.workspace import (
+    broadcast_if_small,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    release,
+)
 
 RELATIVE_TOLERANCE = 1e-11
 
@@ -30,7 +36,7 @@ def balance_forest(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
     parent has no row there is a root. A forest takes about two passes per level of a chain of
     nodes that press on each other, and drops out of the passes once it has settled.
     """
-    node, parent = [*keys, "id"], [*keys, "parent"]
+    node = [*keys, "id"]
     parents = nodes.select(*keys, F.col("parent").alias("id"), F.lit(True).alias("is_inner"))
     marked = materialize(
         nodes.join(parents.distinct(), node, "left").withColumn(
@@ -41,11 +47,10 @@ def balance_forest(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
     responses = state.dropna(subset="id").select(*node, "level", "give")
     level, give = F.coalesce("level", "estimate"), F.coalesce("give", "leeway")
     balanced = F.greatest("floor", level - give * F.coalesce("outer", F.lit(0.0)))
-    return (
-        marked.join(responses, node, "left")
-        .join(_pressures(state, keys), parent, "left")
-        .select(*nodes.columns, balanced.alias("balanced"))
-    )
+    inner = marked.where("is_inner").join(responses, node, "left")
+    responding = stack([inner, marked.where(F.col("is_inner").isNull())])
+    pressed = _under_pressure(responding, state, keys)
+    return pressed.select(*nodes.columns, balanced.alias("balanced"))
 
 
 def _initial_state(marked: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -88,14 +93,16 @@ def _settle(state: DataFrame, keys: Sequence[str]) -> DataFrame:
         release(previous)
         if not seen["moving"]:
             return stack([*settled, state])
-        moving = state.where("moving").select(*keys).distinct()
-        active, resting = (skew_join(state, moving, keys, how) for how in ("semi", "anti"))
+        moving = broadcast_if_small(state.where("moving").select(*keys).distinct())
+        active, resting = (state.join(moving, list(keys), how) for how in ("semi", "anti"))
         previous, n_active = state, seen["rows"]
 
 
-def _pressures(state: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _under_pressure(nodes: DataFrame, state: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the ``outer`` pressure that each node's parent has in ``state``; null if it has none."""
     pressing = state.where(F.col("pressure") > 0)
-    return pressing.select(*keys, F.col("id").alias("parent"), F.col("pressure").alias("outer"))
+    outer = pressing.select(*keys, F.col("id").alias("parent"), F.col("pressure").alias("outer"))
+    return nodes.join(outer, [*keys, "parent"], "left")
 
 
 def _exchange(state: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -103,8 +110,8 @@ def _exchange(state: DataFrame, keys: Sequence[str]) -> DataFrame:
     children = state.groupBy(*keys, F.col("parent").alias("id")).agg(
         F.sum("level").alias("inner_level"), F.sum("give").alias("inner_give")
     )
-    from_below = state.join(children, [*keys, "id"], "left")
-    return from_below.join(_pressures(state, keys), [*keys, "parent"], "left")
+    inner = state.dropna(subset="id").join(children, [*keys, "id"], "left")
+    return _under_pressure(stack([inner, state.where(F.col("id").isNull())]), state, keys)
 
 
 def _update_rules() -> tuple[Column, dict[str, Column]]:

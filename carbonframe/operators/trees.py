@@ -25,6 +25,9 @@ Fold = Callable[[Column, Column], Column]
 # The factor by which one pass lengthens every walk.
 GROWTH = 4
 
+# A way up of at most so many nodes is cheaper to list in full than to walk once for each key.
+SHORT_WAY = GROWTH**2
+
 
 def topmost(lower: Column, upper: Column) -> Column:
     """The fold that keeps the value of the last node reached."""
@@ -157,18 +160,27 @@ def nearest_marked_above(
 
     Only nodes count that ``marked`` lists, once, as ``id`` under the row's ``keys``. Both columns
     are null if there is none.
+
+    Short ways up are listed once for all keys and looked up. Only longer ones are walked by key.
     """
-    ways = ways_up(nodes, rows, keys)
-    ends = marked.select(keyed(keys, "id").alias("id"), F.col("id").alias("ancestor_id"))
-    onward = F.when(F.col("ancestor_id").isNull(), F.col("parent"))
-    cut = materialize(ways.join(ends, "id", "left").withColumn("parent", onward))
-    found = (
-        climb(cut, {"ancestor_id": topmost})
-        .dropna(subset="ancestor_id")
-        .select("id.*", "ancestor_id", (F.col("steps") + 1).alias("distance"))
-        .withColumnRenamed("id", "parent")
+    lineages = _Walker({"lineage": _join_lineages}).walk_inner_nodes(
+        nodes.withColumn("lineage", F.array("id")),
+        lambda reach: F.some(_lineage_goes_on(reach)) & F.lit(reach < SHORT_WAY),
     )
-    return rows.join(found, [*keys, "parent"], "left")
+    lineages, is_long = lineages.withColumnRenamed("id", "parent"), _lineage_goes_on(SHORT_WAY)
+    above = lineages.where(~is_long).select("parent", F.posexplode("lineage").alias("steps", "id"))
+    starts = rows.select(*keys, "parent").distinct()
+    met = (
+        starts.join(above, "parent")
+        .join(marked, [*keys, "id"], "semi")
+        .selectExpr(*keys, "parent", "steps + 1 AS distance", "id AS ancestor_id")
+    )
+    found = keep_first(met, [*keys, "parent"], ["distance"])
+    if not lineages.where(is_long).isEmpty():
+        far_down = starts.join(lineages.where(is_long), "parent", "semi")
+        found = found.unionByName(_walk_to_marked(nodes, far_down, marked, keys))
+    found = found.select(*keys, "parent", "ancestor_id", "distance")
+    return skew_join(rows, found, [*keys, "parent"], "left")
 
 
 def hand_down(nodes: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -186,9 +198,7 @@ def ancestors(nodes: DataFrame) -> DataFrame:
     """
     nodes = nodes.select("id", "parent")
     lineages = _Walker({"lineage": _join_lineages}).walk_inner_nodes(
-        nodes.withColumn("lineage", F.array("id")),
-        # A lineage that is shorter than its walk has met a node twice, and so is complete.
-        lambda reach: F.some(F.col("next").isNotNull() & (F.size("lineage") == reach)),
+        nodes.withColumn("lineage", F.array("id")), lambda reach: F.some(_lineage_goes_on(reach))
     )
     above = (
         nodes.join(lineages.select(F.col("id").alias("parent"), "lineage"), "parent")
@@ -200,6 +210,28 @@ def ancestors(nodes: DataFrame) -> DataFrame:
     return itself.union(above)
 
 
+def _walk_to_marked(
+    nodes: DataFrame, starts: DataFrame, marked: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """The ``starts`` that reach a marked node, on a way of any length, with the first such node."""
+    ways = ways_up(nodes, starts, keys)
+    ends = marked.select(keyed(keys, "id").alias("id"), F.col("id").alias("ancestor_id"))
+    onward = F.when(F.col("ancestor_id").isNull(), F.col("parent"))
+    cut = materialize(ways.join(ends, "id", "left").withColumn("parent", onward))
+    return (
+        climb(cut, {"ancestor_id": topmost})
+        .dropna(subset="ancestor_id")
+        .select("id.*", "ancestor_id", (F.col("steps") + 1).alias("distance"))
+        .withColumnRenamed("id", "parent")
+        .join(starts, [*keys, "parent"], "semi")
+    )
+
+
+def _lineage_goes_on(reach: int) -> Column:
+    # A lineage that is shorter than its walk has met a node twice, and so is complete.
+    return F.col("next").isNotNull() & (F.size("lineage") == reach)
+
+
 def _finite_walks_go_on(reach: int) -> Column:
     # Every finite walk of fewer than ``reach`` nodes has ended. A longer one would contain a walk
     # of exactly ``reach - 1`` nodes, so without such a walk only loops are left.

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from carbonframe.operators import trees
 from carbonframe.operators.balancing import balance_forest
-from carbonframe.operators.joins import stack
 from carbonframe.plans.hierarchy.structure import containment
 from carbonframe.plans.inventory.figures import FIGURE, INVENTORY
 from carbonframe.workspace import materialize
@@ -36,21 +35,24 @@ def balance(sector_figures: DataFrame, totals: DataFrame, actors: DataFrame) ->
 
     ``sector_figures`` are the current leaves outside land use. A total has a null ``sector``.
     """
-    figures = materialize(sector_figures.select(*FIGURE, F.col("emissions").alias("reported")))
+    inventories = materialize(_gather_sectors(sector_figures), compression="zstd")
     edition = ["year", "units", "datasource_id"]
     links = materialize(_links_outside_loops(actors))
-    nodes = materialize(_estimates(figures, totals).join(links, "id", "left"))
+    nodes = materialize(_estimates(inventories, totals).join(links, "id", "left"))
     bridged = trees.nearest_marked_above(links, nodes, nodes, edition)
     forests = bridged.withColumn("parent", F.col("ancestor_id")).select(*nodes.columns)
-    balanced = balance_forest(materialize(forests), edition)
-    inventories = materialize(balanced.withColumnRenamed("id", "actor_id"))
+    balanced = balance_forest(materialize(forests), edition).withColumnRenamed("id", "actor_id")
 
-    rows = [
-        inventories.withColumn("reported", F.col("total")),
-        figures.join(inventories, list(INVENTORY)).withColumn("balanced", _balanced_sector()),
-    ]
-    adjustment = F.col("balanced") - F.col("reported")
-    return stack(rows).select(*FIGURE, "reported", "balanced", adjustment.alias("adjustment"))
+    total = F.struct(F.lit(None).cast("string").alias("sector"), F.col("total").alias("reported"))
+    figures = F.concat(F.array(total), F.coalesce("figures", F.array()))
+    value = F.when(F.col("place") == 0, F.col("balanced")).otherwise(_balanced_sector())
+    return (
+        balanced.join(inventories, list(INVENTORY), "left")
+        .select("*", F.posexplode(figures).alias("place", "figure"))
+        .select("*", "figure.*")
+        .select(*FIGURE, "reported", value.alias("balanced"))
+        .withColumn("adjustment", F.col("balanced") - F.col("reported"))
+    )
 
 
 def _balanced_sector() -> Column:
@@ -68,15 +70,21 @@ def _balanced_sector() -> Column:
     )
 
 
-def _estimates(figures: DataFrame, totals: DataFrame) -> DataFrame:
-    """Reduce each inventory to the total that suits it best alone, and how cheaply that moves."""
-    sums = figures.groupBy(*INVENTORY).agg(
+def _gather_sectors(sector_figures: DataFrame) -> DataFrame:
+    """One row per inventory with its sums and its ``figures``, at most one per leaf sector."""
+    figures = sector_figures.select(*FIGURE, F.col("emissions").alias("reported"))
+    return figures.groupBy(*INVENTORY).agg(
         F.sum("reported").alias("sector_sum"),
         F.sum(F.abs("reported")).alias("sector_size"),
         F.sum(F.greatest("reported", F.lit(0.0))).alias("emitted"),
         F.sum(F.greatest(-F.col("reported"), F.lit(0.0))).alias("removed"),
         F.count("*").alias("sectors"),
+        F.collect_list(F.struct("sector", "reported")).alias("figures"),
     )
+
+
+def _estimates(sums: DataFrame, totals: DataFrame) -> DataFrame:
+    """Reduce each inventory to the total that suits it best alone, and how cheaply that moves."""
     stated, sector_sum = F.when(F.col("total") != 0, F.col("total")), F.col("sector_sum")
     total_leeway = F.abs(stated)
     sector_leeway = F.when(F.col("sector_size") > 0, F.col("sector_size"))
@@ -86,7 +94,7 @@ def _estimates(figures: DataFrame, totals: DataFrame) -> DataFrame:
     return (
         totals.select(*INVENTORY, F.col("amount").alias("total"))
         .join(sums, list(INVENTORY), "full")
-        .withColumns({"estimate": estimate, "leeway": leeway})
+        .select(*INVENTORY, "total", estimate.alias("estimate"), leeway.alias("leeway"))
         .withColumnRenamed("actor_id", "id")
     )
 

@@ -75,7 +75,7 @@ def land_use_of_leaves(sectors: DataFrame) -> DataFrame:
 def classify_land_use(emissions: DataFrame, sectors: DataFrame) -> DataFrame:
     """The current leaf figures, with ``is_land`` for those of land use."""
     leaves = broadcast_if_small(land_use_of_leaves(sectors))
-    return current_figures(emissions).join(leaves, "sector")
+    return current_by_inventory(emissions).join(leaves, "sector")
 
 
 def split_land_use(classified: DataFrame) -> DataFrame:

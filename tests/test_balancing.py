@@ -9,11 +9,13 @@ from statistics import harmonic_mean
 import numpy as np
 import pytest
 
+from carbonframe.operators.trees import nearest_marked_above
 from carbonframe.plans.inventory.balance import balance
 from carbonframe.plans.inventory.queries import balance_inventories
 from carbonframe.sources.tables import local_table
 from tests import brute_force
-from tests.comparison import rows_of
+from tests.comparison import assert_rows, rows_of
+from tests.costs import counting_costs
 from tests.odd_tables import read_rows
 
 
@@ -114,3 +116,19 @@ def test_rules_hold_afterwards(spark, request, folder):
     assert sectors == pytest.approx({key: totals[key] for key in sectors}, abs=1e-6)
     for key in children.keys() & totals.keys():
         assert children[key] <= totals[key] + 1e-8 * abs(totals[key]) + 1e-6
+
+
+def test_bridging_levels_does_not_copy_the_tree_for_every_year(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    links = {"planet": None, "land": "planet", "state": "land", "county": "state", "town": "county"}
+    nodes = local_table(spark, links.items(), "id string, parent string")
+    size = 5_000
+    years = spark.range(size).toDF("year")
+    towns = years.selectExpr("year", "'town' AS id", "'county' AS parent")
+    marked = years.selectExpr("year", "'land' AS id")
+    with counting_costs(spark) as costs:
+        found = nearest_marked_above(nodes, towns, marked, ["year"])
+        expected = [(year, "land", 3) for year in range(size)]
+        assert_rows(found.select("year", "ancestor_id", "distance"), expected)
+    assert costs.written_rows < size
+    assert costs.shuffled_rows < 12 * size
