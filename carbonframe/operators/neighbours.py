@@ -2,8 +2,9 @@
 
 The points are sorted along a Z-order curve. That puts a few close ones next to each, which bounds
 how far its nearest can be, and makes every run of the order a compact box. Runs of runs form a
-balanced tree, however the points are spread. All points descend it together, one join per level,
-and each keeps only the boxes that reach within its bound.
+balanced tree, however the points are spread. All points descend it together, and each keeps only
+the boxes that reach within its bound. The upper levels are small and come to the points. The lower
+ones are packed into bundles, so a point travels just once, to the few bundles around it.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 
 from carbonframe.operators.joins import skew_join
 from carbonframe.operators.ordering import with_position
-from carbonframe.workspace import materialize, materialize_measured
+from carbonframe.workspace import broadcast_if_small, materialize, materialize_measured
 
 # A box of level l holds up to 2 ** (l * BRANCH_BITS) sites, so level 0 is the sites themselves.
 BRANCH_BITS = 3
+# A box of this level is a bundle: one row that holds all of its sites.
+BUNDLE_LEVEL = 3
 # First bounds come from stretches of the curve of at most 2 ** STRETCH_BITS sites.
 STRETCH_BITS = 12
 
@@ -43,20 +46,27 @@ def nearest_neighbours(
     )
 
     top = -(-(seen["last"] or 0).bit_length() // BRANCH_BITS)
-    frontier = sites.where(F.col("copy") == 1).select(*position, "bound", F.lit(0).alias("box"))
-    for level in range(top - 1, 0, -1):
-        frontier = _descend(frontier, sites, level, groups, axes, wanted)
+    bundles = materialize(_bundles(sites, groups, axes))
+    seeker = [*groups, "number"]
+    frontier = sites.where(F.col("copy") == 1).selectExpr(*seeker, *axes, "bound", "0 AS box")
+    for boxes in _levels_above(bundles, top, groups, axes):
+        frontier = _descend(frontier, boxes, groups, axes, wanted)
 
-    members = sites.select(*groups, _box(1), "id", F.struct(*axes).alias("site"))
     found = F.struct(_distance_to(F.col("site"), axes).alias("distance"), "id")
     nearest = (
-        skew_join(frontier, members, [*groups, "box"])
-        .select(*position, "bound", found.alias("found"))
+        frontier.join(bundles.select(*groups, "box", "runs"), [*groups, "box"])
+        .select(*seeker, *axes, "bound", F.inline("runs"))
+        .where(_distance_to_box(axes) <= F.col("bound"))
+        .select(*seeker, *axes, "bound", F.inline("members"))
+        .select(*seeker, *axes, "bound", found.alias("found"))
         .where(F.col("found.distance") <= F.col("bound"))
-        .withColumn("place", F.row_number().over(Window.partitionBy(*position).orderBy("found")))
+        .withColumn("place", F.row_number().over(Window.partitionBy(*seeker).orderBy("found")))
         .where(F.col("place") <= wanted)
-        .groupBy(*position)
-        .agg(F.sort_array(F.collect_list("found")).alias("nearest"))
+        .groupBy(*seeker)
+        .agg(
+            *(F.first(axis).alias(axis) for axis in axes),
+            F.sort_array(F.collect_list("found")).alias("nearest"),
+        )
     )
     others = F.slice(F.filter("nearest", lambda one: one["id"] != F.col("id")), 1, k)
     return (
@@ -67,7 +77,7 @@ def nearest_neighbours(
 
 
 def _along_curve(sites: DataFrame, groups: Sequence[str], axes: Sequence[str]) -> DataFrame:
-    """Add each site's ``number`` from 0 in its group, by the interleaved bits of its axes."""
+    """Add each site's ``curve``, the interleaved bits of its axes, and ``number`` in its group."""
     bits = min(62 // len(axes), 52)
     extents = sites.groupBy(*groups).agg(
         F.struct(*(F.min(axis).alias(axis) for axis in axes)).alias("corner"),
@@ -89,7 +99,7 @@ def _along_curve(sites: DataFrame, groups: Sequence[str], axes: Sequence[str]) -
     ordered = with_position(coded, [*groups, "curve", *axes, "copy"])
     starts = ordered.groupBy(*groups).agg(F.min("position").alias("start"))
     number = (F.col("position") - F.col("start")).alias("number")
-    return skew_join(ordered, starts, groups).select(*sites.columns, number)
+    return skew_join(ordered, starts, groups).select(*coded.columns, number)
 
 
 def _with_first_bounds(
@@ -103,36 +113,79 @@ def _with_first_bounds(
     return sites.withColumn("beside", beside).select(*sites.columns, bound.alias("bound"))
 
 
+def _bundles(sites: DataFrame, groups: Sequence[str], axes: Sequence[str]) -> DataFrame:
+    """The boxes of the bundles' level, each with ``runs``: its smallest boxes and their members."""
+    site = F.struct(*axes)
+    parts = sites.withColumns({"low": site, "high": site, "size": F.lit(1)})
+    return (
+        _with_box(parts, BUNDLE_LEVEL, groups)
+        .groupBy(*groups, "run", "box", F.shiftright("number", BRANCH_BITS))
+        .agg(*_extent(axes), F.collect_list(F.struct("id", site.alias("site"))).alias("members"))
+        .groupBy(*groups, "run", "box")
+        .agg(*_extent(axes), F.collect_list(F.struct("low", "high", "members")).alias("runs"))
+    )
+
+
+def _levels_above(
+    bundles: DataFrame, top: int, groups: Sequence[str], axes: Sequence[str]
+) -> list[DataFrame]:
+    """From the root, which is box 0, down to the bundles: each ``inner`` box with its ``box``."""
+    levels, boxes = [], bundles.drop("runs")
+    for level in range(BUNDLE_LEVEL + 1, top):
+        parts = _with_box(boxes.withColumnRenamed("box", "inner"), level, groups)
+        levels.append(broadcast_if_small(parts))
+        boxes = levels[-1].groupBy(*groups, "box").agg(*_extent(axes))
+    in_root = boxes.withColumnRenamed("box", "inner").withColumn("box", F.lit(0))
+    return [broadcast_if_small(in_root), *reversed(levels)]
+
+
+def _with_box(parts: DataFrame, level: int, groups: Sequence[str]) -> DataFrame:
+    """Add the ``run`` of a level that each site or smaller box lies in, and its ``box`` there.
+
+    A run makes two boxes, before and after the curve's longest jump within it. A single box would
+    span that jump, and so draw in all the points beside it.
+    """
+    run, curve = Window.partitionBy(*groups, "run"), F.col("curve")
+    is_after = curve.bitwiseXOR(F.min(curve).over(run)) > curve.bitwiseXOR(F.max(curve).over(run))
+    in_runs = parts.withColumn("run", F.shiftright("number", level * BRANCH_BITS))
+    return in_runs.withColumn("box", 2 * F.col("run") + is_after.cast("int"))
+
+
+def _extent(axes: Sequence[str]) -> list[Column]:
+    """The aggregates that describe a box by its parts."""
+    return [
+        F.struct(*(F.min(F.col("low")[axis]).alias(axis) for axis in axes)).alias("low"),
+        F.struct(*(F.max(F.col("high")[axis]).alias(axis) for axis in axes)).alias("high"),
+        F.sum("size").alias("size"),
+        F.min("number").alias("number"),
+        F.min("curve").alias("curve"),
+    ]
+
+
 def _descend(
-    frontier: DataFrame,
-    sites: DataFrame,
-    level: int,
-    groups: Sequence[str],
-    axes: Sequence[str],
-    wanted: int,
+    frontier: DataFrame, boxes: DataFrame, groups: Sequence[str], axes: Sequence[str], wanted: int
 ) -> DataFrame:
     """Replace each position's boxes by those inside them that may hold one of its nearest."""
-    boxes = sites.groupBy(*groups, _box(level + 1), _box(level).alias("inner")).agg(
-        F.struct(*(F.min(axis).alias(axis) for axis in axes)).alias("low"),
-        F.struct(*(F.max(axis).alias(axis) for axis in axes)).alias("high"),
-        F.count("*").alias("size"),
-    )
-    gaps = [(F.col("low")[axis] - F.col(axis), F.col(axis) - F.col("high")[axis]) for axis in axes]
-    to_box = _length(F.greatest(*both, F.lit(0.0)) for both in gaps)
+    to_box = _distance_to_box(axes)
     # A full box bounds the search by its far corner, which reins in points far from all others.
-    to_corner = F.when(F.col("size") >= wanted, _length(F.least(*both) for both in gaps))
-    tighter = F.least("bound", F.min(to_corner).over(Window.partitionBy(*groups, *axes)))
+    to_corner = F.when(F.col("size") >= wanted, _length(F.least(*both) for both in _gaps(axes)))
+    tighter = F.least("bound", F.min(to_corner).over(Window.partitionBy(*groups, "number")))
     return (
-        skew_join(frontier, boxes, [*groups, "box"])
+        frontier.join(boxes.drop("number"), [*groups, "box"])
         .where(to_box <= F.col("bound"))
+        .withColumn("to_box", to_box)
         .withColumn("bound", tighter)
-        .where(to_box <= F.col("bound"))
-        .select(*groups, *axes, "bound", F.col("inner").alias("box"))
+        .where(F.col("to_box") <= F.col("bound"))
+        .select(*groups, "number", *axes, "bound", F.col("inner").alias("box"))
     )
 
 
-def _box(level: int) -> Column:
-    return F.shiftright("number", level * BRANCH_BITS).alias("box")
+def _gaps(axes: Sequence[str]) -> list[tuple[Column, Column]]:
+    return [(F.col("low")[axis] - F.col(axis), F.col(axis) - F.col("high")[axis]) for axis in axes]
+
+
+def _distance_to_box(axes: Sequence[str]) -> Column:
+    return _length(F.greatest(*both, F.lit(0.0)) for both in _gaps(axes))
 
 
 def _distance_to(site: Column, axes: Sequence[str]) -> Column:

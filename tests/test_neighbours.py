@@ -48,3 +48,20 @@ def test_work_per_point_stays_small_in_one_large_group(spark):
     with counting_costs(spark) as costs:
         assert neighbours.nearest_neighbours(points, ["group"], list(axes), 5).count() == 5 * size
     assert costs.shuffled_rows < 100 * size
+
+
+def test_points_do_not_travel_once_per_level_of_the_tree(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    size = 40_000
+    axes = {axis: F.randn(seed) for seed, axis in ((10, "x"), (20, "y"), (30, "z"))}
+    points = spark.range(size).withColumns({"group": F.lit("all"), **axes})
+    with counting_costs(spark) as costs:
+        found = neighbours.nearest_neighbours(points, ["group"], list(axes), 5).toArrow()
+    assert costs.shuffled_rows < 30 * size
+
+    places = points.toArrow().to_pandas()[list(axes)].to_numpy()
+    in_order = found.sort_by([("id", "ascending"), ("rank", "ascending")])
+    nearest = in_order["neighbour"].to_numpy().reshape(size, 5)
+    for own in range(0, size, 100):
+        distances = ((places - places[own]) ** 2).sum(axis=1)
+        assert list(nearest[own]) == list(np.argsort(distances)[1:6])
